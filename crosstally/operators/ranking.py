@@ -1,0 +1,80 @@
+"""Exact ranks and quantiles without sorting a whole group in one task.
+
+Equal values are counted first. The distinct values are then cut into narrow bands by magnitude, each
+band is sorted on its own, and only the bands' totals are added up across a group. The bands follow from
+the values alone, so nothing is sampled and a retried task gives the same answer.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from crosstally.operators.joins import attach
+
+# A band spans 1.6% of a value's magnitude, and the whole range of doubles has fewer than 91,000.
+_BANDS_PER_LOG_UNIT = 64
+_BEYOND_ALL_BANDS = 2**16
+
+
+def _band(value: str) -> Column:
+    """A number that never falls as the value rises, in Spark's order: null first and NaN last."""
+    magnitude = F.floor(F.least(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT, F.lit(_BEYOND_ALL_BANDS)))
+    return F.when(F.col(value) >= 0, magnitude).otherwise(-magnitude)
+
+
+def cumulate(histogram: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
+    """Add ``<weight>_below``, the weight of a group's lesser values, and ``<weight>_total``.
+
+    ``histogram`` has one row per group and value; ``keys`` must not be null.
+    """
+    banded = histogram.withColumn("_band", _band(value))
+    group = Window.partitionBy(*keys)
+    across = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = across.partitionBy(*keys, "_band").orderBy(value)
+    bands = (
+        banded.groupBy(*keys, "_band")
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .select(
+            *keys,
+            "_band",
+            *((F.sum(weight).over(across) - F.col(weight)).alias(f"{weight}_below") for weight in weights),
+            *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
+        )
+    )
+    below = {f"{w}_below": F.col(f"{w}_below") + F.sum(w).over(within) - F.col(w) for w in weights}
+    return banded.join(bands, [*keys, "_band"]).withColumns(below).drop("_band")
+
+
+def dense_rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add each row's rank among all rows: 1 for the greatest value, without gaps, nulls last."""
+    distinct = rows.select(value).distinct().withColumn("values", F.lit(1))
+    ranks = cumulate(distinct, [], value, "values")
+    rank = F.col("values_total") - F.col("values_below")
+    return attach(rows, ranks.select(value, rank.alias(name)), [value])
+
+
+def _distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Per group and value, the weight ``up_to`` and including it and the group's whole weight ``n``."""
+    histogram = rows.groupBy(*keys, value).agg(F.sum(weight).alias("weight"))
+    return cumulate(histogram, keys, value, "weight").select(
+        *keys, value, (F.col("weight_below") + F.col("weight")).alias("up_to"), F.col("weight_total").alias("n")
+    )
+
+
+def weighted_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str, levels: Mapping[str, float]
+) -> DataFrame:
+    """Per group its weight ``n`` and, for each named level, the least value that reaches that share."""
+    quantiles = [
+        F.min(F.when(F.col("up_to") >= level * F.col("n"), F.col(value))).alias(name)
+        for name, level in levels.items()
+    ]
+    return _distribution(rows, keys, value, weight).groupBy(*keys, "n").agg(*quantiles)
+
+
+def weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str, name: str) -> DataFrame:
+    """Per group the median, a row counting ``weight`` times; of an even count, the middle two's mean."""
+    lower = F.min(F.when(2 * F.col("up_to") >= F.col("n"), F.col(value)))
+    upper = F.min(F.when(2 * F.col("up_to") > F.col("n"), F.col(value)))
+    return _distribution(rows, keys, value, weight).groupBy(*keys).agg(((lower + upper) / 2).alias(name))

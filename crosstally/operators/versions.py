@@ -1,0 +1,46 @@
+"""Putting the successive versions of each key in order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def link_versions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], era: str | None = None
+) -> DataFrame:
+    """Add ``version``, from 1, and the structs ``previous`` and ``next`` with the neighbours' ``carry``.
+
+    For keys with too many versions for one task, ``era`` names a column that never falls along ``order``.
+    Each era is then sorted on its own, and only its size and two outer rows are passed to the others.
+    """
+    content = F.struct(*carry)
+    scope = [*keys, era] if era else [*keys]
+    inside = Window.partitionBy(*scope).orderBy(*order)
+    version = F.row_number().over(inside).cast("long")
+    previous, following = F.lag(content).over(inside), F.lead(content).over(inside)
+    if era is None:
+        return rows.withColumns({"version": version, "previous": previous, "next": following})
+
+    across = Window.partitionBy(*keys).orderBy(era)
+    borders = (
+        rows.groupBy(*scope)
+        .agg(
+            F.count("*").alias("size"),
+            F.min_by(content, F.struct(*order)).alias("head"),
+            F.max_by(content, F.struct(*order)).alias("tail"),
+        )
+        .select(
+            *scope,
+            (F.sum("size").over(across) - F.col("size")).alias("version"),
+            F.lag("tail").over(across).alias("previous"),
+            F.lead("head").over(across).alias("next"),
+        )
+    )
+    return rows.join(borders, scope).withColumns(
+        {
+            "version": F.col("version") + version,
+            "previous": F.coalesce(previous, "previous"),
+            "next": F.coalesce(following, "next"),
+        }
+    )

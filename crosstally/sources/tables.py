@@ -1,0 +1,85 @@
+"""The input tables, looked up by logical name."""
+
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crosstally import schemas
+from crosstally.functions.measures import nan_as_null
+from crosstally.storage.files import Location
+from crosstally.storage.versioned import Snapshot
+from crosstally.storage.warehouse import Layer, Warehouse
+
+# Logical name: the name the table is stored under, and its schema.
+TABLES = {
+    "cw_data": ("cw_data", schemas.CW_DATA),
+    "cw_items": ("cw_sector_dim", schemas.CW_ITEMS),
+    "fao_data": ("fao_data", schemas.FAO_DATA),
+    "fao_items": ("fao_item_dim", schemas.FAO_ITEMS),
+    "fao_categories": ("fao_category_dim", schemas.FAO_CATEGORIES),
+    "ipcc_categories": ("ipcc_category_dim", schemas.IPCC_CATEGORIES),
+    "countries": ("country_dim", schemas.COUNTRIES),
+    "cw_requests": ("cw_requests", schemas.CW_REQUESTS),
+    "cw_pages": ("cw_pages", schemas.CW_PAGES),
+    "fao_uploads": ("fao_uploads", schemas.FAO_UPLOADS),
+    "fao_rows": ("fao_rows", schemas.FAO_ROWS),
+}
+
+
+class Sources:
+    """``sources["cw_items"]`` is that table as a DataFrame, with NaN figures turned into null.
+
+    Each of ``folders`` is the root of a warehouse or holds ``<stored name>.parquet`` files or folders.
+    The first that has a table supplies it, so ``Sources(spark, warehouse.root, data_dir)`` combines
+    freshly loaded facts with the dimensions in ``data_dir``.
+
+    Joins to these tables carry no broadcast hints. Spark knows their sizes from the files, broadcasts
+    those under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles the others.
+    """
+
+    def __init__(self, spark: SparkSession, *folders: str):
+        self.spark = spark
+        self.folders = [str(folder).rstrip("/") for folder in folders]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return _without_nan(self.snapshot(name).read(self.spark))
+
+    def __contains__(self, name: str) -> bool:
+        return self._find(name) is not None
+
+    def snapshot(self, name: str) -> Snapshot:
+        """Where the table's rows are at this moment."""
+        found = self._find(name)
+        if found is None:
+            raise FileNotFoundError(f"No table {TABLES[name][0]} in {', '.join(self.folders)}")
+        return found
+
+    def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """A Parquet table as a stream of the files added to it; ``options`` are the file source's."""
+        stored_name, schema = TABLES[name]
+        parent, _, last = self.snapshot(name).folders.get(0, "").rpartition("/")
+        if last != f"{stored_name}.parquet":
+            raise ValueError(f"{stored_name} is updated in place and cannot be read as a stream of added rows.")
+        # A pattern matches a single file as well as a folder; a plain path would have to be a folder.
+        pattern = f"{parent}/{{{last}}}"
+        return _without_nan(self.spark.readStream.schema(schema).options(**(options or {})).parquet(pattern))
+
+    def scratch_warehouse(self, *sized_for: str) -> Warehouse:
+        """A warehouse for a one-off run, with enough buckets for the named tables."""
+        folders = [folder for name in sized_for for folder in self.snapshot(name).folders.values()]
+        return Warehouse.scratch(self.spark, sum(Location(self.spark, folder).size() for folder in folders))
+
+    def _find(self, name: str) -> Snapshot | None:
+        stored_name, schema = TABLES[name]
+        for folder in self.folders:
+            path = f"{folder}/{stored_name}.parquet"
+            if Location(self.spark, path).exists():
+                return Snapshot(schema, {0: path})
+            if kept := Warehouse(self.spark, folder).table(Layer.SOURCES, stored_name).snapshot():
+                return replace(kept, schema=schema)
+        return None
+
+
+def _without_nan(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("value", nan_as_null("value")) if "value" in rows.columns else rows
