@@ -1,0 +1,84 @@
+"""Which columns of a small matrix add up to another one, if a good part of its rows is wrong.
+
+This runs inside tasks, on one block of observations at a time.
+"""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Send this module's functions along with the tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_REWEIGHTINGS = 16
+_PIVOTS = 20
+_RIDGE = 1e-12
+_WHOLE_FACTOR_SLACK = 0.6
+
+
+def parts_of(figures: np.ndarray, target: int, tolerance: float, least_agreement: float) -> list[int]:
+    """The columns whose sum is the ``target`` column in at least that share of the rows; empty if none is found."""
+    figures = figures[np.abs(figures[:, target]) > tolerance]
+    if len(figures) == 0:
+        return []
+    total, others = figures[:, target], figures * (np.arange(figures.shape[1]) != target)
+    estimate = _whole_factors(*_robust_normal_equations(others, total, tolerance, least_agreement))
+    is_part = _polished(estimate, others, total, tolerance)
+
+    agreeing = others[np.abs(total - others @ is_part) <= tolerance]
+    if len(agreeing) < least_agreement * len(figures):
+        return []
+    return np.flatnonzero(is_part & (np.abs(agreeing) > tolerance).any(axis=0)).tolist()
+
+
+def _whole_factors(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Subtotals can stand in for their parts in any mixture, so the factors are fixed at 1 one at a time."""
+    is_part = np.zeros(len(gram), dtype=bool)
+    for _ in range(len(gram)):
+        off_by = np.abs(1 - _non_negative_fit(gram * np.outer(~is_part, ~is_part), moments - gram @ is_part))
+        if off_by.min() > _WHOLE_FACTOR_SLACK:
+            break
+        is_part[off_by.argmin()] = True
+    return is_part
+
+
+def _polished(is_part: np.ndarray, others: np.ndarray, total: np.ndarray, tolerance: float) -> np.ndarray:
+    """Add or drop single columns while that makes more rows agree. The fit can overlook small or rare parts."""
+    for _ in range(len(is_part)):
+        gaps = total - others @ is_part
+        if_toggled = (np.abs(gaps[:, None] + np.where(is_part, others, -others)) <= tolerance).sum(axis=0)
+        if if_toggled.max() <= (np.abs(gaps) <= tolerance).sum():
+            break
+        is_part = is_part ^ (np.arange(len(is_part)) == if_toggled.argmax())
+    return is_part
+
+
+def _robust_normal_equations(
+    others: np.ndarray, total: np.ndarray, tolerance: float, trusted_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Iteratively reweighted least squares: rows that the last fit explains badly count for less in the next."""
+    size = np.abs(total) + np.abs(others).sum(axis=1)
+    weights = 1 / size**2
+    for _ in range(_REWEIGHTINGS):
+        weighted = others.T * weights
+        gram, moments = weighted @ others, weighted @ total
+        errors = np.abs(total - others @ _non_negative_fit(gram, moments))
+        weights = 1 / (errors**2 + (np.quantile(errors / size, trusted_share) * size) ** 2 + tolerance**2)
+    return gram, moments
+
+
+def _non_negative_fit(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Least squares with factors of at least 0, by block principal pivoting (Judice and Pires, 1994)."""
+    usable = gram.diagonal() > 0
+    scale = np.sqrt(np.where(usable, gram.diagonal(), 1))
+    gram, moments = gram / np.outer(scale, scale) + _RIDGE * np.eye(len(gram)), moments / scale
+    free = usable.copy()
+    for _ in range(_PIVOTS):
+        factors = np.zeros(len(gram))
+        factors[free] = np.linalg.solve(gram[free][:, free], moments[free])
+        misplaced = np.where(free, factors < 0, usable & (gram @ factors < moments))
+        if not misplaced.any():
+            break
+        free ^= misplaced
+    return factors.clip(min=0) / scale

@@ -37,6 +37,9 @@ INDUSTRY_REMAINDER = 5000002
 WASTE_REMAINDER = 5000003
 CALCULATED_NOTE = "Calculated entry"
 
+# The (item, element) pairs in which food retail is reported gas by gas.
+RETAIL_GAS_PAIRS = tuple((FOOD_RETAIL, element) for element in (*COMBUSTION_GASES, F_GASES))
+
 # Hierarchy levels: a category's total, and one of its components.
 TOTAL_LEVEL = 1
 COMPONENT_LEVEL = 2
@@ -53,6 +56,12 @@ NOT_OK = "NOT OK"
 TOLERANCE = 0.02
 GAP_DECIMALS = 2
 
+# What can become of a delivery.
+LOADED = "loaded"
+EMPTY = "empty"
+UNREADABLE = "unreadable"
+REPEATED_KEY = "repeated_key"
+
 
 @dataclass(frozen=True)
 class Remainder:

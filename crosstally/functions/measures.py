@@ -1,14 +1,18 @@
 """Arithmetic on emission figures."""
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally import codes
+from crosstally.functions.sql_text import gap_sql, rounded_sql, status_sql
 
+RATIO_DECIMALS = 4
+_RATIO_NOISE = 1e-14
 
-def nan_as_null(value: Column | str) -> Column:
-    """NaN means "no figure"; as null it is skipped by sums instead of poisoning them."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+
+def without_nan(rows: DataFrame) -> DataFrame:
+    """A NaN ``value`` means "no figure"; as null it is skipped by sums instead of poisoning them."""
+    return rows.withColumn("value", F.expr("nanvl(value, NULL)"))
 
 
 def in_megatons(kilotons: str) -> Column:
@@ -26,11 +30,15 @@ def share_within(value: str, *group: str) -> Column:
     return F.try_divide(value, F.sum(value).over(Window.partitionBy(*group)))
 
 
-def rounded_gap(difference: Column) -> Column:
-    """A difference at the precision at which checks judge it."""
-    return F.round(difference, codes.GAP_DECIMALS)
+def rounded_ratio(dividend: str, divisor: str) -> Column:
+    """A quotient to four places, null if the divisor is 0."""
+    return F.expr(rounded_sql(f"try_divide({dividend}, {divisor})", RATIO_DECIMALS, _RATIO_NOISE))
 
 
-def gap_status(gap: Column | str) -> Column:
-    """Whether a rounded gap is within the tolerance. A gap that cannot be computed fails."""
-    return F.when(F.abs(gap) <= codes.TOLERANCE, codes.OK).otherwise(codes.NOT_OK)
+def with_verdict(rows: DataFrame, difference: Column) -> DataFrame:
+    """Add the rounded ``values_difference`` and the ``status`` that says if it is within the tolerance."""
+    return (
+        rows.withColumn("values_difference", difference)
+        .withColumn("values_difference", F.expr(gap_sql("values_difference")))
+        .withColumn("status", F.expr(status_sql("values_difference")))
+    )

@@ -27,6 +27,7 @@ class MergeRule:
     inserted and never updated; all other columns are overwritten on a match, even with null.
     """
 
+    table: str
     schema: StructType
     keys: tuple[str, ...]
     delivery_id: str

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def tally_years(rows: DataFrame, delivery_id: str, series: Sequence[str], copies: str) -> DataFrame:
+def tally_years(rows: DataFrame, delivery_id: str, series: Sequence[str]) -> DataFrame:
     """Per delivery, its number of ``rows`` and whether it ``repeats`` a year of any series.
 
-    A row counts ``copies`` times. The years of a series are folded into 64-bit masks, which have fewer
-    bits set than rows went in exactly if a year came twice. So about one row per series is shuffled
-    instead of one per figure, and the answer is still exact.
+    The years of a series are folded into 64-bit masks, which have fewer bits set than rows went in exactly
+    if a year came twice. So about one row per series is shuffled instead of one per figure, and the answer
+    is still exact.
     """
-    year = F.col("year")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), year.bitwiseAND(63).cast("int"))
+    year_bit = F.expr("shiftleft(1L, int(year & 63))")
     return (
-        rows.groupBy(delivery_id, *series, F.shiftright(year, 6))
-        .agg(F.sum(copies).alias("rows"), F.bit_count(F.bit_or(bit)).alias("years"))
+        rows.groupBy(delivery_id, *series, F.shiftright("year", 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(year_bit)).alias("years"))
         .groupBy(delivery_id)
         .agg(F.sum("rows").alias("rows"), F.bool_or(F.col("years") < F.col("rows")).alias("repeats"))
     )

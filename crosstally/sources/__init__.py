@@ -1 +1 @@
-"""Readers: the stored tables by logical name, JSON answer pages and CSV exports."""
+"""Readers for what the publishers deliver: JSON answer pages and CSV exports, at rest or as they arrive."""

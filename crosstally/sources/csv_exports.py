@@ -1,26 +1,35 @@
 """The fao publisher's exports: CSV files whose columns are found by header name.
 
-Spark's CSV reader applies one column order to all files and cannot read text that is held in a column, so
-each file is cut into records and fields with built-in string functions, and typed by the declared schema.
+Spark's file reader applies one column order to all files and cannot read text that is held in a column.
+So each text is cut into records, the fields of a file with another layout are put into the declared
+order, and ``from_csv`` reads the records.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from crosstally.functions.measures import nan_as_null
+from crosstally.functions.measures import without_nan
 from crosstally.schemas import EXPORT_COLUMNS
+from crosstally.sources.arrivals import file_stream
 from crosstally.storage.files import escape_glob
 
 EXPORT_FIELDS = [name for _, name, _ in EXPORT_COLUMNS]
+_FILE_COLUMNS = ["file_id", "file_name", "uploaded_at", "deliveries"]
 
 # All repetition is possessive, so matching takes linear time and constant stack on fields of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_UP_TO_COMMA = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?![ \t\r]*+(?:\n|\z)){_UP_TO_COMMA}(?:,{_UP_TO_COMMA})*+"
-_FIELD = rf'\G({_QUOTED}|(?!")[^,]*+),'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BLANK_LINE = r"[ \t\r]*+(?:\n|\z)"
+_LEAD_IN = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:{_BLANK_LINE})*+(?!\z)"
+# Where quotes do not pair up, the rest of the text is matched outside the group and gives an empty record.
+_RECORD = rf"{_LEAD_IN}(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|(?s:.++))"
 _DECIMAL = r"(?i)^\s*+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|nan)\s*+$"
-_BYTE_ORDER_MARK = "﻿"
+
+_AS_TEXT = ", ".join(f"{name} string" for name in (*EXPORT_FIELDS, "misfit"))
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
+# from_csv fails the job on a record with more fields than this, so longer records have theirs counted first.
+_MOST_CSV_FIELDS = 20_480
 
 
 def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
@@ -29,10 +38,9 @@ def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
     return _as_uploads(spark.read.text(path, wholetext=True))
 
 
-def watch_uploads(spark: SparkSession, bucket: str, **options: str) -> DataFrame:
+def watch_uploads(spark: SparkSession, bucket: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that appear anywhere under ``bucket``, as a stream of upload events."""
-    # By default a file whose modification time is a week behind the newest one would be ignored.
-    reader = spark.readStream.options(**{"maxFileAge": "36500d", "recursiveFileLookup": "true", **options})
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _as_uploads(reader.text(escape_glob(bucket), wholetext=True))
 
 
@@ -55,22 +63,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
         *(F.any_value(name).alias(name) for name in ("file_name", "uploaded_at", "csv_text")),
     )
-    fields = _split_records(files).withColumn("fields", _fields(F.col("record")))
-    raw = fields.withColumns(
-        {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(EXPORT_FIELDS)}
+    fields = F.from_csv(F.when(F.col("line_no") > 0, _in_declared_order()), _AS_TEXT, _DIALECT)
+    typed = [_typed(F.col(f"text.{name}"), kind).alias(name) for _, name, kind in EXPORT_COLUMNS]
+    return without_nan(
+        _split_records(files)
+        .select(*_FILE_COLUMNS, "line_no", "absent", fields.alias("text"))
+        .select("*", *typed)
+        .select(*_FILE_COLUMNS, "line_no", _defect().alias("defect"), *EXPORT_FIELDS)
     )
-    is_data = F.col("line_no") > 0
-    texts = raw.withColumns({name: F.when(is_data, _unquoted(F.col(name))) for name in EXPORT_FIELDS})
-    typed = texts.withColumns({f"typed_{name}": _typed(name, kind) for _, name, kind in EXPORT_COLUMNS})
-    return typed.select(
-        "file_id",
-        "file_name",
-        "uploaded_at",
-        "deliveries",
-        "line_no",
-        _defect().alias("defect"),
-        *(F.col(f"typed_{name}").alias(name) for name in EXPORT_FIELDS),
-    ).withColumn("value", nan_as_null("value"))
 
 
 def archive_lines(archive: DataFrame) -> DataFrame:
@@ -93,49 +93,68 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
 
 
 def _split_records(files: DataFrame) -> DataFrame:
-    """One row per ``record``, beside the header's ``width`` and the ``places`` of the declared columns."""
-    text = F.col("csv_text")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    declared = F.array(*(F.lit(heading) for heading, _, _ in EXPORT_COLUMNS))
+    """One row per ``record``, beside what the header says.
+
+    That is its ``width``, the declared columns that are ``absent`` and, unless the layout is the declared
+    one, their ``places``.
+    """
+    declared = F.split(F.lit(",".join(heading for heading, _, _ in EXPORT_COLUMNS)), ",")
     header = F.transform(_fields(F.coalesce(F.get("records", 0), F.lit(""))), _unquoted)
+    places = F.transform(declared, lambda heading: F.array_position("header", heading).cast("int"))
     return (
-        files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
         .withColumn("header", header)
-        .withColumns(
-            {
-                "width": F.array_size("header"),
-                "places": F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1),
-                "absent": F.array_join(F.array_except(declared, "header"), ", "),
-            }
+        .select(
+            *_FILE_COLUMNS,
+            "records",
+            F.array_size("header").alias("width"),
+            F.array_join(F.array_except(declared, "header"), ", ").alias("absent"),
+            F.when(F.col("header") != declared, places).alias("places"),
         )
         .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("line_no", F.coalesce("index", F.lit(0)).cast("long"))
     )
 
 
+def _in_declared_order() -> Column:
+    """The record as ``from_csv`` needs it; null if its fields cannot be matched to the header."""
+    record, places = F.col("record"), F.col("places")
+    sources = F.coalesce(places, F.sequence(F.lit(1), F.lit(len(EXPORT_FIELDS))))
+
+    def rearranged(fields: Column) -> Column:
+        picked = F.transform(sources, lambda place: F.element_at(fields, place))
+        return F.when(F.array_size(fields) == F.col("width"), F.array_join(picked, ","))
+
+    # Passing the fields through a one-element array has the record split once rather than once per column.
+    return (
+        F.when((record == "") | (F.col("absent") != ""), None)
+        .when(places.isNull() & (F.octet_length(record) < _MOST_CSV_FIELDS), record)
+        .otherwise(F.transform(F.array(_fields(record)), rearranged)[0])
+    )
+
+
 def _fields(record: Column) -> Column:
-    """A record's fields as written, up to the first one whose quotes do not pair up."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    """A record's fields as written, with their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(heading: Column) -> Column:
+    return F.regexp_replace(heading, r'\A"|"\z', "")
 
 
-def _typed(name: str, kind: DataType) -> Column:
-    text = F.col(name)
+def _typed(text: Column, kind: DataType) -> Column:
     # Spark would also read "5d", "0x1p3" and "Infinity" as doubles.
     return F.when(text.rlike(_DECIMAL), text.try_cast(kind)) if kind == DoubleType() else text.try_cast(kind)
 
 
 def _defect() -> Column:
+    is_header = F.col("line_no") == 0
     defect = (
-        F.when(F.col("absent") != "", F.when(F.col("line_no") == 0, F.concat(F.lit("no column "), "absent")))
-        .when(F.array_join("fields", ",") != F.col("record"), "unpaired quote")
-        .when(F.array_size("fields") != F.col("width"), "field count differs from the header")
+        F.when(F.col("absent") != "", F.when(is_header, F.concat(F.lit("no column "), "absent")))
+        .when(is_header, None)
+        .when(F.isnull("text") | F.isnotnull("text.misfit"), "the fields do not fit the header")
     )
     for heading, name, kind in EXPORT_COLUMNS:
         if kind != StringType():
-            defect = defect.when(F.isnotnull(name) & F.isnull(f"typed_{name}"), f"{heading} is not a number")
+            defect = defect.when(F.isnull(name) & F.isnotnull(f"text.{name}"), f"{heading} is not a number")
     return defect

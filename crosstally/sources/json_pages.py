@@ -1,8 +1,5 @@
 """The cw publisher's answers: pages of JSON, each with series records that nest their yearly figures."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +7,16 @@ from crosstally.storage.files import escape_glob
 
 TEXT_FIELDS = ("iso_code3", "country", "data_source", "sector", "gas", "unit")
 
-# Text fields are declared as variants because Spark would accept any JSON value for a string.
-_RECORD = ", ".join(
-    [
-        "id: bigint",
-        *(f"{name}: variant" for name in TEXT_FIELDS),
-        "emissions: array<struct<year: bigint, value: double>>",
-    ]
-)
-_ENVELOPE = f"pages array<struct<data: array<struct<{_RECORD}>>>>, malformed string"
+_TEXTS = ", ".join(f"{name}: string" for name in TEXT_FIELDS)
+_RECORD = f"struct<id: bigint, {_TEXTS}, emissions: array<struct<year: bigint, value: double>>>"
+_ENVELOPE = f"pages array<struct<data: array<{_RECORD}>, end_of_page: bigint>>, malformed string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_TEXTS_WITH_TYPES = f"data array<struct<{', '.join(f'{name}: variant' for name in TEXT_FIELDS)}>>"
+_COULD_BE_OTHER_JSON = r"(?m)^(?:[-\d\[{]|true$|false$)"
 
 
 def read_page_files(spark: SparkSession, folder: str, request_id: int) -> DataFrame:
@@ -42,19 +35,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is readable if it is one JSON object whose ``data`` is an array of records with fitting types.
     Otherwise ``records`` is null and ``unreadable_body`` keeps what was sent.
     """
-    # Spark stops reading after the first JSON value. Inside an array, anything that follows it shows.
-    envelope = F.concat(F.lit('{"pages":['), "body", F.lit(",null]}"))
-    parsed = F.col("parsed")
-    data = F.get(parsed["pages"], 0)["data"]
+    # Spark stops reading after the first JSON value. With a marker behind the body, anything in between shows.
+    length = F.octet_length("body")
+    envelope = F.concat(F.lit('{"pages":['), "body", F.lit(',{"end_of_page":'), length.cast("string"), F.lit("}]}"))
+    data = F.get("parsed.pages", 0)["data"]
     readable = (
-        parsed["malformed"].isNull()
-        & (F.array_size(parsed["pages"]) == 2)
-        & F.get(parsed["pages"], 1).isNull()
-        & F.forall(data, _fits)
+        F.isnull("parsed.malformed")
+        & (F.get("parsed.pages", 1)["end_of_page"] == length)
+        & F.forall(data, _holds_objects)
+        & (~F.exists(data, _has_doubtful_text) | _texts_are_strings(F.col("body")))
     )
     return (
         pages.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .withColumn("records", F.when(readable, F.transform(data, _typed)))
+        .withColumn("records", F.when(readable, data))
         .withColumn("unreadable_body", F.when(F.isnull("records"), F.col("body")))
         .select("page_id", "request_id", "records", "unreadable_body")
     )
@@ -62,9 +55,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
     """The pages that could not be read, with their text."""
-    return parsed.where(F.isnull("records")).select(
-        "page_id", "request_id", F.col("unreadable_body").alias("body")
-    )
+    return parsed.where(F.isnull("records")).select("page_id", "request_id", F.col("unreadable_body").alias("body"))
 
 
 def series_records(parsed: DataFrame) -> DataFrame:
@@ -77,17 +68,23 @@ def yearly_points(records: DataFrame) -> DataFrame:
     return _unnest(records, "emissions", "point_no")
 
 
-def _fits(record: Column) -> Column:
-    is_text = [
-        record[name].isNull() | F.schema_of_variant(record[name]).isin("STRING", "VOID") for name in TEXT_FIELDS
-    ]
-    has_only_objects = record["emissions"].isNull() | F.forall(record["emissions"], F.isnotnull)
-    return reduce(and_, is_text, record.isNotNull() & has_only_objects)
+def _holds_objects(record: Column) -> Column:
+    return record.isNotNull() & (record["emissions"].isNull() | F.forall(record["emissions"], F.isnotnull))
+
+
+def _has_doubtful_text(record: Column) -> Column:
+    """Spark accepts any JSON value for a string and keeps its text, so 5 and "5" cannot be told apart."""
+    return F.concat_ws("\n", *(record[name] for name in TEXT_FIELDS)).rlike(_COULD_BE_OTHER_JSON)
+
+
+def _texts_are_strings(body: Column) -> Column:
+    """Settle that doubt by reading the page again with the types kept, which is slower."""
 
+    def is_text(value: Column) -> Column:
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 
-def _typed(record: Column) -> Column:
-    texts = [record[name].cast("string").alias(name) for name in TEXT_FIELDS]
-    return F.struct(record["id"].alias("id"), *texts, record["emissions"].alias("emissions"))
+    records = F.from_json(body, _TEXTS_WITH_TYPES)["data"]
+    return F.forall(records, lambda record: F.forall(F.array(*(record[name] for name in TEXT_FIELDS)), is_text))
 
 
 def _unnest(rows: DataFrame, array: str, position: str) -> DataFrame:

@@ -15,7 +15,7 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,9 +25,9 @@ class Location:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that this run has created."""
+        self._files.deleteOnExit(self._path)
 
     def names(self, pattern: str) -> list[str]:
         """Names of the folder's entries that match a glob pattern, in ascending order."""

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.storage.files import Location, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,12 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and continue from the written result.
+    """Compute rows once and continue from the written result, which is removed when the application ends.
 
     Unlike a checkpoint, the Parquet copy can be read column by column and has a known size, so Spark
     broadcasts it in a later join exactly if it is small enough.
     """
     spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/crosstally/step_{uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    own_folder = f"{shared_folder(spark)}/crosstally/step_{uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(own_folder)
+    Location(spark, own_folder).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(escape_glob(own_folder))

@@ -4,13 +4,13 @@ Plain Parquet has no ``MERGE``, and overwriting a folder destroys the table if t
 every write goes to a new folder, and a small numbered file in ``versions/`` that lists the table's
 folders is added last. Until then readers see the earlier version. Nothing is ever deleted.
 
-A table that is updated in place is split into hash buckets of one column, and an update writes only the
-buckets it touches. A table takes one writer at a time.
+A table that is updated in place is partitioned into hash buckets of one column, and an update writes only
+the buckets it touches. A table takes one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,32 +18,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstally.operators.joins import attach
-from crosstally.storage.files import Location
+from crosstally.storage.files import Location, escape_glob
 
 BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A table's content at one moment: a folder for each of its buckets that has rows."""
+    """A table's content at one moment: a folder for each of its buckets that has rows.
+
+    ``batch_id`` is the micro-batch that wrote this version, if a stream did.
+    """
 
     schema: StructType
     folders: dict[int, str]
     buckets: int = 1
-    version: int = 0
-    progress: dict[str, int] = field(default_factory=dict)
+    version: int = 1
+    batch_id: int | None = None
 
     def read(self, spark: SparkSession, only: Collection[int] | None = None) -> DataFrame:
         """The rows of all buckets, or ``only`` of some."""
         folders = [folder for bucket, folder in self.folders.items() if only is None or bucket in only]
         if not folders:
-            columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return spark.range(1).select(columns).limit(0)
-        return spark.read.schema(self.schema).parquet(*folders)
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*map(escape_glob, folders))
 
 
 class VersionedTable:
-    """A table at ``path``, split into at least ``buckets`` buckets of the column ``bucket_by``."""
+    """A table at ``path``, partitioned into at least ``buckets`` buckets of the column ``bucket_by``."""
 
     def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None, buckets: int = 1):
         self.spark = spark
@@ -79,26 +81,19 @@ class VersionedTable:
         """
         if self.exists():
             raise FileExistsError(self.path)
-        folders = {0: Location(self.spark, starting_from).qualified()} if starting_from else {}
-        self._commit(Snapshot(schema, folders, version=1))
+        self._commit(Snapshot(schema, {0: Location(self.spark, starting_from).qualified()} if starting_from else {}))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as written."""
         current = self.snapshot()
-        folders = self._write(rows, self.buckets)
-        written = Snapshot(rows.schema, folders, self.buckets, current.version + 1 if current else 1)
+        version = current.version + 1 if current else 1
+        written = Snapshot(rows.schema, self._write(rows, self.buckets), self.buckets, version, batch_id)
         self._commit(written)
         return written.read(self.spark)
 
-    def rewrite(
-        self,
-        keys: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        progress: dict[str, int] | None = None,
-    ) -> None:
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
         """Pass the buckets that ``keys`` fall in through ``change``; the others keep their files.
 
-        ``progress`` is saved in the same step as the rows, so that a stream knows what it has applied.
         A table with fewer buckets than asked for is split up on the way.
         """
         current = self._existing()
@@ -109,9 +104,7 @@ class VersionedTable:
         written = self._write(rows, buckets)
         if kept.keys() & written.keys():
             raise ValueError(f"The change to {self.path} has rows whose {self.bucket_by} was not announced.")
-        self._commit(
-            Snapshot(current.schema, kept | written, buckets, current.version + 1, progress or current.progress)
-        )
+        self._commit(Snapshot(current.schema, kept | written, buckets, current.version + 1, batch_id))
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Swap all rows whose ``bucket_by`` value occurs in ``keys`` for ``rows``. Safe to repeat."""
@@ -139,7 +132,7 @@ class VersionedTable:
         """At most ``current.buckets`` numbers are fetched, however many keys there are."""
         if current.buckets == 1:
             return {0}
-        return set(keys.agg(F.collect_set(self._bucket(current.buckets))).first()[0])
+        return {bucket for (bucket,) in keys.select(self._bucket(current.buckets)).distinct().collect()}
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return attach(rows, keys.select(self.bucket_by).distinct(), [self.bucket_by], how)

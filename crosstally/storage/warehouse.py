@@ -6,16 +6,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.functions.sql_text import literal_sql
 from crosstally.storage.files import Location
 from crosstally.storage.scratch import shared_folder
 from crosstally.storage.versioned import BUCKET, Snapshot, VersionedTable
 
 DEFAULT_BUCKETS = 64
-_BYTES_PER_BUCKET = 512 * 2**20
-_MOST_BUCKETS = 8192
 
 
 class Layer(StrEnum):
+    """The namespaces, from the loaded facts to the tables that streams keep current."""
+
     SOURCES = "emissions"
     LOADING = "emissions_loading"
     STAGING = "analytics_stg"
@@ -38,11 +39,13 @@ class Warehouse:
     prefix: str = ""
 
     @classmethod
-    def scratch(cls, spark: SparkSession, input_bytes: int = 0) -> "Warehouse":
-        """A new, empty warehouse in the shared folder, with namespaces of its own, for a one-off run."""
+    def one_off(cls, spark: SparkSession) -> "Warehouse":
+        """A new, empty warehouse in the shared folder, with namespaces of its own.
+
+        No later run will update it, so its tables skip the shuffle into buckets: every task writes its own file.
+        """
         name = f"run_{uuid4().hex[:16]}"
-        buckets = min(1 + input_bytes // _BYTES_PER_BUCKET, _MOST_BUCKETS)
-        return cls(spark, f"{shared_folder(spark)}/crosstally/{name}", buckets, f"{name}_")
+        return cls(spark, f"{shared_folder(spark)}/crosstally/{name}", buckets=1, prefix=f"{name}_")
 
     def table(self, layer: Layer, name: str, bucket_by: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{layer}/{name}", bucket_by, self.buckets)
@@ -51,21 +54,26 @@ class Warehouse:
         """A stream's progress is kept beside the tables it describes, so they are backed up together."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def catalog_name(self, layer: Layer, name: str) -> str:
+        return f"{self.prefix}{layer}.{name}"
+
     def publish_table(self, layer: Layer, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content, point the catalog at it, and return it as read from there."""
         table = self.table(layer, name)
         table.replace(rows)
         return self.spark.table(self.register(layer, name, table.snapshot()))
 
-    def publish_view(self, layer: Layer, name: str, statement: str) -> DataFrame:
+    def publish_view(self, layer: Layer, name: str, query: str) -> DataFrame:
         """Create or replace a catalog view, and return it as read from there."""
-        view = f"{self._namespace(layer)}.{name}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
+        self._create_namespace(layer)
+        view = self.catalog_name(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return self.spark.table(view)
 
     def register(self, layer: Layer, name: str, snapshot: Snapshot) -> str:
         """Show written folders as an external catalog table, and return its name. No file is touched."""
-        table = f"{self._namespace(layer)}.{name}"
+        self._create_namespace(layer)
+        table = self.catalog_name(layer, name)
         if not self.spark.catalog.tableExists(table):
             self._declare(table, snapshot)
             return table
@@ -81,22 +89,19 @@ class Warehouse:
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in snapshot.schema)
         create = f"CREATE TABLE {table} ({columns}) USING parquet"
         if snapshot.buckets == 1 and snapshot.folders:
-            self.spark.sql(f"{create} LOCATION {self._literal(snapshot.folders[0])}")
+            self.spark.sql(f"{create} LOCATION {self._location(snapshot.folders[0])}")
             return
-        self.spark.sql(f"{create} PARTITIONED BY ({BUCKET} int) LOCATION {self._literal(self.root)}")
+        self.spark.sql(f"{create} PARTITIONED BY ({BUCKET} int) LOCATION {self._location(self.root)}")
         partitions = [
-            f"PARTITION ({BUCKET} = {bucket}) LOCATION {self._literal(folder)}"
+            f"PARTITION ({BUCKET} = {bucket}) LOCATION {literal_sql(folder)}"
             for bucket, folder in snapshot.folders.items()
         ]
         if partitions:
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
 
-    def _namespace(self, layer: Layer) -> str:
-        namespace = f"{self.prefix}{layer}"
-        location = self._literal(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-        return namespace
+    def _create_namespace(self, layer: Layer) -> None:
+        location = self._location(f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
-    def _literal(self, path: str) -> str:
-        escaped = Location(self.spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
+    def _location(self, path: str) -> str:
+        return literal_sql(Location(self.spark, str(path)).qualified())
