@@ -76,9 +76,9 @@ def consistent(best_first: Sequence[Sum]) -> dict[int, tuple[int, ...]]:
 
 
 def restated(sums: dict[int, tuple[int, ...]]) -> dict[int, tuple[int, ...]]:
-    """State each total through the largest totals inside it, unless that would mix two hierarchies.
+    """State each total through as few totals inside it as possible, without mixing two hierarchies.
 
-    The sign of a mixture is a left-over item that belongs to a total which cuts across this one.
+    The sign of a mixture is a left-over item that belongs to some other total than those enclosing this one.
     """
     leaves = {total: set(_leaves(parts, sums)) for total, parts in sums.items()}
     largest_first = sorted(leaves, key=lambda total: (-len(leaves[total]), total))
@@ -87,13 +87,17 @@ def restated(sums: dict[int, tuple[int, ...]]) -> dict[int, tuple[int, ...]]:
         own = leaves[total]
         if len(own) < len(_leaves(sums[total], sums)):
             return sums[total]
-        inner, left_over = [], set(own)
-        for other in largest_first:
-            if leaves[other] < own and leaves[other] <= left_over:
-                inner.append(other)
-                left_over -= leaves[other]
-        mixes = any(left_over & others and not own <= others for others in leaves.values())
-        return tuple(sorted(own if mixes else [*inner, *left_over]))
+        inside = [other for other in largest_first if leaves[other] < own]
+        ways = [sorted(own)]
+        for first in inside:
+            chosen, left_over = [], set(own)
+            for other in (first, *inside):
+                if leaves[other] <= left_over:
+                    chosen.append(other)
+                    left_over -= leaves[other]
+            if all(own <= others for others in leaves.values() if left_over & others):
+                ways.append(sorted([*chosen, *left_over]))
+        return tuple(min(ways, key=len))
 
     return {total: natural_parts(total) for total in sums}
 

@@ -5,6 +5,8 @@ So each text is cut into records, the fields of a file with another layout are p
 order, and ``from_csv`` reads the records.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -34,12 +36,14 @@ _MOST_CSV_FIELDS = 20_480
 
 def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
     """One file as an upload event. ``bucket`` is a folder or the URL of an object store's bucket."""
-    path = escape_glob(f"{bucket.rstrip('/')}/{file_name}")
-    return _as_uploads(spark.read.text(path, wholetext=True))
+    path = f"{bucket.rstrip('/')}/{file_name}"
+    upload = _as_uploads(spark.read.text(escape_glob(path), wholetext=True))
+    # Spark passes over a file of no bytes, which must be reported as unreadable rather than go unnoticed.
+    return spark.createDataFrame([(0, path, datetime.now(UTC), "")], upload.schema) if upload.isEmpty() else upload
 
 
 def watch_uploads(spark: SparkSession, bucket: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear anywhere under ``bucket``, as a stream of upload events."""
+    """The non-empty files that appear anywhere under ``bucket``, as a stream of upload events."""
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return _as_uploads(reader.text(escape_glob(bucket), wholetext=True))
 

@@ -15,7 +15,8 @@ class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -57,4 +58,4 @@ class Location:
             raise FileExistsError(self.qualified())
 
     def _matches(self, pattern: str):
-        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return self._files.globStatus(self._as_path(f"{escape_glob(self._path.toString())}/{pattern}")) or []

@@ -19,7 +19,8 @@ def stated(name: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{stored_name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {stored_name} AS FROM read_parquet('{files}')")
+                # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+                connection.execute(f"CREATE VIEW {stored_name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(statement(name)).to_arrow_table()
 
 
