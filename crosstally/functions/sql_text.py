@@ -1,4 +1,6 @@
-"""Expressions as Spark SQL text, which is the only form in which a catalog view can be stored."""
+"""Expressions as Spark SQL text, for catalog views and for expressions that are generated from a table of codes."""
+
+from collections.abc import Iterable
 
 from crosstally import codes
 
@@ -14,6 +16,11 @@ def literal_sql(value: str | int) -> str:
     return f"'{value.translate(str.maketrans(escapes))}'"
 
 
+def in_sql(column: str, values: Iterable[str | int]) -> str:
+    """Whether a column holds one of the values, of which there is at least one."""
+    return f"{column} IN ({', '.join(map(literal_sql, values))})"
+
+
 def rounded_sql(value: str, places: int, noise: float) -> str:
     """Rounding half away from zero, where anything within ``noise`` of a half counts as a half.
 

@@ -89,33 +89,33 @@ def file_outcomes(lines: DataFrame, calculated: DataFrame) -> DataFrame:
 
 
 def stage(work: Workspace, exports: Exports) -> DataFrame:
-    """Replace the staging table with the accepted files' rows. Odd units and skipped files only cause a warning."""
-    staged, _ = concurrently(
-        work.spark,
-        lambda: work.warehouse.publish_table(Layer.LOADING, STAGING_TABLE, exports.rows()),
-        lambda: _warn(exports.outcomes),
-    )
-    return staged
+    """Replace the staging table with the accepted files' rows."""
+    return work.warehouse.publish_table(Layer.LOADING, STAGING_TABLE, exports.rows())
+
 
+def load(work: Workspace, lines: DataFrame, staging: bool = True) -> DataFrame:
+    """Transform, check and merge files; returns their outcomes once everything is written.
 
-def load(work: Workspace, lines: DataFrame) -> DataFrame:
-    """Transform, check and merge files; returns their outcomes once everything is written."""
+    A backfill does without ``staging``, which would be a second copy of the whole archive.
+    """
     warehouse = work.warehouse
     exports = transform(lines)
     ids = exports.outcomes.select("file_id")
-    rejected = fao_lines.rejected_lines(lines, exports.files(codes.REPEATED_KEY))
+    colliding = exports.files(codes.REPEATED_KEY)
     concurrently(
         work.spark,
-        lambda: merge_into_target(work, stage(work, exports), MERGE_RULE),
-        lambda: record(warehouse, "fao_quarantine", rejected, ids),
+        lambda: merge_into_target(work, stage(work, exports) if staging else exports.rows(), MERGE_RULE),
+        lambda: record(warehouse, "fao_quarantine", fao_lines.rejected_lines(lines, colliding), ids),
         lambda: record(warehouse, "fao_unreadable_log", unreadable_files(lines), ids),
+        lambda: warn(exports.outcomes),
     )
     record(warehouse, "fao_file_log", exports.outcomes, ids)
     logger.info("fao load complete")
     return exports.outcomes
 
 
-def _warn(outcomes: DataFrame) -> None:
+def warn(outcomes: DataFrame) -> None:
+    """Log how many files have odd units or are skipped. Neither stops a load."""
     skipped = F.col("status").isin(codes.UNREADABLE, codes.REPEATED_KEY)
     with_other_units, failing = outcomes.agg(F.count_if("unit_warning"), F.count_if(skipped)).first()
     if with_other_units:

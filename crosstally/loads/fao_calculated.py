@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally import codes
-from crosstally.functions.measures import sum_where
+from crosstally.functions.sql_text import in_sql
 from crosstally.loads.fao_lines import gives_own_row, is_all_gases, is_retail, is_usable
 
 _PLACE = ["file_id", "area_code", "year"]
 
-# While the sums are formed, the retail lines of the combustion gases go by the published item's code.
-_RETAIL_GASES = codes.FOOD_RETAIL
+# Among the inputs, only food retail comes gas by gas.
+_RETAIL_GASES = in_sql("element_code", codes.COMBUSTION_GASES)
+_RETAIL_F_GASES = f"element_code = {codes.F_GASES}"
 
 
 def calculated_entries(lines: DataFrame) -> DataFrame:
@@ -24,25 +25,21 @@ def calculated_entries(lines: DataFrame) -> DataFrame:
     All five items come from one aggregation per file, area and year. An item is calculated only where
     something that it sums or subtracts was delivered.
     """
-    item = F.col("item_code")
-    is_input = is_all_gases() & item.isin([code for each in codes.REMAINDERS for code in (each.total, *each.parts)])
-    inputs = lines.where(is_usable() & (is_input | is_retail(*codes.COMBUSTION_GASES, codes.F_GASES)))
-    sums = (
-        inputs.withColumns({"is_f_gas": is_retail(codes.F_GASES), "item_code": _stored_item()})
-        .groupBy(_PLACE)
-        .agg(
-            _tally(item == _RETAIL_GASES).alias("gases"),
-            _tally(F.col("is_f_gas")).alias("f_gases"),
-            *(_tally(item.isin(*each.parts)).alias(f"parts_{each.item}") for each in codes.REMAINDERS),
-            *(sum_where(item == each.total).alias(f"total_{each.item}") for each in codes.REMAINDERS),
-        )
-    )
-    entries = F.array(
-        _entry(codes.RETAIL_ENERGY, F.col("gases.rows"), F.zeroifnull("gases.value")),
-        _entry(codes.RETAIL_F_GASES, F.col("f_gases.rows"), F.col("f_gases.value")),
+    items = [code for remainder in codes.REMAINDERS for code in (remainder.total, *remainder.parts)]
+    is_input = is_all_gases() & F.expr(in_sql("item_code", items)) | is_retail(*codes.COMBUSTION_GASES, codes.F_GASES)
+    entries = [
+        _entry(codes.RETAIL_ENERGY, f"count_if({_RETAIL_GASES})", f"zeroifnull({_sum(_RETAIL_GASES)})"),
+        _entry(codes.RETAIL_F_GASES, f"count_if({_RETAIL_F_GASES})", _sum(_RETAIL_F_GASES)),
         *map(_remainder_entry, codes.REMAINDERS),
+    ]
+    return (
+        lines.where(is_usable() & is_input)
+        .withColumn("item_code", _stored_item())
+        .groupBy(_PLACE)
+        .agg(F.array(*map(F.expr, entries)).alias("entries"))
+        .select(*_PLACE, F.inline_outer("entries"))
+        .where("parts > 0")
     )
-    return sums.select(*_PLACE, F.inline(entries)).where(F.col("parts") > 0)
 
 
 def table_rows(lines: DataFrame, calculated: DataFrame) -> DataFrame:
@@ -62,35 +59,23 @@ def _stored_item() -> Column:
     return F.when(is_retail(codes.F_GASES), codes.RETAIL_F_GASES).otherwise(F.col("item_code"))
 
 
-def _tally(condition: Column) -> Column:
-    return F.struct(
-        F.count_if(condition).alias("rows"),
-        sum_where(condition).alias("value"),
-        F.max(F.when(condition, F.col("flag"))).alias("flag"),
-    )
+def _sum(condition: str) -> str:
+    return f"sum(if({condition}, value, NULL))"
 
 
-def _remainder_entry(remainder: codes.Remainder) -> Column:
-    parts, total = F.col(f"parts_{remainder.item}"), F.col(f"total_{remainder.item}")
+def _remainder_entry(remainder: codes.Remainder) -> str:
+    is_part = in_sql("item_code", remainder.parts)
+    parts, parts_value, total = f"count_if({is_part})", _sum(is_part), _sum(f"item_code = {remainder.total}")
     if len(remainder.parts) == 1:
         # A single part is subtracted as it stands: without a figure there is no remainder, and its flag carries over.
-        return _entry(remainder.item, parts["rows"], parts["value"], total, parts["flag"])
-    rows, value = parts["rows"], F.zeroifnull(parts["value"])
+        return _entry(remainder.item, parts, parts_value, total, flag=f"max(if({is_part}, flag, NULL))")
     if codes.RETAIL_ENERGY in remainder.parts:
-        rows += F.least("gases.rows", F.lit(1))
-        value += F.zeroifnull("gases.value")
-    return _entry(remainder.item, rows, value, total)
-
-
-def _entry(
-    item: int, parts: Column, parts_value: Column, total: Column | None = None, flag: Column | None = None
-) -> Column:
-    fields = {
-        "item_code": F.lit(item).cast("long"),
-        "total_value": F.lit(None) if total is None else total,
-        "parts": parts,
-        "parts_value": parts_value,
-        "value": parts_value if total is None else total - parts_value,
-        "flag": F.lit(None) if flag is None else flag,
-    }
-    return F.struct(*(column.alias(name) for name, column in fields.items()))
+        parts, parts_value = f"{parts} + int(any({_RETAIL_GASES}))", _sum(f"{is_part} OR {_RETAIL_GASES}")
+    return _entry(remainder.item, parts, f"zeroifnull({parts_value})", total)
+
+
+def _entry(item: int, parts: str, parts_value: str, total: str | None = None, flag: str = "NULL") -> str:
+    value = f"{total} - {parts_value}" if total else parts_value
+    return f"""struct(
+        {item}L AS item_code, {total or "NULL"} AS total_value, {parts} AS parts, {parts_value} AS parts_value,
+        {value} AS value, {flag} AS flag)"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally import codes, schemas
+from crosstally.functions.sql_text import in_sql
 from crosstally.operators.joins import attach
 from crosstally.operators.repeats import tally_years
 from crosstally.operators.required import lacks_required
@@ -16,7 +17,7 @@ _LINE_SERIES = ["area_code", "item_code", "element_code"]
 
 def in_scope() -> Column:
     """Emission totals by the default method. An export may hold other domains and methods too."""
-    return (F.col("domain_code") == codes.FAO_DOMAIN) & (F.col("source_code") == codes.FAO_SOURCE)
+    return F.expr(f"domain_code = '{codes.FAO_DOMAIN}' AND source_code = {codes.FAO_SOURCE}")
 
 
 def is_usable() -> Column:
@@ -25,11 +26,13 @@ def is_usable() -> Column:
 
 
 def is_all_gases() -> Column:
-    return F.col("element_code") == codes.ALL_GASES
+    """A figure for all gases together, as CO2 equivalent."""
+    return F.expr(f"element_code = {codes.ALL_GASES}")
 
 
 def is_retail(*elements: int) -> Column:
-    return (F.col("item_code") == codes.FOOD_RETAIL) & F.col("element_code").isin(*elements)
+    """A food retail figure for one of the given gases."""
+    return F.expr(f"item_code = {codes.FOOD_RETAIL} AND {in_sql('element_code', elements)}")
 
 
 def gives_own_row() -> Column:
@@ -39,7 +42,7 @@ def gives_own_row() -> Column:
 
 def has_other_unit() -> Column:
     """In scope but not in kilotons; a missing unit counts."""
-    return in_scope() & ~F.col("unit").eqNullSafe(codes.FAO_UNIT)
+    return in_scope() & F.expr(f"unit IS DISTINCT FROM '{codes.FAO_UNIT}'")
 
 
 def split_by_pairs(lines: DataFrame, pairs: Iterable[tuple[int, int]]) -> DataFrame:

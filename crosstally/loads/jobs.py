@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosstally import codes
 from crosstally.loads import cw, fao, fao_calculated, fao_lines, history
 from crosstally.loads.target import create_if_absent
+from crosstally.session import concurrently
 from crosstally.sources.csv_exports import EXPORT_FIELDS, archive_lines, parse_uploads, unreadable_files
 from crosstally.sources.json_pages import parse_pages, unreadable_pages
 from crosstally.storage.scratch import materialize
@@ -45,7 +46,7 @@ def fao_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = N
 def fao_bulk_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Backfill the stored fao table from the whole archive, as if its files were loaded one by one."""
     work = Workspace(spark, data_dir, warehouse)
-    fao.load(work, archive_lines(work["fao_rows"]))
+    fao.load(work, archive_lines(work["fao_rows"]), staging=False)
     return work["fao_data"]
 
 
@@ -130,7 +131,9 @@ def fao_upload_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def fao_transform(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write each archived export's CO2 equivalents and five calculated items to the staging table."""
     work = Workspace(spark, data_dir, warehouse)
-    return fao.stage(work, fao.transform(archive_lines(work["fao_rows"])))
+    exports = fao.transform(archive_lines(work["fao_rows"]))
+    staged, _ = concurrently(spark, lambda: fao.stage(work, exports), lambda: fao.warn(exports.outcomes))
+    return staged
 
 
 def fao_calculated_entries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

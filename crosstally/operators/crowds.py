@@ -1,4 +1,7 @@
-"""Finding the groups that are too large for the plain way of doing something."""
+"""Finding the groups that are too large for the plain way of doing something.
+
+These functions run small jobs of their own, which read only the key columns.
+"""
 
 from collections.abc import Sequence
 
@@ -10,17 +13,23 @@ from crosstally.storage.scratch import materialize
 
 GROUP_ROWS = "_group_rows"
 
-# The largest group that is left to a single task to sort.
-ROWS_PER_TASK = 250_000
+# The largest group that is left to a single task.
+ROWS_PER_TASK = 100_000
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """The keys and sizes of the groups with more than ``limit`` rows, or ``None`` if there are none.
+def has_crowd(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether any group has more than ``limit`` rows.
 
-    This runs a job, which reads only the key columns.
+    Counting without the last key shuffles far less, and usually settles the question already.
     """
-    crowded = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > limit)
-    return None if crowded.isEmpty() else materialize(crowded)
+    if len(keys) > 1 and _larger_than(rows, keys[:-1], limit).isEmpty():
+        return False
+    return not _larger_than(rows, keys, limit).isEmpty()
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys and sizes of the groups with more than ``limit`` rows, or ``None`` if there are none."""
+    return materialize(_larger_than(rows, keys, limit)) if has_crowd(rows, keys, limit) else None
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -29,3 +38,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     if crowded is None:
         return rows, None
     return attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi")
+
+
+def _larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS)).where(f"{GROUP_ROWS} > {limit}")

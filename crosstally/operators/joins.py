@@ -14,5 +14,5 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     reuse the aggregate's partitioning instead. The null-safe comparison makes it shuffle the summary.
     """
     renamed = {key: f"_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

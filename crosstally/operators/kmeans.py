@@ -69,7 +69,7 @@ def _farthest(points: DataFrame, features: Sequence[str], centres: np.ndarray) -
 
 def _seeds(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
     """The tightest of several clusterings of the histogram's cells, each standing at the mean of its points."""
-    cell = [F.floor(F.col(name) * _HISTOGRAM_STEPS) for name in features]
+    cell = [F.floor(F.round(name, 9) * _HISTOGRAM_STEPS) for name in features]
     histogram = np.array(sorted(points.groupBy(cell).agg(F.count("*"), *map(F.avg, features)).collect()))
     if len(histogram) == 0:
         return histogram

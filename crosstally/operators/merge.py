@@ -7,10 +7,11 @@ That is what lets batch loads be rerun and streams be resumed without further bo
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd
 from crosstally.operators.joins import attach
 
 UPDATED_AT = "upload_timestamp_utc"
@@ -51,41 +52,39 @@ def net_changes(staged: DataFrame, rule: MergeRule) -> DataFrame:
 
     An aggregate rather than a window, so a key that is sent again and again shrinks before the shuffle.
     """
-    sent_at, sent_by = F.col(UPDATED_AT), F.col(rule.delivery_id)
-    picks = {"last": F.max(F.struct(sent_at, sent_by.alias(UPDATED_BY), *rule.measures))}
+    picks = {"last": F.max(F.struct(UPDATED_AT, F.col(rule.delivery_id).alias(UPDATED_BY), *rule.measures))}
     if rule.labels:
-        picks["first"] = F.min(F.struct(sent_at.alias(INSERTED_AT), sent_by.alias(INSERTED_BY), *rule.labels))
+        origin = F.col(UPDATED_AT).alias(INSERTED_AT), F.col(rule.delivery_id).alias(INSERTED_BY)
+        picks["first"] = F.min(F.struct(*origin, *rule.labels))
     picked = staged.groupBy(*rule.keys).agg(*(pick.alias(name) for name, pick in picks.items()))
     return picked.select(*rule.keys, *(f"{name}.*" for name in picks))
 
 
-def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
-    """The table after the merge. Nothing is deleted, and all copies of a stored key are updated.
+def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The table after the merge. Nothing is deleted, and all copies of a stored key are updated."""
+    keys = list(rule.keys)
+    no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
+    stored = stored.withColumns({**no_origin, "is_stored": F.lit(True)})
+    others = [name for name in rule.stored_schema.names if name not in keys]
+    changes = net_changes(staged, rule).withColumnsRenamed({name: f"sent_{name}" for name in others})
 
-    A left join for updates and an anti join for inserts stand in for one full outer join, which Spark
-    can neither broadcast when the changes are few nor split when a stored key is hot.
-    """
-    stored = stored.withColumns(
-        {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
-    )
-    changes = net_changes(staged, rule)
-    payload = [name for name in changes.columns if name not in rule.keys]
-    matched = attach(stored, changes.select(*rule.keys, F.struct(*payload).alias("sent")), rule.keys, "left")
-
-    is_newer = F.isnull(UPDATED_BY) | ~_sent_before(UPDATED_AT, UPDATED_BY)
-    updates = _take_if(F.isnotnull("sent") & is_newer, UPDATED_AT, UPDATED_BY, *rule.measures)
-    if rule.labels:
-        updates |= _take_if(_sent_before(INSERTED_AT, INSERTED_BY), INSERTED_AT, INSERTED_BY, *rule.labels)
+    if has_crowd(stored, keys, rows_per_task):
+        # Spark can split the hot partitions of a left join, but not those of a full one.
+        inserts = changes.join(stored.select(keys).distinct(), keys, "left_anti")
+        matched = attach(stored, changes, keys, "left").unionByName(inserts, allowMissingColumns=True)
+    else:
+        matched = stored.join(changes, keys, "full")
 
-    inserts = changes.join(stored.select(*rule.keys).distinct(), list(rule.keys), "left_anti")
-    return matched.withColumns(updates).drop("sent").unionByName(inserts)
+    is_last = f"sent_{UPDATED_BY} IS NOT NULL AND ({UPDATED_BY} IS NULL OR NOT {_sent_before(UPDATED_AT, UPDATED_BY)})"
+    is_first = f"is_stored IS NULL OR {_sent_before(INSERTED_AT, INSERTED_BY)}"
 
+    def merged(name: str) -> str:
+        sent_wins = is_first if name in (*rule.labels, INSERTED_AT, INSERTED_BY) else is_last
+        return f"if({sent_wins}, sent_{name}, {name}) AS {name}"
 
-def _sent_before(at: str, by: str) -> Column:
-    """Whether the incoming delivery precedes the one recorded in the stored row; null if none is."""
-    sent = F.col("sent")
-    return (sent[at] < F.col(at)) | ((sent[at] == F.col(at)) & (sent[by] < F.col(by)))
+    return matched.selectExpr(*keys, *map(merged, others))
 
 
-def _take_if(condition: Column, *columns: str) -> dict[str, Column]:
-    return {name: F.when(condition, F.col(f"sent.{name}")).otherwise(F.col(name)) for name in columns}
+def _sent_before(at: str, by: str) -> str:
+    """Whether the incoming delivery precedes the one recorded in the stored row; null if none is."""
+    return f"(sent_{at} < {at} OR sent_{at} = {at} AND sent_{by} < {by})"

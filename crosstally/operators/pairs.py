@@ -15,7 +15,7 @@ from crosstally.operators.crowds import GROUP_ROWS, crowded_groups
 from crosstally.operators.ordered import running_weights
 from crosstally.storage.scratch import materialize
 
-FAN_OUT = 64
+FAN_OUT = 128
 _MOST_SLICES = 4096
 _SLICE = "_slice"
 

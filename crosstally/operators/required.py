@@ -1,8 +1,5 @@
 """Declared schemas as a gate. Spark ignores ``nullable=False`` on files, so it is enforced here."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -14,7 +11,7 @@ def _required(schema: StructType) -> list[str]:
 
 def lacks_required(schema: StructType) -> Column:
     """True for rows that the schema would refuse."""
-    return reduce(or_, (F.isnull(name) for name in _required(schema)))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in _required(schema)))
 
 
 def missing_columns(schema: StructType) -> Column:
@@ -25,10 +22,10 @@ def missing_columns(schema: StructType) -> Column:
 def conform(rows: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """The columns ``keep``, then the schema's in its order and types. A null in a required one fails."""
 
-    def declared(column: StructField) -> Column:
-        value = F.col(column.name).cast(column.dataType)
+    def declared(column: StructField) -> str:
+        value = f"CAST({column.name} AS {column.dataType.simpleString()})"
         if not column.nullable:
-            value = F.coalesce(value, F.raise_error(f"Required column {column.name} is null"))
-        return value.alias(column.name)
+            value = f"coalesce({value}, raise_error('Required column {column.name} is null'))"
+        return f"{value} AS {column.name}"
 
-    return rows.select(*keep, *map(declared, schema))
+    return rows.selectExpr(*keep, *map(declared, schema))

@@ -1,19 +1,25 @@
 """Repeatable random samples."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
+def sample_per_group(rows: DataFrame, group: str, size: int, seed: int, derived: Sequence[str] = ()) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, adding ``draw`` and the group's ``population``.
 
     Every row is given a random waiting time, and the shortest win. The times come from a hash of the row and
     the seed, so neither the order of the rows nor a retried task changes the sample. Copies of a row would
     hash alike; instead they are counted, and the first few of that many waiting times are generated directly,
     which gives every copy the same chance as any other row.
+
+    ``derived`` columns follow from the others and stay out of the hash. Sums belong there, because their last
+    bits do depend on the order of the rows.
     """
-    # JSON tells which field is null; hashing the columns themselves would skip nulls.
-    fingerprint = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
+    identity = [name for name in rows.columns if name not in derived]
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    fingerprint = F.xxhash64(F.lit(seed), *identity, *map(F.isnull, identity))
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     def wait_for(copy: Column) -> Column:

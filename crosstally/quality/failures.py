@@ -37,6 +37,6 @@ def error_summary(results: DataFrame) -> DataFrame:
 def sample(results: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to ``size`` failing rows of each check, drawn at random."""
     figures = ["country_code", "year", "total_value", "parts_value"]
-    failing = results.where(F.col("status") == codes.NOT_OK).select("check_name", *figures)
-    drawn = sample_per_group(failing, "check_name", size, seed)
+    failing = results.where(F.col("status") == codes.NOT_OK).select("check_name", "place", "category", *figures)
+    drawn = sample_per_group(failing, "check_name", size, seed, derived=["parts_value"])
     return drawn.select("check_name", "draw", F.col("population").alias("failures"), *figures)

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from crosstally import codes
-from crosstally.functions.sql_text import gap_sql, literal_sql, status_sql
+from crosstally.functions.sql_text import gap_sql, in_sql, literal_sql, status_sql
 
 # The figures that are added up, by the kind of place within which they must agree.
 _MEASURES = "year, nanvl(value, NULL) AS value, upload_timestamp_utc"
@@ -63,7 +63,7 @@ def grand_total_roles(total: str | int, hierarchy: str, also: Iterable[int] = ()
 def fao_sector_check(name: str, *categories: str) -> Check:
     """Chosen fao sector totals against their items. Categories that the dimension lacks are not checked."""
     chosen = f"""{FAO_SECTORS} SEMI JOIN {{ipcc_categories}} USING (ipcc_category_code)
-        WHERE ipcc_category_code IN ({", ".join(map(literal_sql, categories))})"""
+        WHERE {in_sql("ipcc_category_code", categories)}"""
     roles = category_roles(chosen)
     return Check(name, FAO_BY_AREA, roles, "ipcc_category_code", "level_2_items_sum", lists_every_total=True)
 

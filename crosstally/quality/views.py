@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from crosstally import codes
+from crosstally.functions.sql_text import in_sql
 from crosstally.quality.reconciliation import CHECKS, results_sql, view_sql
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
@@ -28,7 +29,7 @@ def scoreboard_sql(names: Sequence[str] = SCORED_CHECKS) -> str:
     verdicts += [f"SELECT '{name}', * FROM ({unit_check_sql(UNIT_CHECKS[name])})" for name in names if name in UNIT_CHECKS]
     if reconciliations := [CHECKS[name] for name in names if name not in UNIT_CHECKS]:
         verdicts.append(f"SELECT check_name, status FROM ({results_sql(reconciliations)})")
-    remark = f"if(check_name IN {tuple(UNIT_CHECKS)}, ' (1 = very bad)', '')"
+    remark = f"if({in_sql('check_name', UNIT_CHECKS)}, ' (1 = very bad)', '')"
     return f"""
         SELECT concat('Result of ', check_name, ' model', {remark}) AS test_name,
             count_if(status = '{codes.NOT_OK}') AS not_ok_statuses

@@ -68,12 +68,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         *(F.any_value(name).alias(name) for name in ("file_name", "uploaded_at", "csv_text")),
     )
     fields = F.from_csv(F.when(F.col("line_no") > 0, _in_declared_order()), _AS_TEXT, _DIALECT)
-    typed = [_typed(F.col(f"text.{name}"), kind).alias(name) for _, name, kind in EXPORT_COLUMNS]
     return without_nan(
         _split_records(files)
-        .select(*_FILE_COLUMNS, "line_no", "absent", fields.alias("text"))
-        .select("*", *typed)
-        .select(*_FILE_COLUMNS, "line_no", _defect().alias("defect"), *EXPORT_FIELDS)
+        # Behind a generator, a later filter cannot be rewritten into one that parses the record once per column.
+        .withColumn("text", F.explode_outer(F.array(fields)))
+        .selectExpr("*", *(f"{_typed(f'text.{name}', kind)} AS {name}" for _, name, kind in EXPORT_COLUMNS))
+        .selectExpr(*_FILE_COLUMNS, "line_no", f"{_defect()} AS defect", *EXPORT_FIELDS)
     )
 
 
@@ -146,19 +146,20 @@ def _unquoted(heading: Column) -> Column:
     return F.regexp_replace(heading, r'\A"|"\z', "")
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(text: str, kind: DataType) -> str:
+    value = f"try_cast({text} AS {kind.simpleString()})"
     # Spark would also read "5d", "0x1p3" and "Infinity" as doubles.
-    return F.when(text.rlike(_DECIMAL), text.try_cast(kind)) if kind == DoubleType() else text.try_cast(kind)
+    return f"if({text} RLIKE r'{_DECIMAL}', {value}, NULL)" if kind == DoubleType() else value
 
 
-def _defect() -> Column:
-    is_header = F.col("line_no") == 0
-    defect = (
-        F.when(F.col("absent") != "", F.when(is_header, F.concat(F.lit("no column "), "absent")))
-        .when(is_header, None)
-        .when(F.isnull("text") | F.isnotnull("text.misfit"), "the fields do not fit the header")
+def _defect() -> str:
+    not_numbers = " ".join(
+        f"WHEN {name} IS NULL AND text.{name} IS NOT NULL THEN '{heading} is not a number'"
+        for heading, name, kind in EXPORT_COLUMNS
+        if kind != StringType()
     )
-    for heading, name, kind in EXPORT_COLUMNS:
-        if kind != StringType():
-            defect = defect.when(F.isnull(name) & F.isnotnull(f"text.{name}"), f"{heading} is not a number")
-    return defect
+    return f"""CASE
+        WHEN line_no = 0 AND absent <> '' THEN concat('no column ', absent)
+        WHEN line_no = 0 OR absent <> '' THEN NULL
+        WHEN text IS NULL OR text.misfit IS NOT NULL THEN 'the fields do not fit the header'
+        {not_numbers} END"""

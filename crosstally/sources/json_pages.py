@@ -15,8 +15,23 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_TEXTS_WITH_TYPES = f"data array<struct<{', '.join(f'{name}: variant' for name in TEXT_FIELDS)}>>"
+
+# Spark stops reading after the first JSON value. With a marker behind the body, anything in between shows.
+_BODY_AND_MARKER = """concat('{"pages":[', body, ',{"end_of_page":', string(octet_length(body)), '}]}')"""
+_IS_ONE_DOCUMENT = "parsed.malformed IS NULL AND get(parsed.pages, 1).end_of_page = octet_length(body)"
+
+_HOLDS_OBJECTS = "forall(data, r -> r IS NOT NULL AND forall(r.emissions, point -> point IS NOT NULL) IS NOT FALSE)"
+
+# Spark accepts any JSON value for a string and keeps its text, so 5 and "5" look alike. Only a page on which
+# that could matter is read a second time, with the types kept.
+_RECORD_TEXTS = ", ".join(f"r.{name}" for name in TEXT_FIELDS)
 _COULD_BE_OTHER_JSON = r"(?m)^(?:[-\d\[{]|true$|false$)"
+_TEXTS_WITH_TYPES = f"data array<struct<{', '.join(f'{name}: variant' for name in TEXT_FIELDS)}>>"
+_TEXTS_ARE_STRINGS = rf"""(
+    NOT exists(data, r -> concat_ws('\n', {_RECORD_TEXTS}) RLIKE r'{_COULD_BE_OTHER_JSON}')
+    OR forall(
+        flatten(transform(from_json(body, '{_TEXTS_WITH_TYPES}').data, r -> array({_RECORD_TEXTS}))),
+        text -> text IS NULL OR schema_of_variant(text) IN ('STRING', 'VOID')))"""
 
 
 def read_page_files(spark: SparkSession, folder: str, request_id: int) -> DataFrame:
@@ -35,21 +50,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is readable if it is one JSON object whose ``data`` is an array of records with fitting types.
     Otherwise ``records`` is null and ``unreadable_body`` keeps what was sent.
     """
-    # Spark stops reading after the first JSON value. With a marker behind the body, anything in between shows.
-    length = F.octet_length("body")
-    envelope = F.concat(F.lit('{"pages":['), "body", F.lit(',{"end_of_page":'), length.cast("string"), F.lit("}]}"))
-    data = F.get("parsed.pages", 0)["data"]
-    readable = (
-        F.isnull("parsed.malformed")
-        & (F.get("parsed.pages", 1)["end_of_page"] == length)
-        & F.forall(data, _holds_objects)
-        & (~F.exists(data, _has_doubtful_text) | _texts_are_strings(F.col("body")))
-    )
+    readable = f"{_IS_ONE_DOCUMENT} AND {_HOLDS_OBJECTS} AND {_TEXTS_ARE_STRINGS}"
     return (
-        pages.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-        .withColumn("records", F.when(readable, data))
-        .withColumn("unreadable_body", F.when(F.isnull("records"), F.col("body")))
-        .select("page_id", "request_id", "records", "unreadable_body")
+        pages.withColumn("parsed", F.from_json(F.expr(_BODY_AND_MARKER), _ENVELOPE, _STRICT_JSON))
+        .selectExpr("*", "get(parsed.pages, 0).data AS data")
+        .selectExpr("*", f"if({readable}, data, NULL) AS records")
+        .selectExpr("page_id", "request_id", "records", "if(records IS NULL, body, NULL) AS unreadable_body")
     )
 
 
@@ -68,25 +74,6 @@ def yearly_points(records: DataFrame) -> DataFrame:
     return _unnest(records, "emissions", "point_no")
 
 
-def _holds_objects(record: Column) -> Column:
-    return record.isNotNull() & (record["emissions"].isNull() | F.forall(record["emissions"], F.isnotnull))
-
-
-def _has_doubtful_text(record: Column) -> Column:
-    """Spark accepts any JSON value for a string and keeps its text, so 5 and "5" cannot be told apart."""
-    return F.concat_ws("\n", *(record[name] for name in TEXT_FIELDS)).rlike(_COULD_BE_OTHER_JSON)
-
-
-def _texts_are_strings(body: Column) -> Column:
-    """Settle that doubt by reading the page again with the types kept, which is slower."""
-
-    def is_text(value: Column) -> Column:
-        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
-
-    records = F.from_json(body, _TEXTS_WITH_TYPES)["data"]
-    return F.forall(records, lambda record: F.forall(F.array(*(record[name] for name in TEXT_FIELDS)), is_text))
-
-
 def _unnest(rows: DataFrame, array: str, position: str) -> DataFrame:
     others = [name for name in rows.columns if name != array]
     # An inner explode makes the optimizer add a "not empty" filter that would parse every page again.

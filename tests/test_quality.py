@@ -8,7 +8,8 @@ from crosstally.quality import jobs
 from crosstally.quality.column_tests import ColumnTestFailure, run_column_tests
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
-from tests.comparing import stated
+from tests.awkward import awkward_tables
+from tests.comparing import assert_same_rows, stated
 from tests.making import day, frame, rows_of, write_tables
 
 TOTAL, PART, OTHER_PART, OUTSIDER = 1, 2, 3, 4
@@ -121,3 +122,8 @@ def test_failing_column_test_is_published_and_raised(spark, data_dir, warehouse)
         ("datasets_comparison_overview", "country_code", "not_null", 0, 0, True),
         ("datasets_comparison_overview", "country_code", "relationships", 0, 0, True),
     ]
+
+
+def test_sample_is_the_same_for_rows_in_another_order(spark, awkward_dir, data_dir):
+    write_tables(data_dir, **{name: rows[::-1] for name, rows in awkward_tables(seed=1).items()})
+    assert_same_rows(jobs.failed_checks_sample(spark, data_dir), jobs.failed_checks_sample(spark, awkward_dir))

@@ -29,9 +29,9 @@ def test_update_writes_only_the_buckets_it_touches(spark, tmp_path):
     assert rows_of(earlier) == [(number, 0) for number in range(40)]
     assert table.superseded_folders() == []
 
-    table.replace(numbers(spark, 0))
-    assert table.read().isEmpty()
+    table.replace(numbers(spark, 1))
     assert len(table.superseded_folders()) == 2
+    assert table.replace(numbers(spark, 0)).isEmpty()
 
 
 def test_rows_outside_the_announced_keys_are_refused(spark, tmp_path):
