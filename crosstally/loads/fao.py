@@ -15,7 +15,7 @@ from crosstally.loads import fao_lines
 from crosstally.loads.fao_calculated import calculated_entries, table_rows
 from crosstally.loads.target import merge_into_target, record
 from crosstally.operators.merge import UPDATED_AT, MergeRule
-from crosstally.operators.repeats import tally_years
+from crosstally.operators.year_masks import tally_years
 from crosstally.operators.required import conform
 from crosstally.session import concurrently
 from crosstally.sources.csv_exports import parse_uploads, unreadable_files

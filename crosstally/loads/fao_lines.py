@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosstally import codes, schemas
 from crosstally.functions.sql_text import in_sql
 from crosstally.operators.joins import attach
-from crosstally.operators.repeats import tally_years
+from crosstally.operators.year_masks import tally_years
 from crosstally.operators.required import lacks_required
 
 _LINE_COLUMNS = ["file_id", "line_no", "area_code", "item_code", "element_code", "year", "value"]

@@ -1,4 +1,4 @@
-"""Jobs that rebuild one model's table straight from the stored facts. ``model_build`` rebuilds them all."""
+"""Jobs that rebuild one model's table from the stored facts. ``model_build`` rebuilds them all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +42,7 @@ def stg_datasets_comparison_aggregated(
 def datasets_comparison_granular(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The difference between the sources per country, category and year, with its running total."""
     work = Workspace(spark, data_dir, warehouse)
-    compared = core.granular_comparison(staging.paired_totals(*staging.both_totals(work)))
+    compared = core.granular_comparison(stg_datasets_comparison_granular(spark, data_dir, work.warehouse))
     return work.warehouse.publish_table(Layer.CORE, "datasets_comparison_granular", compared)
 
 

@@ -18,18 +18,16 @@ ROWS_PER_TASK = 100_000
 
 
 def has_crowd(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether any group has more than ``limit`` rows.
-
-    Counting without the last key shuffles far less, and usually settles the question already.
-    """
-    if len(keys) > 1 and _larger_than(rows, keys[:-1], limit).isEmpty():
-        return False
-    return not _larger_than(rows, keys, limit).isEmpty()
+    """Whether any group has more than ``limit`` rows."""
+    return _may_be_crowded(rows, keys, limit) and not _larger_than(rows, keys, limit).isEmpty()
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys and sizes of the groups with more than ``limit`` rows, or ``None`` if there are none."""
-    return materialize(_larger_than(rows, keys, limit)) if has_crowd(rows, keys, limit) else None
+    if not _may_be_crowded(rows, keys, limit):
+        return None
+    crowded = materialize(_larger_than(rows, keys, limit))
+    return None if crowded.isEmpty() else crowded
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
@@ -40,5 +38,10 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     return attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi")
 
 
+def _may_be_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Counting without the last key shuffles far less, and usually rules out a crowd already."""
+    return not _larger_than(rows, keys[:-1], limit).isEmpty()
+
+
 def _larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS)).where(f"{GROUP_ROWS} > {limit}")

@@ -91,7 +91,7 @@ def link_versions(
 ) -> DataFrame:
     """Add ``version``, from 1 within a key, and the structs ``previous`` and ``next`` with the neighbours' ``carry``.
 
-    Crowds are looked for by the first key column alone, which is far cheaper and cannot miss a crowded key.
+    ``order`` must tell all rows of a key apart.
     """
     content = F.struct(*carry)
 
@@ -103,7 +103,7 @@ def link_versions(
             "next": F.lead(content).over(inside),
         }
 
-    ordinary, crowded = split_crowded(rows, keys[:1], rows_per_task)
+    ordinary, crowded = split_crowded(rows, keys, rows_per_task)
     linked = ordinary.withColumns(links(*keys))
     if crowded is None:
         return linked

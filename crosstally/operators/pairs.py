@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.crowds import GROUP_ROWS, crowded_groups
+from crosstally.operators.crowds import GROUP_ROWS, crowded_groups, has_crowd
 from crosstally.operators.ordered import running_weights
 from crosstally.storage.scratch import materialize
 
@@ -39,7 +39,7 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int
 
 def counted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
     """The inner join, where a row stands for ``pairs`` equal matches, so that copies do not multiply."""
-    if crowded_groups(left, keys, fan_out) is None:
+    if not has_crowd(left, keys, fan_out):
         return left.join(right, list(keys)).withColumn("pairs", F.lit(1).cast("long"))
 
     left_once = materialize(left.groupBy(*left.columns).agg(F.count("*").alias("_left")))

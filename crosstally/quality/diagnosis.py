@@ -9,7 +9,10 @@
 ``surplus_component``   the figures agree without this component, so it may be mapped to the wrong category
 ``unmapped_item``       the figures agree with this other item added, so its mapping may be missing
 ``no_components``       the place reports none of the components in any year
-``total_disagrees``     nothing is wrong with the rows; the publisher's total just is not their sum
+``total_disagrees``     nothing in the rows narrows the gap; the publisher's total just is not their sum
+
+Small figures often fit a gap by chance. A mapping applies to all years alike, so it is blamed only if the item
+fits in most of the years for which the place reports it.
 """
 
 from functools import reduce
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from crosstally import codes
 from crosstally.functions.sql_text import gap_sql
 from crosstally.operators.joins import attach
+from crosstally.operators.year_masks import distinct_years, year_block
 from crosstally.quality.failures import all_results
 from crosstally.quality.reconciliation import CHECKS, by_figures, roles_sql
 from crosstally.session import concurrently
@@ -28,6 +32,7 @@ from crosstally.workspace import Workspace
 
 _FAILURE = ["check_name", "place", "country_code", "year", "category", "total_value", "values_difference"]
 _FINDING = [*_FAILURE, "failing_rows", "cause", "item", "amount"]
+_PLACE_ITEM = ["scope", "place", "item"]
 _PLACE_YEAR = ["scope", "place", "year"]
 
 
@@ -35,19 +40,19 @@ def diagnose(work: Workspace) -> DataFrame:
     """One row per failure and finding; equal failing rows are listed once, with their number.
 
     ``amount`` is the part of the gap that the finding accounts for, where that can be said. ``finding`` ranks a
-    failure's findings from 1: defects in the rows before guesses about the mapping, and then the best fit first.
+    failure's findings from 1, the best explanation first.
     """
     figures, roles = _figures_and_roles(work)
     failing = all_results(work).where(F.col("status") == codes.NOT_OK)
-    failures, roles = concurrently(
+    failures, roles, history = concurrently(
         work.spark,
         lambda: materialize(failing.groupBy(_FAILURE).agg(F.count("*").alias("failing_rows"), _scope().alias("scope"))),
         lambda: materialize(roles),
+        lambda: materialize(_item_history(figures)),
     )
     items = materialize(_items_of_failing_years(figures, failures))
-    usual = figures.groupBy("scope", "place", "item").agg(F.avg("value").alias("usual_value"))
-    findings = _defects(failures, roles, items, usual).unionByName(_unmapped_items(failures, roles, items))
-    return _ranked(findings, failures)
+    inputs = failures, roles, items, history
+    return _ranked(_defects(*inputs).unionByName(_mapping_errors(*inputs)), failures)
 
 
 def _scope() -> Column:
@@ -67,6 +72,17 @@ def _figures_and_roles(work: Workspace) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.unionByName, figures), reduce(DataFrame.unionByName, roles)
 
 
+def _item_history(figures: DataFrame) -> DataFrame:
+    """Per place and item, its mean figure and the number of years that have one."""
+    return (
+        figures.where(F.isnotnull("value"))
+        .groupBy(*_PLACE_ITEM, year_block())
+        .agg(F.sum("value").alias("sum"), F.count("*").alias("rows"), distinct_years().alias("years"))
+        .groupBy(_PLACE_ITEM)
+        .agg((F.sum("sum") / F.sum("rows")).alias("usual_value"), F.sum("years").alias("reported_years"))
+    )
+
+
 def _items_of_failing_years(figures: DataFrame, failures: DataFrame) -> DataFrame:
     return (
         attach(figures, failures.select(_PLACE_YEAR).distinct(), _PLACE_YEAR, "left_semi")
@@ -81,11 +97,11 @@ def _items_of_failing_years(figures: DataFrame, failures: DataFrame) -> DataFram
     )
 
 
-def _defects(failures: DataFrame, roles: DataFrame, items: DataFrame, usual: DataFrame) -> DataFrame:
+def _defects(failures: DataFrame, roles: DataFrame, items: DataFrame, history: DataFrame) -> DataFrame:
     """What is wrong with the total and the components of each failure."""
     members = attach(failures, roles, ["check_name", "category"])
     members = attach(members, items, [*_PLACE_YEAR, "item"], "left")
-    members = attach(members, usual, ["scope", "place", "item"], "left")
+    members = attach(members, history, _PLACE_ITEM, "left")
 
     is_total, gap, value, loaded_at = map(F.col, ("is_total", "values_difference", "value", "loaded_at"))
     low, high, total = map(F.col, ("low", "high", "total_value"))
@@ -104,38 +120,56 @@ def _defects(failures: DataFrame, roles: DataFrame, items: DataFrame, usual: Dat
         .when(low != high, found("repeated_total", nearer_to_gap(total - low, total - high)))
         .when(loaded_at < last_loaded(~is_total), found("stale_total"))
     )
+    is_expected = F.isnotnull("copies") | F.isnotnull("usual_value")
     of_component = (
-        F.when(value.isNull() & F.coalesce("copies", "usual_value").isNotNull(), found("missing_component", F.col("usual_value")))
+        F.when(value.isNull() & is_expected, found("missing_component", F.col("usual_value")))
         .when(F.col("copies") > 1, found("repeated_component", nearer_to_gap(low - value, high - value)))
-        .when(_closes_gap("-value"), found("surplus_component", -value))
         .when(loaded_at < last_loaded(is_total), found("stale_component"))
     )
     defects = members.withColumn("defect", F.when(is_total, of_total).otherwise(of_component))
     return defects.where(F.isnotnull("defect")).select("*", "defect.*").select(_FINDING)
 
 
-def _unmapped_items(failures: DataFrame, roles: DataFrame, items: DataFrame) -> DataFrame:
-    """Items outside the check whose figure is what the components lack."""
-    fitting = failures.join(items, _PLACE_YEAR).where(_closes_gap("value"))
-    outsiders = attach(fitting, roles, ["check_name", "category", "item"], "left_anti")
-    return outsiders.withColumns({"cause": F.lit("unmapped_item"), "amount": F.col("value")}).select(_FINDING)
+def _mapping_errors(failures: DataFrame, roles: DataFrame, items: DataFrame, history: DataFrame) -> DataFrame:
+    """Items that would close the gap, year after year, by leaving the check or by joining it."""
+    same_size = failures.join(items, _PLACE_YEAR).where(_closes_gap("value") | _closes_gap("-value"))
+    is_outside = F.isnull("is_total")
+    fitting = (
+        attach(same_size, roles, ["check_name", "category", "item"], "left")
+        .withColumn("amount", F.when(is_outside, F.col("value")).when(~F.col("is_total"), -F.col("value")))
+        .where(_closes_gap("amount"))
+    )
+    years = F.size(F.collect_set("year").over(Window.partitionBy(*_PLACE_ITEM, "check_name", "category")))
+    return (
+        fitting.join(history, _PLACE_ITEM)
+        .withColumn("fitting_years", years)
+        .where((F.col("fitting_years") > 1) & (2 * F.col("fitting_years") > F.col("reported_years")))
+        .withColumn("cause", F.when(is_outside, "unmapped_item").otherwise("surplus_component"))
+        .select(_FINDING)
+    )
 
 
 def _ranked(findings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Number each failure's findings. Its fallback sorts last and is kept only if it is the first."""
-    fallback = F.when(F.isnull("values_difference"), "no_components").otherwise("total_disagrees")
+    """Number each failure's findings. Its fallback sorts after those that help, and is kept only if none does."""
+    gap, amount = F.col("values_difference"), F.col("amount")
+    fallback = F.when(gap.isNull(), "no_components").otherwise("total_disagrees")
     fallbacks = failures.select(*_FAILURE, "failing_rows", fallback.alias("cause"))
-    best_first = Window.partitionBy(_FAILURE).orderBy(
+    failure = Window.partitionBy(_FAILURE)
+    left_over = F.least(F.abs(gap - amount), F.abs(gap - F.sum(amount).over(failure)))
+    best_first = failure.orderBy(
+        "is_no_help",
         F.isnull("item"),
         F.col("cause") != "missing_total",
-        F.col("cause").isin("surplus_component", "unmapped_item"),
-        F.expr(f"abs({gap_sql('values_difference - amount')})").asc_nulls_last(),
+        F.abs(F.expr(gap_sql("values_difference - amount"))).asc_nulls_last(),
         "item",
+        "cause",
     )
     return (
         findings.unionByName(fallbacks, allowMissingColumns=True)
-        .withColumn("finding", F.row_number().over(best_first).cast("long"))
+        .withColumn("is_no_help", F.coalesce(amount.isNotNull() & (left_over >= F.abs(gap)), F.lit(False)))
+        .withColumn("finding", F.row_number().over(best_first))
         .where(F.isnotnull("item") | (F.col("finding") == 1))
+        .withColumn("finding", F.row_number().over(best_first).cast("long"))
         .withColumn("closes_gap", F.coalesce(_closes_gap("amount"), F.lit(False)))
         .select(*_FAILURE, "failing_rows", "finding", "cause", "item", "amount", "closes_gap")
         .withColumnsRenamed({"place": "area", "category": "category_code"})

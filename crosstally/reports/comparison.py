@@ -7,6 +7,7 @@ from crosstally.functions.measures import share_within
 from crosstally.models import core, staging
 from crosstally.operators.ordered import dense_rank_descending
 from crosstally.operators.pairs import pairwise_gaps
+from crosstally.operators.year_masks import distinct_years, year_block
 from crosstally.storage.scratch import materialize
 
 
@@ -38,9 +39,12 @@ def difference_by_category(cw: DataFrame, fao: DataFrame) -> DataFrame:
     cw, fao = (totals.where(F.isnotnull("value")) for totals in staging.aligned(cw, fao))
     return (
         pairwise_gaps(cw, fao, staging.CELL)
+        .groupBy("country_code", "ipcc_category_code", year_block())
+        .agg(distinct_years().alias("years"), F.sum("gap").alias("gap"), F.sum("absolute_gap").alias("absolute_gap"))
+        .repartition("country_code")
         .groupBy("country_code", "ipcc_category_code")
         .agg(
-            F.count_distinct("year").alias("years"),
+            F.sum("years").alias("years"),
             F.sum("gap").alias("total_difference"),
             F.sum("absolute_gap").alias("absolute_difference"),
         )

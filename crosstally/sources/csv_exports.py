@@ -1,8 +1,8 @@
 """The fao publisher's exports: CSV files whose columns are found by header name.
 
 Spark's file reader applies one column order to all files and cannot read text that is held in a column.
-So each text is cut into records, the fields of a file with another layout are put into the declared
-order, and ``from_csv`` reads the records.
+So each text is cut into records, which ``from_csv`` reads if the file has the declared layout. The records of
+other files take a slower way, where they are split by a pattern and their fields are picked by position.
 """
 
 from datetime import UTC, datetime
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
 from crosstally.functions.measures import without_nan
+from crosstally.functions.sql_text import literal_sql
 from crosstally.schemas import EXPORT_COLUMNS
 from crosstally.sources.arrivals import file_stream
 from crosstally.storage.files import escape_glob
@@ -30,8 +31,8 @@ _DECIMAL = r"(?i)^\s*+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|nan)\s*+
 
 _AS_TEXT = ", ".join(f"{name} string" for name in (*EXPORT_FIELDS, "misfit"))
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
-# from_csv fails the job on a record with more fields than this, so longer records have theirs counted first.
-_MOST_CSV_FIELDS = 20_480
+# from_csv fails the job on a record with more than 20,480 fields, and gives two characters a meaning of its own.
+_SUITS_FROM_CSV = r"\A[^\x00\x{FFFF}]{1,20000}+\z"
 
 
 def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
@@ -67,11 +68,10 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         F.count("*").alias("deliveries"),
         *(F.any_value(name).alias(name) for name in ("file_name", "uploaded_at", "csv_text")),
     )
-    fields = F.from_csv(F.when(F.col("line_no") > 0, _in_declared_order()), _AS_TEXT, _DIALECT)
     return without_nan(
         _split_records(files)
         # Behind a generator, a later filter cannot be rewritten into one that parses the record once per column.
-        .withColumn("text", F.explode_outer(F.array(fields)))
+        .withColumn("text", F.explode_outer(F.array(_named_fields())))
         .selectExpr("*", *(f"{_typed(f'text.{name}', kind)} AS {name}" for _, name, kind in EXPORT_COLUMNS))
         .selectExpr(*_FILE_COLUMNS, "line_no", f"{_defect()} AS defect", *EXPORT_FIELDS)
     )
@@ -99,51 +99,48 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
 def _split_records(files: DataFrame) -> DataFrame:
     """One row per ``record``, beside what the header says.
 
-    That is its ``width``, the declared columns that are ``absent`` and, unless the layout is the declared
-    one, their ``places``.
+    That is its ``width``, whether it ``is_declared_layout``, and the declared columns' ``places`` or which of them
+    are ``absent``.
     """
-    declared = F.split(F.lit(",".join(heading for heading, _, _ in EXPORT_COLUMNS)), ",")
-    header = F.transform(_fields(F.coalesce(F.get("records", 0), F.lit(""))), _unquoted)
-    places = F.transform(declared, lambda heading: F.array_position("header", heading).cast("int"))
+    declared = f"array({', '.join(literal_sql(heading) for heading, _, _ in EXPORT_COLUMNS)})"
     return (
         files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
-        .withColumn("header", header)
-        .select(
+        .selectExpr("*", "coalesce(get(records, 0), '') AS first_record")
+        .selectExpr("*", f"transform({_fields('first_record')}, field -> {_unquoted('field')}) AS header")
+        .selectExpr(
             *_FILE_COLUMNS,
             "records",
-            F.array_size("header").alias("width"),
-            F.array_join(F.array_except(declared, "header"), ", ").alias("absent"),
-            F.when(F.col("header") != declared, places).alias("places"),
+            "size(header) AS width",
+            f"header <=> {declared} AS is_declared_layout",
+            f"transform({declared}, heading -> int(array_position(header, heading)) - 1) AS places",
+            f"array_join(array_except({declared}, header), ', ') AS absent",
         )
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("line_no", F.coalesce("index", F.lit(0)).cast("long"))
+        .selectExpr("*", "posexplode_outer(records) AS (index, record)")
+        .selectExpr("*", "bigint(coalesce(index, 0)) AS line_no")
     )
 
 
-def _in_declared_order() -> Column:
-    """The record as ``from_csv`` needs it; null if its fields cannot be matched to the header."""
-    record, places = F.col("record"), F.col("places")
-    sources = F.coalesce(places, F.sequence(F.lit(1), F.lit(len(EXPORT_FIELDS))))
-
-    def rearranged(fields: Column) -> Column:
-        picked = F.transform(sources, lambda place: F.element_at(fields, place))
-        return F.when(F.array_size(fields) == F.col("width"), F.array_join(picked, ","))
-
-    # Passing the fields through a one-element array has the record split once rather than once per column.
+def _named_fields() -> Column:
+    """A data record's fields as text; null, or with a ``misfit``, if they cannot be matched to the header."""
+    picks = ", ".join(f"{_unquoted(f'fields[places[{n}]]')} AS {name}" for n, name in enumerate(EXPORT_FIELDS))
+    picked = f"if(size(fields) = width, struct({picks}, string(NULL) AS misfit), NULL)"
+    is_plain = F.col("is_declared_layout") & F.col("record").rlike(_SUITS_FROM_CSV)
     return (
-        F.when((record == "") | (F.col("absent") != ""), None)
-        .when(places.isNull() & (F.octet_length(record) < _MOST_CSV_FIELDS), record)
-        .otherwise(F.transform(F.array(_fields(record)), rearranged)[0])
+        F.when(F.expr("line_no = 0 OR absent <> ''"), None)
+        .when(is_plain, F.from_csv("record", _AS_TEXT, _DIALECT))
+        # Passing the fields through a one-element array has the record split once rather than once per column.
+        .otherwise(F.expr(f"transform(array({_fields('record')}), fields -> {picked})[0]"))
     )
 
 
-def _fields(record: Column) -> Column:
+def _fields(record: str) -> str:
     """A record's fields as written, with their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),', 1)"
 
 
-def _unquoted(heading: Column) -> Column:
-    return F.regexp_replace(heading, r'\A"|"\z', "")
+def _unquoted(field: str) -> str:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
 
 def _typed(text: str, kind: DataType) -> str:

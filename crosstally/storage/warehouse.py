@@ -13,6 +13,9 @@ from crosstally.storage.versioned import BUCKET, Snapshot, VersionedTable
 
 DEFAULT_BUCKETS = 64
 
+# Only catalog entries with this comment are ever replaced.
+_OWN_ENTRY = "Published by crosstally"
+
 
 class Layer(StrEnum):
     """The namespaces, from the loaded facts to the tables that streams keep current."""
@@ -77,7 +80,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(table):
             self._declare(table, snapshot)
             return table
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+        if self.spark.catalog.getTable(table).description != _OWN_ENTRY:
             raise ValueError(f"{table} exists and was not published from a warehouse; choose another prefix.")
         successor = f"{table}_{uuid4().hex[:8]}"
         self._declare(successor, snapshot)
@@ -87,7 +90,7 @@ class Warehouse:
 
     def _declare(self, table: str, snapshot: Snapshot) -> None:
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in snapshot.schema)
-        create = f"CREATE TABLE {table} ({columns}) USING parquet"
+        create = f"CREATE TABLE {table} ({columns}) USING parquet COMMENT '{_OWN_ENTRY}'"
         if snapshot.buckets == 1 and snapshot.folders:
             self.spark.sql(f"{create} LOCATION {self._location(snapshot.folders[0])}")
             return

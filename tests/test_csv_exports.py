@@ -73,7 +73,7 @@ def test_one_defect_leaves_out_the_whole_file(lines_read, defects, case):
 
 def test_any_text_survives_writing_and_reading(spark, data_dir):
     random = Random(5)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\\", '\\"', " ", "\t", "#", "a", "é", "😀", "NaN", "null", "'"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\\", '\\"', " ", "\t", "#", "a", "é", "😀", "NaN", "'", chr(0), chr(0xFFFF)]
     columns = ["domain_code", "area_name", "note"]
     uploads, expected = [], []
     for number in range(60):

@@ -7,7 +7,7 @@ import pytest
 from crosstally import schemas
 from crosstally.loads.cw import MERGE_RULE
 from crosstally.operators.merge import merge_rows
-from crosstally.operators.repeats import tally_years
+from crosstally.operators.year_masks import tally_years
 from crosstally.operators.required import conform
 from crosstally.storage.scratch import materialize
 from tests.comparing import assert_same_rows

@@ -60,6 +60,12 @@ def test_scoreboard_lists_the_chosen_checks(spark, data_dir):
     ]
 
 
+def first_findings(spark, folder, years):
+    farming(folder, [(year, *figure) for year in years for figure in years[year]])
+    first = jobs.reconciliation_failure_diagnosis(spark, folder).where("check_name = 'fao_ipcc_test_1' AND finding = 1")
+    return rows_of(first, "year", "cause", "item", "amount", "closes_gap")
+
+
 def test_diagnosis_names_the_planted_fault_first(spark, data_dir):
     years = {
         1: [(TOTAL, 10.0), (PART, 7.0), (OTHER_PART, 3.0)],
@@ -70,13 +76,11 @@ def test_diagnosis_names_the_planted_fault_first(spark, data_dir):
         6: [(TOTAL, 10.0), (TOTAL, 12.0), (PART, 7.0), (OTHER_PART, 3.0)],
         7: [(TOTAL, 11.0), (PART, 7.0, 1), (OTHER_PART, 3.0)],
         8: [(TOTAL, 11.0, 1), (PART, 7.0), (OTHER_PART, 3.0)],
-        9: [(TOTAL, 7.0), (PART, 7.0), (OTHER_PART, 3.0)],
+        9: [(TOTAL, 6.5), (PART, 7.0)],
         10: [(TOTAL, 14.5), (PART, 7.0), (OTHER_PART, 3.0), (OUTSIDER, 4.5)],
         11: [(TOTAL, 11.0), (PART, 7.0), (OTHER_PART, 3.0), (OUTSIDER, 4.5)],
     }
-    farming(data_dir, [(year, *figure) for year in years for figure in years[year]])
-    first = jobs.reconciliation_failure_diagnosis(spark, data_dir).where("check_name = 'fao_ipcc_test_1' AND finding = 1")
-    assert rows_of(first, "year", "cause", "item", "amount", "closes_gap") == [
+    assert first_findings(spark, data_dir, years) == [
         (2, "missing_total", "1", None, False),
         (3, "missing_component", "3", 3.0, True),
         (4, "missing_component", "3", 3.0, True),
@@ -84,12 +88,18 @@ def test_diagnosis_names_the_planted_fault_first(spark, data_dir):
         (6, "repeated_total", "1", 2.0, True),
         (7, "stale_component", "2", None, False),
         (8, "stale_total", "1", None, False),
-        (9, "surplus_component", "3", -3.0, True),
-        (10, "unmapped_item", "4", 4.5, True),
+        (9, "total_disagrees", None, None, False),
+        (10, "total_disagrees", None, None, False),
         (11, "total_disagrees", None, None, False),
     ]
 
 
+@pytest.mark.parametrize(("item", "sign", "cause"), [(OUTSIDER, 1, "unmapped_item"), (OTHER_PART, -1, "surplus_component")])
+def test_diagnosis_blames_a_mapping_that_fits_year_after_year(spark, data_dir, item, sign, cause):
+    years = {year: [(TOTAL, 7.0 + max(sign, 0) * year), (PART, 7.0), (item, float(year))] for year in (1, 2, 3)}
+    assert first_findings(spark, data_dir, years) == [(year, cause, str(item), sign * year, True) for year in years]
+
+
 @pytest.fixture(scope="module")
 def failing_rows(awkward_dir):
     rows = stated("reconciliation_rows", awkward_dir).to_pylist()

@@ -56,7 +56,7 @@ def test_table_starts_from_existing_files_without_changing_them(spark, tmp_path)
         table.create(numbers(spark, 0).schema)
 
 
-def test_publishing_never_drops_a_table_that_owns_its_files(spark, warehouse):
+def test_publishing_never_replaces_someone_elses_table(spark, warehouse):
     warehouse.publish_table(Layer.CORE, "ours", numbers(spark, 1))
     numbers(spark, 3).write.saveAsTable(warehouse.catalog_name(Layer.CORE, "theirs"))
     with pytest.raises(ValueError, match="choose another prefix"):
