@@ -26,7 +26,7 @@ LEAST_MATCHES = 10
 
 _BLOCK_OBSERVATIONS = 4000
 _OBSERVATION = ["file_id", "area_code", "year"]
-# The largest gap that rounds to within the tolerance.
+# The largest gap that is within the tolerance once rounded.
 _SLACK = codes.TOLERANCE + 0.5 * 10**-codes.GAP_DECIMALS
 
 Sum = tuple[int, tuple[int, ...]]
@@ -40,11 +40,7 @@ def discover(lines: DataFrame) -> DataFrame:
     """
     figures = lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
     items = _items(figures)
-    observations = materialize(
-        figures.groupBy(_OBSERVATION).agg(
-            F.count("*").alias("lines"), *(F.expr(f"zeroifnull(max(if(item_code = {i}, value, NULL))) AS `{i}`") for i in items)
-        )
-    )
+    observations = materialize(_observations(figures, items))
     evidence = _evidence(observations, _proposals(observations, items)).collect()
     convincing = [row for row in evidence if row.matches >= max(LEAST_MATCHES, LEAST_AGREEMENT * row.observations)]
     # Two items that are always equal match equally well either way; the higher code is then taken for the total.
@@ -113,6 +109,12 @@ def _items(figures: DataFrame) -> list[int]:
     return items
 
 
+def _observations(figures: DataFrame, items: list[int]) -> DataFrame:
+    """One column per item. A repeated line counts once, and an item that is left out counts as zero."""
+    columns = [F.expr(f"zeroifnull(max(if(item_code = {item}, value, NULL))) AS `{item}`") for item in items]
+    return figures.groupBy(_OBSERVATION).agg(F.count("*").alias("lines"), *columns)
+
+
 def _proposals(observations: DataFrame, items: list[int]) -> list[Sum]:
     """For each item that some block takes for a total, the parts that most blocks propose."""
     slack, least_agreement = _SLACK, LEAST_AGREEMENT

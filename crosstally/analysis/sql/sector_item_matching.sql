@@ -1,8 +1,10 @@
 WITH sectors AS (
-    SELECT iso_code3 AS country_code, year, sector, sum(value) AS cw FROM {cw_figures} GROUP BY ALL HAVING cw IS NOT NULL
+    SELECT iso_code3 AS country_code, year, sector, sum(value) AS cw
+    FROM {cw_figures} WHERE value IS NOT NULL GROUP BY ALL
 ),
 items AS (
-    SELECT country_code, year, item_code, sum(value) / 1000 AS fao FROM {fao_figures} GROUP BY ALL HAVING fao IS NOT NULL
+    SELECT country_code, year, item_code, sum(value) / 1000 AS fao
+    FROM {fao_figures} WHERE value IS NOT NULL GROUP BY ALL
 ),
 distances AS (
     SELECT sector, item_code, count(*) AS cells, sum(abs(cw - fao)) / nullif(sum(abs(cw) + abs(fao)), 0) AS distance

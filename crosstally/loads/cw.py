@@ -119,7 +119,8 @@ def load(work: Workspace, requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 def _with_years(requests: DataFrame) -> DataFrame:
     """A bound that a request leaves open is the year in which it was made."""
-    return requests.withColumns({name: F.coalesce(name, utc_year("received_at")) for name in ("start_year", "end_year")})
+    year_made = utc_year("received_at")
+    return requests.withColumns({name: F.coalesce(name, year_made) for name in ("start_year", "end_year")})
 
 
 def _is_wanted_series() -> Column:

@@ -8,13 +8,9 @@ from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
 
-def target_table(work: Workspace, rule: MergeRule) -> VersionedTable:
-    return work.warehouse.table(Layer.SOURCES, rule.table, bucket_by=rule.keys[0])
-
-
 def create_if_absent(work: Workspace, rule: MergeRule, starting_from: str | None = None) -> VersionedTable:
     """The target. If the warehouse lacks it, it is created with the declared schema; it is never overwritten."""
-    table = target_table(work, rule)
+    table = work.warehouse.table(Layer.SOURCES, rule.table, bucket_by=rule.keys[0])
     if not table.exists():
         table.create(rule.stored_schema, starting_from)
     return table

@@ -23,7 +23,10 @@ def weighted_quantiles(
     points = (
         rows.withColumn("digit", F.explode_outer(digits))
         .groupBy(*keys, "digit")
-        .agg(F.expr("shiftleft(count(*), digit) AS weight"), F.percentile_approx(value, ranks, _ACCURACY).alias("points"))
+        .agg(
+            F.expr("shiftleft(count(*), digit)").alias("weight"),
+            F.percentile_approx(value, ranks, _ACCURACY).alias("points"),
+        )
         .withColumn(value, F.explode("points"))
     )
     group = Window.partitionBy(*keys)

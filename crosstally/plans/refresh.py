@@ -38,14 +38,20 @@ def rank_shift(work: Workspace) -> DataFrame:
             F.col("rank_by_relative_difference").alias(f"rank_{side}"),
         )
 
-    cw_data, fao_data = work["cw_data"], work["fao_data"]
-    before, cw_rows, fao_rows = concurrently(
-        work.spark,
-        lambda: ranking(cw_data, fao_data, "before"),
-        lambda: cw.accepted_rows(work["cw_requests"], work["cw_pages"]),
-        lambda: fao.transform(fao.read_lines(work["fao_uploads"])).rows(),
+    def merged_cw() -> DataFrame:
+        return merge_rows(work["cw_data"], cw.accepted_rows(work["cw_requests"], work["cw_pages"]), cw.MERGE_RULE)
+
+    def merged_fao() -> DataFrame:
+        """Only category totals are compared. The item is part of the key, so the rest can go before the merge."""
+        totals = staging.category_totals(work["fao_items"])
+        sent = fao.transform(fao.read_lines(work["fao_uploads"])).rows()
+        stored, sent = (rows.join(totals, "item_code", "left_semi") for rows in (work["fao_data"], sent))
+        return merge_rows(stored, sent, fao.MERGE_RULE)
+
+    before, cw_data, fao_data = concurrently(
+        work.spark, lambda: ranking(work["cw_data"], work["fao_data"], "before"), merged_cw, merged_fao
     )
-    after = ranking(merge_rows(cw_data, cw_rows, cw.MERGE_RULE), merge_rows(fao_data, fao_rows, fao.MERGE_RULE), "after")
+    after = ranking(cw_data, fao_data, "after")
     return before.join(after, "country_code", "full").select(
         *("country_code", "avg_before", "avg_after", "rank_before", "rank_after"),
         (F.col("rank_before") - F.col("rank_after")).alias("places_gained"),

@@ -1,5 +1,11 @@
-WITH cw AS (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM (SELECT * REPLACE (if(isnan(value), NULL, value) AS value) FROM cw_data)),
-fao AS (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM (SELECT * REPLACE (if(isnan(value), NULL, value) AS value) FROM fao_data)),
+WITH cw AS (
+    SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE (value))), count(*) FILTER (NOT isnan(value)) AS value
+    FROM cw_data
+),
+fao AS (
+    SELECT count(*) AS row_count, count(COLUMNS(* EXCLUDE (value))), count(*) FILTER (NOT isnan(value)) AS value
+    FROM fao_data
+),
 counted AS (
     SELECT 'cw_data' AS table_name, column_name IN ('id', 'iso_code3', 'sector', 'year', 'value') AS required, *
     FROM (UNPIVOT cw ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE filled)

@@ -26,7 +26,9 @@ def scoreboard_sql(names: Sequence[str] = SCORED_CHECKS) -> str:
     """The number of failures of each named check."""
     # A blank verdict for each check keeps it on the board when it has no rows.
     verdicts = [f"SELECT '{name}' AS check_name, NULL AS status" for name in names]
-    verdicts += [f"SELECT '{name}', * FROM ({unit_check_sql(UNIT_CHECKS[name])})" for name in names if name in UNIT_CHECKS]
+    for name, table in UNIT_CHECKS.items():
+        if name in names:
+            verdicts.append(f"SELECT '{name}', status FROM ({unit_check_sql(table)})")
     if reconciliations := [CHECKS[name] for name in names if name not in UNIT_CHECKS]:
         verdicts.append(f"SELECT check_name, status FROM ({results_sql(reconciliations)})")
     remark = f"if({in_sql('check_name', UNIT_CHECKS)}, ' (1 = very bad)', '')"

@@ -12,6 +12,7 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*
 
 
 def statement_names() -> list[str]:
+    """The names of all statements: those of jobs, and the steps that several of them share."""
     return list(_FILES)
 
 

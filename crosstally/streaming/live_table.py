@@ -6,8 +6,9 @@ therefore a table of running sums instead, which costs no executor memory and ca
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +33,7 @@ class LiveTable:
 
     def follow(self, rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume keeping the table current with a stream of ``rows``."""
-        return for_each_batch(rows, lambda batch, number: self.add(batch, number, warehouse), warehouse, self.name, every)
+        return for_each_batch(rows, partial(self.add, warehouse=warehouse), warehouse, self.name, every)
 
     def catch_up(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Take in all ``rows`` that have arrived so far, and return the result."""
@@ -64,5 +65,5 @@ class LiveTable:
         return warehouse.table(Layer.LIVE, name, bucket_by=self.grain[0])
 
     def _combine(self, tallies: DataFrame) -> DataFrame:
-        sums: list[Column] = [F.sum(name).alias(name) for name in tallies.columns if name not in self.grain]
+        sums = [F.sum(name).alias(name) for name in tallies.columns if name not in self.grain]
         return tallies.groupBy(*self.grain).agg(*sums)

@@ -63,7 +63,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
 
 def _figure(random: Random, scale: float = 1, missing: float | None = None) -> float | None:
-    return random.choices([round(random.uniform(-3, 9), 3) * scale, scale, 0.0, float("nan"), missing], [9, 4, 2, 1, 1])[0]
+    ordinary = round(random.uniform(-3, 9), 3) * scale
+    return random.choices([ordinary, scale, 0.0, float("nan"), missing], [9, 4, 2, 1, 1])[0]
 
 
 def _time(random: Random):

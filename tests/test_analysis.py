@@ -35,7 +35,8 @@ def balanced_one_by_one(folder: str) -> pa.Table:
         categories = defaultdict(lambda: defaultdict(list))
         for name in ("ipcc", "fao"):
             for item in start:
-                categories[name, items[item][f"{name}_category_code"]][items[item][f"{name}_category_level"]].append(item)
+                code, level = items[item][f"{name}_category_code"], items[item][f"{name}_category_level"]
+                categories[name, code][level].append(item)
         now = dict(start)
         for (_, code), levels in list(categories.items()) * 10:
             size = sum(abs(start[part]) for part in levels[2])
@@ -44,7 +45,8 @@ def balanced_one_by_one(folder: str) -> pa.Table:
                 now |= {part: now[part] + gap * abs(start[part]) / size for part in levels[2]}
         parts = {part for levels in categories.values() for part in levels[2]}
         result += [(area, year, part, start[part], now[part]) for part in parts]
-    return pa.table(list(zip(*result, strict=True)), ["area_code", "year", "item_code", "start_value", "balanced_value"])
+    columns = ["area_code", "year", "item_code", "start_value", "balanced_value"]
+    return pa.table(list(zip(*result, strict=True)), columns)
 
 
 def test_balancing_equals_brute_force_even_when_batches_cut_through_problems(spark, folder, configure):

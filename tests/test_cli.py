@@ -36,7 +36,8 @@ def test_refused_export_is_reported_with_a_failing_status(run, tmp_path, capsys,
 
 
 def test_deliveries_are_loaded_from_folders(run, spark, data_dir, tmp_path, warehouse):
-    for name, text in {"pages": json.dumps({"data": [series(1, {2019: 1, 2020: 2})]}), "bucket": csv_text([line(1, 3)])}.items():
+    files = {"pages": json.dumps({"data": [series(1, {2019: 1, 2020: 2})]}), "bucket": csv_text([line(1, 3)])}
+    for name, text in files.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "first").write_text(text)
     assert run("load-answer", tmp_path / "pages", "--start", 2020, "--end", 2020, "--regions", "AAA") == 0

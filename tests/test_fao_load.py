@@ -59,7 +59,8 @@ def test_sums_treat_missing_figures_as_zero_but_single_parts_do_not(spark, data_
 
 
 def test_pairs_are_a_parameter(spark, data_dir):
-    write_tables(data_dir, fao_rows=archived(1, [line(1, 1.0, 2), line(2, 1.0, 1), line(None, 1.0, 2), line(1, 1.0, 2)]))
+    lines = [line(item, 1.0, element) for item, element in [(1, 2), (2, 1), (None, 2), (1, 2)]]
+    write_tables(data_dir, fao_rows=archived(1, lines))
     sides = jobs.fao_extract_pairs(spark, data_dir, pairs=[(1, 2), (1, 2), (2, 2)])
     assert rows_of(sides, "line_no", "side") == list(enumerate(["extracted", "remaining", "remaining", "extracted"], 1))
     assert rows_of(jobs.fao_extract_pairs(spark, data_dir, pairs=[]), "side") == [("remaining",)] * 4

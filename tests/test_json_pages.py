@@ -19,7 +19,7 @@ READABLE = {
     "plain": (GOOD, [(1, "Energy", 1)]),
     "white space": (f"\n {json.dumps(json.loads(GOOD), indent=2)}\r\n", [(1, "Energy", 1)]),
     "no records": ('{"meta": {"data": 5}, "data": []}', []),
-    "absent and null fields": ('{"data": [{}, {"id": null, "sector": null, "emissions": null}]}', [(None, None, 0)] * 2),
+    "absent or null": ('{"data": [{}, {"id": null, "sector": null, "emissions": null}]}', [(None, None, 0)] * 2),
     "incomplete points": ('{"data": [{"emissions": [{}, {"value": 3, "x": []}]}]}', [(None, None, 2)]),
     "escapes": (json.dumps({"data": [{"sector": ' é"\\\n'}]}), [(None, ' é"\\\n', 0)]),
     "text that looks like a number": ('{"data": [{"sector": "5", "gas": null, "unit": "true"}]}', [(None, "5", 0)]),

@@ -31,7 +31,8 @@ def test_repeats_multiply_and_share_their_running_total(spark, data_dir):
     energy_figures(data_dir, [(2019, 2), (2019, 3), (2020, 5)], [(2019, 1000), (2019, None), (2020, 1000)])
     granular = rows_of(jobs.datasets_comparison_granular(spark, data_dir), "year", "values_difference", "running_total")
     assert granular == [(2019, None, 3), (2019, None, 3), (2019, 1, 3), (2019, 2, 3), (2020, 4, 7)]
-    assert rows_of(jobs.stg_datasets_comparison_aggregated(spark, data_dir)) == [("AAA", 2019, 10, 2), ("AAA", 2020, 5, 1)]
+    yearly = jobs.stg_datasets_comparison_aggregated(spark, data_dir)
+    assert rows_of(yearly) == [("AAA", 2019, 10, 2), ("AAA", 2020, 5, 1)]
 
 
 def test_equal_means_share_a_rank_despite_floating_point_noise(spark):

@@ -59,7 +59,8 @@ def test_dense_rank_spans_partitions(spark):
 
 @pytest.mark.parametrize("rows_per_task", [12, 1000])
 def test_median_and_mad_honour_weights(spark, rows_per_task):
-    rows = [(key, value, 1 + number % 3) for number, (key, value) in enumerate(LEFT)] + [(8, float(n), 1) for n in range(14)]
+    rows = [(key, value, 1 + number % 3) for number, (key, value) in enumerate(LEFT)]
+    rows += [(8, float(n), 1) for n in range(14)]
     expected = []
     for key, value, _ in rows:
         group = [each for other, each, weight in rows if other == key for _ in range(weight)]

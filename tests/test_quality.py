@@ -17,9 +17,13 @@ TOTAL, PART, OTHER_PART, OUTSIDER = 1, 2, 3, 4
 
 def farming(folder, figures, category="A"):
     """One country's made-up figures, each a year, an item, a value and optionally the day it was loaded."""
+
+    def stored(year, item, value, loaded=5):
+        return 1, item, year, "kt", value, None, None, day(loaded)
+
     return write_tables(
         folder,
-        fao_data=[(1, item, year, "kt", value, None, None, day(*loaded or [5])) for year, item, value, *loaded in figures],
+        fao_data=[stored(*figure) for figure in figures],
         fao_items=[(TOTAL, None, category, 1), (PART, None, category, 2), (OTHER_PART, None, category, 2)],
         ipcc_categories=[(category,)],
         countries=[(1, "AAA")],
@@ -94,7 +98,9 @@ def test_diagnosis_names_the_planted_fault_first(spark, data_dir):
     ]
 
 
-@pytest.mark.parametrize(("item", "sign", "cause"), [(OUTSIDER, 1, "unmapped_item"), (OTHER_PART, -1, "surplus_component")])
+@pytest.mark.parametrize(
+    ("item", "sign", "cause"), [(OUTSIDER, 1, "unmapped_item"), (OTHER_PART, -1, "surplus_component")]
+)
 def test_diagnosis_blames_a_mapping_that_fits_year_after_year(spark, data_dir, item, sign, cause):
     years = {year: [(TOTAL, 7.0 + max(sign, 0) * year), (PART, 7.0), (item, float(year))] for year in (1, 2, 3)}
     assert first_findings(spark, data_dir, years) == [(year, cause, str(item), sign * year, True) for year in years]
@@ -114,8 +120,8 @@ def test_diagnosis_covers_every_failing_row(spark, awkward_dir, failing_rows):
 
 def test_sample_holds_five_of_each_checks_failing_rows(spark, awkward_dir, failing_rows):
     drawn = rows_of(jobs.failed_checks_sample(spark, awkward_dir, seed=7))
-    failures = Counter(row[0] for row in failing_rows)
-    assert [row[:3] for row in drawn] == [(name, draw, failures[name]) for name in sorted(failures) for draw in range(1, 6)]
+    failures = sorted(Counter(row[0] for row in failing_rows).items())
+    assert [row[:3] for row in drawn] == [(name, draw, count) for name, count in failures for draw in range(1, 6)]
     assert Counter((row[0], *row[3:6]) for row in drawn) <= Counter(row[:4] for row in failing_rows)
 
 
