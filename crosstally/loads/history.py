@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crosstally.operators.joins import attach
 from crosstally.operators.merge import UPDATED_AT, MergeRule, net_changes
 from crosstally.operators.ordered import link_versions
+from crosstally.storage.scratch import materialize
 
 # Half of the last decimal that is reported: anything smaller is not a revision.
 SMALLEST_CHANGE = 0.00005
@@ -57,7 +58,12 @@ def merge_report(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataF
 
 def label_conflicts(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
     """Series that were sent under other labels than the merged table keeps, since a merge never updates those."""
-    keys = list(rule.keys)
+    keys, series = list(rule.keys), rule.keys[0]
+    # Few series ever had two sets of labels, and only those need to be matched year by year.
+    labelled = stored.select(series, *rule.labels).unionByName(staged.select(series, *rule.labels)).distinct()
+    relabelled = materialize(labelled.groupBy(series).count().where("count > 1"))
+    stored, staged = (rows.join(relabelled, series, "left_semi") for rows in (stored, staged))
+
     stored_labels = stored.select(*keys, *rule.labels).distinct()
     new_labels = net_changes(staged, rule).join(stored_labels, keys, "left_anti").select(stored_labels.columns)
     kept_names = {name: f"kept_{name}" for name in rule.labels}
@@ -66,7 +72,7 @@ def label_conflicts(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> Da
     return (
         attach(staged.withColumnsRenamed(sent_names), kept, keys)
         .where(F.array(*kept_names.values()) != F.array(*sent_names.values()))
-        .groupBy(keys[0], *kept_names.values(), *sent_names.values())
+        .groupBy(series, *kept_names.values(), *sent_names.values())
         .agg(
             F.count_distinct("year").alias("years"),
             F.count_distinct(rule.delivery_id).alias("requests"),

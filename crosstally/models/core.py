@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.functions.measures import RATIO_DECIMALS, rounded_ratio
-from crosstally.models.staging import CELL
-from crosstally.operators.joins import attach
-from crosstally.operators.ordered import dense_rank_descending
+from crosstally.operators.ordered import dense_rank_descending, with_running_total
 from crosstally.storage.scratch import materialize
 
 
@@ -17,14 +15,9 @@ def with_differences(rows: DataFrame) -> DataFrame:
 
 
 def granular_comparison(pairs: DataFrame) -> DataFrame:
-    """Each pair's difference, and the ``running_total`` of its country and category up to its year.
-
-    The window runs over one row per year, so it stays short however many pairs a country has.
-    """
-    compared = with_differences(pairs)
-    so_far = Window.partitionBy("country_code", "ipcc_category_code").orderBy("year")
-    running = compared.groupBy(CELL).agg(F.sum(F.sum("values_difference")).over(so_far).alias("running_total"))
-    return attach(compared, running, CELL)
+    """Each pair's difference, and the ``running_total`` of its country and category up to its year."""
+    series = ["country_code", "ipcc_category_code"]
+    return with_running_total(with_differences(pairs), series, "year", "values_difference")
 
 
 def yearly_comparison(yearly_totals: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ranks, running sums, medians and neighbours in groups that no single task could sort.
 
-The rows are range-partitioned into consecutive *runs*. Each run is sorted on its own, and only one
-summary row per run is passed along the group. All results are exact.
+Such a group is range-partitioned into consecutive *runs*. Each run is sorted on its own, and only one
+summary row per run is passed along the group. Smaller groups get a plain window. All results are exact.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.operators.crowds import ROWS_PER_TASK, split_crowded
+from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd, split_crowded
 from crosstally.operators.joins import attach
 from crosstally.storage.scratch import materialize
 
@@ -33,6 +33,20 @@ def dense_rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:
     return attach(rows, values.select(value, rank.alias(name)), [value])
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], step: str, value: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add ``running_total``, the sum of ``value`` over a group's rows up to and including those of this ``step``.
+
+    If a group is crowded, the window runs over one sum per step instead of over the rows.
+    """
+    so_far = Window.partitionBy(*keys).orderBy(step)
+    if not has_crowd(rows, keys, rows_per_task):
+        return rows.withColumn("running_total", F.sum(value).over(so_far))
+    totals = rows.groupBy(*keys, step).agg(F.sum(F.sum(value)).over(so_far).alias("running_total"))
+    return attach(rows, totals, [*keys, step])
+
+
 def running_weights(histogram: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
     """Add ``<weight>_below``, the weight of a group's lesser values, and ``<weight>_total``.
 

@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars of its own. With isolation, compiling each query would look for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A whole run generates several hundred classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

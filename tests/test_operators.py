@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosstally.operators.expand import explode_range
 from crosstally.operators.joins import attach
-from crosstally.operators.ordered import dense_rank_descending, link_versions, with_median_and_mad
+from crosstally.operators.ordered import dense_rank_descending, link_versions, with_median_and_mad, with_running_total
 from crosstally.operators.pairs import counted_pairs, pair_up, pairwise_gaps
 from crosstally.operators.quantiles import weighted_quantiles
 from crosstally.operators.sampling import sample_per_group
@@ -57,6 +57,18 @@ def test_dense_rank_spans_partitions(spark):
     assert rows_of(ranked, "id", "rank") == [(number, order.index(value) + 1) for number, value in enumerate(values)]
 
 
+@pytest.mark.parametrize("rows_per_task", [12, 1000])
+def test_rows_of_one_step_share_a_running_total(spark, rows_per_task):
+    rows = [(key, number % 5, value if number % 5 else None) for number, (key, value) in enumerate(LEFT)]
+    expected = []
+    for key, step, _ in sorted(rows, key=lambda row: row[:2]):
+        so_far = [row[2] for row in rows if row[0] == key and row[1] <= step and row[2] is not None]
+        expected.append((key, step, sum(so_far) if so_far else None))
+    table = frame(spark, "key long, step long, value double", rows)
+    totals = with_running_total(table, ["key"], "step", "value", rows_per_task)
+    assert rows_of(totals, "key", "step", "running_total") == expected
+
+
 @pytest.mark.parametrize("rows_per_task", [12, 1000])
 def test_median_and_mad_honour_weights(spark, rows_per_task):
     rows = [(key, value, 1 + number % 3) for number, (key, value) in enumerate(LEFT)]
