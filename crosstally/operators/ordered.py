@@ -4,7 +4,7 @@ Such a group is range-partitioned into consecutive *runs*. Each run is sorted on
 summary row per run is passed along the group. Smaller groups get a plain window. All results are exact.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +50,7 @@ def with_running_total(
 def running_weights(histogram: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
     """Add ``<weight>_below``, the weight of a group's lesser values, and ``<weight>_total``.
 
-    ``histogram`` has one row per group and value.
+    ``histogram`` has one row per group and value, or a few, which are then taken in any order.
     """
     runs = _in_runs(histogram, *keys, value)
     group = Window.partitionBy(*keys)
@@ -64,9 +64,9 @@ def running_weights(histogram: DataFrame, keys: Sequence[str], value: str, *weig
             *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
         )
     )
-    inside = Window.partitionBy(*keys, _RUN).orderBy(value)
+    inside = Window.partitionBy(*keys, _RUN).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     below = {f"{w}_below": F.col(f"{w}_below") + F.sum(w).over(inside) - F.col(w) for w in weights}
-    return attach(runs, run_summaries, [*keys, _RUN]).withColumns(below).drop(_RUN)
+    return attach(runs, materialize(run_summaries), [*keys, _RUN]).withColumns(below).drop(_RUN)
 
 
 def with_median_and_mad(
@@ -76,28 +76,30 @@ def with_median_and_mad(
 
     A row counts ``weight`` times, and the median of an even count is the mean of the middle two.
     """
+    ordinary, crowded = split_crowded(rows, keys, rows_per_task)
+    group = Window.partitionBy(*keys)
+    deviation = F.abs(F.col(value) - F.col("median"))
+    described = ordinary.withColumns(
+        {"n": F.sum(weight).over(group), "median": F.percentile(value, 0.5, F.col(weight)).over(group)}
+    ).withColumn("mad", F.percentile(deviation, 0.5, F.col(weight)).over(group))
+    if crowded is None:
+        return described
+
+    histogram = running_weights(crowded.groupBy(*keys, value).agg(F.sum(weight).alias("rows")), keys, value, "rows")
+    medians = materialize(histogram.groupBy(*keys).agg(_middle(value).alias("median")))
+    deviations = attach(histogram, medians, keys).select(*keys, "median", "rows", deviation.alias("deviation"))
+    summaries = (
+        running_weights(deviations, keys, "deviation", "rows")
+        .groupBy(*keys, "median")
+        .agg(F.sum("rows").alias("n"), _middle("deviation").alias("mad"))
+    )
+    return described.unionByName(attach(crowded, materialize(summaries), keys))
 
-    def in_one_task(group_rows: DataFrame, of: str, name: str) -> DataFrame:
-        group = Window.partitionBy(*keys)
-        median = F.percentile(of, 0.5, F.col(weight))
-        return group_rows.withColumns({name: median.over(group), "n": F.sum(weight).over(group)})
-
-    def in_runs(group_rows: DataFrame, of: str, name: str) -> DataFrame:
-        histogram = group_rows.groupBy(*keys, of).agg(F.sum(weight).alias("rows"))
-        past_half = 2 * (F.col("rows_below") + F.col("rows")) - F.col("rows_total")
-        middle = (F.min(F.when(past_half >= 0, F.col(of))) + F.min(F.when(past_half > 0, F.col(of)))) / 2
-        weighed = running_weights(histogram, keys, of, "rows")
-        medians = weighed.groupBy(*keys).agg(middle.alias(name), F.sum("rows").alias("n"))
-        return attach(group_rows.drop("n"), materialize(medians), keys)
-
-    def with_both(group_rows: DataFrame, with_median: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
-        centred = with_median(group_rows, value, "median")
-        deviations = centred.withColumn("_deviation", F.abs(F.col(value) - F.col("median")))
-        return with_median(deviations, "_deviation", "mad").drop("_deviation")
 
-    ordinary, crowded = split_crowded(rows, keys, rows_per_task)
-    described = with_both(ordinary, in_one_task)
-    return described if crowded is None else described.unionByName(with_both(crowded, in_runs))
+def _middle(value: str) -> Column:
+    """The median of a histogram whose ``rows`` have been through :func:`running_weights`."""
+    past_half = 2 * (F.col("rows_below") + F.col("rows")) - F.col("rows_total")
+    return (F.min(F.when(past_half >= 0, F.col(value))) + F.min(F.when(past_half > 0, F.col(value)))) / 2
 
 
 def link_versions(

@@ -15,7 +15,10 @@ from crosstally.operators.crowds import GROUP_ROWS, crowded_groups, has_crowd
 from crosstally.operators.ordered import running_weights
 from crosstally.storage.scratch import materialize
 
+# A key is crowded if it has more left rows than this.
 FAN_OUT = 128
+
+_SLICE_ROWS = 16
 _MOST_SLICES = 4096
 _SLICE = "_slice"
 
@@ -23,14 +26,14 @@ _SLICE = "_slice"
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
     """The inner join, for results that must list every match.
 
-    A crowded key's left rows are dealt into slices of about ``fan_out``, and its right rows go to each slice.
+    A crowded key's left rows are dealt into small slices, and its right rows go to each slice.
     """
     keys = list(keys)
     crowded = crowded_groups(left, keys, fan_out)
     if crowded is None:
         return left.join(right, keys)
 
-    slices = F.least(F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / fan_out), F.lit(_MOST_SLICES))
+    slices = F.least(F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / _SLICE_ROWS), F.lit(_MOST_SLICES))
     # The deal is random, so it is written out: a retried task must not deal differently.
     dealt = materialize(left.join(crowded, keys, "left").withColumn(_SLICE, F.floor(F.rand() * slices)))
     copied = right.join(crowded, keys, "left").withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -18,10 +18,10 @@ def weighted_quantiles(
     Spark's quantile sketch takes no weights. So a row enters one sketch for each binary digit of its weight; within
     a sketch all rows then weigh the same. Each sketch is read at evenly spaced points, and only those are sorted.
     """
-    digits = F.expr(f"filter(sequence(0, length(bin({weight})) - 1), digit -> getbit({weight}, digit) = 1)")
     ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / _POINTS}D' for point in range(_POINTS))})")
     points = (
-        rows.withColumn("digit", F.explode_outer(digits))
+        rows.withColumn("digit", F.explode_outer(F.sequence(F.lit(0), F.ceil(F.log2(weight)).cast("int"))))
+        .where(F.getbit(weight, "digit") == 1)
         .groupBy(*keys, "digit")
         .agg(
             F.expr("shiftleft(count(*), digit)").alias("weight"),

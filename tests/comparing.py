@@ -47,5 +47,5 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     exact = {name: column for name, column in columns.items() if not pa.types.is_floating(column.type)}
     # The odd offset keeps decimal figures away from the points at which noise could change their order.
     coarse = {name: pc.floor(pc.add(pc.multiply(c, 1e6), 0.377)) for name, c in columns.items() if name not in exact}
-    keys = pa.table(exact | coarse)
+    keys = pa.table(exact | coarse | {f"{name} in full": columns[name] for name in coarse})
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
