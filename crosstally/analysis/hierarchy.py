@@ -103,7 +103,9 @@ def _leaves(parts: Sequence[int], sums: dict[int, tuple[int, ...]]) -> list[int]
 
 
 def _items(figures: DataFrame) -> list[int]:
-    items = sorted(code for (code,) in figures.select("item_code").distinct().take(MOST_ITEMS + 1))
+    """The items with enough lines to be evidence of anything, which leaves out stray mistyped codes."""
+    frequent = figures.groupBy("item_code").count().where(F.col("count") >= LEAST_MATCHES)
+    items = sorted(row.item_code for row in frequent.take(MOST_ITEMS + 1))
     if len(items) > MOST_ITEMS:
         raise ValueError(f"The exports hold more than {MOST_ITEMS} items; discover one family of items at a time.")
     return items

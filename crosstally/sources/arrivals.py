@@ -1,11 +1,42 @@
-"""Files as they arrive."""
+"""Delivered files, at rest and as they arrive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from crosstally.storage.files import escape_glob
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A stream reader that takes every new file, however late."""
     # By default a file whose modification time is a week behind the newest one would be ignored.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``modified_at`` and whole ``text`` of a file, or of each file in a folder."""
+    files = spark.read.text(escape_glob(path), wholetext=True)
+    # Spark lists a file of no bytes but gives no row for it, and a delivery with such a file must not pass as whole.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "path string")
+    name = F.substring_index("path", "/", -1)
+    return (
+        listed.withColumn("name", name)
+        .join(_described(files).withColumn("name", name).drop("path"), "name", "left")
+        .selectExpr("path", "coalesce(modified_at, timestamp_seconds(0)) AS modified_at", "coalesce(text, '') AS text")
+    )
+
+
+def watch_texts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The non-empty files that appear anywhere under ``folder``, as a stream with the columns of :func:`read_texts`.
+
+    Spark remembers files by path, so one that is overwritten is not read again.
+    """
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
+    return _described(reader.text(escape_glob(folder), wholetext=True))
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at", "value AS text"
+    )

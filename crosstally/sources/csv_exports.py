@@ -5,8 +5,6 @@ So each text is cut into records, which ``from_csv`` reads if the file has the d
 other files take a slower way, where they are split by a pattern and their fields are picked by position.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
@@ -14,11 +12,11 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 from crosstally.functions.measures import without_nan
 from crosstally.functions.sql_text import literal_sql
 from crosstally.schemas import EXPORT_COLUMNS
-from crosstally.sources.arrivals import file_stream
-from crosstally.storage.files import escape_glob
+from crosstally.sources.arrivals import read_texts, watch_texts
 
 EXPORT_FIELDS = [name for _, name, _ in EXPORT_COLUMNS]
 _FILE_COLUMNS = ["file_id", "file_name", "uploaded_at", "deliveries"]
+_CHUNK_RECORDS = 10_000
 
 # All repetition is possessive, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
@@ -37,24 +35,21 @@ _SUITS_FROM_CSV = r"\A[^\x00\x{FFFF}]{1,20000}+\z"
 
 def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
     """One file as an upload event. ``bucket`` is a folder or the URL of an object store's bucket."""
-    path = f"{bucket.rstrip('/')}/{file_name}"
-    upload = _as_uploads(spark.read.text(escape_glob(path), wholetext=True))
-    # Spark passes over a file of no bytes, which must be reported as unreadable rather than go unnoticed.
-    return spark.createDataFrame([(0, path, datetime.now(UTC), "")], upload.schema) if upload.isEmpty() else upload
+    return _as_uploads(read_texts(spark, f"{bucket.rstrip('/')}/{file_name}"))
 
 
 def watch_uploads(spark: SparkSession, bucket: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-empty files that appear anywhere under ``bucket``, as a stream of upload events."""
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return _as_uploads(reader.text(escape_glob(bucket), wholetext=True))
+    return _as_uploads(watch_texts(spark, bucket, files_per_batch))
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("upload_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
+    """A file that is written again under its old name is a new upload."""
+    return files.selectExpr(
+        "xxhash64(path, modified_at) AS upload_id",
+        "path AS file_name",
+        "modified_at AS uploaded_at",
+        "text AS csv_text",
     )
 
 
@@ -64,12 +59,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     Every row names its file (``file_id``, ``file_name``, ``uploaded_at``) and how often that was sent
     (``deliveries``). ``defect`` says what is wrong with a record; one defect makes the file unreadable.
     """
-    files = uploads.groupBy(F.col("upload_id").alias("file_id")).agg(
-        F.count("*").alias("deliveries"),
-        *(F.any_value(name).alias(name) for name in ("file_name", "uploaded_at", "csv_text")),
-    )
     return without_nan(
-        _split_records(files)
+        _records(_distinct_chunks(uploads))
         # Behind a generator, a later filter cannot be rewritten into one that parses the record once per column.
         .withColumn("text", F.explode_outer(F.array(_named_fields())))
         .selectExpr("*", *(f"{_typed(f'text.{name}', kind)} AS {name}" for _, name, kind in EXPORT_COLUMNS))
@@ -96,7 +87,26 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_records(files: DataFrame) -> DataFrame:
+def _distinct_chunks(uploads: DataFrame) -> DataFrame:
+    """Each upload once, as chunks of ``records`` that know their ``first_line_no`` and the ``header_record``.
+
+    The shuffle that removes repeated events thus also spreads the parsing of a large file over many tasks.
+    """
+    carried = ("file_name", "uploaded_at", "header_record", "records")
+    return (
+        uploads.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
+        .selectExpr(
+            "*",
+            "coalesce(get(records, 0), '') AS header_record",
+            f"explode_outer(sequence(0, greatest(size(records) - 1, 0), {_CHUNK_RECORDS})) AS first_line_no",
+        )
+        .withColumn("records", F.expr(f"slice(records, first_line_no + 1, {_CHUNK_RECORDS})"))
+        .groupBy(F.col("upload_id").alias("file_id"), "first_line_no")
+        .agg(F.count("*").alias("deliveries"), *(F.any_value(name).alias(name) for name in carried))
+    )
+
+
+def _records(chunks: DataFrame) -> DataFrame:
     """One row per ``record``, beside what the header says.
 
     That is its ``width``, whether it ``is_declared_layout``, and the declared columns' ``places`` or which of them
@@ -104,19 +114,16 @@ def _split_records(files: DataFrame) -> DataFrame:
     """
     declared = f"array({', '.join(literal_sql(heading) for heading, _, _ in EXPORT_COLUMNS)})"
     return (
-        files.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
-        .selectExpr("*", "coalesce(get(records, 0), '') AS first_record")
-        .selectExpr("*", f"transform({_fields('first_record')}, field -> {_unquoted('field')}) AS header")
+        chunks.selectExpr("*", f"transform({_fields('header_record')}, field -> {_unquoted('field')}) AS header")
         .selectExpr(
-            *_FILE_COLUMNS,
-            "records",
+            "*",
             "size(header) AS width",
             f"header <=> {declared} AS is_declared_layout",
             f"transform({declared}, heading -> int(array_position(header, heading)) - 1) AS places",
             f"array_join(array_except({declared}, header), ', ') AS absent",
         )
         .selectExpr("*", "posexplode_outer(records) AS (index, record)")
-        .selectExpr("*", "bigint(coalesce(index, 0)) AS line_no")
+        .selectExpr("*", "bigint(first_line_no + coalesce(index, 0)) AS line_no")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.storage.files import escape_glob
+from crosstally.sources.arrivals import read_texts
 
 TEXT_FIELDS = ("iso_code3", "country", "data_source", "sector", "gas", "unit")
 
@@ -37,10 +37,8 @@ _TEXTS_ARE_STRINGS = rf"""(
 def read_page_files(spark: SparkSession, folder: str, request_id: int) -> DataFrame:
     """The files in ``folder`` as the pages of one request's answer."""
     request = F.lit(request_id).cast("long")
-    return spark.read.text(escape_glob(folder), wholetext=True).select(
-        F.xxhash64(request, "_metadata.file_path").alias("page_id"),
-        request.alias("request_id"),
-        F.col("value").alias("body"),
+    return read_texts(spark, folder).select(
+        F.xxhash64(request, "path").alias("page_id"), request.alias("request_id"), F.col("text").alias("body")
     )
 
 

@@ -1,7 +1,8 @@
 """Jobs that read their input as a stream and stop when they have caught up.
 
 Run again with the same warehouse, a job resumes where it stopped and reads only the files added since.
-``files_per_batch`` limits how many input files go into one micro-batch.
+``files_per_batch`` limits how many input files go into one micro-batch. With ``every``, such as ``"1 minute"``,
+a job does not stop but keeps looking for new input that often.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,46 +14,66 @@ from crosstally.workspace import Workspace
 
 
 def cw_request_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Serve cw load requests as they come, merging each answer into the stored table, and return the table."""
     work = Workspace(spark, data_dir, warehouse)
-    deliveries.serve_requests(work, work.stream("cw_requests", files_per_batch)).awaitTermination()
+    deliveries.serve_requests(work, work.stream("cw_requests", files_per_batch), every).awaitTermination()
     return work["cw_data"]
 
 
 def fao_arrival_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Transform and merge each uploaded export as it arrives, and return the stored fao table."""
     work = Workspace(spark, data_dir, warehouse)
-    deliveries.load_uploads(work, work.stream("fao_uploads", files_per_batch)).awaitTermination()
+    deliveries.load_uploads(work, work.stream("fao_uploads", files_per_batch), every).awaitTermination()
     return work["fao_data"]
 
 
 def comparison_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep both sources' yearly totals and their difference current while rows of the two arrive independently."""
     work = Workspace(spark, data_dir, warehouse)
     cw = staging.cw_totals(work.stream("cw_data", files_per_batch), work["cw_items"])
     fao = staging.fao_totals(work.stream("fao_data", files_per_batch), work["fao_items"], work["countries"])
-    return monitors.YEARLY_COMPARISON.catch_up(staging.stacked(cw, fao), work.warehouse)
+    return monitors.YEARLY_COMPARISON.run(staging.stacked(cw, fao), work.warehouse, every)
 
 
 def export_reconciliation_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Reconcile agriculture and land use within each export while its lines arrive, before anything is merged."""
     work = Workspace(spark, data_dir, warehouse)
     lines = monitors.checked_lines(work.stream("fao_rows", files_per_batch), work["fao_items"])
-    return monitors.EXPORT_CHECKS.catch_up(lines, work.warehouse)
+    return monitors.EXPORT_CHECKS.run(lines, work.warehouse, every)
 
 
 def upload_activity_stream(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor arriving export lines per day: volume, lines kept, wrong units and missing values."""
     work = Workspace(spark, data_dir, warehouse)
     lines = monitors.classified_lines(work.stream("fao_rows", files_per_batch))
-    return monitors.UPLOAD_ACTIVITY.catch_up(lines, work.warehouse)
+    return monitors.UPLOAD_ACTIVITY.run(lines, work.warehouse, every)

@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.storage.scratch import materialize
 from crosstally.storage.versioned import VersionedTable
@@ -31,13 +30,9 @@ class LiveTable:
     tally: Callable[[DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
 
-    def follow(self, rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume keeping the table current with a stream of ``rows``."""
-        return for_each_batch(rows, partial(self.add, warehouse=warehouse), warehouse, self.name, every)
-
-    def catch_up(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Take in all ``rows`` that have arrived so far, and return the result."""
-        self.follow(rows, warehouse).awaitTermination()
+    def run(self, rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
+        """Start or resume following a stream of ``rows``, and return the result once the stream has stopped."""
+        for_each_batch(rows, partial(self.add, warehouse=warehouse), warehouse, self.name, every).awaitTermination()
         result = self._table(warehouse, self.name)
         if result.exists():
             return result.read()

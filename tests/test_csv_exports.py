@@ -87,6 +87,13 @@ def test_any_text_survives_writing_and_reading(spark, data_dir):
     assert rows_of(result, "upload_id", "line_no", *columns) == expected
 
 
+@pytest.mark.parametrize("records", [9_999, 25_000])
+def test_large_file_keeps_its_line_numbers_across_chunks(spark, data_dir, records):
+    sent = upload(1, [line(number, 1.0) for number in range(1, records + 1)])
+    result = jobs.fao_csv_read(spark, write_tables(data_dir, fao_uploads=[sent, sent]))
+    assert rows_of(result, "line_no", "item_code") == [(number, number) for number in range(1, records + 1)]
+
+
 def test_repeated_event_counts_once_and_unreadable_files_are_set_aside(spark, data_dir, warehouse):
     sent = upload(1, [line(1, "NaN"), line(1, None)])
     result = jobs.fao_csv_read(spark, write_tables(data_dir, fao_uploads=[sent, sent, upload(2, "")]), warehouse)

@@ -67,3 +67,6 @@ def test_one_answer_is_loaded_from_files_with_optional_bounds(spark, tmp_path, w
     assert load_answer(work, str(pages)).staged_rows == 2
     assert load_answer(work, str(pages), start=2016, end=2016, regions=["BBB"]).status == "loaded"
     assert rows_of(work["cw_data"], "iso_code3", "year") == [("AAA", this_year), ("BBB", 2016), ("BBB", this_year)]
+
+    (pages / "failed download.json").touch()
+    assert load_answer(work, str(pages), start=2015).status == "unreadable"
