@@ -1,6 +1,7 @@
 """The cw load: from the JSON answers to load requests to the stored table of series and years."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from crosstally import codes, schemas
 from crosstally.functions.instants import utc_year
 from crosstally.loads.target import merge_into_target, record
+from crosstally.operators.joins import attach
 from crosstally.operators.merge import UPDATED_AT, MergeRule
 from crosstally.operators.required import conform, lacks_required, missing_columns
 from crosstally.session import concurrently
@@ -22,6 +24,13 @@ MERGE_RULE = MergeRule("cw_data", schemas.CW_DATA, ("id", "year"), "request_id",
 STAGING_TABLE = "cw_data_stg"
 
 
+def with_filters(requests: DataFrame, start: int | None, end: int | None, regions: Sequence[str] | None) -> DataFrame:
+    """The requests, with each filter that is given in place of their own."""
+    given = {"start_year": start, "end_year": end, "regions": None if regions is None else list(regions)}
+    types = {column.name: column.dataType for column in schemas.CW_REQUESTS}
+    return requests.withColumns({n: F.lit(value).cast(types[n]) for n, value in given.items() if value is not None})
+
+
 def page_records(parsed: DataFrame) -> DataFrame:
     """Every record of the readable pages, with its number of yearly figures as ``points``."""
     points = F.coalesce(F.array_size("emissions"), F.lit(0)).cast("long")
@@ -45,10 +54,11 @@ def staged_rows(requests: DataFrame, parsed: DataFrame) -> DataFrame:
 
     The publisher sends other gases, years and countries than were asked for, so every filter is applied here.
     """
-    readable = _with_years(requests).join(unreadable_pages(parsed).select("request_id"), "request_id", "left_anti")
+    spoilt = unreadable_pages(parsed).select("request_id").distinct()
+    readable = _with_years(requests).join(spoilt, "request_id", "left_anti")
     any_region = F.isnull("regions") | (F.array_size("regions") == 0)
     # Joining before the pages are unnested moves one row per page rather than one per figure.
-    records = series_records(parsed.join(readable, "request_id")).where(
+    records = series_records(attach(parsed, readable, ["request_id"])).where(
         _is_wanted_series() & (any_region | F.array_contains("regions", F.col("iso_code3")))
     )
     points = yearly_points(records).where(

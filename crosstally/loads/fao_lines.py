@@ -78,7 +78,7 @@ def rejected_lines(lines: DataFrame, suspect_files: DataFrame) -> DataFrame:
     Collisions are looked for only in ``suspect_files``, which spares the other files a shuffle.
     """
     keyless = lines.where(in_scope() & lacks_required(schemas.FAO_DATA)).select(_LINE_COLUMNS)
-    suspects = lines.where(is_usable() & gives_own_row()).join(suspect_files, "file_id", "left_semi")
+    suspects = attach(lines.where(is_usable() & gives_own_row()), suspect_files, ["file_id"], "left_semi")
     key = ["file_id", *_LINE_SERIES, "year"]
     repeated = suspects.groupBy(key).count().where(F.col("count") > 1)
     colliding = attach(suspects.select(_LINE_COLUMNS), repeated, key, "left_semi")

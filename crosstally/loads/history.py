@@ -62,7 +62,7 @@ def label_conflicts(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> Da
     # Few series ever had two sets of labels, and only those need to be matched year by year.
     labelled = stored.select(series, *rule.labels).unionByName(staged.select(series, *rule.labels)).distinct()
     relabelled = materialize(labelled.groupBy(series).count().where("count > 1"))
-    stored, staged = (rows.join(relabelled, series, "left_semi") for rows in (stored, staged))
+    stored, staged = (attach(rows, relabelled, [series], "left_semi") for rows in (stored, staged))
 
     stored_labels = stored.select(*keys, *rule.labels).distinct()
     new_labels = net_changes(staged, rule).join(stored_labels, keys, "left_anti").select(stored_labels.columns)

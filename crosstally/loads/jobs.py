@@ -1,6 +1,9 @@
-"""Jobs that load deliveries, and jobs that show one step of a load."""
+"""Jobs that load deliveries, and jobs that show one step of a load.
 
-from collections.abc import Iterable
+They read deliveries that have been collected in tables; :mod:`crosstally.loads.single` loads one from its files.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +19,20 @@ from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
 
-def cw_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def cw_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start: int | None = None,
+    end: int | None = None,
+    regions: Sequence[str] | None = None,
+) -> DataFrame:
     """Merge the answers to all cw requests into the stored table by series and year, and return the table.
 
-    Each request brings its own start, end and regions; ``single.load_answer`` takes them as arguments.
+    ``start``, ``end`` and ``regions`` apply in place of each request's own if they are given.
     """
     work = Workspace(spark, data_dir, warehouse)
-    cw.load(work, work["cw_requests"], work["cw_pages"])
+    cw.load(work, cw.with_filters(work["cw_requests"], start, end, regions), work["cw_pages"])
     return work["cw_data"]
 
 
@@ -33,13 +43,24 @@ def cw_first_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return cw_load(spark, data_dir, work.warehouse)
 
 
-def fao_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge all uploaded CSV exports into the stored fao table, each all or nothing, and return the table.
+def fao_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    bucket: str | None = None,
+    file_name: str | None = None,
+) -> DataFrame:
+    """Merge the uploaded CSV exports into the stored fao table, each all or nothing, and return the table.
 
-    ``single.load_export`` does the same for one file, given its bucket and name.
+    All uploads are loaded, unless a ``bucket`` or a ``file_name`` singles some out.
     """
     work = Workspace(spark, data_dir, warehouse)
-    fao.load(work, fao.read_lines(work["fao_uploads"]))
+    uploads = work["fao_uploads"]
+    if bucket is not None:
+        uploads = uploads.where(F.col("bucket_name") == bucket)
+    if file_name is not None:
+        uploads = uploads.where(F.col("file_name") == file_name)
+    fao.load(work, fao.read_lines(uploads))
     return work["fao_data"]
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.joins import attach
+from crosstally.operators.joins import split_by
 from crosstally.storage.scratch import materialize
 
 GROUP_ROWS = "_group_rows"
@@ -33,9 +33,7 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFram
 def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups up to ``limit`` rows, and the rows of larger groups if there are any."""
     crowded = crowded_groups(rows, keys, limit)
-    if crowded is None:
-        return rows, None
-    return attach(rows, crowded, keys, "left_anti"), attach(rows, crowded, keys, "left_semi")
+    return (rows, None) if crowded is None else split_by(rows, crowded, keys)
 
 
 def _may_be_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:

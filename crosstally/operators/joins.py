@@ -1,4 +1,4 @@
-"""Joining rows to a summary of their own groups."""
+"""Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a frame with one row per key. As in ``groupBy``, null is a key like any other.
+    """Join ``rows`` to a frame with one or a few rows per key. As in ``groupBy``, null is a key like any other.
 
-    Use this where ``per_key`` was just aggregated and a key may be hot in ``rows``. Adaptive execution
-    splits a hot partition only if both sides come straight from a shuffle, and a plain equi-join would
-    reuse the aggregate's partitioning instead. The null-safe comparison makes it shuffle the summary.
+    Adaptive execution splits a join's hot partitions only if the join has shuffles of its own. A plain equi-join
+    shares its partitioning with a neighbouring step on the same keys, such as the aggregate that made ``per_key``,
+    and then leaves a hot key to one task. The null-safe comparison keeps the partitionings apart.
     """
     renamed = {key: f"_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def split_by(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not in ``listed``, and those whose key is."""
+    return attach(rows, listed, keys, "left_anti"), attach(rows, listed, keys, "left_semi")

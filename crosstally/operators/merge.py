@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd
-from crosstally.operators.joins import attach
+from crosstally.operators.crowds import ROWS_PER_TASK, crowded_groups
+from crosstally.operators.joins import attach, split_by
+from crosstally.storage.scratch import materialize
 
 UPDATED_AT = "upload_timestamp_utc"
 UPDATED_BY = "updated_by"
@@ -34,8 +35,14 @@ class MergeRule:
     delivery_id: str
     labels: tuple[str, ...] = ()
 
+    @property
+    def payload(self) -> list[str]:
+        """All stored columns but the keys."""
+        return [name for name in self.stored_schema.names if name not in self.keys]
+
     @property
     def measures(self) -> list[str]:
+        """The delivered columns that a match overwrites."""
         return [name for name in self.schema.names if name not in (*self.keys, *self.labels, UPDATED_AT)]
 
     @property
@@ -62,19 +69,8 @@ def net_changes(staged: DataFrame, rule: MergeRule) -> DataFrame:
 
 def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The table after the merge. Nothing is deleted, and all copies of a stored key are updated."""
-    keys = list(rule.keys)
     no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
-    stored = stored.withColumns({**no_origin, "is_stored": F.lit(True)})
-    others = [name for name in rule.stored_schema.names if name not in keys]
-    changes = net_changes(staged, rule).withColumnsRenamed({name: f"sent_{name}" for name in others})
-
-    if has_crowd(stored, keys, rows_per_task):
-        # Spark can split the hot partitions of a left join, but not those of a full one.
-        inserts = changes.join(stored.select(keys).distinct(), keys, "left_anti")
-        matched = attach(stored, changes, keys, "left").unionByName(inserts, allowMissingColumns=True)
-    else:
-        matched = stored.join(changes, keys, "full")
-
+    matched = _match(stored.withColumns({**no_origin, "is_stored": F.lit(True)}), staged, rule, rows_per_task)
     is_last = f"sent_{UPDATED_BY} IS NOT NULL AND ({UPDATED_BY} IS NULL OR NOT {_sent_before(UPDATED_AT, UPDATED_BY)})"
     is_first = f"is_stored IS NULL OR {_sent_before(INSERTED_AT, INSERTED_BY)}"
 
@@ -82,7 +78,25 @@ def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_t
         sent_wins = is_first if name in (*rule.labels, INSERTED_AT, INSERTED_BY) else is_last
         return f"if({sent_wins}, sent_{name}, {name}) AS {name}"
 
-    return matched.selectExpr(*keys, *map(merged, others))
+    return matched.selectExpr(*rule.keys, *map(merged, rule.payload))
+
+
+def _match(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_task: int) -> DataFrame:
+    """The full join of the stored rows and the net changes, whose columns are named ``sent_<column>``."""
+    keys = list(rule.keys)
+
+    def changes(rows: DataFrame) -> DataFrame:
+        return net_changes(rows, rule).withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
+
+    crowded = crowded_groups(stored, keys, rows_per_task)
+    if crowded is None:
+        return stored.join(changes(staged), keys, "full")
+
+    # Spark can neither split nor broadcast a full join, so crowded keys get an inner join of their own.
+    for_others, for_crowded = split_by(staged, crowded, keys)
+    others = attach(stored, crowded, keys, "left_anti").join(changes(for_others), keys, "full")
+    crowded_changes = materialize(crowded.select(keys).join(changes(for_crowded), keys, "left"))
+    return others.unionByName(attach(stored, crowded_changes, keys))
 
 
 def _sent_before(at: str, by: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.operators.crowds import GROUP_ROWS, crowded_groups, has_crowd
+from crosstally.operators.joins import split_by
 from crosstally.operators.ordered import running_weights
 from crosstally.storage.scratch import materialize
 
@@ -56,15 +57,17 @@ def pairwise_gaps(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_ou
 
     Both sides hold the keys and a non-null ``value``; a gap is the left value minus the right one.
     """
-    keys = list(keys)
     crowded = crowded_groups(left, keys, fan_out)
-    ordinary = left if crowded is None else left.join(crowded, keys, "left_anti")
-    gap = F.col("value") - F.col("_other")
-    matches = ordinary.join(right.withColumnRenamed("value", "_other"), keys)
-    gaps = matches.select(*keys, gap.alias("gap"), F.abs(gap).alias("absolute_gap"))
     if crowded is None:
-        return gaps
-    return gaps.unionByName(_gaps_by_rank(*(side.join(crowded, keys, "left_semi") for side in (left, right)), keys))
+        return _gaps_by_match(left, right, keys)
+    (left, hot_left), (right, hot_right) = split_by(left, crowded, keys), split_by(right, crowded, keys)
+    return _gaps_by_match(left, right, keys).unionByName(_gaps_by_rank(hot_left, hot_right, keys))
+
+
+def _gaps_by_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    gap = F.col("value") - F.col("_other")
+    matches = left.join(right.withColumnRenamed("value", "_other"), list(keys))
+    return matches.select(*keys, gap.alias("gap"), F.abs(gap).alias("absolute_gap"))
 
 
 def _gaps_by_rank(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,8 @@
 ``total_disagrees``     nothing in the rows narrows the gap; the publisher's total just is not their sum
 
 Small figures often fit a gap by chance. A mapping applies to all years alike, so it is blamed only if the item
-fits in most of the years for which the place reports it.
+fits in most of the years for which the place reports it. Where a check pools areas that share a country code, their
+figures show as repeats of each other.
 """
 
 from functools import reduce
@@ -132,7 +133,8 @@ def _defects(failures: DataFrame, roles: DataFrame, items: DataFrame, history: D
 
 def _mapping_errors(failures: DataFrame, roles: DataFrame, items: DataFrame, history: DataFrame) -> DataFrame:
     """Items that would close the gap, year after year, by leaving the check or by joining it."""
-    same_size = failures.join(items, _PLACE_YEAR).where(_closes_gap("value") | _closes_gap("-value"))
+    is_near_in_size = F.abs(F.abs("values_difference") - F.abs("value")) < 2 * codes.TOLERANCE
+    same_size = failures.join(items, _PLACE_YEAR).where(is_near_in_size)
     is_outside = F.isnull("is_total")
     fitting = (
         attach(same_size, roles, ["check_name", "category", "item"], "left")

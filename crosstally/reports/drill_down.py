@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crosstally import codes
 from crosstally.functions.measures import sum_where
 from crosstally.functions.sql_text import rounded_sql
+from crosstally.operators.joins import attach
 
 # Sizes are ranked at this precision, so that sums that differ only in their last bits share a rank.
 _RANKED_SIZE = rounded_sql("value", places=6, noise=0.0)
@@ -43,7 +44,7 @@ def _components_beside_totals(facts: DataFrame, items: DataFrame, place: str, it
     is_total = (level == codes.TOTAL_LEVEL) & F.isnotnull("ipcc_category_code")
     is_component = level == codes.COMPONENT_LEVEL
     return (
-        facts.join(items.where(is_total | is_component), item)
+        attach(facts, items.where(is_total | is_component), [item])
         .groupBy(*category, item, level)
         .agg(F.sum("value").alias("value"))
         .withColumn("category_total", sum_where(is_total).over(Window.partitionBy(category)))

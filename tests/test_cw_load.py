@@ -55,6 +55,13 @@ def test_first_load_creates_the_table_and_never_overwrites_it(spark, tmp_path, w
     assert log(warehouse, "cw_data_stg", "id") == [(8,)]
 
 
+def test_given_filters_replace_those_of_the_requests(spark, data_dir):
+    records = [series(n, {2018: 1.0, 2019: 2.0, 2020: 3.0}, iso_code3=code) for n, code in enumerate(["AAA", "BBB"])]
+    write_tables(data_dir, cw_requests=[(1, day(1), 2019, 2019, ["AAA"])], cw_pages=[page(1, 1, records)])
+    table = jobs.cw_load(spark, data_dir, end=2020, regions=["BBB"])
+    assert rows_of(table, "iso_code3", "year") == [("BBB", 2019), ("BBB", 2020)]
+
+
 def test_one_answer_is_loaded_from_files_with_optional_bounds(spark, tmp_path, warehouse):
     this_year = datetime.now(UTC).year
     pages = tmp_path / "answer [1]"

@@ -106,7 +106,13 @@ def test_interrupted_merge_leaves_the_earlier_table_and_can_be_repeated(spark, d
     assert rows_of(jobs.fao_bulk_merge(spark, data_dir, warehouse), "value") == [(2.0,)]
 
 
-def test_one_export_is_loaded_by_bucket_and_name(spark, tmp_path, warehouse):
+def test_upload_event_is_singled_out_by_bucket_and_name(spark, data_dir):
+    namesake = (3, "elsewhere", "export_1.csv", day(3), csv_text([line(3, 1.0)]))
+    write_tables(data_dir, fao_uploads=[upload(1, [line(1, 1.0)]), upload(2, [line(2, 1.0)]), namesake])
+    assert rows_of(jobs.fao_load(spark, data_dir, bucket="exports", file_name="export_1.csv"), "item_code") == [(1,)]
+
+
+def test_one_export_is_loaded_straight_from_its_bucket(spark, tmp_path, warehouse):
     (tmp_path / "export [2020].csv").write_text(csv_text(WORKED_EXAMPLE), encoding="utf-8-sig")
     work = Workspace(spark, tmp_path, warehouse)
     outcome = load_export(work, str(tmp_path), "export [2020].csv")

@@ -99,4 +99,5 @@ def test_every_join_that_a_crowded_key_passes_through_is_split(spark, one_crowde
 def test_merge_splits_the_copies_of_a_crowded_key(spark, one_crowded_total):
     stored = Workspace(spark, one_crowded_total)["fao_data"]
     staged = stored.where("upload_timestamp_utc IS NOT NULL").selectExpr("*", "1L AS file_id")
-    assert len(split_joins(merge_rows(stored, staged, MERGE_RULE, rows_per_task=1000))) == 1
+    joins = split_joins(merge_rows(stored, staged, MERGE_RULE, rows_per_task=1000))
+    assert sorted(join.split()[-1] for join in joins) == ["Inner", "LeftAnti"]

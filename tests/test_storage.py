@@ -42,6 +42,19 @@ def test_rows_outside_the_announced_keys_are_refused(spark, tmp_path):
     assert rows_of(table.read().agg(F.count("*"), F.sum("value"))) == [(40, 0)]
 
 
+def test_write_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "id")
+    table.replace(numbers(spark, 1))
+
+    def overtaken(stored):
+        table.replace(numbers(spark, 2))
+        return stored
+
+    with pytest.raises(FileExistsError):
+        table.rewrite(numbers(spark, 1), overtaken)
+    assert table.read().count() == 2
+
+
 def test_table_starts_from_existing_files_without_changing_them(spark, tmp_path):
     numbers(spark, 9).write.parquet(str(tmp_path / "given"))
     given = {path: path.read_bytes() for path in Path(tmp_path, "given").iterdir()}
