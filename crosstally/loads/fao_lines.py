@@ -10,6 +10,7 @@ from crosstally.functions.sql_text import in_sql
 from crosstally.operators.joins import attach
 from crosstally.operators.required import lacks_required
 from crosstally.operators.year_masks import tally_years
+from crosstally.storage.scratch import materialize
 
 _LINE_COLUMNS = ["file_id", "line_no", "area_code", "item_code", "element_code", "year", "value"]
 _LINE_SERIES = ["area_code", "item_code", "element_code"]
@@ -75,13 +76,14 @@ def files_with_colliding_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, suspect_files: DataFrame) -> DataFrame:
     """The lines in scope that lack a key column or collide with another line, with the ``reason``.
 
-    Collisions are looked for only in ``suspect_files``, which spares the other files a shuffle.
+    Collisions are looked for only in ``suspect_files``. One pass over the lines picks out the few in doubt.
     """
-    keyless = lines.where(in_scope() & lacks_required(schemas.FAO_DATA)).select(_LINE_COLUMNS)
-    suspects = attach(lines.where(is_usable() & gives_own_row()), suspect_files, ["file_id"], "left_semi")
+    is_keyless = lacks_required(schemas.FAO_DATA)
+    suspects = suspect_files.select("file_id", F.lit(True).alias("is_suspect"))
+    marked = lines.where(in_scope() & (is_keyless | gives_own_row())).join(suspects, "file_id", "left")
+    in_doubt = materialize(marked.where(is_keyless | F.col("is_suspect")).select(_LINE_COLUMNS))
+
     key = ["file_id", *_LINE_SERIES, "year"]
-    repeated = suspects.groupBy(key).count().where(F.col("count") > 1)
-    colliding = attach(suspects.select(_LINE_COLUMNS), repeated, key, "left_semi")
-    return keyless.withColumn("reason", F.lit("missing_key")).unionByName(
-        colliding.withColumn("reason", F.lit(codes.REPEATED_KEY))
-    )
+    reason = F.when(is_keyless, "missing_key").when(F.col("count") > 1, codes.REPEATED_KEY)
+    counted = attach(in_doubt, in_doubt.groupBy(key).count(), key)
+    return counted.select(*_LINE_COLUMNS, reason.alias("reason")).where(F.isnotnull("reason"))
