@@ -29,6 +29,7 @@ def kmeans(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
     if len(centres) == 0:
         return points.withColumns({"cluster": F.lit(0).cast("long"), "distance": F.lit(0.0)})
 
+    # The centres of the step before, unless clusters have been added or lost since.
     earlier = None
     for _ in range(_MOST_STEPS):
         cluster = _nearest(features, centres)
@@ -43,8 +44,10 @@ def kmeans(points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
             return divided.withColumn("distance", F.sqrt(_squared_distances(features, centres)[F.col("cluster")]))
         if len(means) < k and (outlier := _farthest(points, features, means)) is not None:
             earlier, centres = None, np.vstack([means, outlier])
+        elif len(means) < len(centres):
+            earlier, centres = None, means
         else:
-            earlier, centres = centres if len(means) == len(centres) else None, means
+            earlier, centres = centres, means
     raise RuntimeError(f"The clusters have not settled after {_MOST_STEPS} steps.")
 
 

@@ -33,7 +33,7 @@ class CurrentComparison:
         self.facts = create_if_absent(work, fao.MERGE_RULE, work.supplied_path("fao_data"))
         self.table = work.warehouse.table(Layer.LIVE, TABLE, bucket_by="country_code")
         if not self.table.exists():
-            self.table.replace(self._compare(work["cw_data"], self.facts.read()))
+            self.table.replace(self._compare(self._cw_totals(), self.facts.read(), work["countries"]))
         self._register()
 
     def merge(self, staged: DataFrame) -> None:
@@ -44,22 +44,21 @@ class CurrentComparison:
             lambda: materialize(self._category_totals(staged).select("country_code").distinct()),
             lambda: merge_into_target(work, staged, fao.MERGE_RULE),
         )
-        areas = work["countries"].join(touched, F.col("iso_alpha3_code") == F.col("country_code"), "left_semi")
-        fao_data = self.facts.read_keys(areas.withColumnRenamed("m49_code", "area_code"))
-        cw_data = work["cw_data"].join(touched, F.col("iso_code3") == F.col("country_code"), "left_semi")
-        self.table.replace_keys(self._compare(cw_data, fao_data), touched)
+        countries = work["countries"].join(touched.toDF("iso_alpha3_code"), "iso_alpha3_code", "left_semi")
+        cw_totals = self._cw_totals().join(touched.toDF("iso_code3"), "iso_code3")
+        fao_data = self.facts.read_buckets(countries.withColumnRenamed("m49_code", "area_code"))
+        self.table.replace_keys(self._compare(cw_totals, fao_data, countries), touched)
         self._register()
 
-    def _compare(self, cw_data: DataFrame, fao_data: DataFrame) -> DataFrame:
-        work = self.work
-        yearly = staging.yearly_totals(
-            staging.cw_totals(cw_data, work["cw_items"]),
-            staging.fao_totals(without_nan(fao_data), work["fao_items"], work["countries"]),
-        )
+    def _compare(self, cw_totals: DataFrame, fao_data: DataFrame, countries: DataFrame) -> DataFrame:
+        fao_totals = staging.fao_totals(without_nan(fao_data), self.work["fao_items"], countries)
         # Taken from the merged table rather than from the run, so it cannot depend on how runs were divided.
         delivered = self._category_totals(fao_data.where(F.isnotnull(UPDATED_BY)))
         times = delivered.groupBy("country_code").agg(F.max(UPDATED_AT).alias("refreshed_at"))
-        return core.yearly_comparison(yearly).join(times, "country_code", "left")
+        return core.yearly_comparison(staging.yearly_totals(cw_totals, fao_totals)).join(times, "country_code", "left")
+
+    def _cw_totals(self) -> DataFrame:
+        return staging.cw_totals(self.work["cw_data"], self.work["cw_items"])
 
     def _category_totals(self, rows: DataFrame) -> DataFrame:
         totals = rows.join(staging.category_totals(self.work["fao_items"]), "item_code", "left_semi")
@@ -73,9 +72,9 @@ def successive_runs(staged: DataFrame, runs: int) -> list[DataFrame]:
     """Staged rows divided by upload time into ``runs`` periods of equal length, earliest first."""
     if runs < 1:
         raise ValueError("At least one run is needed.")
-    time = F.unix_micros(UPDATED_AT)
-    first, last = staged.agg(F.min(time), F.max(time)).first()
+    time = F.col(UPDATED_AT)
+    first, last = staged.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     if first is None:
         return []
-    bounds = sorted({first + (last + 1 - first) * run // runs for run in range(runs + 1)})
+    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
     return [staged.where((time >= start) & (time < end)) for start, end in pairwise(bounds)]

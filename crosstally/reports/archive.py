@@ -47,10 +47,6 @@ def dominant_areas(lines: DataFrame, least_percent: float) -> DataFrame:
 
     The counts are exact. A dominant area is one partial count per task, so a sketch would save nothing.
     """
-    areas = lines.where(F.isnotnull("area_code"))
-    return (
-        areas.groupBy("area_code")
-        .agg(F.count("*").alias("lines"))
-        .withColumn("total_lines", areas.agg(F.count("*")).scalar())
-        .where(F.col("lines") * 100 >= F.col("total_lines") * least_percent)
-    )
+    areas = lines.where(F.isnotnull("area_code")).groupBy("area_code").agg(F.count("*").alias("lines"))
+    with_total = areas.withColumn("total_lines", areas.agg(F.sum("lines")).scalar())
+    return with_total.where(F.col("lines") * 100 >= F.col("total_lines") * least_percent)

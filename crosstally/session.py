@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Codes and years compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Unlike the default, this encoding has statistics, so filters on a time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds jars of its own. With isolation, compiling each query would look for them over the network.
@@ -37,5 +40,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step has ended when this returns or raises, so a failure never leaves a write running.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

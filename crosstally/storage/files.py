@@ -26,10 +26,6 @@ class Location:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
-    def discard_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for folders that this run has created."""
-        self._files.deleteOnExit(self._path)
-
     def names(self, pattern: str) -> list[str]:
         """Names of the folder's entries that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -59,3 +55,20 @@ class Location:
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._as_path(f"{escape_glob(self._path.toString())}/{pattern}")) or []
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a unique name inside ``parent``, removed at the latest when the application ends.
+
+    These are the only folders that this library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/step_{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

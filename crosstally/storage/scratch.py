@@ -2,14 +2,18 @@
 
 import re
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.storage.files import Location, escape_glob
+from crosstally.storage.files import TemporaryFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -30,7 +34,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts it in a later join exactly if it is small enough.
     """
     spark = rows.sparkSession
-    own_folder = f"{shared_folder(spark)}/crosstally/step_{uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(own_folder)
-    Location(spark, own_folder).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(escape_glob(own_folder))
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/crosstally")
+    _made_in_block.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(escape_glob(f"{folder.path}/rows"))
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block as soon as the block ends.
+
+    For applications that never end, such as streams. None of those DataFrames may be used afterwards.
+    """
+    made: list[TemporaryFolder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.remove()

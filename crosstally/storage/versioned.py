@@ -67,12 +67,17 @@ class VersionedTable:
         return self.snapshot() is not None
 
     def read(self) -> DataFrame:
+        """The rows of the current version, which later writes do not affect."""
         return self._existing().read(self.spark)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows whose ``bucket_by`` value occurs in ``keys``. Other buckets are not opened."""
+    def read_buckets(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets that ``keys`` fall in. Other buckets are not opened."""
         current = self._existing()
-        return self._match(current.read(self.spark, self._touched(current, keys)), keys, "left_semi")
+        return current.read(self.spark, self._touched(current, keys))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` value occurs in ``keys``."""
+        return self._match(self.read_buckets(keys), keys, "left_semi")
 
     def create(self, schema: StructType, starting_from: str | None = None) -> None:
         """Create the table, empty or on top of existing Parquet data, which is neither copied nor changed.

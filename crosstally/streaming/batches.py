@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crosstally.storage.scratch import short_lived_steps
 from crosstally.storage.warehouse import Warehouse
 
 
@@ -16,6 +17,11 @@ def for_each_batch(
     It stops when it has caught up, unless it is told to look for new input ``every`` so often, such as
     ``"1 minute"``. After a stop Spark may hand over the last batch again, so ``handle`` must be safe to repeat.
     """
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", warehouse.checkpoint_folder(name))
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps():
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", warehouse.checkpoint_folder(name))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.queryName(f"{warehouse.prefix}{name}").start()
+    return writer.foreachBatch(handle_and_tidy).queryName(f"{warehouse.prefix}{name}").start()

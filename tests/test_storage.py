@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally.storage.scratch import materialize, shared_folder
+from crosstally.session import concurrently
+from crosstally.storage.files import Location
+from crosstally.storage.scratch import materialize, shared_folder, short_lived_steps
 from crosstally.storage.versioned import VersionedTable
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
@@ -86,6 +88,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_block_removes_its_own_intermediate_results_and_no_others(spark):
+    def written_file():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = written_file()
+    with short_lived_steps():
+        inside = [written_file(), *concurrently(spark, written_file)]
+    assert [Location(spark, file).exists() for file in (before, *inside)] == [True, False, False]
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
