@@ -56,6 +56,19 @@ def merge_report(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataF
     )
 
 
+def with_rows_in_force(deliveries: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
+    """Add how many of each delivery's rows no later one has replaced, and whether it is ``superseded`` entirely."""
+    in_force = (
+        staged.groupBy(*rule.keys)
+        .agg(F.max(F.struct(UPDATED_AT, rule.delivery_id))[rule.delivery_id].alias(rule.delivery_id))
+        .groupBy(rule.delivery_id)
+        .agg(F.count("*").alias("rows_in_force"))
+    )
+    return deliveries.join(in_force, rule.delivery_id, "left").withColumns(
+        {"rows_in_force": F.zeroifnull("rows_in_force"), "superseded": F.isnull("rows_in_force")}
+    )
+
+
 def label_conflicts(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
     """Series that were sent under other labels than the merged table keeps, since a merge never updates those."""
     keys, series = list(rule.keys), rule.keys[0]

@@ -198,3 +198,10 @@ def fao_revision_history(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Every archived version of each fao figure, with its period of validity and the size of the revision."""
     staged = fao.transform(archive_lines(Workspace(spark, data_dir, warehouse)["fao_rows"])).rows()
     return history.revision_history(staged, fao.MERGE_RULE)
+
+
+def fao_superseded_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """How much of each archived export is still in force, to find those that a backfill no longer needs."""
+    exports = fao.transform(archive_lines(Workspace(spark, data_dir, warehouse)["fao_rows"]))
+    loaded = exports.outcomes.where(F.col("status") == codes.LOADED).select("file_id", "rows_loaded")
+    return history.with_rows_in_force(loaded, exports.rows(), fao.MERGE_RULE)

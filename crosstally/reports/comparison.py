@@ -34,6 +34,30 @@ def world_by_year(comparison: DataFrame) -> DataFrame:
     )
 
 
+def lasting_differences(comparison: DataFrame, least_ratio: float, least_years: int) -> DataFrame:
+    """Spells of consecutive years in which the same source is higher by at least ``least_ratio`` of the fao figure.
+
+    The higher source follows from the difference itself, because the ratio changes sign for a net sink.
+    """
+    higher = F.when(F.col("values_difference") > 0, "cw").otherwise("fao")
+    years = Window.partitionBy("country_code", "higher_source").orderBy("year")
+    return (
+        comparison.where((F.abs("relative_difference") >= least_ratio) & (F.col("values_difference") != 0))
+        .withColumn("higher_source", higher)
+        # Within a spell the year and the row number rise together.
+        .withColumn("spell", F.col("year") - F.row_number().over(years))
+        .groupBy("country_code", "higher_source", "spell")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.count("*").alias("years"),
+            F.sum("values_difference").alias("total_difference"),
+        )
+        .where(F.col("years") >= least_years)
+        .drop("spell")
+    )
+
+
 def difference_by_category(cw: DataFrame, fao: DataFrame) -> DataFrame:
     """How much of each country's disagreement between the sources lies in each category."""
     cw, fao = (totals.where(F.isnotnull("value")) for totals in staging.aligned(cw, fao))

@@ -20,6 +20,18 @@ def world_yearly_comparison(spark: SparkSession, data_dir: str, warehouse: Wareh
     return comparison.world_by_year(core.with_differences(yearly))
 
 
+def lasting_differences(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    least_ratio: float = 0.05,
+    least_years: int = 3,
+) -> DataFrame:
+    """The spells of years in which one source stays clearly above the other, which points to bias, not noise."""
+    yearly = staging.yearly_totals(*staging.both_totals(Workspace(spark, data_dir, warehouse)))
+    return comparison.lasting_differences(core.with_differences(yearly), least_ratio, least_years)
+
+
 def difference_by_category(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Which categories account for each country's disagreement between the sources."""
     return comparison.difference_by_category(*staging.both_totals(Workspace(spark, data_dir, warehouse)))

@@ -119,7 +119,10 @@ class VersionedTable:
             self.replace(rows)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version no longer uses, for the operator's retention job."""
+        """Folders that the current version no longer uses, for the operator's retention job.
+
+        That job may also remove all files in ``versions/`` but the last.
+        """
         data = Location(self.spark, f"{self.path}/data")
         used = {folder.rpartition(f"/{BUCKET}=")[0] or folder for folder in self._existing().folders.values()}
         return sorted({f"{data.qualified()}/{name}" for name in data.names("*")} - used)

@@ -51,6 +51,7 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/crosstally/{name}", buckets=1, prefix=f"{name}_")
 
     def table(self, layer: Layer, name: str, bucket_by: str | None = None) -> VersionedTable:
+        """A table of the warehouse, whether or not it exists yet. ``bucket_by`` matters only for writing."""
         return VersionedTable(self.spark, f"{self.root}/{layer}/{name}", bucket_by, self.buckets)
 
     def checkpoint_folder(self, stream: str) -> str:
@@ -58,6 +59,7 @@ class Warehouse:
         return f"{self.root}/checkpoints/{stream}"
 
     def catalog_name(self, layer: Layer, name: str) -> str:
+        """The name by which SQL finds a published table or view."""
         return f"{self.prefix}{layer}.{name}"
 
     def publish_table(self, layer: Layer, name: str, rows: DataFrame) -> DataFrame:
@@ -76,25 +78,25 @@ class Warehouse:
     def register(self, layer: Layer, name: str, snapshot: Snapshot) -> str:
         """Show written folders as an external catalog table, and return its name. No file is touched."""
         self._create_namespace(layer)
-        table = self.catalog_name(layer, name)
+        table, folder = self.catalog_name(layer, name), self.table(layer, name).path
         if not self.spark.catalog.tableExists(table):
-            self._declare(table, snapshot)
+            self._declare(table, folder, snapshot)
             return table
         if self.spark.catalog.getTable(table).description != _OWN_ENTRY:
             raise ValueError(f"{table} exists and was not published from a warehouse; choose another prefix.")
         successor = f"{table}_{uuid4().hex[:8]}"
-        self._declare(successor, snapshot)
+        self._declare(successor, folder, snapshot)
         self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
         return table
 
-    def _declare(self, table: str, snapshot: Snapshot) -> None:
+    def _declare(self, table: str, table_folder: str, snapshot: Snapshot) -> None:
         columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in snapshot.schema)
         create = f"CREATE TABLE {table} ({columns}) USING parquet COMMENT '{_OWN_ENTRY}'"
         if snapshot.buckets == 1 and snapshot.folders:
             self.spark.sql(f"{create} LOCATION {self._location(snapshot.folders[0])}")
             return
-        self.spark.sql(f"{create} PARTITIONED BY ({BUCKET} int) LOCATION {self._location(self.root)}")
+        self.spark.sql(f"{create} PARTITIONED BY ({BUCKET} int) LOCATION {self._location(table_folder)}")
         partitions = [
             f"PARTITION ({BUCKET} = {bucket}) LOCATION {literal_sql(folder)}"
             for bucket, folder in snapshot.folders.items()
@@ -107,4 +109,4 @@ class Warehouse:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
 
     def _location(self, path: str) -> str:
-        return literal_sql(Location(self.spark, str(path)).qualified())
+        return literal_sql(Location(self.spark, path).qualified())

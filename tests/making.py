@@ -6,6 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import pyarrow as pa
@@ -82,6 +83,12 @@ def page(page_id: int, request_id: int, content: str | list[dict] | None) -> tup
     return page_id, request_id, 1, body
 
 
+def corrupted(text: str, random: Random, junk: Sequence[str]) -> str:
+    """A text with a piece deliberately inserted, removed or replaced."""
+    start = random.randrange(len(text) + 1)
+    return text[:start] + random.choice(["", *junk]) + text[start + random.choice([0, 0, 1, 3, len(text)]) :]
+
+
 def _arrow(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))

@@ -117,13 +117,13 @@ def assert_settled(result: pd.DataFrame, clusters: int) -> None:
     assert (result.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.99
 
 
-def test_countries_fall_into_four_settled_clusters(spark, sample_dir):
-    result = jobs.sector_mix_clusters(spark, sample_dir).toPandas().sort_values("country_code")
-    totals = stated("stg_fao_ipcc_level_1", sample_dir).to_pandas()
+def test_countries_fall_into_settled_clusters(spark, folder):
+    result = jobs.sector_mix_clusters(spark, folder).toPandas().sort_values("country_code")
+    totals = stated("stg_fao_ipcc_level_1", folder).to_pandas()
     sizes = totals.value.abs().groupby([totals.iso_alpha3_code, totals.ipcc_category_code]).sum().unstack(fill_value=0)
-    sizes = sizes[list("AEILW")]
+    sizes = sizes.reindex(columns=list("AEILW"), fill_value=0)
     np.testing.assert_allclose(result.filter(like="share_"), sizes.div(sizes.sum(axis=1), axis=0).dropna())
-    assert_settled(result, 4)
+    assert_settled(result, min(4, len(result)))
 
 
 @pytest.mark.parametrize(

@@ -1,13 +1,15 @@
 """Reading CSV exports. The files, corrupt ones included, are made up for these tests."""
 
 import csv
+import io
 from random import Random
 
 import pytest
 
 from crosstally.loads import jobs
+from crosstally.schemas import EXPORT_COLUMNS
 from crosstally.storage.warehouse import Layer
-from tests.making import HEADINGS, csv_text, line, rows_of, upload, write_tables
+from tests.making import HEADINGS, corrupted, csv_text, line, rows_of, upload, write_tables
 
 GOOD = csv_text([line(1, 2.5)])
 HEADER, RECORD = GOOD.splitlines()
@@ -87,6 +89,28 @@ def test_any_text_survives_writing_and_reading(spark, data_dir):
     assert rows_of(result, "upload_id", "line_no", *columns) == expected
 
 
+def lines_by_python(records: str) -> list[tuple]:
+    types = [{"string": str, "bigint": int, "double": float}[kind.simpleString()] for _, _, kind in EXPORT_COLUMNS]
+    try:
+        rows = filter(None, csv.reader(io.StringIO(records, newline=""), strict=True))
+        return [tuple(kind(text) if text else None for kind, text in zip(types, row, strict=True)) for row in rows]
+    except (csv.Error, ValueError):
+        return []
+
+
+def test_randomly_corrupted_files_are_read_as_python_reads_them(spark, data_dir):
+    random = Random(1)
+    sound = csv_text([line(1, 2.5, note='a,"b"\nc'), line(2, None, area_name="x, y")]).removeprefix(f"{HEADER}\n")
+    texts = [corrupted(sound, random, [*'",\n\\x0-.', "\r\n"]) for _ in range(2000)]
+    write_tables(data_dir, fao_uploads=[upload(number, f"{HEADER}\n{text}") for number, text in enumerate(texts)])
+    expected = [
+        (number, line_no, *fields)
+        for number, text in enumerate(texts)
+        for line_no, fields in enumerate(lines_by_python(text), 1)
+    ]
+    assert rows_of(jobs.fao_csv_read(spark, data_dir)) == expected
+
+
 @pytest.mark.parametrize("records", [9_999, 25_000])
 def test_large_file_keeps_its_line_numbers_across_chunks(spark, data_dir, records):
     sent = upload(1, [line(number, 1.0) for number in range(1, records + 1)])

@@ -1,12 +1,14 @@
 """Reading JSON pages. The bodies, corrupt ones included, are made up for these tests."""
 
 import json
+from random import Random
 
 import pytest
 
 from crosstally.loads import jobs
+from crosstally.sources.json_pages import TEXT_FIELDS
 from crosstally.storage.warehouse import Layer, Warehouse
-from tests.making import page, rows_of, series, write_tables
+from tests.making import corrupted, page, rows_of, series, write_tables
 
 GOOD = json.dumps({"data": [series(1, {2020: 1.5})]})
 
@@ -73,3 +75,27 @@ def test_other_page_is_set_aside_whole(outcome, case):
     records, set_aside = outcome
     assert [row for row in records if row[0] == IDS[case]] == []
     assert set_aside[IDS[case]] == UNREADABLE[case]
+
+
+def records_by_python(body: str) -> int:
+    def fits(fields, **types):
+        return type(fields) is dict and all(fields.get(k) is None or type(fields[k]) in types[k] for k in types)
+
+    try:
+        records = json.loads(body)["data"]
+    except (ValueError, KeyError, TypeError):
+        return 0
+    readable = type(records) is list and all(
+        fits(record, id=[int], emissions=[list], **dict.fromkeys(TEXT_FIELDS, [str]))
+        and all(fits(point, year=[int], value=[int, float]) for point in record.get("emissions") or [])
+        for record in records
+    )
+    return len(records) if readable else 0
+
+
+def test_randomly_corrupted_pages_are_judged_as_python_judges_them(spark, data_dir):
+    random = Random(1)
+    bodies = [corrupted(GOOD, random, [*'{}[]",:\\ 0-.e', "null"]) for _ in range(3000)]
+    write_tables(data_dir, cw_pages=[page(number, 1, body) for number, body in enumerate(bodies)])
+    expected = [(number,) for number, body in enumerate(bodies) for _ in range(records_by_python(body))]
+    assert rows_of(jobs.cw_page_records(spark, data_dir), "page_id") == expected

@@ -54,6 +54,12 @@ def test_verdict_is_corrected_when_more_lines_arrive(spark, data_dir, warehouse)
     assert rows_of(jobs.export_reconciliation_stream(spark, data_dir, warehouse, files_per_batch=1)) == [(1, "A", 1, 0)]
 
 
+def test_stream_without_any_file_yet_gives_an_empty_result(spark, data_dir):
+    (data_dir / "fao_rows.parquet").mkdir(parents=True)
+    result = jobs.upload_activity_stream(spark, data_dir)
+    assert (result.columns[:2], result.count()) == (["day_start", "files"], 0)
+
+
 def test_table_refuses_a_stream_that_has_lost_its_progress(spark, data_dir, warehouse):
     write_tables(data_dir, fao_rows=archived(1, [line(1, 5.0)]))
     batch = monitors.classified_lines(Workspace(spark, data_dir)["fao_rows"])
