@@ -6,6 +6,7 @@ import pytest
 
 from crosstally import cli
 from crosstally.catalog import JOBS
+from crosstally.quality.column_tests import ColumnTestFailure
 from crosstally.workspace import Workspace
 from tests.making import archived, csv_text, line, rows_of, series, write_tables
 
@@ -28,6 +29,14 @@ def test_run_passes_arguments_and_writes_the_result(run, spark, data_dir, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "out")), "side") == [("extracted",)]
 
 
+def test_failed_column_test_gives_a_failing_status(run, monkeypatch):
+    def failing_job(*_):
+        raise ColumnTestFailure([])
+
+    monkeypatch.setitem(JOBS, "model_schema_tests", failing_job)
+    assert run("run", "model_schema_tests") == 1
+
+
 @pytest.mark.parametrize("text", ["not,an,export\n", ""])
 def test_refused_export_is_reported_with_a_failing_status(run, tmp_path, capsys, text):
     (tmp_path / "broken.csv").write_text(text)

@@ -98,6 +98,12 @@ def test_block_removes_its_own_intermediate_results_and_no_others(spark):
     assert [Location(spark, file).exists() for file in (before, *inside)] == [True, False, False]
 
 
+def test_local_session_without_the_setting_gets_a_folder_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
