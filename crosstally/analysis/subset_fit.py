@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _REWEIGHTINGS = 16
+_STALLED = 0.9
 _PIVOTS = 20
 _RIDGE = 1e-12
 _WHOLE_FACTOR_SLACK = 0.6
@@ -57,14 +58,20 @@ def _polished(is_part: np.ndarray, others: np.ndarray, total: np.ndarray, tolera
 def _robust_normal_equations(
     others: np.ndarray, total: np.ndarray, tolerance: float, trusted_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Iteratively reweighted least squares: rows that the last fit explains badly count for less in the next."""
+    """Iteratively reweighted least squares: rows that the last fit explains badly count for less in the next.
+
+    It ends when the error of the best-fitting rows has stopped falling.
+    """
     size = np.abs(total) + np.abs(others).sum(axis=1)
-    weights = 1 / size**2
+    weights, last_error = 1 / size**2, np.inf
     for _ in range(_REWEIGHTINGS):
         weighted = others.T * weights
         gram, moments = weighted @ others, weighted @ total
         errors = np.abs(total - others @ _non_negative_fit(gram, moments))
-        weights = 1 / (errors**2 + (np.quantile(errors / size, trusted_share) * size) ** 2 + tolerance**2)
+        typical_error = np.quantile(errors / size, trusted_share)
+        if typical_error >= _STALLED * last_error:
+            break
+        weights, last_error = 1 / (errors**2 + (typical_error * size) ** 2 + tolerance**2), typical_error
     return gram, moments
 
 

@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Codes and years compress to a few bytes a row, so even a small file is worth several tasks.
+    # Codes and years compress to a few bytes a row, so Spark's default sizes would hold tens of millions of rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default, this encoding has statistics, so filters on a time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
