@@ -25,7 +25,8 @@ TABLE = "datasets_comparison"
 class CurrentComparison:
     """The comparison as a written table, where ``refreshed_at`` is the time of a country's last delivery.
 
-    If the warehouse does not have the table yet, it is built from the stored facts.
+    If the warehouse does not have the table yet, it is built from the stored facts. From then on it follows the
+    exports that go through :meth:`merge`, and no other change to the facts or the dimensions.
     """
 
     def __init__(self, work: Workspace):

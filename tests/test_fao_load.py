@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crosstally.loads import jobs, target
 from crosstally.loads.single import load_export
+from crosstally.quality.jobs import remainder_audit, retail_split_check
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
 from tests.making import archived, csv_text, day, line, rows_of, upload, write_tables
@@ -58,6 +59,16 @@ def test_sums_treat_missing_figures_as_zero_but_single_parts_do_not(spark, data_
     ]
 
 
+def test_freshly_calculated_items_pass_their_audits_until_a_partial_upload(spark, data_dir, warehouse):
+    jobs.fao_first_load(spark, write_tables(data_dir, fao_rows=archived(1, WORKED_EXAMPLE[:12])), warehouse)
+    assert rows_of(retail_split_check(spark, data_dir, warehouse), "status") == [("OK",)]
+    assert rows_of(remainder_audit(spark, data_dir, warehouse), "status") == [("OK",)] * 3
+
+    jobs.fao_load(spark, write_tables(data_dir, fao_uploads=[upload(2, [line(6818, 31.0)])]), warehouse)
+    stale = remainder_audit(spark, data_dir, warehouse).where("status = 'NOT OK'")
+    assert rows_of(stale, "item_code", "values_difference") == [(5000003, 1.0)]
+
+
 def test_pairs_are_a_parameter(spark, data_dir):
     lines = [line(item, 1.0, element) for item, element in [(1, 2), (2, 1), (None, 2), (1, 2)]]
     write_tables(data_dir, fao_rows=archived(1, lines))
