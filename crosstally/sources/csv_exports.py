@@ -18,8 +18,8 @@ EXPORT_FIELDS = [name for _, name, _ in EXPORT_COLUMNS]
 _FILE_COLUMNS = ["file_id", "file_name", "uploaded_at", "deliveries"]
 _CHUNK_RECORDS = 10_000
 
-# All repetition is possessive, so matching takes linear time and constant stack on fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+# Groups repeat possessively, so matching takes linear time and constant stack on fields of any length.
+_FIELD = r'(?:(?:"[^"]*")++|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _BLANK_LINE = r"[ \t\r]*+(?:\n|\z)"
 _LEAD_IN = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:{_BLANK_LINE})*+(?!\z)"
@@ -60,9 +60,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     (``deliveries``). ``defect`` says what is wrong with a record; one defect makes the file unreadable.
     """
     return without_nan(
-        _records(_distinct_chunks(uploads))
+        _with_named_fields(_records(_distinct_chunks(uploads)))
         # Behind a generator, a later filter cannot be rewritten into one that parses the record once per column.
-        .withColumn("text", F.explode_outer(F.array(_named_fields())))
+        .withColumn("text", F.explode_outer(F.array("text")))
         .selectExpr("*", *(f"{_typed(f'text.{name}', kind)} AS {name}" for _, name, kind in EXPORT_COLUMNS))
         .selectExpr(*_FILE_COLUMNS, "line_no", f"{_defect()} AS defect", *EXPORT_FIELDS)
     )
@@ -114,7 +114,7 @@ def _records(chunks: DataFrame) -> DataFrame:
     """
     declared = f"array({', '.join(literal_sql(heading) for heading, _, _ in EXPORT_COLUMNS)})"
     return (
-        chunks.selectExpr("*", f"transform({_fields('header_record')}, field -> {_unquoted('field')}) AS header")
+        chunks.withColumn("header", _fields("header_record"))
         .selectExpr(
             "*",
             "size(header) AS width",
@@ -127,27 +127,26 @@ def _records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _named_fields() -> Column:
-    """A data record's fields as text; null, or with a ``misfit``, if they cannot be matched to the header."""
-    picks = ", ".join(f"{_unquoted(f'fields[places[{n}]]')} AS {name}" for n, name in enumerate(EXPORT_FIELDS))
-    picked = f"if(size(fields) = width, struct({picks}, string(NULL) AS misfit), NULL)"
+def _with_named_fields(records: DataFrame) -> DataFrame:
+    """Add a data record's fields as ``text``; null, or with a ``misfit``, if they cannot be matched to the header."""
     is_plain = F.col("is_declared_layout") & F.col("record").rlike(_SUITS_FROM_CSV)
-    return (
+    picks = ", ".join(f"fields[places[{index}]] AS {name}" for index, name in enumerate(EXPORT_FIELDS))
+    text = (
         F.when(F.expr("line_no = 0 OR absent <> ''"), None)
-        .when(is_plain, F.from_csv("record", _AS_TEXT, _DIALECT))
-        # Passing the fields through a one-element array has the record split once rather than once per column.
-        .otherwise(F.expr(f"transform(array({_fields('record')}), fields -> {picked})[0]"))
+        .when(F.isnull("fields"), F.from_csv("record", _AS_TEXT, _DIALECT))
+        .when(F.size("fields") == F.col("width"), F.expr(f"struct({picks}, string(NULL) AS misfit)"))
     )
+    return records.withColumn("fields", F.when(~is_plain, _fields("record"))).withColumn("text", text)
 
 
-def _fields(record: str) -> str:
-    """A record's fields as written, with their quotes."""
-    return rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),', 1)"
+def _fields(record: str) -> Column:
+    """A record's fields without their quotes; an empty one is null."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), unquoted)
 
 
 def _typed(text: str, kind: DataType) -> str:
