@@ -8,10 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they only affect speed and how times are displayed.
-SETTINGS = {
+# Results do not depend on any of these settings; they only affect speed and how times are displayed.
+QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a join's hot partitions even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Codes and years compress to a few bytes a row, so Spark's default sizes would hold tens of millions of rows.
@@ -20,7 +19,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default, this encoding has statistics, so filters on a time can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+}
+START_SETTINGS = {
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds jars of its own. With isolation, compiling each query would look for them over the network.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -31,9 +32,16 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master`` the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("crosstally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Without ``master`` the one given to ``spark-submit`` is used.
+
+    The :data:`QUERY_DEFAULTS` yield to ``settings`` and to whatever the cluster or ``spark-submit`` has set.
+    """
+    builder = SparkSession.builder.appName("crosstally").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
