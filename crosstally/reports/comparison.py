@@ -13,11 +13,14 @@ from crosstally.storage.scratch import materialize
 
 def top_positive_differences(comparison: DataFrame, places: int) -> DataFrame:
     """The countries whose cw figures exceed their fao figures most, relative to size. Ties go by code."""
-    order = [F.desc("avg_relative_difference"), F.asc("country_code")]
-    top = core.country_summary(comparison).where(F.col("avg_relative_difference") > 0).orderBy(order).limit(places)
-    # The window has no partitions, but it sees only the rows that the limit has let through.
-    place = F.row_number().over(Window.orderBy(order)).cast("long")
-    return top.select(place.alias("place"), "country_code", "avg_relative_difference", "total_difference")
+    mean = F.col("avg_relative_difference")
+    top = core.country_summary(comparison).where(mean > 0).orderBy(mean.desc(), "country_code").limit(places)
+    # Only the rows that the limit has let through are gathered, to number them.
+    in_order = F.sort_array(F.collect_list(F.struct(-mean, "country_code", mean, "total_difference")))
+    numbered = top.agg(in_order.alias("countries")).select(F.posexplode("countries").alias("index", "top"))
+    return numbered.selectExpr(
+        "index + 1L AS place", "top.country_code", "top.avg_relative_difference", "top.total_difference"
+    )
 
 
 def world_by_year(comparison: DataFrame) -> DataFrame:
