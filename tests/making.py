@@ -31,7 +31,9 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
         path = Path(folder, f"{stored_name}.parquet")
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            pq.write_table(_arrow(tables.get(name, ()), schema), path / f"{uuid4().hex}.parquet")
+            # Spark skips hidden files, so a running stream never sees half of one.
+            pq.write_table(_arrow(tables.get(name, ()), schema), path / ".draft")
+            (path / ".draft").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -9,6 +9,7 @@ from crosstally.catalog import JOBS
 from crosstally.sources.csv_exports import watch_uploads
 from crosstally.storage.warehouse import Warehouse
 from crosstally.streaming import deliveries, jobs, monitors
+from crosstally.streaming.batches import for_each_batch
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
@@ -60,6 +61,19 @@ def test_stream_without_any_file_yet_gives_an_empty_result(spark, data_dir):
     assert (result.columns[:2], result.count()) == (["day_start", "files"], 0)
 
 
+def test_stream_with_an_interval_stays_up_for_later_files(spark, data_dir, warehouse):
+    write_tables(data_dir, fao_rows=archived(1, [line(1, 5.0)]))
+    lines, seen = Workspace(spark, data_dir).stream("fao_rows"), []
+    query = for_each_batch(lines, lambda batch, _: seen.append(rows_of(batch, "file_id")), warehouse, "up", "1 second")
+    try:
+        query.processAllAvailable()
+        write_tables(data_dir, fao_rows=archived(2, [line(1, 5.0)]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen == [[(1,)], [(2,)]]
+
+
 def test_table_refuses_a_stream_that_has_lost_its_progress(spark, data_dir, warehouse):
     write_tables(data_dir, fao_rows=archived(1, [line(1, 5.0)]))
     batch = monitors.classified_lines(Workspace(spark, data_dir)["fao_rows"])
