@@ -72,8 +72,11 @@ def _line_forecasts(totals: DataFrame, origin: int, horizon: int, discounts: tup
         .where(F.col("training_years") >= LEAST_TRAINING_YEARS)
     )
     step = F.col("index") + 1
+    line = F.col("mean_y") + F.col("slope") * (step - F.col("mean_x"))
+    # One absurd figure can overflow a country's line, which must not spoil the backtest for all the others.
+    predicted = F.when(F.abs(line) < float("inf"), line).otherwise(F.col("baseline"))
     return fits.select("*", F.posexplode("actuals").alias("index", "actual")).withColumns(
-        {"year": (origin + step).cast("long"), "predicted": F.col("mean_y") + F.col("slope") * (step - F.col("mean_x"))}
+        {"year": (origin + step).cast("long"), "predicted": predicted}
     )
 
 

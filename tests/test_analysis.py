@@ -103,6 +103,13 @@ def test_forecast_continues_a_line_and_never_sees_later_years(spark, data_dir):
     ]
 
 
+def test_infinite_figure_costs_only_its_own_country_the_line(spark, data_dir):
+    rising = [(year, year - 2000.0) for year in range(2005, 2018)]
+    grand_totals(data_dir, AAA=rising, BBB=[*rising, (2010, float("inf"))])
+    next_year = jobs.emissions_forecast(spark, data_dir, horizon=1)
+    assert rows_of(next_year, "country_code", "predicted") == [("AAA", pytest.approx(18)), ("BBB", 17.0)]
+
+
 def test_forecast_falls_back_on_the_baseline_where_trends_mislead(spark, data_dir):
     grand_totals(data_dir, AAA=[(year, min(year, 2014) - 2000.0) for year in range(2005, 2018)])
     assert rows_of(jobs.emissions_forecast(spark, data_dir), "predicted") == [(14.0,)] * 3
