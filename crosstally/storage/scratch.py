@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,9 +33,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy can be read column by column and has a known size, so Spark
     broadcasts it in a later join exactly if it is small enough.
     """
+    return _written(rows, _made_in_block.get([]))
+
+
+def materialize_only_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove at once whatever it materialized on the way."""
+    outside = _made_in_block.get([])
+    with short_lived_steps():
+        return _written(build(), outside)
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder inside the shared one."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/crosstally")
+
+
+def _written(rows: DataFrame, made: list[TemporaryFolder]) -> DataFrame:
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/crosstally")
-    _made_in_block.get([]).append(folder)
+    folder = scratch_folder(spark)
+    made.append(folder)
     rows.write.parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(escape_glob(f"{folder.path}/rows"))
 
