@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from crosstally.llm import policies
 from crosstally.llm.corpus import read_documents, read_table, texts
 from crosstally.llm.decontamination import contamination
-from crosstally.llm.expressions import term_count
+from crosstally.llm.expressions import term_count, words
+from crosstally.llm.jaccard_join import similarity_classes
 from crosstally.llm.license_scan import find_notices
+from crosstally.llm.lm_scoring import score_documents, train_language_model
+from crosstally.llm.packing import pack
 from crosstally.llm.quality_rules import apply_rules
+from crosstally.llm.stages import checked_pieces, graded
+from crosstally.llm.substring_dedup import remove_repeated_passages
+from crosstally.llm.suffix_dedup import remove_repeated_bytes
 from crosstally.llm.url_filter import judge_urls
 
 
@@ -18,6 +24,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class and number of links at a Jaccard similarity of 0.8 on runs of five words."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words go with 20-word passages that came before, and a digest of the rest."""
+    kept = F.sha2(F.array_join(words(F.col("text")), " "), 256)
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every document from toxic (0) over poor (1) to good (2), and keep those that are probably good."""
+    return graded(read_documents(spark, data_dir), read_table(spark, data_dir, "labels")).drop("document")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seat the tokens of all documents in sequences of 4,096, with a checksum in place of each piece's ids."""
+    return pack(checked_pieces(read_documents(spark, data_dir)).drop("ids"), policies.SEQUENCE_TOKENS)
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it has the base licence phrases, all its licence labels, and its best match."""
     docs = read_documents(spark, data_dir)
@@ -46,6 +74,17 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many bytes go with 400-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words lie in 13-word passages of the benchmark, and from which items."""
     judged = contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -68,6 +107,12 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and give each its pseudo-log-likelihood and perplexity."""
+    docs = read_documents(spark, data_dir)
+    return score_documents(docs, train_language_model(docs))
+
+
 def _listed(strings: Column) -> Column:
     return F.array_join(F.sort_array(strings), ",")
 

@@ -1,4 +1,10 @@
-"""The lists that the jobs judge by. The operators take any others as DataFrames."""
+"""The lists and settings that the jobs use. The operators take any others as arguments."""
+
+# The grades of a rated document.
+TOXIC, POOR, GOOD = range(3)
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 # Host, path prefix and verdict.
 URL_RULES = (
