@@ -1,61 +1,62 @@
 """Inferring from the figures alone which items are totals, and of what.
 
-An *observation* is all that one file reports for an area and year. The observations are dealt into blocks, and
-each block proposes sums that hold in it. The proposals are then counted against all observations, the best
-that fit together are kept, and each is restated in its most natural parts.
+An *observation* is all that one file reports for an area and year. Every item is tried as a total, all at the same time.
+In each step one aggregation over all observations tells, for each total, how much its gap would close if any one item
+joined or left its parts, and the best such move is made. Gaps are measured by their logarithm, so that wrong figures
+weigh little and exact matches a lot. The work of a step grows with the items that are reported together, not with the
+length of the code list, and no item is too rare to be a part.
 """
 
 from collections.abc import Sequence
 from itertools import chain
-from math import ceil
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally import codes
-from crosstally.analysis.subset_fit import parts_of
 from crosstally.loads import fao_lines
 from crosstally.storage.scratch import materialize
 
-# Items are columns here. That suits a publisher's code list; anything far longer is refused rather than cut short.
-MOST_ITEMS = 500
 LEAST_AGREEMENT = 0.25
 LEAST_MATCHES = 10
 
-_BLOCK_OBSERVATIONS = 4000
 _OBSERVATION = ["file_id", "area_code", "year"]
 # The largest gap that is within the tolerance once rounded.
 _SLACK = codes.TOLERANCE + 0.5 * 10**-codes.GAP_DECIMALS
+# A search is cautious at first: exceeding the total costs more than any gap, which keeps out items of merely similar
+# size. When that leads no further it goes on without this cost, as totals with negative parts need.
+_OVERSHOOT_COST = 40.0
+_LEAST_GAIN = 1e-3
 
 Sum = tuple[int, tuple[int, ...]]
 
 
-def discover(lines: DataFrame) -> DataFrame:
-    """One row per total and part, with the evidence for the total's sum.
+def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES) -> DataFrame:
+    """One row per total and part, for the sums that hold in ``least_matches`` observations and a quarter of all.
 
     ``part_level`` is 1 if the part is a total itself and else 2. ``observations`` counts those in which the total
-    is not zero, and ``agreement`` is the share of them in which the parts add up to it.
+    is not zero, and ``agreement`` is the share of them in which the parts add up to it. Only the finished sums, which
+    are the draft of a dimension, are fetched to be put in their most natural form.
     """
-    figures = lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
-    items = _items(figures)
-    observations = materialize(_observations(figures, items))
-    evidence = _evidence(observations, _proposals(observations, items)).collect()
-    convincing = [row for row in evidence if row.matches >= max(LEAST_MATCHES, LEAST_AGREEMENT * row.observations)]
+    observations = materialize(_observations(lines))
+    evidence = _evidence(observations, _search(observations))
+    convincing = evidence.where(f"matches >= greatest({least_matches}, {LEAST_AGREEMENT} * observations)").collect()
     # Two items that are always equal match equally well either way; the higher code is then taken for the total.
-    convincing.sort(key=lambda row: (row.matches, row.total, -len(row.parts), row.parts), reverse=True)
+    convincing.sort(key=lambda row: (row.matches, row.total), reverse=True)
     sums = restated(consistent([(row.total, tuple(row.parts)) for row in convincing]))
 
-    part = F.col("part_item_code")
-    level = F.when(part.isin(*sums), codes.TOTAL_LEVEL).otherwise(codes.COMPONENT_LEVEL)
+    drafted = {"total": pa.array(list(sums), pa.int64()), "parts": pa.array(sums.values(), pa.list_(pa.int64()))}
+    totals = lines.sparkSession.createDataFrame(pa.table(drafted))
+    levels = totals.select(F.col("total").alias("part_item_code"), F.lit(codes.TOTAL_LEVEL).alias("level"))
     return (
-        _evidence(observations, sorted(sums.items()))
+        _evidence(observations, totals)
         .withColumn("part_item_code", F.explode("parts"))
+        .join(levels, "part_item_code", "left")
         .select(
             F.col("total").alias("total_item_code"),
-            part,
-            level.cast("long").alias("part_level"),
+            "part_item_code",
+            F.coalesce("level", F.lit(codes.COMPONENT_LEVEL)).cast("long").alias("part_level"),
             "observations",
             F.try_divide("matches", "observations").alias("agreement"),
         )
@@ -102,57 +103,79 @@ def _leaves(parts: Sequence[int], sums: dict[int, tuple[int, ...]]) -> list[int]
     return list(chain.from_iterable(_leaves(sums[part], sums) if part in sums else [part] for part in parts))
 
 
-def _items(figures: DataFrame) -> list[int]:
-    """The items with enough lines to be evidence of anything, which leaves out stray mistyped codes."""
-    frequent = figures.groupBy("item_code").count().where(F.col("count") >= LEAST_MATCHES)
-    items = sorted(row.item_code for row in frequent.take(MOST_ITEMS + 1))
-    if len(items) > MOST_ITEMS:
-        raise ValueError(f"The exports hold more than {MOST_ITEMS} items; discover one family of items at a time.")
-    return items
-
-
-def _observations(figures: DataFrame, items: list[int]) -> DataFrame:
-    """One column per item. A repeated line counts once, and an item that is left out counts as zero."""
-    columns = [F.expr(f"zeroifnull(max(if(item_code = {item}, value, NULL))) AS `{item}`") for item in items]
-    return figures.groupBy(_OBSERVATION).agg(F.count("*").alias("lines"), *columns)
-
-
-def _proposals(observations: DataFrame, items: list[int]) -> list[Sum]:
-    """For each item that some block takes for a total, the parts that most blocks propose."""
-    slack, least_agreement = _SLACK, LEAST_AGREEMENT
-
-    def propose(block: pd.DataFrame) -> pd.DataFrame:
-        figures = np.unique(block[list(map(str, items))].to_numpy(dtype=float), axis=0)
-        found = ((item, parts_of(figures, column, slack, least_agreement)) for column, item in enumerate(items))
-        sums = [(item, [items[part] for part in parts]) for item, parts in found if parts]
-        return pd.DataFrame(sums, columns=["total", "parts"])
-
-    blocks = ceil(observations.count() / _BLOCK_OBSERVATIONS)
-    if blocks == 0:
-        return []
-    # A block is little data but much work, so the number of tasks is fixed instead of left to adaptive execution.
-    tasks = min(blocks, 16 * observations.sparkSession.sparkContext.defaultParallelism)
-    votes = (
-        observations.withColumn("block", F.pmod(F.xxhash64(*_OBSERVATION), F.lit(blocks)))
-        .repartition(tasks, "block")
-        .groupBy("block")
-        .applyInPandas(propose, "total bigint, parts array<bigint>")
-        .groupBy("total", "parts")
-        .count()
+def _observations(lines: DataFrame) -> DataFrame:
+    """Each observation's ``figures``, a map of the items it has. A repeated line counts once, a missing item as zero."""
+    figures = (
+        lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
+        .groupBy(*_OBSERVATION, "item_code")
+        .agg(F.max("value").alias("value"))
     )
-    winners = votes.groupBy("total").agg(F.max(F.struct("count", "parts"))["parts"]).collect()
-    return sorted((total, tuple(parts)) for total, parts in winners)
+    # An observation is little data but much work, so adaptive execution must not fold the partitions together.
+    spread = figures.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_OBSERVATION)
+    entries = F.sort_array(F.collect_list(F.struct("item_code", "value")))
+    return spread.groupBy(_OBSERVATION).agg(F.map_from_entries(entries).alias("figures")).select("figures")
 
 
-def _evidence(observations: DataFrame, sums: Sequence[Sum]) -> DataFrame:
-    """Per sum, the ``observations`` in which its total is not zero and the ``matches`` among them."""
+def _gaps(observations: DataFrame, sums: DataFrame) -> DataFrame:
+    """For each sum and each observation in which its total is not zero, the ``reported`` total and its ``gap``."""
+    left_over = F.aggregate("parts", "reported", lambda gap, part: gap - F.zeroifnull(F.try_element_at("figures", part)))
+    reported = observations.select("figures", F.explode("figures").alias("total", "reported"))
+    return reported.where(F.abs("reported") > _SLACK).join(sums, "total").withColumn("gap", left_over)
+
+
+def _search(observations: DataFrame) -> DataFrame:
+    """``total, parts`` for every item, once no move lowers the cost of its gaps any more."""
+    searches = materialize(
+        observations.select(F.explode(F.map_keys("figures")).alias("total"))
+        .distinct()
+        .selectExpr("total", "cast(array() AS array<bigint>) AS parts", "true AS is_cautious", "true AS is_active")
+    )
+    while not (active := searches.where("is_active")).isEmpty():
+        stays_cautious = F.col("is_cautious") & (F.col("cautious.gain") > _LEAST_GAIN)
+        item = F.when(stays_cautious, F.col("cautious.item")).when(F.col("bold.gain") > _LEAST_GAIN, F.col("bold.item"))
+        parts = F.when(item.isNull(), F.col("parts")).when(F.array_contains("parts", item), F.array_remove("parts", item))
+        searches = materialize(
+            searches.join(_best_moves(observations, active), "total", "left").select(
+                "total",
+                parts.otherwise(F.sort_array(F.array_append("parts", item))).alias("parts"),
+                stays_cautious.alias("is_cautious"),
+                item.isNotNull().alias("is_active"),
+            )
+        )
+    return searches.where(F.size("parts") > 0).select("total", "parts")
+
+
+def _best_moves(observations: DataFrame, sums: DataFrame) -> DataFrame:
+    """Per total, the ``gain`` and ``item`` of the best ``cautious`` move and of the best ``bold`` one."""
+
+    def overshoots(gap: Column) -> Column:
+        return (gap * F.signum("reported") < -_SLACK).cast("int")
 
-    def tally(total: int, parts: tuple[int, ...]) -> str:
-        reported = f"abs(`{total}`) > {_SLACK}"
-        adds_up = f"abs({' - '.join(f'`{item}`' for item in (total, *parts))}) <= {_SLACK}"
-        listed = ", ".join(f"{part}L" for part in parts)
-        return f"struct({total}L, array({listed}), count_if({reported}), count_if({reported} AND {adds_up}))"
+    def best(gain: Column) -> Column:
+        return F.max(F.struct(F.round(F.nanvl(gain, F.lit(0.0)), 4).alias("gain"), "item"))
 
-    tallies = F.expr(f"array({', '.join(tally(*each) for each in sums)})")
-    named = tallies.cast("array<struct<total: bigint, parts: array<bigint>, observations: bigint, matches: bigint>>")
-    return observations.agg(named.alias("tallies")).select(F.inline("tallies"))
+    gap, value = F.col("gap"), F.col("value")
+    new_gap = gap + F.when(F.array_contains("parts", F.col("item")), value).otherwise(-value)
+    moves = (
+        _gaps(observations, sums)
+        .select("total", "parts", "reported", "gap", F.explode("figures").alias("item", "value"))
+        .where("item <> total")
+        .groupBy("total", "item")
+        .agg(
+            F.sum(F.log((F.abs(gap) + _SLACK) / (F.abs(new_gap) + _SLACK))).alias("closed"),
+            F.sum(overshoots(gap) - overshoots(new_gap)).alias("mended"),
+        )
+    )
+    closed = F.col("closed")
+    return moves.groupBy("total").agg(
+        best(closed + _OVERSHOOT_COST * F.col("mended")).alias("cautious"), best(closed).alias("bold")
+    )
+
+
+def _evidence(observations: DataFrame, sums: DataFrame) -> DataFrame:
+    """Per sum, the ``observations`` in which its total is not zero and the ``matches`` among them."""
+    return (
+        _gaps(observations, sums)
+        .groupBy("total", "parts")
+        .agg(F.count("*").alias("observations"), F.count_if(F.abs("gap") <= _SLACK).alias("matches"))
+    )

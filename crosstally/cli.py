@@ -13,9 +13,8 @@ from crosstally.catalog import JOBS, purpose
 from crosstally.loads.single import load_answer, load_export
 from crosstally.quality.column_tests import ColumnTestFailure
 from crosstally.session import build_session
-from crosstally.sources.csv_exports import watch_uploads
 from crosstally.storage.warehouse import DEFAULT_BUCKETS, Warehouse
-from crosstally.streaming.deliveries import load_uploads
+from crosstally.streaming.deliveries import watch_bucket
 from crosstally.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -58,9 +57,7 @@ def _load_export(options: argparse.Namespace) -> int:
 
 
 def _watch_exports(options: argparse.Namespace) -> int:
-    work = _workspace(options)
-    uploads = watch_uploads(work.spark, options.bucket)
-    load_uploads(work, uploads, options.every, options.stream_name).awaitTermination()
+    watch_bucket(_workspace(options), options.bucket, options.every)
     return 0
 
 
@@ -113,8 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("bucket")
     export.add_argument("file_name")
 
-    watch = add("watch-exports", _watch_exports, "load the fao exports that arrive in a bucket")
+    watch = add("watch-exports", _watch_exports, "load the fao exports that arrive or are replaced in a bucket")
     watch.add_argument("bucket")
     watch.add_argument("--every", help="keep looking this often, such as '1 minute'; default: stop when caught up")
-    watch.add_argument("--stream-name", default="fao_bucket", help="name of the saved progress; one per bucket")
     return parser

@@ -61,6 +61,7 @@ LOADED = "loaded"
 EMPTY = "empty"
 UNREADABLE = "unreadable"
 REPEATED_KEY = "repeated_key"
+HELD = "held"
 
 
 @dataclass(frozen=True)

@@ -35,10 +35,10 @@ def rounded_ratio(dividend: str, divisor: str) -> Column:
     return F.expr(rounded_sql(f"try_divide({dividend}, {divisor})", RATIO_DECIMALS, _RATIO_NOISE))
 
 
-def with_verdict(rows: DataFrame, difference: Column) -> DataFrame:
-    """Add the rounded ``values_difference`` and the ``status`` that says if it is within the tolerance."""
+def with_verdict(rows: DataFrame, total: str, parts: Column) -> DataFrame:
+    """Add ``values_difference``, the rounded ``total`` less ``parts``, and the ``status`` that it earns."""
     return (
-        rows.withColumn("values_difference", difference)
-        .withColumn("values_difference", F.expr(gap_sql("values_difference")))
+        rows.withColumn("values_difference", F.col(total) - parts)
+        .withColumn("values_difference", F.expr(gap_sql("values_difference", total)))
         .withColumn("status", F.expr(status_sql("values_difference")))
     )

@@ -4,8 +4,10 @@ from collections.abc import Iterable
 
 from crosstally import codes
 
-# Far below the last decimal that a publisher reports, and above the error of adding up its figures.
-_GAP_NOISE = 1e-8
+# The error of adding up figures: some dozen last bits of their total, and a floor for terms that cancel each other.
+_RELATIVE_GAP_NOISE, _LEAST_GAP_NOISE = 4e-15, 1e-10
+# Below the last decimal that a publisher reports, however large the total.
+_MOST_GAP_NOISE = 1e-5
 
 
 def literal_sql(value: str | int) -> str:
@@ -21,21 +23,22 @@ def in_sql(column: str, values: Iterable[str | int]) -> str:
     return f"{column} IN ({', '.join(map(literal_sql, values))})"
 
 
-def rounded_sql(value: str, places: int, noise: float) -> str:
+def rounded_sql(value: str, places: int, noise: float | str) -> str:
     """Rounding half away from zero, where anything within ``noise`` of a half counts as a half.
 
     A sum of doubles depends on the order of its terms in the last bits, and so on how the data was split.
     With the built-in function those bits would decide which way an exact half goes.
     """
     scale = 10**places
-    steps = f"floor((abs({value}) + {noise}D) * {scale} + 0.5D)"
+    steps = f"floor((abs({value}) + double({noise})) * {scale} + 0.5D)"
     # Greater values have no decimals left to drop. Adding zero turns a negative zero into a plain one.
     return f"if(abs({value}) < {2**53 // scale}D, signum({value}) * {steps} / {scale} + 0D, {value})"
 
 
-def gap_sql(difference: str) -> str:
-    """A difference at the precision at which checks judge it."""
-    return rounded_sql(difference, codes.GAP_DECIMALS, _GAP_NOISE)
+def gap_sql(difference: str, total: str = "0") -> str:
+    """A difference from a ``total`` at the precision at which checks judge it."""
+    noise = f"{_LEAST_GAP_NOISE} + {_RELATIVE_GAP_NOISE} * greatest(abs({total}), abs({difference}))"
+    return rounded_sql(difference, codes.GAP_DECIMALS, f"least({noise}, {_MOST_GAP_NOISE})")
 
 
 def status_sql(gap: str, tolerance: float = codes.TOLERANCE) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crosstally import codes, schemas
 from crosstally.functions.instants import utc_year
-from crosstally.loads.target import merge_into_target, record
+from crosstally.loads.target import merge_into_target, merge_revocably, record
 from crosstally.operators.joins import attach
 from crosstally.operators.merge import UPDATED_AT, MergeRule
 from crosstally.operators.required import conform, lacks_required, missing_columns
@@ -20,8 +20,9 @@ from crosstally.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-MERGE_RULE = MergeRule("cw_data", schemas.CW_DATA, ("id", "year"), "request_id", labels=("iso_code3", "sector"))
+MERGE_RULE = MergeRule("cw_data", schemas.CW_DATA, ("id", "year"), "request_id", "request", ("iso_code3", "sector"))
 STAGING_TABLE = "cw_data_stg"
+REQUEST_LOG = "cw_request_log"
 
 
 def with_filters(requests: DataFrame, start: int | None, end: int | None, regions: Sequence[str] | None) -> DataFrame:
@@ -101,27 +102,44 @@ def accepted_rows(requests: DataFrame, pages: DataFrame) -> DataFrame:
     return _without_refused(staged, materialize(request_outcomes(requests, parsed, staged)))
 
 
-def load(work: Workspace, requests: DataFrame, pages: DataFrame) -> DataFrame:
+def load(work: Workspace, requests: DataFrame, pages: DataFrame, revocably: bool = False) -> DataFrame:
     """Stage, check and merge the answers to ``requests``; returns their outcomes once everything is written.
 
-    A request is loaded or refused as a whole, and a refusal never affects another request.
+    A request is loaded or refused as a whole, and a refusal never affects another request. Answers that may still
+    grow are merged ``revocably``, so that a later refusal takes back what they had stored.
     """
+    return load_parsed(work, requests, materialize(parse_pages(pages)), revocably)
+
+
+def load_parsed(
+    work: Workspace, requests: DataFrame, parsed: DataFrame, revocably: bool, held: DataFrame | None = None
+) -> DataFrame:
+    """:func:`load` for parsed pages. The requests in ``held`` are logged as such and store nothing."""
     warehouse = work.warehouse
-    parsed = materialize(parse_pages(pages))
     staged = warehouse.publish_table(Layer.LOADING, STAGING_TABLE, staged_rows(requests, parsed))
-    outcomes = materialize(request_outcomes(requests, parsed, staged))
-    ids = outcomes.select("request_id")
+    outcomes = request_outcomes(requests, parsed, staged)
+    if held is not None:
+        marked = outcomes.join(held.select("request_id", F.lit(codes.HELD).alias("hold")), "request_id", "left")
+        outcomes = marked.withColumn("status", F.coalesce("hold", "status")).drop("hold")
+    outcomes = materialize(outcomes)
+    ids, accepted = outcomes.select("request_id"), _without_refused(staged, outcomes)
+
+    def merge() -> None:
+        if revocably:
+            merge_revocably(work, accepted, ids, MERGE_RULE)
+        else:
+            merge_into_target(work, accepted, MERGE_RULE)
 
     def keep(log: str, entries: DataFrame) -> None:
         record(warehouse, log, entries.join(ids, "request_id", "left_semi"), ids)
 
     concurrently(
         work.spark,
-        lambda: merge_into_target(work, _without_refused(staged, outcomes), MERGE_RULE),
+        merge,
         lambda: keep("cw_quarantine", rejected_rows(parsed)),
         lambda: keep("cw_unreadable_log", unreadable_pages(parsed)),
     )
-    record(warehouse, "cw_request_log", outcomes, ids)
+    record(warehouse, REQUEST_LOG, outcomes, ids)
     if logger.isEnabledFor(logging.INFO):
         logger.info("cw load complete; requests by outcome: %s", dict(outcomes.groupBy("status").count().collect()))
     return outcomes
@@ -138,5 +156,5 @@ def _is_wanted_series() -> Column:
 
 
 def _without_refused(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
-    refused = outcomes.where(F.col("status") == codes.REPEATED_KEY).select("request_id")
+    refused = outcomes.where(F.col("status").isin(codes.REPEATED_KEY, codes.HELD)).select("request_id")
     return staged.join(refused, "request_id", "left_anti")

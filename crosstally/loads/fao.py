@@ -5,7 +5,8 @@ transformed alone and is loaded or skipped as a whole.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,15 @@ from crosstally.operators.merge import UPDATED_AT, MergeRule
 from crosstally.operators.required import conform
 from crosstally.operators.year_masks import tally_years
 from crosstally.session import concurrently
-from crosstally.sources.csv_exports import parse_uploads, unreadable_files
+from crosstally.sources.csv_exports import archive_lines, parse_uploads, unreadable_files
 from crosstally.storage.scratch import materialize
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-MERGE_RULE = MergeRule("fao_data", schemas.FAO_DATA, ("area_code", "item_code", "year"), "file_id")
+MERGE_RULE = MergeRule("fao_data", schemas.FAO_DATA, ("area_code", "item_code", "year"), "file_id", "upload")
+ARCHIVE_RULE = replace(MERGE_RULE, channel="archive")
 STAGING_TABLE = "fao_data_stg"
 
 _DESCRIPTIONS = ("domain_name", "area_name", "element_name", "item_name", "source_name", "flag_description")
@@ -51,7 +53,12 @@ class Exports:
 
 def read_lines(uploads: DataFrame) -> DataFrame:
     """Parse uploads once, keeping the columns that a load needs."""
-    return materialize(parse_uploads(uploads).drop("year_code", *_DESCRIPTIONS))
+    return keep_lines(parse_uploads(uploads))
+
+
+def keep_lines(parsed: DataFrame) -> DataFrame:
+    """Write the columns of parsed lines that a load needs."""
+    return materialize(parsed.drop("year_code", *_DESCRIPTIONS))
 
 
 def transform(lines: DataFrame) -> Exports:
@@ -60,15 +67,25 @@ def transform(lines: DataFrame) -> Exports:
     return Exports(lines, calculated, materialize(file_outcomes(lines, calculated)))
 
 
-def file_outcomes(lines: DataFrame, calculated: DataFrame) -> DataFrame:
-    """One row per file: how much of it was read, whether it is loaded, and if not, why."""
+def transform_archive(archive: DataFrame) -> Exports:
+    """:func:`transform` in two scans: one copies the few columns of the lines that matter, and one sums up the files."""
+    relevant = fao_lines.relevant_lines(archive)
+    calculated = materialize(calculated_entries(relevant))
+    return Exports(relevant, calculated, materialize(file_outcomes(archive_lines(archive), calculated, relevant)))
+
+
+def file_outcomes(lines: DataFrame, calculated: DataFrame, relevant: DataFrame | None = None) -> DataFrame:
+    """One row per file: how much of it was read, whether it is loaded, and if not, why.
+
+    The files' rows are taken from the ``relevant`` lines if those are at hand.
+    """
     files = lines.groupBy("file_id", "file_name", "deliveries").agg(
         F.max("uploaded_at").alias(UPDATED_AT),
         F.bool_and(F.isnull("defect")).alias("readable"),
         F.count_if(F.col("line_no") > 0).alias("lines_read"),
         (F.count_if(fao_lines.has_other_unit()) > 0).alias("unit_warning"),
     )
-    keys = tally_years(table_rows(lines, calculated), "file_id", ["area_code", "item_code"])
+    keys = tally_years(table_rows(relevant or lines, calculated), "file_id", ["area_code", "item_code"])
     readable = F.col("readable")
     status = (
         F.when(~readable, codes.UNREADABLE)
@@ -93,27 +110,48 @@ def stage(work: Workspace, exports: Exports) -> DataFrame:
     return work.warehouse.publish_table(Layer.LOADING, STAGING_TABLE, exports.rows())
 
 
-def load(work: Workspace, lines: DataFrame, staging: bool = True) -> DataFrame:
-    """Transform, check and merge files; returns their outcomes once everything is written.
+def load(work: Workspace, lines: DataFrame) -> DataFrame:
+    """Transform, check and merge uploaded files; returns their outcomes once everything is written."""
+    return load_uploaded(work, transform(lines))
 
-    A backfill does without ``staging``, which would be a second copy of the whole archive.
-    """
-    warehouse = work.warehouse
-    exports = transform(lines)
-    ids = exports.outcomes.select("file_id")
+
+def load_uploaded(work: Workspace, exports: Exports) -> DataFrame:
+    """:func:`load` for files that are transformed already."""
+    return _finish(
+        work,
+        exports,
+        MERGE_RULE,
+        lambda: merge_into_target(work, stage(work, exports), MERGE_RULE),
+        lambda: _record(work, exports, MERGE_RULE, "fao_unreadable_log", unreadable_files(exports.lines)),
+    )
+
+
+def backfill(work: Workspace, archive: DataFrame) -> DataFrame:
+    """:func:`load` for the archive. It does without a staging table, which would be yet another copy."""
+    exports = transform_archive(archive)
+    return _finish(work, exports, ARCHIVE_RULE, lambda: merge_into_target(work, exports.rows(), ARCHIVE_RULE))
+
+
+def _finish(work: Workspace, exports: Exports, rule: MergeRule, *writes: Callable[[], None]) -> DataFrame:
+    """Do the ``writes`` and the quarantine side by side, and log the outcomes when all have succeeded."""
     colliding = exports.files(codes.REPEATED_KEY)
     concurrently(
         work.spark,
-        lambda: merge_into_target(work, stage(work, exports) if staging else exports.rows(), MERGE_RULE),
-        lambda: record(warehouse, "fao_quarantine", fao_lines.rejected_lines(lines, colliding), ids),
-        lambda: record(warehouse, "fao_unreadable_log", unreadable_files(lines), ids),
+        *writes,
+        lambda: _record(work, exports, rule, "fao_quarantine", fao_lines.rejected_lines(exports.lines, colliding)),
         lambda: warn(exports.outcomes),
     )
-    record(warehouse, "fao_file_log", exports.outcomes, ids)
+    _record(work, exports, rule, "fao_file_log", exports.outcomes)
     logger.info("fao load complete")
     return exports.outcomes
 
 
+def _record(work: Workspace, exports: Exports, rule: MergeRule, log: str, entries: DataFrame) -> None:
+    """Uploads and archived files are numbered separately, so a log tells them apart by their ``channel``."""
+    channel = F.lit(rule.channel).alias("channel")
+    record(work.warehouse, log, entries.select(channel, "*"), exports.outcomes.select("file_id", channel))
+
+
 def warn(outcomes: DataFrame) -> None:
     """Log how many files have odd units or are skipped. Neither stops a load."""
     skipped = F.col("status").isin(codes.UNREADABLE, codes.REPEATED_KEY)

@@ -46,6 +46,13 @@ def has_other_unit() -> Column:
     return in_scope() & F.expr(f"unit IS DISTINCT FROM '{codes.FAO_UNIT}'")
 
 
+def relevant_lines(lines: DataFrame) -> DataFrame:
+    """A written copy of the lines that become table rows, enter a sum or go to the quarantine, without descriptions."""
+    matters = gives_own_row() | is_retail(*codes.COMBUSTION_GASES) | lacks_required(schemas.FAO_DATA)
+    copy = materialize(lines.where(in_scope() & matters).select(*_LINE_COLUMNS, "unit", "flag", "note"))
+    return copy.withColumns({"domain_code": F.lit(codes.FAO_DOMAIN), "source_code": F.lit(codes.FAO_SOURCE)})
+
+
 def split_by_pairs(lines: DataFrame, pairs: Iterable[tuple[int, int]]) -> DataFrame:
     """The lines in scope, with ``side`` 'extracted' if their (item, element) is listed and else 'remaining'."""
     items_by_element: dict[int, set[int]] = {}

@@ -12,7 +12,7 @@ from crosstally import codes
 from crosstally.loads import cw, fao, fao_calculated, fao_lines, history
 from crosstally.loads.target import create_if_absent
 from crosstally.session import concurrently
-from crosstally.sources.csv_exports import EXPORT_FIELDS, archive_lines, parse_uploads, unreadable_files
+from crosstally.sources.csv_exports import EXPORT_FIELDS, parse_uploads, unreadable_files
 from crosstally.sources.json_pages import parse_pages, unreadable_pages
 from crosstally.storage.scratch import materialize
 from crosstally.storage.warehouse import Layer, Warehouse
@@ -67,7 +67,7 @@ def fao_load(
 def fao_bulk_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Backfill the stored fao table from the whole archive, as if its files were loaded one by one."""
     work = Workspace(spark, data_dir, warehouse)
-    fao.load(work, archive_lines(work["fao_rows"]), staging=False)
+    fao.backfill(work, work["fao_rows"])
     return work["fao_data"]
 
 
@@ -152,14 +152,14 @@ def fao_upload_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def fao_transform(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write each archived export's CO2 equivalents and five calculated items to the staging table."""
     work = Workspace(spark, data_dir, warehouse)
-    exports = fao.transform(archive_lines(work["fao_rows"]))
+    exports = fao.transform_archive(work["fao_rows"])
     staged, _ = concurrently(spark, lambda: fao.stage(work, exports), lambda: fao.warn(exports.outcomes))
     return staged
 
 
 def fao_calculated_entries(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every calculated item of the archive with the figures it was derived from, so that it can be retraced."""
-    exports = fao.transform(archive_lines(Workspace(spark, data_dir, warehouse)["fao_rows"]))
+    exports = fao.transform_archive(Workspace(spark, data_dir, warehouse)["fao_rows"])
     entries = exports.calculated.join(exports.files(codes.LOADED), "file_id", "left_semi")
     return entries.select("file_id", "area_code", "item_code", "year", "total_value", "parts", "parts_value", "value")
 
@@ -190,18 +190,18 @@ def fao_rejected_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def fao_merge_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """For each archived export, how many keys it inserts, updates and really changes."""
     work = Workspace(spark, data_dir, warehouse)
-    staged = fao.transform(archive_lines(work["fao_rows"])).rows()
+    staged = fao.transform_archive(work["fao_rows"]).rows()
     return history.merge_report(work["fao_data"], staged, fao.MERGE_RULE)
 
 
 def fao_revision_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every archived version of each fao figure, with its period of validity and the size of the revision."""
-    staged = fao.transform(archive_lines(Workspace(spark, data_dir, warehouse)["fao_rows"])).rows()
+    staged = fao.transform_archive(Workspace(spark, data_dir, warehouse)["fao_rows"]).rows()
     return history.revision_history(staged, fao.MERGE_RULE)
 
 
 def fao_superseded_exports(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How much of each archived export is still in force, to find those that a backfill no longer needs."""
-    exports = fao.transform(archive_lines(Workspace(spark, data_dir, warehouse)["fao_rows"]))
+    exports = fao.transform_archive(Workspace(spark, data_dir, warehouse)["fao_rows"])
     loaded = exports.outcomes.where(F.col("status") == codes.LOADED).select("file_id", "rows_loaded")
     return history.with_rows_in_force(loaded, exports.rows(), fao.MERGE_RULE)

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from crosstally import schemas
-from crosstally.loads import cw, fao
-from crosstally.sources.csv_exports import read_upload
+from crosstally.loads import cw, fao, generations
+from crosstally.sources.csv_files import arrivals, parse_files
 from crosstally.sources.json_pages import read_page_files
+from crosstally.storage.files import FileEntry, Location
 from crosstally.workspace import Workspace
 
 
@@ -29,9 +30,21 @@ def load_answer(
     request_id = int(received_at.timestamp() * 1_000_000)
     request = (request_id, received_at, start, end, list(regions or ()))
     requests = work.spark.createDataFrame([request], schemas.CW_REQUESTS)
-    return cw.load(work, requests, read_page_files(work.spark, pages_folder, request_id)).first()
+    return cw.load(work, requests, read_page_files(work.spark, pages_folder, request_id), revocably=True).first()
 
 
 def load_export(work: Workspace, bucket: str, file_name: str) -> Row:
-    """Load one fao export, and return the file's outcome. Its time is when it was last modified."""
-    return fao.load(work, fao.read_lines(read_upload(work.spark, bucket, file_name))).first()
+    """Load one fao export, and return the file's outcome. Its time is when it was last modified.
+
+    ``bucket`` is a folder or the URL of an object store's bucket.
+    """
+    file = Location(work.spark, f"{bucket.rstrip('/')}/{file_name}")
+    if not (file.exists() and file.is_file()):
+        raise FileNotFoundError(f"There is no file {file_name} in {bucket}.")
+    return load_files(work, bucket, list(file.files())).first()
+
+
+def load_files(work: Workspace, bucket: str, files: Sequence[FileEntry]) -> DataFrame:
+    """Load some files of a bucket, and return their outcomes."""
+    lines = fao.keep_lines(parse_files(work.spark, bucket, files))
+    return generations.load(work, arrivals(work.spark, bucket, files), lines)

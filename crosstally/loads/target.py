@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from crosstally.operators.merge import MergeRule, merge_rows
-from crosstally.storage.versioned import VersionedTable
+from crosstally.operators.merge import MergeRule, apply_changes, merge_rows, net_changes
+from crosstally.storage.logs import KeyedLog
+from crosstally.storage.scratch import materialize
+from crosstally.storage.versioned import Snapshot, VersionedTable
 from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
@@ -22,13 +24,32 @@ def merge_into_target(work: Workspace, staged: DataFrame, rule: MergeRule) -> No
     Returns once the new version is written. If that fails, the earlier one is still the current version.
     """
     table = create_if_absent(work, rule, work.supplied_path(rule.table))
-    table.rewrite(staged, lambda stored: merge_rows(stored, staged, rule))
+    changes = materialize(net_changes(staged, rule))
+    table.rewrite(changes, lambda stored: apply_changes(stored, changes, rule))
     work.register(rule.table)
 
 
+def merge_revocably(work: Workspace, accepted: DataFrame, judged: DataFrame, rule: MergeRule) -> None:
+    """Merge the ``accepted`` rows of the ``judged`` deliveries, and take back those that were accepted before but not now.
+
+    The accepted rows are kept in a log. A key that loses a delivery is built again from the table in the data folder
+    and the rest of that log. The steps are ordered so that the call can be repeated after a stop at any point.
+    """
+    log, keys = KeyedLog(work.warehouse, Layer.LOADING, f"{rule.table}_accepted", rule.delivery_id), list(rule.keys)
+    if log.exists():
+        refused = materialize(judged.join(accepted.select(rule.delivery_id).distinct(), rule.delivery_id, "left_anti"))
+        lost = materialize(log.read(refused).select(keys).distinct())
+        if not lost.isEmpty():
+            supplied = work.supplied_path(rule.table)
+            original = Snapshot(rule.schema, {0: supplied} if supplied else {}).read(work.spark)
+            remaining = log.read().join(refused, rule.delivery_id, "left_anti")
+            rebuilt = merge_rows(*(rows.join(lost, keys, "left_semi") for rows in (original, remaining)), rule)
+            table = create_if_absent(work, rule, supplied)
+            table.rewrite(lost, lambda stored: stored.join(lost, keys, "left_anti").unionByName(rebuilt))
+    log.record(accepted, judged)
+    merge_into_target(work, accepted, rule)
+
+
 def record(warehouse: Warehouse, log: str, entries: DataFrame, deliveries: DataFrame) -> None:
-    """Add ``entries`` to a log in place of what it held on the same ``deliveries``, a frame of their ids."""
-    (delivery_id,) = deliveries.columns
-    table = warehouse.table(Layer.LOADING, log, bucket_by=delivery_id)
-    table.replace_keys(entries, deliveries)
-    warehouse.register(Layer.LOADING, log, table.snapshot())
+    """Add ``entries`` to a log in place of what it held on the same ``deliveries``, a frame of their keys."""
+    KeyedLog(warehouse, Layer.LOADING, log, *deliveries.columns).record(entries, deliveries).publish()

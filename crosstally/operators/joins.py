@@ -21,3 +21,9 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 def split_by(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is not in ``listed``, and those whose key is."""
     return attach(rows, listed, keys, "left_anti"), attach(rows, listed, keys, "left_semi")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows these rows to be small enough to broadcast them in a join of its own accord."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

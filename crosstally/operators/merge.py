@@ -3,20 +3,23 @@
 The outcome is that of merging the deliveries one by one in (time, id) order. Each stored row remembers
 which deliveries wrote it, so the outcome is also the same if they come late, twice or in other batches.
 That is what lets batch loads be rerun and streams be resumed without further bookkeeping.
+
+Times and ids are comparable only within one *channel*, such as uploads or the archive. A delivery always replaces
+what came through another channel, as it does a row that is older than any delivery.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from crosstally.operators.crowds import ROWS_PER_TASK, crowded_groups
-from crosstally.operators.joins import attach, split_by
+from crosstally.operators.joins import attach
 from crosstally.storage.scratch import materialize
 
 UPDATED_AT = "upload_timestamp_utc"
 UPDATED_BY = "updated_by"
+UPDATED_VIA = "updated_via"
 INSERTED_AT = "inserted_at"
 INSERTED_BY = "inserted_by"
 
@@ -25,14 +28,15 @@ INSERTED_BY = "inserted_by"
 class MergeRule:
     """How staged rows enter a table.
 
-    ``delivery_id`` names the staged column that tells deliveries apart. ``labels`` are set when a key is
-    inserted and never updated; all other columns are overwritten on a match, even with null.
+    ``delivery_id`` names the staged column that tells the deliveries of the ``channel`` apart. ``labels`` are set when
+    a key is inserted and never updated; all other columns are overwritten on a match, even with null.
     """
 
     table: str
     schema: StructType
     keys: tuple[str, ...]
     delivery_id: str
+    channel: str
     labels: tuple[str, ...] = ()
 
     @property
@@ -48,7 +52,7 @@ class MergeRule:
     @property
     def stored_schema(self) -> StructType:
         """The declared columns and their origin, which is null in rows older than any delivery."""
-        origin = [StructField(UPDATED_BY, LongType())]
+        origin = [StructField(UPDATED_BY, LongType()), StructField(UPDATED_VIA, StringType())]
         if self.labels:
             origin += [StructField(INSERTED_AT, TimestampType()), StructField(INSERTED_BY, LongType())]
         return StructType([*self.schema, *origin])
@@ -64,39 +68,34 @@ def net_changes(staged: DataFrame, rule: MergeRule) -> DataFrame:
         origin = F.col(UPDATED_AT).alias(INSERTED_AT), F.col(rule.delivery_id).alias(INSERTED_BY)
         picks["first"] = F.min(F.struct(*origin, *rule.labels))
     picked = staged.groupBy(*rule.keys).agg(*(pick.alias(name) for name, pick in picks.items()))
-    return picked.select(*rule.keys, *(f"{name}.*" for name in picks))
+    return picked.select(*rule.keys, *(f"{name}.*" for name in picks), F.lit(rule.channel).alias(UPDATED_VIA))
 
 
-def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
     """The table after the merge. Nothing is deleted, and all copies of a stored key are updated."""
-    no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
-    matched = _match(stored.withColumns({**no_origin, "is_stored": F.lit(True)}), staged, rule, rows_per_task)
-    is_last = f"sent_{UPDATED_BY} IS NOT NULL AND ({UPDATED_BY} IS NULL OR NOT {_sent_before(UPDATED_AT, UPDATED_BY)})"
-    is_first = f"is_stored IS NULL OR {_sent_before(INSERTED_AT, INSERTED_BY)}"
-
-    def merged(name: str) -> str:
-        sent_wins = is_first if name in (*rule.labels, INSERTED_AT, INSERTED_BY) else is_last
-        return f"if({sent_wins}, sent_{name}, {name}) AS {name}"
+    return apply_changes(stored, materialize(net_changes(staged, rule)), rule)
 
-    return matched.selectExpr(*rule.keys, *map(merged, rule.payload))
 
+def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """:func:`merge_rows` for written :func:`net_changes`, whose size Spark therefore knows.
 
-def _match(stored: DataFrame, staged: DataFrame, rule: MergeRule, rows_per_task: int) -> DataFrame:
-    """The full join of the stored rows and the net changes, whose columns are named ``sent_<column>``."""
+    Unlike a full join, these joins can be broadcast, so a small batch shuffles no stored row but the keys it matches.
+    For a large one, adaptive execution can split the copies of a crowded key.
+    """
     keys = list(rule.keys)
+    no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
+    is_outdated = f"{UPDATED_VIA} <=> sent_{UPDATED_VIA} AND {_sent_before(UPDATED_AT, UPDATED_BY)}"
+    is_last = f"sent_{UPDATED_BY} IS NOT NULL AND NOT ({is_outdated})"
+    is_first = _sent_before(INSERTED_AT, INSERTED_BY)
 
-    def changes(rows: DataFrame) -> DataFrame:
-        return net_changes(rows, rule).withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
-
-    crowded = crowded_groups(stored, keys, rows_per_task)
-    if crowded is None:
-        return stored.join(changes(staged), keys, "full")
+    def merged(name: str) -> str:
+        sent_wins = is_first if name in (*rule.labels, INSERTED_AT, INSERTED_BY) else is_last
+        return f"if({sent_wins}, sent_{name}, {name}) AS {name}"
 
-    # Spark can neither split nor broadcast a full join, so crowded keys get an inner join of their own.
-    for_others, for_crowded = split_by(staged, crowded, keys)
-    others = attach(stored, crowded, keys, "left_anti").join(changes(for_others), keys, "full")
-    crowded_changes = materialize(crowded.select(keys).join(changes(for_crowded), keys, "left"))
-    return others.unionByName(attach(stored, crowded_changes, keys))
+    sent = changes.withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
+    updated = attach(stored.withColumns(no_origin), sent, keys, "left").selectExpr(*keys, *map(merged, rule.payload))
+    matched_keys = attach(stored.select(keys), changes.select(keys), keys, "left_semi").distinct()
+    return updated.unionByName(changes.join(matched_keys, keys, "left_anti"))
 
 
 def _sent_before(at: str, by: str) -> str:

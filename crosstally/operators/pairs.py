@@ -2,54 +2,74 @@
 
 A key with m rows on one side and n on the other has m times n matches. Adaptive execution balances a join
 by the bytes that go in, which is sound only while a row has few partners. So these operators first look
-for keys that are crowded on the left. Without any they are a plain join; otherwise they avoid the pairs
+for keys that are crowded on either side. Without any they are a plain join; otherwise they avoid the pairs
 where the result allows it, and spread them over many tasks where it does not.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.crowds import GROUP_ROWS, crowded_groups, has_crowd
+from crosstally.operators.crowds import GROUP_ROWS, ROWS_PER_TASK, crowded_groups
 from crosstally.operators.joins import split_by
 from crosstally.operators.ordered import running_weights
+from crosstally.session import concurrently
 from crosstally.storage.scratch import materialize
 
-# A key is crowded if it has more left rows than this.
+# A key is crowded if it has more left rows than this, or more right rows than one task should take.
 FAN_OUT = 128
 
 _SLICE_ROWS = 16
 _MOST_SLICES = 4096
-_SLICE = "_slice"
+
+
+def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame | None:
+    """The keys that are crowded on either side, or ``None`` if there are none."""
+    found = [crowds.select(*keys) for crowds in _crowds(left, right, keys, fan_out) if crowds is not None]
+    return reduce(DataFrame.union, found) if found else None
 
 
 def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
     """The inner join, for results that must list every match.
 
-    A crowded key's left rows are dealt into small slices, and its right rows go to each slice.
+    Where a key is crowded on one side, its rows there are dealt into slices, and those of the other go to each slice.
     """
-    keys = list(keys)
-    crowded = crowded_groups(left, keys, fan_out)
+    keys, slices = list(keys), []
+    left_crowds, right_crowds = _crowds(left, right, keys, fan_out)
+    if right_crowds is not None:
+        slices.append("_right_slice")
+        right, left = _sliced(right, left, right_crowds, ROWS_PER_TASK, slices[-1])
+    if left_crowds is not None:
+        slices.append("_left_slice")
+        left, right = _sliced(left, right, left_crowds, _SLICE_ROWS, slices[-1])
+    return (left.hint("merge") if slices else left).join(right, keys + slices).drop(*slices)
+
+
+def counted_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    fan_out: int = FAN_OUT,
+    condense: Callable[[DataFrame], DataFrame] = lambda counted: counted,
+) -> DataFrame:
+    """The inner join, where a row stands for ``pairs`` equal matches, so that copies do not multiply.
+
+    The distinct rows of the crowded keys, with their number of ``copies``, go through ``condense`` on each side.
+    """
+    crowded = crowded_keys(left, right, keys, fan_out)
     if crowded is None:
-        return left.join(right, keys)
+        return _single_pairs(left, right, keys)
 
-    slices = F.least(F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / _SLICE_ROWS), F.lit(_MOST_SLICES))
-    # The deal is random, so it is written out: a retried task must not deal differently.
-    dealt = materialize(left.join(crowded, keys, "left").withColumn(_SLICE, F.floor(F.rand() * slices)))
-    copied = right.join(crowded, keys, "left").withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.hint("merge").join(copied, [*keys, _SLICE]).drop(GROUP_ROWS, _SLICE)
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return materialize(condense(distinct).withColumnRenamed("copies", name))
 
-
-def counted_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
-    """The inner join, where a row stands for ``pairs`` equal matches, so that copies do not multiply."""
-    if not has_crowd(left, keys, fan_out):
-        return left.join(right, list(keys)).withColumn("pairs", F.lit(1).cast("long"))
-
-    left_once = materialize(left.groupBy(*left.columns).agg(F.count("*").alias("_left")))
-    right_once = materialize(right.groupBy(*right.columns).agg(F.count("*").alias("_right")))
-    matches = pair_up(left_once, right_once, keys, fan_out)
-    return matches.withColumn("pairs", F.col("_left") * F.col("_right")).drop("_left", "_right")
+    (left, hot_left), (right, hot_right) = split_by(left, crowded, keys), split_by(right, crowded, keys)
+    matches = pair_up(counted(hot_left, "_left"), counted(hot_right, "_right"), keys, fan_out)
+    weighed = matches.withColumn("pairs", F.col("_left") * F.col("_right")).drop("_left", "_right")
+    return _single_pairs(left, right, keys).unionByName(weighed)
 
 
 def pairwise_gaps(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int = FAN_OUT) -> DataFrame:
@@ -57,13 +77,33 @@ def pairwise_gaps(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_ou
 
     Both sides hold the keys and a non-null ``value``; a gap is the left value minus the right one.
     """
-    crowded = crowded_groups(left, keys, fan_out)
+    crowded = crowded_keys(left, right, keys, fan_out)
     if crowded is None:
         return _gaps_by_match(left, right, keys)
     (left, hot_left), (right, hot_right) = split_by(left, crowded, keys), split_by(right, crowded, keys)
     return _gaps_by_match(left, right, keys).unionByName(_gaps_by_rank(hot_left, hot_right, keys))
 
 
+def _crowds(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int) -> list[DataFrame | None]:
+    probes = lambda: crowded_groups(left, keys, fan_out), lambda: crowded_groups(right, keys, ROWS_PER_TASK)
+    return concurrently(left.sparkSession, *probes)
+
+
+def _sliced(
+    dealt: DataFrame, copied: DataFrame, crowds: DataFrame, slice_rows: int, name: str
+) -> tuple[DataFrame, DataFrame]:
+    keys = crowds.drop(GROUP_ROWS).columns
+    slices = F.least(F.ceil(F.coalesce(GROUP_ROWS, F.lit(1)) / slice_rows), F.lit(_MOST_SLICES))
+    # The deal is random, so it is written out: a retried task must not deal differently.
+    dealt = materialize(dealt.join(crowds, keys, "left").withColumn(name, F.floor(F.rand() * slices)).drop(GROUP_ROWS))
+    copied = copied.join(crowds, keys, "left").withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt, copied.drop(GROUP_ROWS)
+
+
+def _single_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return left.join(right, list(keys)).withColumn("pairs", F.lit(1).cast("long"))
+
+
 def _gaps_by_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     gap = F.col("value") - F.col("_other")
     matches = left.join(right.withColumnRenamed("value", "_other"), list(keys))

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosstally.operators.ordered import running_weights
+
 # A result's rank is off by at most 1 / _POINTS + 1 / _ACCURACY of the group's weight, that is 0.6%.
 _POINTS = 200
 _ACCURACY = 1000
@@ -38,3 +40,19 @@ def weighted_quantiles(
         for name, level in levels.items()
     ]
     return ranked.groupBy(*keys).agg(F.expr(f"sum(weight) div {_POINTS} AS n"), *found)
+
+
+def condensed(histogram: DataFrame, keys: Sequence[str], value: str, weight: str, points: int) -> DataFrame:
+    """Move each group's weight onto at most about twice ``points`` of its values, keeping the total exact.
+
+    The weight up to any value changes by at most half of ``1 / points`` of that total.
+    """
+    below, total = F.col(f"{weight}_below"), F.col(f"{weight}_total")
+    step = F.greatest(F.floor(total / points), F.lit(1))
+
+    def on_grid(reached: Column) -> Column:
+        return F.when(reached == total, total).otherwise(F.least(F.floor(reached / step + 0.5) * step, total))
+
+    moved = on_grid(below + F.col(weight)) - on_grid(below)
+    weighed = running_weights(histogram, keys, value, weight).withColumn(weight, moved)
+    return weighed.where(F.col(weight) > 0).select(histogram.columns)

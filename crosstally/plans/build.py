@@ -1,14 +1,17 @@
 """Building all models in dependency order and publishing them by layer."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosstally.models import core, staging
 from crosstally.quality import views
 from crosstally.session import concurrently
-from crosstally.storage.warehouse import Layer
+from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
 
@@ -64,3 +67,29 @@ def inventory(spark: SparkSession, models: dict[str, Model]) -> DataFrame:
         for (name, model), count in zip(models.items(), counts, strict=True)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(entries))
+
+
+def data_dictionary(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:
+    """What the catalog says about published core models: a row for each at ``position`` 0, and one for each column.
+
+    ``filled`` counts the model's rows, or the column's values that are not null.
+    """
+    spark, parts = warehouse.spark, []
+    for model in models:
+        name = warehouse.catalog_name(Layer.CORE, model)
+        listed = [(None, None, spark.catalog.getTable(name).description)]
+        listed += [(column.name, column.dataType, column.description) for column in spark.catalog.listColumns(name)]
+        entries = [
+            F.struct(
+                F.lit(model).alias("model"),
+                F.lit(position).cast("long").alias("position"),
+                F.lit(column).cast("string").alias("column_name"),
+                F.lit(data_type).cast("string").alias("data_type"),
+                F.count(column or "*").alias("filled"),
+                F.lit(bool(text and text.strip())).alias("described"),
+                F.lit(text).cast("string").alias("description"),
+            )
+            for position, (column, data_type, text) in enumerate(listed)
+        ]
+        parts.append(spark.table(name).agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+    return reduce(DataFrame.unionByName, parts)

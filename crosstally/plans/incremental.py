@@ -13,8 +13,9 @@ from crosstally.functions.measures import without_nan
 from crosstally.loads import fao
 from crosstally.loads.target import create_if_absent, merge_into_target
 from crosstally.models import core, staging
-from crosstally.operators.merge import UPDATED_AT, UPDATED_BY
+from crosstally.operators.merge import UPDATED_AT, UPDATED_VIA
 from crosstally.session import concurrently
+from crosstally.storage.files import Location
 from crosstally.storage.scratch import materialize
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
@@ -23,38 +24,60 @@ TABLE = "datasets_comparison"
 
 
 class CurrentComparison:
-    """The comparison as a written table, where ``refreshed_at`` is the time of a country's last delivery.
+    """The comparison as a written table, where ``refreshed_at`` is the time of a country's last archived export.
 
-    If the warehouse does not have the table yet, it is built from the stored facts. From then on it follows the
-    exports that go through :meth:`merge`, and no other change to the facts or the dimensions.
+    Each version of the table says which state of its inputs it reflects. So it also catches up with what other jobs
+    have done to the facts since, and with changed dimensions.
     """
 
     def __init__(self, work: Workspace):
         self.work = work
-        self.facts = create_if_absent(work, fao.MERGE_RULE, work.supplied_path("fao_data"))
+        self.facts = create_if_absent(work, fao.ARCHIVE_RULE, work.supplied_path("fao_data"))
         self.table = work.warehouse.table(Layer.LIVE, TABLE, bucket_by="country_code")
-        if not self.table.exists():
-            self.table.replace(self._compare(self._cw_totals(), self.facts.read(), work["countries"]))
+        self._catch_up()
         self._register()
 
     def merge(self, staged: DataFrame) -> None:
         """Merge one run's rows into the fao table and replace the countries they touch. Safe to repeat."""
-        work = self.work
+        self._catch_up()
         touched, _ = concurrently(
-            work.spark,
-            lambda: materialize(self._category_totals(staged).select("country_code").distinct()),
-            lambda: merge_into_target(work, staged, fao.MERGE_RULE),
+            self.work.spark,
+            lambda: self._countries_of(staged),
+            lambda: merge_into_target(self.work, staged, fao.ARCHIVE_RULE),
         )
-        countries = work["countries"].join(touched.toDF("iso_alpha3_code"), "iso_alpha3_code", "left_semi")
+        self._refresh(touched)
+        self._register()
+
+    def _catch_up(self) -> None:
+        """Refresh the countries in the fao buckets that have changed, or all of them if anything else has."""
+        saved, inputs, facts = self.table.snapshot(), self._inputs(), self.facts.snapshot()
+        if not (saved and saved.built_from and saved.built_from["others"] == inputs["others"]):
+            rows = self._compare(self._cw_totals(), self.facts.read(), self.work["countries"])
+            self.table.replace(rows, inputs)
+        elif changed := {n for n, folder in facts.folders.items() if folder != saved.built_from["fao"].get(str(n))}:
+            self._refresh(self._countries_of(facts.read(self.work.spark, changed)))
+
+    def _inputs(self) -> dict:
+        supplied = self.work.supplied_path("fao_data")
+        others = [self.work.fingerprint(name) for name in ("cw_data", "cw_items", "fao_items", "countries")]
+        return {
+            "others": [*others, supplied and Location(self.work.spark, supplied).fingerprint()],
+            "fao": self.facts.snapshot().folders,
+        }
+
+    def _countries_of(self, rows: DataFrame) -> DataFrame:
+        return materialize(self._category_totals(rows).select("country_code").distinct())
+
+    def _refresh(self, touched: DataFrame) -> None:
+        countries = self.work["countries"].join(touched.toDF("iso_alpha3_code"), "iso_alpha3_code", "left_semi")
         cw_totals = self._cw_totals().join(touched.toDF("iso_code3"), "iso_code3")
         fao_data = self.facts.read_buckets(countries.withColumnRenamed("m49_code", "area_code"))
-        self.table.replace_keys(self._compare(cw_totals, fao_data, countries), touched)
-        self._register()
+        self.table.replace_keys(self._compare(cw_totals, fao_data, countries), touched, self._inputs())
 
     def _compare(self, cw_totals: DataFrame, fao_data: DataFrame, countries: DataFrame) -> DataFrame:
         fao_totals = staging.fao_totals(without_nan(fao_data), self.work["fao_items"], countries)
         # Taken from the merged table rather than from the run, so it cannot depend on how runs were divided.
-        delivered = self._category_totals(fao_data.where(F.isnotnull(UPDATED_BY)))
+        delivered = self._category_totals(fao_data.where(F.col(UPDATED_VIA) == fao.ARCHIVE_RULE.channel))
         times = delivered.groupBy("country_code").agg(F.max(UPDATED_AT).alias("refreshed_at"))
         return core.yearly_comparison(staging.yearly_totals(cw_totals, fao_totals)).join(times, "country_code", "left")
 

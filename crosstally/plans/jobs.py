@@ -20,9 +20,13 @@ def model_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 def model_schema_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the comparison and its overview, and run their column tests. Raises ``ColumnTestFailure`` if one fails."""
     work = Workspace(spark, data_dir, warehouse)
-    comparison = datasets_comparison(spark, data_dir, work.warehouse)
-    overview = work.warehouse.publish_table(Layer.CORE, "datasets_comparison_overview", core.overview(comparison))
-    return run_column_tests(work, {"datasets_comparison": comparison, "datasets_comparison_overview": overview})
+    return run_column_tests(work, _main_models(work))
+
+
+def model_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the comparison and its overview with their descriptions, and list the dictionary that readers see."""
+    work = Workspace(spark, data_dir, warehouse)
+    return build.data_dictionary(work.warehouse, _main_models(work))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -46,3 +50,9 @@ def comparison_incremental_refresh(
     for run in incremental.successive_runs(staged, runs):
         comparison.merge(run)
     return comparison.table.read()
+
+
+def _main_models(work: Workspace) -> dict[str, DataFrame]:
+    comparison = datasets_comparison(work.spark, work.data_dir, work.warehouse)
+    overview = work.warehouse.publish_table(Layer.CORE, "datasets_comparison_overview", core.overview(comparison))
+    return {"datasets_comparison": comparison, "datasets_comparison_overview": overview}

@@ -43,7 +43,7 @@ def level_interchange(work: Workspace) -> DataFrame:
         .agg(F.sum("total").alias("level_1_value"), F.sum(F.coalesce("components", "total")).alias("detailed_value"))
         .where(F.isnotnull("level_1_value"))
     )
-    return with_verdict(sums, F.col("level_1_value") - F.col("detailed_value"))
+    return with_verdict(sums, "level_1_value", F.col("detailed_value"))
 
 
 def remainder_audit(fao_data: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def remainder_audit(fao_data: DataFrame) -> DataFrame:
         .where("applies")
         .drop("applies")
     )
-    return with_verdict(sums, F.col("total_value") - F.col("parts_value") - F.col("stored_value"))
+    return with_verdict(sums, "total_value", F.col("parts_value") + F.col("stored_value"))
 
 
 def retail_split_check(fao_data: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def retail_split_check(fao_data: DataFrame) -> DataFrame:
         .groupBy("area_code", "year")
         .agg(*(sum_where(F.col("item_code") == code).alias(name) for name, code in items.items()))
     )
-    total, energy, f_gases = map(F.col, items)
-    return with_verdict(sums, total - F.coalesce(energy + f_gases, energy, f_gases))
+    energy, f_gases = F.col("energy_value"), F.col("f_gas_value")
+    return with_verdict(sums, "total_value", F.coalesce(energy + f_gases, energy, f_gases))
 
 
 def _with_roles(work: Workspace, figures: str, **hierarchies: str) -> DataFrame:

@@ -162,7 +162,7 @@ def _ranked(findings: DataFrame, failures: DataFrame) -> DataFrame:
         "is_no_help",
         F.isnull("item"),
         F.col("cause") != "missing_total",
-        F.abs(F.expr(gap_sql("values_difference - amount"))).asc_nulls_last(),
+        F.abs(F.expr(gap_sql("values_difference - amount", "total_value"))).asc_nulls_last(),
         "item",
         "cause",
     )
@@ -179,4 +179,4 @@ def _ranked(findings: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def _closes_gap(amount: str) -> Column:
-    return F.abs(F.expr(gap_sql(f"values_difference - ({amount})"))) <= codes.TOLERANCE
+    return F.abs(F.expr(gap_sql(f"values_difference - ({amount})", "total_value"))) <= codes.TOLERANCE

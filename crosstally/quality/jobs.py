@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import codes
 from crosstally.loads import cw, fao
-from crosstally.quality import consistency, diagnosis, failures, integrity, reconciliation, views
+from crosstally.quality import consistency, diagnosis, failures, integrity, mappings, reconciliation, views
 from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
@@ -128,3 +128,8 @@ def stored_null_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse
     work = Workspace(spark, data_dir, warehouse)
     of_cw = integrity.null_profile(work["cw_data"], cw.MERGE_RULE)
     return of_cw.unionByName(integrity.null_profile(work["fao_data"], fao.MERGE_RULE))
+
+
+def dimension_mapping_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The mappings in the dimensions that make the models count figures twice or drop them, with the rows affected."""
+    return mappings.mapping_defects(Workspace(spark, data_dir, warehouse))

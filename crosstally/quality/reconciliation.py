@@ -27,6 +27,8 @@ AGRIFOOD_STAGES = f"""
     WHERE fao_category_code IN (
         SELECT fao_category_code FROM {{fao_categories}} WHERE top_level_category_code = '{codes.AGRIFOOD_SYSTEMS}')"""
 
+_GAP = gap_sql("total_value - parts_value", "total_value")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -112,7 +114,7 @@ def results_sql(checks: Iterable[Check], tolerance: float = codes.TOLERANCE) ->
     compared = " UNION ALL ".join(_totals_beside_sums(*group) for group in by_figures(checks).items())
     return f"""
         SELECT *, {status_sql("values_difference", tolerance)} AS status
-        FROM (SELECT *, {gap_sql("total_value - parts_value")} AS values_difference FROM ({compared}))"""
+        FROM (SELECT *, {_GAP} AS values_difference FROM ({compared}))"""
 
 
 def view_sql(check: Check, tolerance: float = codes.TOLERANCE) -> str:
@@ -123,6 +125,45 @@ def view_sql(check: Check, tolerance: float = codes.TOLERANCE) -> str:
     return f"SELECT {columns} FROM ({results_sql([check], tolerance)})"
 
 
+def failures_sql(table: str, checks: Sequence[Check], unit_check: str | None) -> str:
+    """``check_name, failures`` for some checks on one fact table, and for its ``unit_check``, in two scans of it.
+
+    One scan adds up the components. The other counts the totals by value, and folds all remaining rows into one for
+    each unit.
+    """
+    place, item = ("iso_code3", "sector") if table == "cw_data" else ("area_code", "item_code")
+    facts = f"SELECT {place} AS own_place, {item} AS item, year, nanvl(value, NULL) AS value, unit FROM {{{table}}}"
+    located, country_join = "own_place AS place, true AS is_known", ""
+    if table == "fao_data":
+        by_country = in_sql("check_name", ["", *(check.name for check in checks if check.figures == FAO_BY_COUNTRY)])
+        located = f"if({by_country}, iso_alpha3_code, string(own_place)) AS place, m49_code IS NOT NULL AS is_known"
+        country_join = "LEFT JOIN {countries} ON own_place = m49_code"
+    tallies = [f"'{check.name}', sum(copies) FILTER (WHERE fails AND check_name = '{check.name}')" for check in checks]
+    if unit_check:
+        tallies.append(f"'{unit_check}', bigint(min(unit) <> max(unit))")
+    return f"""(
+        WITH roles AS ({roles_sql(checks)}),
+        totals AS (
+            SELECT *, {located} FROM (
+                SELECT check_name, lists_every_total, category, if(is_total, own_place, NULL) AS own_place,
+                    if(is_total, year, NULL) AS year, if(is_total, value, NULL) AS total_value,
+                    unit, count(*) AS copies
+                FROM ({facts}) LEFT JOIN (SELECT * FROM roles WHERE is_total) USING (item)
+                GROUP BY ALL)
+            {country_join}),
+        sums AS (
+            SELECT check_name, place, year, category, sum(value) AS parts_value
+            FROM (SELECT *, {located} FROM ({facts}) JOIN roles USING (item) {country_join} WHERE NOT is_total)
+            GROUP BY ALL),
+        judged AS (
+            SELECT totals.check_name, copies, unit, (lists_every_total OR sums.place IS NOT NULL AND is_known)
+                AND {status_sql(_GAP)} = '{codes.NOT_OK}' AS fails
+            FROM totals LEFT JOIN sums ON totals.place = sums.place AND totals.year = sums.year
+                AND totals.check_name = sums.check_name AND totals.category <=> sums.category)
+        SELECT explode(tallies) AS (check_name, failures)
+        FROM (SELECT map({", ".join(tallies)}) AS tallies FROM judged))"""
+
+
 def _totals_beside_sums(figures: str, checks: Sequence[Check]) -> str:
     country, country_join, is_known = "total.place", "", "true"
     if figures == FAO_BY_AREA:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crosstally import codes
 from crosstally.functions.sql_text import in_sql
-from crosstally.quality.reconciliation import CHECKS, results_sql, view_sql
+from crosstally.quality.reconciliation import CHECKS, failures_sql, view_sql
 from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
 
@@ -23,19 +23,18 @@ def unit_check_sql(table: str) -> str:
 
 
 def scoreboard_sql(names: Sequence[str] = SCORED_CHECKS) -> str:
-    """The number of failures of each named check."""
-    # A blank verdict for each check keeps it on the board when it has no rows.
-    verdicts = [f"SELECT '{name}' AS check_name, NULL AS status" for name in names]
-    for name, table in UNIT_CHECKS.items():
-        if name in names:
-            verdicts.append(f"SELECT '{name}', status FROM ({unit_check_sql(table)})")
-    if reconciliations := [CHECKS[name] for name in names if name not in UNIT_CHECKS]:
-        verdicts.append(f"SELECT check_name, status FROM ({results_sql(reconciliations)})")
+    """The number of failures of each named check. No fact table is scanned more than twice."""
+    reconciliations, boards = [CHECKS[name] for name in dict.fromkeys(names) if name not in UNIT_CHECKS], []
+    for unit_check, table in UNIT_CHECKS.items():
+        if checks := [check for check in reconciliations if f"{{{table}}}" in check.figures]:
+            boards.append(failures_sql(table, checks, unit_check if unit_check in names else None))
+        elif unit_check in names:
+            failures = f"bigint(status = '{codes.NOT_OK}') AS failures"
+            boards.append(f"SELECT '{unit_check}' AS check_name, {failures} FROM ({unit_check_sql(table)})")
     remark = f"if({in_sql('check_name', UNIT_CHECKS)}, ' (1 = very bad)', '')"
     return f"""
-        SELECT concat('Result of ', check_name, ' model', {remark}) AS test_name,
-            count_if(status = '{codes.NOT_OK}') AS not_ok_statuses
-        FROM ({" UNION ALL ".join(verdicts)}) GROUP BY check_name"""
+        SELECT concat('Result of ', check_name, ' model', {remark}) AS test_name, coalesce(failures, 0) AS not_ok_statuses
+        FROM ({" UNION ALL ".join(boards)})"""
 
 
 VIEWS = {

@@ -27,15 +27,6 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def watch_texts(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty files that appear anywhere under ``folder``, as a stream with the columns of :func:`read_texts`.
-
-    Spark remembers files by path, so one that is overwritten is not read again.
-    """
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    return _described(reader.text(escape_glob(folder), wholetext=True))
-
-
 def _described(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at", "value AS text"

@@ -12,11 +12,10 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 from crosstally.functions.measures import without_nan
 from crosstally.functions.sql_text import literal_sql
 from crosstally.schemas import EXPORT_COLUMNS
-from crosstally.sources.arrivals import read_texts, watch_texts
 
 EXPORT_FIELDS = [name for _, name, _ in EXPORT_COLUMNS]
 _FILE_COLUMNS = ["file_id", "file_name", "uploaded_at", "deliveries"]
-_CHUNK_RECORDS = 10_000
+CHUNK_RECORDS = 10_000
 
 # Groups repeat possessively, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:(?:"[^"]*")++|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
@@ -25,6 +24,7 @@ _BLANK_LINE = r"[ \t\r]*+(?:\n|\z)"
 _LEAD_IN = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:{_BLANK_LINE})*+(?!\z)"
 # Where quotes do not pair up, the rest of the text is matched outside the group and gives an empty record.
 _RECORD = rf"{_LEAD_IN}(?:({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)|(?s:.++))"
+ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+(?:"[^"]*")*+"[^"]*+\z'
 _DECIMAL = r"(?i)^\s*+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|nan)\s*+$"
 
 _AS_TEXT = ", ".join(f"{name} string" for name in (*EXPORT_FIELDS, "misfit"))
@@ -33,34 +33,24 @@ _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 _SUITS_FROM_CSV = r"\A[^\x00\x{FFFF}]{1,20000}+\z"
 
 
-def read_upload(spark: SparkSession, bucket: str, file_name: str) -> DataFrame:
-    """One file as an upload event. ``bucket`` is a folder or the URL of an object store's bucket."""
-    return _as_uploads(read_texts(spark, f"{bucket.rstrip('/')}/{file_name}"))
-
-
-def watch_uploads(spark: SparkSession, bucket: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty files that appear anywhere under ``bucket``, as a stream of upload events."""
-    return _as_uploads(watch_texts(spark, bucket, files_per_batch))
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """A file that is written again under its old name is a new upload."""
-    return files.selectExpr(
-        "xxhash64(path, modified_at) AS upload_id",
-        "path AS file_name",
-        "modified_at AS uploaded_at",
-        "text AS csv_text",
-    )
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One typed row per record of each distinct upload, and one with ``line_no`` 0 for its header.
 
     Every row names its file (``file_id``, ``file_name``, ``uploaded_at``) and how often that was sent
     (``deliveries``). ``defect`` says what is wrong with a record; one defect makes the file unreadable.
     """
+    return parse_chunks(_distinct_chunks(uploads))
+
+
+def split_records(text: Column) -> Column:
+    """The records of a text, without blank lines. One whose quotes do not pair up is empty, and is the last."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+
+
+def parse_chunks(chunks: DataFrame) -> DataFrame:
+    """:func:`parse_uploads` for rows of consecutive ``records`` with their ``first_line_no`` and ``header_record``."""
     return without_nan(
-        _with_named_fields(_records(_distinct_chunks(uploads)))
+        _with_named_fields(_records(chunks))
         # Behind a generator, a later filter cannot be rewritten into one that parses the record once per column.
         .withColumn("text", F.explode_outer(F.array("text")))
         .selectExpr("*", *(f"{_typed(f'text.{name}', kind)} AS {name}" for _, name, kind in EXPORT_COLUMNS))
@@ -94,13 +84,13 @@ def _distinct_chunks(uploads: DataFrame) -> DataFrame:
     """
     carried = ("file_name", "uploaded_at", "header_record", "records")
     return (
-        uploads.withColumn("records", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
+        uploads.withColumn("records", split_records(F.col("csv_text")))
         .selectExpr(
             "*",
             "coalesce(get(records, 0), '') AS header_record",
-            f"explode_outer(sequence(0, greatest(size(records) - 1, 0), {_CHUNK_RECORDS})) AS first_line_no",
+            f"explode_outer(sequence(0, greatest(size(records) - 1, 0), {CHUNK_RECORDS})) AS first_line_no",
         )
-        .withColumn("records", F.expr(f"slice(records, first_line_no + 1, {_CHUNK_RECORDS})"))
+        .withColumn("records", F.expr(f"slice(records, first_line_no + 1, {CHUNK_RECORDS})"))
         .groupBy(F.col("upload_id").alias("file_id"), "first_line_no")
         .agg(F.count("*").alias("deliveries"), *(F.any_value(name).alias(name) for name in carried))
     )

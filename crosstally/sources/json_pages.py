@@ -42,8 +42,8 @@ def read_page_files(spark: SparkSession, folder: str, request_id: int) -> DataFr
     )
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``request_id`` and typed ``records``.
+def parse_pages(pages: DataFrame, *carried: str) -> DataFrame:
+    """Each page's ``page_id``, ``request_id``, any ``carried`` columns and typed ``records``.
 
     A page is readable if it is one JSON object whose ``data`` is an array of records with fitting types.
     Otherwise ``records`` is null and ``unreadable_body`` keeps what was sent.
@@ -53,7 +53,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         pages.withColumn("parsed", F.from_json(F.expr(_BODY_AND_MARKER), _ENVELOPE, _STRICT_JSON))
         .selectExpr("*", "get(parsed.pages, 0).data AS data")
         .selectExpr("*", f"if({readable}, data, NULL) AS records")
-        .selectExpr("page_id", "request_id", "records", "if(records IS NULL, body, NULL) AS unreadable_body")
+        .selectExpr("page_id", "request_id", *carried, "records", "if(records IS NULL, body, NULL) AS unreadable_body")
     )
 
 

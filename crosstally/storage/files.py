@@ -1,6 +1,9 @@
 """Small-file access through the session's Hadoop file systems, so any path Spark can read works here."""
 
 import re
+from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,10 +14,25 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class FileEntry(NamedTuple):
+    """A file as a listing shows it."""
+
+    path: str
+    modified_ms: int
+    size: int
+
+    @property
+    def identity(self) -> int:
+        """A 64-bit number that changes when the file is written again."""
+        digest = blake2b(f"{self.modified_ms} {self.size} {self.path}".encode(), digest_size=8).digest()
+        return int.from_bytes(digest, signed=True)
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,6 +40,30 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._path).isFile()
+
+    def files(self) -> Iterator[FileEntry]:
+        """This file, or all files anywhere under this folder, whatever their names and sizes."""
+        listing = self._files.listFiles(self._path, True)
+        while listing.hasNext():
+            status = listing.next()
+            yield FileEntry(status.getPath().toString(), status.getModificationTime(), status.getLen())
+
+    def fingerprint(self) -> str:
+        """Text that changes when this file is replaced, or when files are added to or removed from this folder."""
+        content, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        return f"{self.qualified()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to a new one."""
+        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+
+    def uri(self) -> str:
+        """:meth:`qualified` with special characters escaped, as Spark reports the file that a row came from."""
+        return self._files.makeQualified(self._path).toUri().toString().replace(":///", ":/")
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._files.makeQualified(self._path).toString()

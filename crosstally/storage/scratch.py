@@ -33,27 +33,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy can be read column by column and has a known size, so Spark
     broadcasts it in a later join exactly if it is small enough.
     """
-    return _written(rows, _made_in_block.get([]))
+    return _written(rows, step_folder(rows.sparkSession))
 
 
 def materialize_only_result(build: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``build`` returns, and remove at once whatever it materialized on the way."""
     outside = _made_in_block.get([])
     with short_lived_steps():
-        return _written(build(), outside)
+        rows = build()
+        outside.append(folder := scratch_folder(rows.sparkSession))
+        return _written(rows, folder)
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new folder inside the shared one."""
+    """A new folder inside the shared one, which lasts until the application ends."""
     return TemporaryFolder(spark, f"{shared_folder(spark)}/crosstally")
 
 
-def _written(rows: DataFrame, made: list[TemporaryFolder]) -> DataFrame:
-    spark = rows.sparkSession
+def step_folder(spark: SparkSession) -> TemporaryFolder:
+    """A :func:`scratch_folder` that an enclosing :func:`short_lived_steps` block removes."""
     folder = scratch_folder(spark)
-    made.append(folder)
+    _made_in_block.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(escape_glob(f"{folder.path}/rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder.path}/rows"))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstally.operators.joins import attach
+from crosstally.operators.joins import attach, fits_broadcast
 from crosstally.storage.files import Location, escape_glob
 
 BUCKET = "bucket"
@@ -27,7 +27,8 @@ BUCKET = "bucket"
 class Snapshot:
     """A table's content at one moment: a folder for each of its buckets that has rows.
 
-    ``batch_id`` is the micro-batch that wrote this version, if a stream did.
+    ``batch_id`` is the micro-batch that wrote this version, if a stream did. ``built_from`` is whatever the writer
+    needs to tell later whether its inputs have changed since.
     """
 
     schema: StructType
@@ -35,6 +36,7 @@ class Snapshot:
     buckets: int = 1
     version: int = 1
     batch_id: int | None = None
+    built_from: dict | None = None
 
     def read(self, spark: SparkSession, only: Collection[int] | None = None) -> DataFrame:
         """The rows of all buckets, or ``only`` of some."""
@@ -88,35 +90,36 @@ class VersionedTable:
             raise FileExistsError(self.path)
         self._commit(Snapshot(schema, {0: Location(self.spark, starting_from).qualified()} if starting_from else {}))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, built_from: dict | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as written."""
         current = self.snapshot()
         version = current.version + 1 if current else 1
-        written = Snapshot(rows.schema, self._write(rows, self.buckets), self.buckets, version, batch_id)
+        written = Snapshot(rows.schema, self._write(rows, self.buckets), self.buckets, version, built_from=built_from)
         self._commit(written)
         return written.read(self.spark)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], built_from: dict | None = None) -> None:
         """Pass the buckets that ``keys`` fall in through ``change``; the others keep their files.
 
-        A table with fewer buckets than asked for is split up on the way.
+        If ``keys`` is small enough to be broadcast, the stored rows go back to their buckets without a shuffle. A table
+        with fewer buckets than asked for is split up on the way.
         """
         current = self._existing()
         buckets = max(current.buckets, self.buckets)
         touched = self._touched(current, keys) if buckets == current.buckets else set(current.folders)
         rows = change(current.read(self.spark, touched)).select(current.schema.names)
         kept = {bucket: folder for bucket, folder in current.folders.items() if bucket not in touched}
-        written = self._write(rows, buckets)
+        written = self._write(rows, buckets, is_bucketed=buckets == current.buckets and fits_broadcast(keys))
         if kept.keys() & written.keys():
             raise ValueError(f"The change to {self.path} has rows whose {self.bucket_by} was not announced.")
-        self._commit(Snapshot(current.schema, kept | written, buckets, current.version + 1, batch_id))
+        self._commit(Snapshot(current.schema, kept | written, buckets, current.version + 1, built_from=built_from))
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, built_from: dict | None = None) -> None:
         """Swap all rows whose ``bucket_by`` value occurs in ``keys`` for ``rows``. Safe to repeat."""
         if self.exists():
-            self.rewrite(keys, lambda stored: self._match(stored, keys, "left_anti").unionByName(rows))
+            self.rewrite(keys, lambda stored: self._match(stored, keys, "left_anti").unionByName(rows), built_from)
         else:
-            self.replace(rows)
+            self.replace(rows, built_from)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version no longer uses, for the operator's retention job.
@@ -145,15 +148,15 @@ class VersionedTable:
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return attach(rows, keys.select(self.bucket_by).distinct(), [self.bucket_by], how)
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[int, str]:
+    def _write(self, rows: DataFrame, buckets: int, is_bucketed: bool = False) -> dict[int, str]:
         location = Location(self.spark, f"{self.path}/data/{uuid4().hex}")
         folder = location.qualified()
         if buckets == 1:
             rows.write.parquet(folder)
             return {0: folder}
         # Rebalancing gathers each bucket into few files but spreads a crowded one over many tasks.
-        bucketed = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
-        bucketed.write.partitionBy(BUCKET).parquet(folder)
+        bucketed = rows.withColumn(BUCKET, self._bucket(buckets))
+        (bucketed if is_bucketed else bucketed.hint("rebalance", BUCKET)).write.partitionBy(BUCKET).parquet(folder)
         return {int(name.partition("=")[2]): f"{folder}/{name}" for name in location.names(f"{BUCKET}=*")}
 
     def _commit(self, snapshot: Snapshot) -> None:

@@ -2,19 +2,21 @@
 
 from dataclasses import dataclass
 from enum import StrEnum
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.descriptions import DESCRIPTIONS, Description
 from crosstally.functions.sql_text import literal_sql
 from crosstally.storage.files import Location
-from crosstally.storage.scratch import shared_folder
+from crosstally.storage.scratch import scratch_folder
 from crosstally.storage.versioned import BUCKET, Snapshot, VersionedTable
 
 DEFAULT_BUCKETS = 64
 
-# Only catalog entries with this comment are ever replaced.
-_OWN_ENTRY = "Published by crosstally"
+# Only catalog entries with this property are ever changed. Its value says how the entry was declared.
+_OWN_ENTRY, _VIEW = "crosstally.declared", "view"
 
 
 class Layer(StrEnum):
@@ -43,12 +45,11 @@ class Warehouse:
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared folder, with namespaces of its own.
+        """A new, empty warehouse in the shared folder, with namespaces of its own, until the application ends.
 
         No later run will update it, so its tables skip the shuffle into buckets: every task writes its own file.
         """
-        name = f"run_{uuid4().hex[:16]}"
-        return cls(spark, f"{shared_folder(spark)}/crosstally/{name}", buckets=1, prefix=f"{name}_")
+        return cls(spark, scratch_folder(spark).path, buckets=1, prefix=f"run_{uuid4().hex[:16]}_")
 
     def table(self, layer: Layer, name: str, bucket_by: str | None = None) -> VersionedTable:
         """A table of the warehouse, whether or not it exists yet. ``bucket_by`` matters only for writing."""
@@ -66,43 +67,74 @@ class Warehouse:
         """Replace a table's content, point the catalog at it, and return it as read from there."""
         table = self.table(layer, name)
         table.replace(rows)
-        return self.spark.table(self.register(layer, name, table.snapshot()))
+        self._create_namespace(layer)
+        entry = self.catalog_name(layer, name)
+        self._point(entry, table.path, table.snapshot(), DESCRIPTIONS.get(name) if layer == Layer.CORE else None)
+        return self.spark.table(entry)
 
     def publish_view(self, layer: Layer, name: str, query: str) -> DataFrame:
         """Create or replace a catalog view, and return it as read from there."""
         self._create_namespace(layer)
         view = self.catalog_name(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        self._define_view(view, query)
         return self.spark.table(view)
 
-    def register(self, layer: Layer, name: str, snapshot: Snapshot) -> str:
-        """Show written folders as an external catalog table, and return its name. No file is touched."""
+    def register(self, layer: Layer, name: str, snapshot: Snapshot, query: str | None = None) -> str:
+        """Show written folders in the catalog, or a ``query`` on them as ``{table}``, and return the entry's name.
+
+        Readers see the old state or the new one, never neither. A table's partitions cannot all be moved in one step,
+        so the entry is then a view that alternates between two tables. No file is touched.
+        """
         self._create_namespace(layer)
-        table, folder = self.catalog_name(layer, name), self.table(layer, name).path
-        if not self.spark.catalog.tableExists(table):
-            self._declare(table, folder, snapshot)
-            return table
-        if self.spark.catalog.getTable(table).description != _OWN_ENTRY:
-            raise ValueError(f"{table} exists and was not published from a warehouse; choose another prefix.")
-        successor = f"{table}_{uuid4().hex[:8]}"
-        self._declare(successor, folder, snapshot)
-        self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
-        return table
-
-    def _declare(self, table: str, table_folder: str, snapshot: Snapshot) -> None:
-        columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in snapshot.schema)
-        create = f"CREATE TABLE {table} ({columns}) USING parquet COMMENT '{_OWN_ENTRY}'"
-        if snapshot.buckets == 1 and snapshot.folders:
-            self.spark.sql(f"{create} LOCATION {self._location(snapshot.folders[0])}")
+        entry, folder = self.catalog_name(layer, name), self.table(layer, name).path
+        if query is None and self.buckets == snapshot.buckets == 1:
+            self._point(entry, folder, snapshot)
+            return entry
+        definition = self.spark.sql(f"SHOW CREATE TABLE {entry}").first()[0] if self._declared(entry) == _VIEW else ""
+        spare = f"{entry}__b" if f"{entry}__a" in definition else f"{entry}__a"
+        self._point(spare, folder, snapshot)
+        columns = ", ".join(f"`{column}`" for column in snapshot.schema.names)
+        self._define_view(entry, query.format(table=spare) if query else f"SELECT {columns} FROM {spare}")
+        return entry
+
+    def _point(self, table: str, table_folder: str, snapshot: Snapshot, texts: Description | None = None) -> None:
+        """Make an external table show a snapshot. It is declared anew only if it has partitions or other columns."""
+        comments = {name: f" COMMENT {literal_sql(text)}" for name, text in texts.columns.items()} if texts else {}
+        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}{comments.get(c.name, '')}" for c in snapshot.schema)
+        layout = f"({columns}) USING parquet" + (f" COMMENT {literal_sql(texts.table)}" if texts else "")
+        if is_one_folder := len(snapshot.folders) == 1:
+            (table_folder,) = snapshot.folders.values()
+        else:
+            layout += f" PARTITIONED BY ({BUCKET} int)"
+        wanted, declared = sha256(layout.encode()).hexdigest(), self._declared(table)
+        location = self._location(table_folder)
+        if is_one_folder and declared == wanted:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            return
+        if declared:
+            self.spark.sql(f"DROP {'VIEW' if declared == _VIEW else 'TABLE'} {table}")
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location} TBLPROPERTIES ('{_OWN_ENTRY}' = '{wanted}')")
+        if len(snapshot.folders) > 1:
+            added = (f"PARTITION ({BUCKET} = {n}) LOCATION {literal_sql(path)}" for n, path in snapshot.folders.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+
+    def _define_view(self, view: str, query: str) -> None:
+        """Spark carries out ``CREATE OR REPLACE VIEW`` as a drop and a create, but ``ALTER VIEW`` as one step."""
+        declared = self._declared(view)
+        if declared == _VIEW:
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
             return
-        self.spark.sql(f"{create} PARTITIONED BY ({BUCKET} int) LOCATION {self._location(table_folder)}")
-        partitions = [
-            f"PARTITION ({BUCKET} = {bucket}) LOCATION {literal_sql(folder)}"
-            for bucket, folder in snapshot.folders.items()
-        ]
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+        if declared:
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{_OWN_ENTRY}' = '{_VIEW}') AS {query}")
+
+    def _declared(self, entry: str) -> str | None:
+        if not self.spark.catalog.tableExists(entry):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {entry}").collect())
+        if _OWN_ENTRY not in properties:
+            raise ValueError(f"{entry} exists and was not published from a warehouse; choose another prefix.")
+        return properties[_OWN_ENTRY]
 
     def _create_namespace(self, layer: Layer) -> None:
         location = self._location(f"{self.root}/{layer}")

@@ -4,33 +4,112 @@ Each micro-batch goes through the ordinary load. Its merge gives the same table
 early, late or twice, so no watermark is needed and nothing is dropped.
 """
 
+import time
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crosstally.loads import cw, fao
+from crosstally import schemas
+from crosstally.functions.measures import without_nan
+from crosstally.functions.sql_text import in_sql, literal_sql
+from crosstally.loads import cw, fao, generations
+from crosstally.loads.single import load_files
+from crosstally.loads.target import create_if_absent
+from crosstally.operators.joins import attach
+from crosstally.operators.merge import UPDATED_BY
+from crosstally.sources.json_pages import parse_pages
+from crosstally.storage.files import Location
+from crosstally.storage.logs import KeyedLog
+from crosstally.storage.scratch import materialize, short_lived_steps
+from crosstally.storage.warehouse import Layer
 from crosstally.streaming.batches import for_each_batch
 from crosstally.workspace import Workspace
 
+FILES_PER_LOAD = 10_000
+
 
-def serve_requests(work: Workspace, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Load the answer to each arriving request. A request's pages must have landed before the request does."""
+def serve_requests(work: Workspace, requests: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Load the answer to each arriving request, as far as it has landed, and again whenever a further page does."""
 
     def load(batch: DataFrame, _: int) -> None:
-        # The range reaches the Parquet scan, which then skips the files of long-served requests.
+        # The range reaches the Parquet scans, which then skip the files of long-served requests.
         first, last = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        pages = work["cw_pages"].where(F.col("request_id").between(first, last))
-        cw.load(work, batch, pages.join(batch, "request_id", "left_semi"))
+        touched = materialize(batch.select("request_id").distinct())
+
+        def landed(table: str) -> DataFrame:
+            return work[table].where(F.col("request_id").between(first, last)).join(touched, "request_id", "left_semi")
+
+        new = batch.where(F.isnotnull("received_at"))
+        reopened = landed("cw_requests").join(new, "request_id", "left_anti")
+        cw.load(work, materialize(new.unionByName(reopened)), landed("cw_pages"), revocably=True)
+
+    events = requests.unionByName(pages.select("request_id"), allowMissingColumns=True)
+    return for_each_batch(events, load, work.warehouse, "cw_requests", every)
+
+
+def gather_pages(work: Workspace, pages: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each arriving page of a listed request, and judge that request anew on all the pages it has by then.
+
+    A request is held while a number from 1 to its greatest is missing. No page says that it is the last, so even a
+    loaded request can come to be held or refused; what it had stored is then taken back.
+    """
+    gathered = KeyedLog(work.warehouse, Layer.LOADING, "cw_gathered_pages", "request_id", "page_id")
+
+    def load(batch: DataFrame, _: int) -> None:
+        requests = materialize(work["cw_requests"].join(batch, "request_id", "left_semi"))
+        gathered.record(parse_pages(batch.join(requests, "request_id", "left_semi"), "page_no"))
+        parsed = materialize(gathered.read(requests))
+        numbered = F.when(F.col("page_no") >= 1, F.col("page_no"))
+        answers = parsed.groupBy("request_id").agg(F.count_distinct(numbered).eqNullSafe(F.max(numbered)).alias("whole"))
+        cw.load_parsed(work, requests, parsed, revocably=True, held=answers.where("NOT whole"))
 
-    return for_each_batch(requests, load, work.warehouse, "cw_requests", every)
+    return for_each_batch(pages, load, work.warehouse, "cw_pages", every)
 
 
-def load_uploads(
-    work: Workspace, uploads: DataFrame, every: str | None = None, name: str = "fao_uploads"
-) -> StreamingQuery:
-    """Load each arriving export. Streams over different sources need a ``name`` each for their progress."""
+def traced_cw_data(work: Workspace) -> DataFrame:
+    """The stored cw table, with the ``request_id`` that gave each value and its number of ``pages``."""
+    stored = create_if_absent(work, cw.MERGE_RULE, work.supplied_path("cw_data")).read()
+    rows = without_nan(stored).select(*schemas.CW_DATA.names, F.col(UPDATED_BY).alias("request_id"))
+    log = KeyedLog(work.warehouse, Layer.LOADING, cw.REQUEST_LOG, "request_id")
+    if not log.exists():
+        return rows.withColumn("pages", F.lit(None).cast("long"))
+    return attach(rows, log.read().select("request_id", "pages"), ["request_id"], "left")
+
+
+def load_uploads(work: Workspace, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Load each arriving export."""
 
     def load(batch: DataFrame, _: int) -> None:
         fao.load(work, fao.read_lines(batch))
 
-    return for_each_batch(uploads, load, work.warehouse, name, every)
+    return for_each_batch(uploads, load, work.warehouse, "fao_uploads", every)
+
+
+def load_generations(work: Workspace, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Load each arriving export, and log what it corrects in the file of the same name."""
+
+    def load(batch: DataFrame, _: int) -> None:
+        generations.load(work, batch, fao.read_lines(batch))
+
+    return for_each_batch(uploads, load, work.warehouse, "fao_generations", every)
+
+
+def watch_bucket(work: Workspace, bucket: str, every: str | None = None, files_per_load: int = FILES_PER_LOAD) -> None:
+    """Load each file under ``bucket`` that is new or was written again, until caught up or ``every`` so often.
+
+    Spark's file source knows a file by its path alone, and passes over empty files and some names. So the bucket is
+    listed here instead, a part at a time. The log of generations is the progress: it is written last for each load.
+    """
+    pause = every and work.spark.sql(f"SELECT INTERVAL {literal_sql(every)}").first()[0].total_seconds()
+    while True:
+        listing = Location(work.spark, bucket).files()
+        while files := {file.identity: file for file in islice(listing, files_per_load)}:
+            known = generations.logged(work.warehouse).where(in_sql("upload_id", files))
+            if new := files.keys() - {row.upload_id for row in known.select("upload_id").collect()}:
+                with short_lived_steps():
+                    load_files(work, bucket, [files[identity] for identity in new])
+        if not every:
+            return
+        time.sleep(pause)

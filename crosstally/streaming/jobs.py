@@ -7,6 +7,7 @@ a job does not stop but keeps looking for new input that often.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.loads import generations
 from crosstally.models import staging
 from crosstally.storage.warehouse import Warehouse
 from crosstally.streaming import deliveries, monitors
@@ -22,10 +23,27 @@ def cw_request_stream(
 ) -> DataFrame:
     """Serve cw load requests as they come, merging each answer into the stored table, and return the table."""
     work = Workspace(spark, data_dir, warehouse)
-    deliveries.serve_requests(work, work.stream("cw_requests", files_per_batch), every).awaitTermination()
+    requests, pages = (work.stream(table, files_per_batch) for table in ("cw_requests", "cw_pages"))
+    deliveries.serve_requests(work, requests, pages, every).awaitTermination()
     return work["cw_data"]
 
 
+def cw_page_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Gather each request's pages as they land, and keep its answer in the stored table only while it is whole.
+
+    Returns the table, with the request that gave each value and that request's number of pages.
+    """
+    work = Workspace(spark, data_dir, warehouse)
+    deliveries.gather_pages(work, work.stream("cw_pages", files_per_batch), every).awaitTermination()
+    return deliveries.traced_cw_data(work)
+
+
 def fao_arrival_stream(
     spark: SparkSession,
     data_dir: str,
@@ -39,6 +57,26 @@ def fao_arrival_stream(
     return work["fao_data"]
 
 
+def fao_reupload_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    bucket: str | None = None,
+) -> DataFrame:
+    """Load an export again whenever its name is reused, and log what each correction adds, changes and leaves behind.
+
+    Follows the upload events of the data folder, or the files of a ``bucket`` if one is given. Returns the log.
+    """
+    work = Workspace(spark, data_dir, warehouse)
+    if bucket:
+        deliveries.watch_bucket(work, bucket, every, files_per_batch or deliveries.FILES_PER_LOAD)
+    else:
+        deliveries.load_generations(work, work.stream("fao_uploads", files_per_batch), every).awaitTermination()
+    return generations.logged(work.warehouse)
+
+
 def comparison_stream(
     spark: SparkSession,
     data_dir: str,

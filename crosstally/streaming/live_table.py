@@ -1,7 +1,8 @@
 """A result table that follows a stream of added rows, however late they come.
 
 No row may be dropped as late, so no watermark could ever release state from Spark's state store. The state is
-therefore a table of running sums instead, which costs no executor memory and can grow with the warehouse.
+therefore a table of partial sums instead, which costs no executor memory and can grow with the warehouse. A batch
+writes only its own sums and the results that they change.
 """
 
 from collections.abc import Callable
@@ -11,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.storage.logs import GrowingTable, KeyedLog
 from crosstally.storage.scratch import materialize
-from crosstally.storage.versioned import VersionedTable
 from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.streaming.batches import for_each_batch
 
@@ -33,7 +34,7 @@ class LiveTable:
     def run(self, rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
         """Start or resume following a stream of ``rows``, and return the result once the stream has stopped."""
         for_each_batch(rows, partial(self.add, warehouse=warehouse), warehouse, self.name, every).awaitTermination()
-        result = self._table(warehouse, self.name)
+        result = self._result(warehouse)
         if result.exists():
             return result.read()
         return self.summarize(self.tally(warehouse.spark.createDataFrame([], rows.schema)))
@@ -43,21 +44,22 @@ class LiveTable:
 
         The batch id is saved in the same step as the sums, so a batch that comes again after a stop is recognised.
         """
-        sums, result = self._table(warehouse, f"{self.name}_sums"), self._table(warehouse, self.name)
+        sums, result = GrowingTable(warehouse, Layer.LIVE, f"{self.name}_sums"), self._result(warehouse)
         saved = sums.snapshot()
         if saved is None:
-            result.replace(self.summarize(sums.replace(self.tally(batch), batch_id)))
+            sums.append(self.tally(batch), self._combine, batch_id)
+            result.record(self.summarize(sums.read()))
         elif batch_id < saved.batch_id:
             raise RuntimeError(f"{self.name} is ahead of its stream's checkpoint; restore the two together.")
         else:
             added = materialize(self.tally(batch))
             if batch_id > saved.batch_id:
-                sums.rewrite(added, lambda stored: self._combine(stored.unionByName(added)), batch_id)
-            result.replace_keys(self.summarize(sums.read_keys(added)), added)
-        warehouse.register(Layer.LIVE, self.name, result.snapshot())
+                sums.append(added, self._combine, batch_id)
+            result.record(self.summarize(self._combine(sums.read_matching(added.select(self.grain[0])))), added)
+        result.publish()
 
-    def _table(self, warehouse: Warehouse, name: str) -> VersionedTable:
-        return warehouse.table(Layer.LIVE, name, bucket_by=self.grain[0])
+    def _result(self, warehouse: Warehouse) -> KeyedLog:
+        return KeyedLog(warehouse, Layer.LIVE, self.name, self.grain[0])
 
     def _combine(self, tallies: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in tallies.columns if name not in self.grain]

@@ -54,7 +54,7 @@ def _sums_per_check(lines: DataFrame) -> DataFrame:
 
 
 def _verdicts_per_file(sums: DataFrame) -> DataFrame:
-    checks = with_verdict(sums.where(F.col("totals") > 0), F.col("total_value") - F.col("parts_value"))
+    checks = with_verdict(sums.where(F.col("totals") > 0), "total_value", F.col("parts_value"))
     return checks.groupBy("file_id", "ipcc_category_code").agg(
         F.count("*").alias("checks"), F.count_if(F.col("status") == codes.NOT_OK).alias("not_ok")
     )

@@ -56,11 +56,20 @@ class Workspace:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of ``data_dir`` as a stream of the files that are added to it."""
         stored_name, schema = TABLES[name]
-        if self.supplied_path(name) is None:
+        if (path := self.supplied_path(name)) is None:
             raise FileNotFoundError(f"There is no {stored_name}.parquet in {self.data_dir}.")
-        # A pattern matches a single file as well as a folder; a plain path would have to be a folder.
+        # A plain path has to be a folder. A pattern matches a single file, but would hide a folder's partitions.
         pattern = f"{escape_glob(self.data_dir)}/{{{stored_name}.parquet}}"
-        return _cleaned(file_stream(self.spark, files_per_batch).schema(schema).parquet(pattern), name)
+        source = pattern if Location(self.spark, path).is_file() else escape_glob(path)
+        rows = file_stream(self.spark, files_per_batch).schema(schema).parquet(source)
+        return _cleaned(rows.select(schema.names), name)
+
+    def fingerprint(self, name: str) -> str:
+        """Text that changes whenever a load or new files change an input table."""
+        snapshot = self._snapshot(name)
+        if snapshot.version > 1 or not snapshot.folders:
+            return f"version {snapshot.version}"
+        return Location(self.spark, snapshot.folders[0]).fingerprint()
 
     def sql(self, template: str) -> DataFrame:
         """Run a query that names its tables as ``{logical name}``."""

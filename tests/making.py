@@ -80,9 +80,9 @@ def series(series_id: int | None, values: dict, **changes) -> dict:
     return {"id": series_id, "emissions": emissions} | usual | changes
 
 
-def page(page_id: int, request_id: int, content: str | list[dict] | None) -> tuple:
+def page(page_id: int, request_id: int, content: str | list[dict] | None, page_no: int = 1) -> tuple:
     body = json.dumps({"data": content, "meta": {}}) if isinstance(content, list) else content
-    return page_id, request_id, 1, body
+    return page_id, request_id, page_no, body
 
 
 def corrupted(text: str, random: Random, junk: Sequence[str]) -> str:

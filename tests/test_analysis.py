@@ -6,7 +6,9 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crosstally import codes
@@ -181,3 +183,48 @@ def test_discovery_finds_planted_sums_among_errors_and_rare_items(spark, data_di
 def test_circular_sums_are_dropped_and_hierarchies_are_not_mixed():
     sums = hierarchy.consistent([(10, (1, 2)), (1, (10,)), (11, (3, 4)), (20, (10, 3)), (30, (20, 4, 5))])
     assert hierarchy.restated(sums) == {10: (1, 2), 11: (3, 4), 20: (1, 2, 3), 30: (5, 10, 11)}
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_discovery_takes_thousands_of_items_rare_parts_and_repeated_lines(spark, data_dir, copies):
+    random, lines = Random(4), []
+    totals = range(10, 5010 if copies == 1 else 20, 10)
+    for total in totals:
+        for area in range(40):
+            values = {total + part: random.uniform(1, 9) for part in ((1, 2, 3) if area < 9 else (1, 2))}
+            values[total] = sum(values.values())
+            lines += [line(item, value, area_code=area, year=total // 30) for item, value in values.items()]
+    write_tables(data_dir, fao_rows=archived(1, lines * copies))
+    assert discovered(spark, data_dir) == {total: {total + 1, total + 2, total + 3} for total in totals}
+
+
+@pytest.mark.parametrize("name", ["difference_quantiles", "difference_outliers"])
+def test_a_cell_with_many_values_on_both_sides_is_not_multiplied_out(spark, data_dir, monkeypatch, name):
+    draw = np.random.default_rng(0)
+    cw, fao = draw.normal(5, 0.3, 1000).round(3), draw.normal(5000, 200, 1000).round(1)
+    fao[:3] = -4000, 0, 900
+    write_tables(
+        data_dir,
+        countries=[(1, "AAA"), (2, "BBB")],
+        cw_items=[("Farming", "A", 1)],
+        fao_items=[(1, None, "A", 1)],
+        cw_data=[(1, "AAA" if i % 200 else "BBB", "Farming", "Mt", 2020 - (i > 990), v) for i, v in enumerate(cw)],
+        fao_data=[(1 if i % 333 < 332 else 2, 1, 2020 - (i > 990), "kt", v) for i, v in enumerate(fao)],
+    )
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(ds.dataset(path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    result = getattr(jobs, name)(spark, data_dir)
+    assert max(sizes) < 100_000
+    if name == "difference_outliers":
+        assert_same_rows(result, stated(name, data_dir))
+        return
+    pairs = stated("datasets_comparison_granular", data_dir).to_pandas().dropna(subset="relative_difference")
+    for (_, values), row in zip(pairs.groupby("year").relative_difference, sorted(result.collect()), strict=True):
+        assert row.n == len(values)
+        for level, found in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+            assert (values == found).any() and (values < found).mean() - 0.01 <= level <= (values <= found).mean() + 0.01

@@ -8,6 +8,10 @@ import pytest
 
 from crosstally.loads import jobs
 from crosstally.schemas import EXPORT_COLUMNS
+from crosstally.sources.csv_exports import EXPORT_FIELDS, unreadable_files
+from crosstally.sources.csv_files import parse_files
+from crosstally.storage.files import Location
+from crosstally.storage.scratch import materialize
 from crosstally.storage.warehouse import Layer
 from tests.making import HEADINGS, corrupted, csv_text, line, rows_of, upload, write_tables
 
@@ -41,22 +45,43 @@ UNREADABLE = {
     "code out of range": (csv_text([line(10**30, 1.0)]), 1, "Item Code is not a number"),
 }
 IDS = {case: number for number, case in enumerate([*READABLE, *UNREADABLE])}
+TEXTS = READABLE | {case: text for case, (text, _, _) in UNREADABLE.items()}
+
+
+@pytest.fixture(scope="module", params=["from a table", "from files"])
+def read(request, spark, tmp_path_factory):
+    """A function from texts to the lines of the readable ones and the defects of the others, by their numbers."""
+
+    def from_table(texts):
+        folder = write_tables(tmp_path_factory.mktemp("csv"), fao_uploads=[upload(*each) for each in enumerate(texts)])
+        return jobs.fao_csv_read(spark, folder), jobs.fao_unreadable_files(spark, folder)
+
+    def from_files(texts):
+        bucket = tmp_path_factory.mktemp("bucket")
+        for number, text in enumerate(texts):
+            (bucket / str(number)).write_bytes(text.encode())
+        lines = parse_files(spark, str(bucket), list(Location(spark, str(bucket)).files()))
+        lines = materialize(lines.withColumn("file_id", lines.file_name.cast("long")))
+        readable = lines.where("line_no > 0").join(unreadable_files(lines), "file_id", "left_anti")
+        results = readable.select("file_id", "line_no", *EXPORT_FIELDS), unreadable_files(lines)
+        return [rows.withColumnRenamed("file_id", "upload_id") for rows in results]
+
+    return from_table if request.param == "from a table" else from_files
 
 
 @pytest.fixture(scope="module")
-def cases_dir(tmp_path_factory):
-    texts = READABLE | {case: text for case, (text, _, _) in UNREADABLE.items()}
-    return write_tables(tmp_path_factory.mktemp("csv"), fao_uploads=[upload(IDS[c], text) for c, text in texts.items()])
+def cases(read):
+    return read(TEXTS.values())
 
 
 @pytest.fixture(scope="module")
-def lines_read(spark, cases_dir):
-    return rows_of(jobs.fao_csv_read(spark, cases_dir), "upload_id", "line_no", "domain_code", "item_code", "value")
+def lines_read(cases):
+    return rows_of(cases[0], "upload_id", "line_no", "domain_code", "item_code", "value")
 
 
 @pytest.fixture(scope="module")
-def defects(spark, cases_dir):
-    return {row.upload_id: row for row in jobs.fao_unreadable_files(spark, cases_dir).collect()}
+def defects(cases):
+    return {row.upload_id: row for row in cases[1].collect()}
 
 
 @pytest.mark.parametrize("case", READABLE)
@@ -73,7 +98,7 @@ def test_one_defect_leaves_out_the_whole_file(lines_read, defects, case):
     assert defects[IDS[case]].defect.startswith(defect)
 
 
-def test_any_text_survives_writing_and_reading(spark, data_dir):
+def test_any_text_survives_writing_and_reading(read):
     random = Random(5)
     pieces = ['"', '""', ",", "\n", "\r\n", "\\", '\\"', " ", "\t", "#", "a", "é", "😀", "NaN", "'", chr(0), chr(0xFFFF)]
     columns = ["domain_code", "area_name", "note"]
@@ -83,10 +108,19 @@ def test_any_text_survives_writing_and_reading(spark, data_dir):
         headings = random.sample([*HEADINGS], len(HEADINGS)) if number % 3 == 0 else [*HEADINGS]
         dialect = {"quoting": random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "lineterminator": "\r\n"[number % 2 :]}
         lines = [line(1, 1.0, **dict(zip(columns, each, strict=True))) for each in texts]
-        uploads.append(upload(number, csv_text(lines, headings, **dialect)))
+        uploads.append(csv_text(lines, headings, **dialect))
         expected += [(number, line_no, *(text or None for text in each)) for line_no, each in enumerate(texts, 1)]
-    result = jobs.fao_csv_read(spark, write_tables(data_dir, fao_uploads=uploads))
-    assert rows_of(result, "upload_id", "line_no", *columns) == expected
+    assert rows_of(read(uploads)[0], "upload_id", "line_no", *columns) == expected
+
+
+def test_quoted_line_breaks_survive_the_splitting_of_a_file(read, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "50k"})
+    notes = ["\n", 'a\n\n"b",\n', "plain", '"'] * 2600
+    notes[5] = "longer than a split\n" * 8000
+    # A quote inside an unquoted field opens nothing.
+    text = csv_text([line(1, 1.0, note=note) for note in notes]).replace("plain", 'pl"ain')
+    expected = [(number, note.replace("plain", 'pl"ain')) for number, note in enumerate(notes, 1)]
+    assert rows_of(read([text])[0], "line_no", "note") == expected
 
 
 def lines_by_python(records: str) -> list[tuple]:

@@ -109,7 +109,7 @@ def test_interrupted_merge_leaves_the_earlier_table_and_can_be_repeated(spark, d
     write_tables(data_dir, fao_rows=archived(2, [line(1, 2.0)]))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
-        patch.setattr(target, "merge_rows", lambda stored, *_: stored.where(F.raise_error("made-up outage").isNull()))
+        patch.setattr(target, "apply_changes", lambda rows, *_: rows.where(F.raise_error("made-up outage").isNull()))
         jobs.fao_bulk_merge(spark, data_dir, warehouse)
     assert rows_of(spark.table(warehouse.catalog_name(Layer.SOURCES, "fao_data")), "value") == [(1.0,)]
     assert log(warehouse, "fao_file_log", "file_id") == [(1,)]

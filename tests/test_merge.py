@@ -32,9 +32,10 @@ def merged_one_by_one(stored: list[dict], staged: list[dict]) -> list[dict]:
     return table
 
 
-@pytest.mark.parametrize("rows_per_task", [1, 1000])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 @pytest.mark.parametrize("seed", range(2))
-def test_outcome_does_not_depend_on_order_batches_or_repeats(spark, seed, rows_per_task):
+def test_outcome_does_not_depend_on_order_batches_or_repeats(spark, configure, seed, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     random = Random(seed)
     keys = [(number, year) for number in range(8) for year in (2019, 2020)]
     stored = [made_up_row(random, key, upload_timestamp_utc=day(50)) for key in random.choices(keys, k=10)]
@@ -46,7 +47,7 @@ def test_outcome_does_not_depend_on_order_batches_or_repeats(spark, seed, rows_p
 
     table = frame(spark, schemas.CW_DATA, stored)
     for batch in (deliveries[:4], deliveries[3:7], deliveries[7:] + deliveries[:1]):
-        table = materialize(merge_rows(table, frame(spark, STAGED, sum(batch, [])), MERGE_RULE, rows_per_task))
+        table = materialize(merge_rows(table, frame(spark, STAGED, sum(batch, [])), MERGE_RULE))
     expected = frame(spark, schemas.CW_DATA, merged_one_by_one(stored, sum(deliveries, [])))
     assert_same_rows(table.select(schemas.CW_DATA.names), expected)
 

@@ -1,7 +1,10 @@
 """Runs of several steps against a lasting warehouse."""
 
+import pytest
+
 from crosstally.loads import fao
-from crosstally.loads.jobs import fao_load
+from crosstally.loads.jobs import cw_load, fao_bulk_merge, fao_load
+from crosstally.models.jobs import datasets_comparison
 from crosstally.plans import jobs
 from crosstally.plans.incremental import CurrentComparison
 from crosstally.sources.csv_exports import archive_lines
@@ -9,7 +12,7 @@ from crosstally.storage.warehouse import Layer
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
-from tests.making import archived, day, line, rows_of, upload, write_tables
+from tests.making import archived, day, line, page, rows_of, series, upload, write_tables
 
 
 def test_models_are_published_by_layer_and_follow_later_loads(spark, data_dir, warehouse):
@@ -56,3 +59,59 @@ def test_untouched_countries_keep_their_files(spark, data_dir, warehouse):
     assert len(before & set(comparison.table.snapshot().folders.values())) == len(before) - 1 > 0
     refreshed = comparison.table.read().where("refreshed_at IS NOT NULL OR fao_value <> 1")
     assert rows_of(refreshed, "country_code", "fao_value", "refreshed_at") == [("C5", 2.0, day(1))]
+
+
+@pytest.fixture
+def rival_deliveries(data_dir):
+    """An upload and an archived file with the same id and one key in common, and a cw answer."""
+    keyless = line(None, 0.0)
+    return write_tables(
+        data_dir,
+        countries=[(124, "AAA"), (125, "BBB")],
+        cw_items=[("Energy", "A", 1)],
+        fao_items=[(1, None, "A", 1)],
+        cw_data=[(1, "AAA", "Energy", "Mt", 2020, 3.0), (2, "BBB", "Energy", "Mt", 2020, 3.0)],
+        fao_data=[(area, 1, 2020, "kt", 500.0) for area in (124, 125)],
+        fao_uploads=[upload(1, [line(1, 1000.0), line(1, 7000.0, area_code=125), keyless], day(10))],
+        fao_rows=archived(1, [keyless, line(1, 2000.0)], day(1)),
+        cw_requests=[(1, day(1), 2020, 2020)],
+        cw_pages=[page(1, 1, [series(2, {2020: 9.0})])],
+    )
+
+
+@pytest.mark.parametrize("loads, winner", [((fao_load, fao_bulk_merge), 2000.0), ((fao_bulk_merge, fao_load), 1000.0)])
+def test_the_later_load_wins_across_channels_and_both_stay_logged(spark, rival_deliveries, warehouse, loads, winner):
+    for load in loads:
+        table = load(spark, rival_deliveries, warehouse)
+    assert rows_of(table, "area_code", "value") == [(124, winner), (125, 7000.0)]
+    for log, column, expected in (("fao_file_log", "lines_read", (2, 3)), ("fao_quarantine", "line_no", (1, 3))):
+        entries = spark.table(warehouse.catalog_name(Layer.LOADING, log))
+        assert rows_of(entries, "channel", column) == list(zip(("archive", "upload"), expected))
+
+
+def test_refresh_catches_up_with_other_loads(spark, rival_deliveries, warehouse):
+    def refreshed():
+        table = jobs.comparison_incremental_refresh(spark, rival_deliveries, warehouse, runs=1)
+        return rows_of(table, "country_code", "cw_value", "fao_value")
+
+    assert refreshed() == [("AAA", 3.0, 2.0), ("BBB", 3.0, 0.5)]
+    fao_load(spark, rival_deliveries, warehouse)
+    assert refreshed() == [("AAA", 3.0, 2.0), ("BBB", 3.0, 7.0)]
+    cw_load(spark, rival_deliveries, warehouse)
+    current = CurrentComparison(Workspace(spark, rival_deliveries, warehouse)).table.read()
+    assert rows_of(current, "country_code", "cw_value") == [("AAA", 3.0), ("BBB", 9.0)]
+    assert_same_rows(current.drop("refreshed_at"), datasets_comparison(spark, rival_deliveries, warehouse))
+
+
+def test_descriptions_are_read_from_the_catalog_and_survive_a_rebuild(spark, rival_deliveries, warehouse):
+    dictionary = rows_of(jobs.model_catalog(spark, rival_deliveries, warehouse))
+    assert [row[:6] for row in dictionary[:3] + dictionary[10:12]] == [
+        ("datasets_comparison", 0, None, None, 2, True),
+        ("datasets_comparison", 1, "country_code", "string", 2, True),
+        ("datasets_comparison", 2, "year", "bigint", 2, False),
+        ("datasets_comparison", 10, "fao_yoy_difference", "double", 0, True),
+        ("datasets_comparison_overview", 0, None, None, 2, True),
+    ]
+    assert dictionary[-1][1:4] == (5, "rank_by_relative_difference", "bigint")
+    assert len({(row[0], row[-1]) for row in dictionary}) == 17
+    assert rows_of(jobs.model_catalog(spark, rival_deliveries, warehouse)) == dictionary

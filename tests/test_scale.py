@@ -8,34 +8,43 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from crosstally.catalog import JOBS
 from crosstally.loads.fao import MERGE_RULE
+from crosstally.loads.target import merge_into_target
 from crosstally.operators.merge import merge_rows
 from crosstally.statements import statement_names
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
-from tests.making import day, write_tables
+from tests.making import day, frame, write_tables
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_all_jobs_work_when_no_table_is_small_enough_to_broadcast(spark, data_dir, configure, monkeypatch):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    folder = write_tables(data_dir, **awkward_tables(seed=4))
+@pytest.fixture
+def written_plans(configure, monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer, path):
         plans.append(plan_of(writer._df))
         write(writer, path)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def test_all_jobs_work_when_no_table_is_small_enough_to_broadcast(spark, data_dir, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder, plans = write_tables(data_dir, **awkward_tables(seed=4)), written_plans
+
     def check(name):
         result = JOBS[name](spark, folder)
         plans.append(plan_of(result))
         if name in statement_names():
             assert_same_rows(result, stated(name, folder))
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     with ThreadPoolExecutor(5) as pool:
         outcomes = {name: pool.submit(check, name) for name in JOBS}
     assert {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()} == {}
@@ -99,5 +108,41 @@ def test_every_join_that_a_crowded_key_passes_through_is_split(spark, one_crowde
 def test_merge_splits_the_copies_of_a_crowded_key(spark, one_crowded_total):
     stored = Workspace(spark, one_crowded_total)["fao_data"]
     staged = stored.where("upload_timestamp_utc IS NOT NULL").selectExpr("*", "1L AS file_id")
-    joins = split_joins(merge_rows(stored, staged, MERGE_RULE, rows_per_task=1000))
-    assert sorted(join.split()[-1] for join in joins) == ["Inner", "LeftAnti"]
+    joins = split_joins(merge_rows(stored, staged, MERGE_RULE))
+    assert sorted(join.split()[-1] for join in joins) == ["LeftOuter", "LeftSemi"]
+
+
+def test_scoreboard_spreads_a_crowded_total(spark, one_crowded_total):
+    assert any("year" in join for join in split_joins(JOBS["data_quality_master"](spark, one_crowded_total)))
+
+
+def test_scoreboard_scans_each_fact_table_twice(spark, awkward_dir, written_plans):
+    plan = plan_of(JOBS["data_quality_master"](spark, awkward_dir))
+    assert (plan.count("fao_data.parquet"), plan.count("cw_data.parquet")) == (2, 2)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fao_transform",
+        "fao_bulk_merge",
+        "fao_first_load",
+        "fao_calculated_entries",
+        "fao_merge_report",
+        "fao_revision_history",
+        "fao_superseded_exports",
+    ],
+)
+def test_archive_is_scanned_twice(spark, awkward_dir, written_plans, name):
+    result = plan_of(JOBS[name](spark, awkward_dir))
+    assert "".join([*written_plans, result]).count("fao_rows.parquet") == 2
+
+
+def test_small_merge_shuffles_no_stored_row(spark, awkward_dir, warehouse, written_plans):
+    work = Workspace(spark, awkward_dir, warehouse)
+    staged = frame(spark, MERGE_RULE.schema, [(1, 1, 2020, "kt", 1.0, None, None, day(1))]).selectExpr("*", "1L file_id")
+    for _ in range(2):
+        merge_into_target(work, staged, MERGE_RULE)
+    assert "BroadcastHashJoin" in written_plans[-1]
+    # What is left to shuffle is the matched keys.
+    assert re.findall(r"- Exchange .*\n\W*(\w+)", written_plans[-1]) == ["HashAggregate"]

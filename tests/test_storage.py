@@ -1,5 +1,6 @@
 """Versioned tables, the catalog and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from crosstally.session import concurrently
 from crosstally.storage.files import Location
+from crosstally.storage.logs import FOLDED_AT_ONCE, KeyedLog
 from crosstally.storage.scratch import materialize, shared_folder, short_lived_steps
 from crosstally.storage.versioned import VersionedTable
-from crosstally.storage.warehouse import Layer
+from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 from tests.making import rows_of
 
@@ -79,6 +81,44 @@ def test_publishing_never_replaces_someone_elses_table(spark, warehouse):
     assert spark.table(warehouse.catalog_name(Layer.CORE, "theirs")).count() == 3
 
 
+def test_log_writes_only_its_batch_and_shows_the_last_entries_of_each_key(spark, warehouse):
+    log, written = KeyedLog(warehouse, Layer.LOADING, "made_up", "id"), []
+    for run in range(FOLDED_AT_ONCE + 1):
+        log.record(numbers(spark, 10 * run, 10 * run + 11, value=run), emptied=numbers(spark, run, run + 1))
+        written.append(log.table.snapshot().read(spark, [run + 1]).count())
+    log.publish()
+
+    assert written[1 : FOLDED_AT_ONCE - 1] + written[FOLDED_AT_ONCE:] == [12] * (FOLDED_AT_ONCE - 1)
+    assert len(log.table.snapshot().folders) == 2
+    expected = [(n, min(n // 10, FOLDED_AT_ONCE)) for n in (0, *range(FOLDED_AT_ONCE + 1, 10 * FOLDED_AT_ONCE + 11))]
+    assert rows_of(log.read()) == rows_of(spark.table(warehouse.catalog_name(Layer.LOADING, "made_up"))) == expected
+    assert rows_of(log.read(numbers(spark, 8, 11))) == [(9, 0), (10, 1)]
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_table_stays_readable_while_it_is_published_again(spark, warehouse, bucketed):
+    def publish(value):
+        if not bucketed:
+            return warehouse.publish_table(Layer.LIVE, "busy", numbers(spark, 9, value=value))
+        table = warehouse.table(Layer.LIVE, "busy", bucket_by="id")
+        table.replace(numbers(spark, 9, value=value))
+        return warehouse.register(Layer.LIVE, "busy", table.snapshot())
+
+    publish(0)
+    name = warehouse.catalog_name(Layer.LIVE, "busy")
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(lambda: [publish(value) for value in (1, 2, 3)])
+        while not writer.done():
+            assert spark.table(name).columns == ["id", "value"]
+    writer.result()
+    assert rows_of(spark.table(name)) == [(number, 3) for number in range(9)]
+
+
+def test_one_off_warehouse_is_removed_when_the_application_ends(spark):
+    root = Location(spark, Warehouse.one_off(spark).root)
+    assert root._files.cancelDeleteOnExit(root._path) and root._files.deleteOnExit(root._path)
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="cw_sector_dim"):
         Workspace(spark, tmp_path)["cw_items"]

@@ -3,20 +3,22 @@
 import os
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from crosstally.catalog import JOBS
-from crosstally.sources.csv_exports import watch_uploads
-from crosstally.storage.warehouse import Warehouse
+from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.streaming import deliveries, jobs, monitors
 from crosstally.streaming.batches import for_each_batch
-from crosstally.workspace import Workspace
+from crosstally.workspace import TABLES, Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
-from tests.making import archived, csv_text, day, line, rows_of, write_tables
+from tests.making import archived, csv_text, day, line, page, rows_of, series, write_tables
 
 STREAMED_TABLES = {
-    "cw_request_stream": ["cw_requests"],
+    "cw_request_stream": ["cw_requests", "cw_pages"],
+    "cw_page_stream": ["cw_pages"],
+    "fao_reupload_stream": ["fao_uploads"],
     "fao_arrival_stream": ["fao_uploads"],
     "comparison_stream": ["cw_data", "fao_data"],
     "export_reconciliation_stream": ["fao_rows"],
@@ -34,10 +36,10 @@ def test_stream_survives_a_crash_between_its_writes_and_its_checkpoint(spark, da
 
     register = Warehouse.register
 
-    def register_or_crash(self, layer, table, snapshot):
+    def register_or_crash(self, layer, table, *shown):
         if table in LAST_TABLES_OF_A_BATCH:
             raise OSError("made-up outage")
-        return register(self, layer, table, snapshot)
+        return register(self, layer, table, *shown)
 
     write_tables(data_dir, **{table: rows[1::2] for table, rows in streamed.items()})
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
@@ -93,8 +95,63 @@ def test_files_in_a_bucket_never_share_sums_and_a_late_one_overwrites_nothing(sp
 
     arrive("total.csv", day(100), line(6818, 30.0))
     arrive("part.csv", day(101), line(6991, 8.0))
-    deliveries.load_uploads(work, watch_uploads(spark, str(bucket))).awaitTermination()
+    deliveries.watch_bucket(work, str(bucket))
     arrive("late.csv", day(1), line(6818, 1.0), line(7, 7.0))
-    deliveries.load_uploads(work, watch_uploads(spark, str(bucket))).awaitTermination()
+    deliveries.watch_bucket(work, str(bucket))
 
     assert rows_of(work["fao_data"], "item_code", "value") == [(7, 7.0), (6818, 30.0), (6991, 8.0), (5000003, None)]
+
+
+def test_every_arrival_in_a_bucket_gets_an_outcome_and_corrections_are_compared(spark, tmp_path, warehouse):
+    bucket = tmp_path / "bucket"
+    (bucket / "_in 50%").mkdir(parents=True)
+
+    def arrive(name, uploaded_at, text):
+        (bucket / name).write_text(text)
+        os.utime(bucket / name, (uploaded_at.timestamp(),) * 2)
+
+    def watch():
+        log = jobs.fao_reupload_stream(spark, tmp_path, warehouse, bucket=str(bucket))
+        return rows_of(log, "file_name", "generation", "status", "added", "changed", "left_behind")
+
+    arrive("a.csv", day(1), csv_text([line(1, 1.0), line(2, 2.0), line(3, 3.0), line(4, 4.0)]))
+    arrive("_in 50%/_b.csv", day(1), csv_text([line(9, 9.0)]))
+    arrive("_in 50%/empty.csv", day(1), "")
+    others = [("_in 50%/_b.csv", 1, "loaded", *[None] * 3), ("_in 50%/empty.csv", 1, "unreadable", *[None] * 3)]
+    first = ("a.csv", 1, "loaded", None, None, None)
+    assert watch() == [*others, first]
+
+    arrive("a.csv", day(2), csv_text([line(1, 1.00001), line(2, 7.0), line(3, None), line(5, 5.0)]))
+    assert watch() == watch() == [*others, first, ("a.csv", 2, "loaded", 1, 2, 1)]
+    stored = rows_of(Workspace(spark, tmp_path, warehouse)["fao_data"], "item_code", "value")
+    assert stored == [(1, 1.00001), (2, 7.0), (3, None), (4, 4.0), (5, 5.0), (9, 9.0)]
+
+
+def test_an_answer_is_stored_only_while_it_is_whole(spark, data_dir, warehouse):
+    def land(*pages):
+        table = jobs.cw_page_stream(spark, write_tables(data_dir, cw_pages=pages), warehouse)
+        log = spark.table(warehouse.catalog_name(Layer.LOADING, "cw_request_log"))
+        return rows_of(table, "id", "value", "request_id", "pages"), dict(rows_of(log, "request_id", "status"))
+
+    stored = [(1, "AAA", "Energy", "Mt", 2020, 0.5), (3, "AAA", "Energy", "Mt", 2020, 0.3)]
+    write_tables(data_dir, cw_data=stored, cw_requests=[(n, day(n), 2020, 2020) for n in (1, 2)])
+    second = [series(number, {2020: 2.0}) for number in (1, 2, 3)]
+    assert land(page(1, 1, [series(1, {2020: 1.0})]), page(2, 2, second), page(9, 99, second)) == (
+        [(number, 2.0, 2, 1) for number in (1, 2, 3)],
+        {1: "loaded", 2: "loaded"},
+    )
+    assert land(page(3, 2, [], page_no=3)) == ([(1, 1.0, 1, 1), (3, 0.3, None, None)], {1: "loaded", 2: "held"})
+    assert land(page(4, 2, [series(4, {2020: 2.0})], page_no=2)) == (
+        [(number, 2.0, 2, 3) for number in (1, 2, 3, 4)],
+        {1: "loaded", 2: "loaded"},
+    )
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if "page" not in name and "reupload" not in name])
+def test_stream_reads_partitioned_tables(spark, awkward_dir, data_dir, name):
+    columns = {"cw_requests": "start_year", "cw_pages": "page_no", "fao_uploads": "bucket_name"}
+    for table, (stored_name, _) in TABLES.items():
+        partitioned_by = [columns.get(table, "year")] if table in STREAMED_TABLES[name] else None
+        rows = pq.read_table(f"{awkward_dir}/{stored_name}.parquet")
+        pq.write_to_dataset(rows, data_dir / f"{stored_name}.parquet", partitioned_by)
+    assert_same_rows(JOBS[name](spark, data_dir), stated(name, awkward_dir))
