@@ -51,12 +51,11 @@ RepeatFinder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``length`` words or bytes, with anchors of ``anchor``, and whether a first occurrence is spared."""
+    """Windows of ``length`` words or bytes, with anchors of ``anchor``."""
 
     length: int
     anchor: int
     of_words: bool
-    keep_first: bool
 
     def split(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable]:
         """A value for each word or byte, the bounds of these, and a function from their spans to spans of bytes."""
@@ -177,7 +176,7 @@ def _settled(excerpt: _Excerpt) -> _Excerpt:
 
 
 def _settle_late_copies(excerpts: Iterable[_Excerpt]) -> Iterator[_Excerpt]:
-    """Of equal excerpts in corpus order, the third and later are repeats, and tell a shard nothing new."""
+    """Of equal excerpts in corpus order, two go to the index. Later ones fare as the second and tell it nothing new."""
     copies: dict[bytes, int] = {}
     remembered = 0
     for excerpt in excerpts:
@@ -194,25 +193,19 @@ def _search(
     """Fill one shard after another with anchor groups and settle their repeats. Larger groups are dealt again."""
     shard: list[_Excerpt] = []
     filled = 0
-    for _, group in groupby(excerpts, itemgetter(0)):
-        distinct: dict[bytes, _Excerpt] = {}
-        copied, size = set(), 0
+    for _, same_anchor in groupby(excerpts, itemgetter(0)):
+        group, unsettled, size = _settle_late_copies(same_anchor), [], 0
         for excerpt in group:
             if (text := excerpt[4]) is None:
                 yield excerpt
-            elif text in distinct:
-                copied.add(text)
-                yield _settled(excerpt)
-            else:
-                distinct[text] = excerpt
-                if (size := size + len(text)) > group_bytes:
-                    break
-        if not windows.keep_first:
-            yield from (_settled(distinct[text]) for text in copied)
+                continue
+            unsettled.append(excerpt)
+            if (size := size + len(text)) > group_bytes:
+                break
         if size > group_bytes:
-            yield from _settle_late_copies(_single_windows(chain(distinct.values(), group), windows))
+            yield from _settle_late_copies(_single_windows(chain(unsettled, group), windows))
             continue
-        shard.extend(distinct.values())
+        shard.extend(unsettled)
         if (filled := filled + size) >= shard_bytes:
             yield from _repeats_in(shard, find)
             shard, filled = [], 0

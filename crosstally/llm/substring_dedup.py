@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, shard_bytes:
     kept. Null texts become empty, and those of under ``min_words`` stay. ``shard_bytes`` bounds the memory of a task
     and does not affect the result. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
-    windows = Windows(min_words, anchor=max(2 * min_words // 5, 1), of_words=True, keep_first=True)
+    windows = Windows(min_words, anchor=max(2 * min_words // 5, 1), of_words=True)
     located = locate_repeats(texts(docs), windows, partial(later_occurrences, min_words=min_words), shard_bytes)
     return map_rows(located, _rewrite, _RESULT)
 

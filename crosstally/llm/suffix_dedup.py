@@ -5,6 +5,7 @@ sorted: about one byte in 170. A second array sorts the text to the left of the
 anchors whose common extensions to the left and to the right add up to the threshold.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -39,7 +40,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
     become empty, and those of under ``min_bytes`` stay. ``shard_bytes`` bounds the memory of a task and does not affect
     the result. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
-    windows = Windows(min_bytes, _anchor_bytes(min_bytes), of_words=False, keep_first=False)
+    windows = Windows(min_bytes, _anchor_bytes(min_bytes), of_words=False)
     located = locate_repeats(texts(docs), windows, partial(all_occurrences, min_bytes=min_bytes), shard_bytes)
     return map_rows(located, _rewrite, _RESULT)
 
@@ -48,20 +49,19 @@ def all_occurrences(data: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tup
     """Byte spans that together cover exactly the strings of ``min_bytes`` that these texts have twice or more."""
     anchor_bytes = _anchor_bytes(min_bytes)
     anchors, starts, stops = _anchored_runs(data, bounds, min_bytes)
-    # Periodic text has an anchor in every period. Their surroundings are equal, so one of them is sorted for all.
-    first_with: dict[bytes, int] = {}
-    text, spans = data.tobytes(), zip(starts.tolist(), stops.tolist())
-    twins = np.fromiter((first_with.setdefault(text[a:b], i) for i, (a, b) in enumerate(spans)), np.int64, len(anchors))
-    copies = np.bincount(twins, minlength=len(anchors))
-    is_copied, is_sorted = copies[twins] > 1, copies > 0
+    # Periodic text has an anchor in every period. Their surroundings are equal, so two of them are sorted for all.
+    text, seen, is_sorted = data.tobytes(), Counter(), np.empty(len(anchors), bool)
+    for run, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
+        seen[surroundings := text[start:stop]] += 1
+        is_sorted[run] = seen[surroundings] <= 2
 
     at = anchors[is_sorted]
     rightwards = Suffixes(data, at, stops[is_sorted] - at)
     leftwards = Suffixes(data[::-1], len(data) - at, at - starts[is_sorted])
     left, right = _longest_extensions(leftwards, rightwards, anchor_bytes, min_bytes)
     return (
-        np.concatenate([starts[is_copied], (at - left)[right > 0]]),
-        np.concatenate([stops[is_copied], (at + right)[right > 0]]),
+        np.concatenate([starts[~is_sorted], (at - left)[right > 0]]),
+        np.concatenate([stops[~is_sorted], (at + right)[right > 0]]),
     )
 
 
