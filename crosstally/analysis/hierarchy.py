@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally import codes
@@ -20,6 +20,8 @@ from crosstally.storage.scratch import materialize
 
 LEAST_AGREEMENT = 0.25
 LEAST_MATCHES = 10
+# An unrelated item can look like the best first part by chance, so each total is searched from so many first parts.
+OPENINGS = 3
 
 _OBSERVATION = ["file_id", "area_code", "year"]
 # The largest gap that is within the tolerance once rounded.
@@ -32,7 +34,7 @@ _LEAST_GAIN = 1e-3
 Sum = tuple[int, tuple[int, ...]]
 
 
-def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES) -> DataFrame:
+def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES, openings: int = OPENINGS) -> DataFrame:
     """One row per total and part, for the sums that hold in ``least_matches`` observations and a quarter of all.
 
     ``part_level`` is 1 if the part is a total itself and else 2. ``observations`` counts those in which the total
@@ -40,10 +42,10 @@ def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES) -> DataFrame:
     are the draft of a dimension, are fetched to be put in their most natural form.
     """
     observations = materialize(_observations(lines))
-    evidence = _evidence(observations, _search(observations))
+    evidence = _evidence(observations, _search(observations, openings))
     convincing = evidence.where(f"matches >= greatest({least_matches}, {LEAST_AGREEMENT} * observations)").collect()
     # Two items that are always equal match equally well either way; the higher code is then taken for the total.
-    convincing.sort(key=lambda row: (row.matches, row.total), reverse=True)
+    convincing.sort(key=lambda row: (row.matches, row.total, -len(row.parts), row.parts), reverse=True)
     sums = restated(consistent([(row.total, tuple(row.parts)) for row in convincing]))
 
     drafted = {"total": pa.array(list(sums), pa.int64()), "parts": pa.array(sums.values(), pa.list_(pa.int64()))}
@@ -123,52 +125,62 @@ def _gaps(observations: DataFrame, sums: DataFrame) -> DataFrame:
     return reported.where(F.abs("reported") > _SLACK).join(sums, "total").withColumn("gap", left_over)
 
 
-def _search(observations: DataFrame) -> DataFrame:
-    """``total, parts`` for every item, once no move lowers the cost of its gaps any more."""
+def _search(observations: DataFrame, openings: int) -> DataFrame:
+    """``total, parts`` where each search ends: when no move lowers the cost of its gaps any more."""
+    items = observations.select(F.explode(F.map_keys("figures")).alias("total")).distinct()
+    best_first = Window.partitionBy("total").orderBy(F.desc("cautious"))
     searches = materialize(
-        observations.select(F.explode(F.map_keys("figures")).alias("total"))
-        .distinct()
-        .selectExpr("total", "cast(array() AS array<bigint>) AS parts", "true AS is_cautious", "true AS is_active")
+        _moves(observations, materialize(items.selectExpr("total", "cast(array() AS array<bigint>) AS parts")))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= openings)
+        .selectExpr("total", "array(cautious.item) AS parts", "true AS is_cautious", "true AS is_active")
+    )
+    stays_cautious = F.col("is_cautious") & (F.col("cautious.gain") > _LEAST_GAIN)
+    item = F.when(stays_cautious, F.col("cautious.item")).when(F.col("bold.gain") > _LEAST_GAIN, F.col("bold.item"))
+    parts = (
+        F.when(item.isNull(), F.col("parts"))
+        .when(F.array_contains("parts", item), F.array_remove("parts", item))
+        .otherwise(F.sort_array(F.array_append("parts", item)))
     )
     while not (active := searches.where("is_active")).isEmpty():
-        stays_cautious = F.col("is_cautious") & (F.col("cautious.gain") > _LEAST_GAIN)
-        item = F.when(stays_cautious, F.col("cautious.item")).when(F.col("bold.gain") > _LEAST_GAIN, F.col("bold.item"))
-        parts = F.when(item.isNull(), F.col("parts")).when(F.array_contains("parts", item), F.array_remove("parts", item))
+        moves = _moves(observations, active).groupBy("total", "parts")
+        best = moves.agg(F.max("cautious").alias("cautious"), F.max("bold").alias("bold"))
+        # Searches that meet go on as one.
         searches = materialize(
-            searches.join(_best_moves(observations, active), "total", "left").select(
-                "total",
-                parts.otherwise(F.sort_array(F.array_append("parts", item))).alias("parts"),
-                stays_cautious.alias("is_cautious"),
-                item.isNotNull().alias("is_active"),
-            )
+            searches.join(best, ["total", "parts"], "left")
+            .select("total", parts.alias("parts"), stays_cautious.alias("is_cautious"), item.alias("item"))
+            .groupBy("total", "parts")
+            .agg(F.bool_or("is_cautious").alias("is_cautious"), (F.count("item") > 0).alias("is_active"))
         )
     return searches.where(F.size("parts") > 0).select("total", "parts")
 
 
-def _best_moves(observations: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per total, the ``gain`` and ``item`` of the best ``cautious`` move and of the best ``bold`` one."""
+def _moves(observations: DataFrame, sums: DataFrame) -> DataFrame:
+    """Per sum and item that could join or leave it, that ``item`` with its ``gain`` as a ``cautious`` and a ``bold`` move."""
 
     def overshoots(gap: Column) -> Column:
         return (gap * F.signum("reported") < -_SLACK).cast("int")
 
-    def best(gain: Column) -> Column:
-        return F.max(F.struct(F.round(F.nanvl(gain, F.lit(0.0)), 4).alias("gain"), "item"))
+    def move(gain: Column) -> Column:
+        return F.struct(F.round(F.nanvl(gain, F.lit(0.0)), 4).alias("gain"), "item")
 
     gap, value = F.col("gap"), F.col("value")
     new_gap = gap + F.when(F.array_contains("parts", F.col("item")), value).otherwise(-value)
-    moves = (
-        _gaps(observations, sums)
-        .select("total", "parts", "reported", "gap", F.explode("figures").alias("item", "value"))
+    # Numbered, the sums need not carry their parts through the aggregation.
+    numbered = sums.select("total", "parts", F.xxhash64("parts").alias("number"))
+    gains = (
+        _gaps(observations, numbered)
+        .select("total", "number", "parts", "reported", "gap", F.explode("figures").alias("item", "value"))
         .where("item <> total")
-        .groupBy("total", "item")
+        .groupBy("total", "number", "item")
         .agg(
             F.sum(F.log((F.abs(gap) + _SLACK) / (F.abs(new_gap) + _SLACK))).alias("closed"),
             F.sum(overshoots(gap) - overshoots(new_gap)).alias("mended"),
         )
     )
     closed = F.col("closed")
-    return moves.groupBy("total").agg(
-        best(closed + _OVERSHOOT_COST * F.col("mended")).alias("cautious"), best(closed).alias("bold")
+    return gains.join(numbered, ["total", "number"]).select(
+        "total", "parts", move(closed + _OVERSHOOT_COST * F.col("mended")).alias("cautious"), move(closed).alias("bold")
     )
 
 
