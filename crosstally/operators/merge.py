@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from crosstally.operators.joins import attach
+from crosstally.operators.joins import attach, fits_broadcast
 from crosstally.storage.scratch import materialize
 
 UPDATED_AT = "upload_timestamp_utc"
@@ -80,7 +80,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Dat
     """:func:`merge_rows` for written :func:`net_changes`, whose size Spark therefore knows.
 
     Unlike a full join, these joins can be broadcast, so a small batch shuffles no stored row but the keys it matches.
-    For a large one, adaptive execution can split the copies of a crowded key.
+    For a large one, adaptive execution splits the copies of a crowded key in one join, and the other sees only one.
     """
     keys = list(rule.keys)
     no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
@@ -94,8 +94,10 @@ def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Dat
 
     sent = changes.withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
     updated = attach(stored.withColumns(no_origin), sent, keys, "left").selectExpr(*keys, *map(merged, rule.payload))
-    matched_keys = attach(stored.select(keys), changes.select(keys), keys, "left_semi").distinct()
-    return updated.unionByName(changes.join(matched_keys, keys, "left_anti"))
+    stored_keys = stored.select(keys)
+    if fits_broadcast(changes):
+        stored_keys = stored_keys.join(changes, keys, "left_semi")
+    return updated.unionByName(changes.join(stored_keys.distinct(), keys, "left_anti"))
 
 
 def _sent_before(at: str, by: str) -> str:

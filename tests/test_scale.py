@@ -108,11 +108,13 @@ def test_every_join_that_a_crowded_key_passes_through_is_split(spark, one_crowde
 def test_merge_splits_the_copies_of_a_crowded_key(spark, one_crowded_total):
     stored = Workspace(spark, one_crowded_total)["fao_data"]
     staged = stored.where("upload_timestamp_utc IS NOT NULL").selectExpr("*", "1L AS file_id")
-    joins = split_joins(merge_rows(stored, staged, MERGE_RULE))
-    assert sorted(join.split()[-1] for join in joins) == ["LeftOuter", "LeftSemi"]
+    merged = merge_rows(stored, staged, MERGE_RULE)
+    assert [join.split()[-1] for join in split_joins(merged)] == ["LeftOuter"]
+    # The only other join takes the stored keys after they are made distinct.
+    assert set(re.findall(r"Left\w+", plan_of(merged))) == {"LeftOuter", "LeftAnti"}
 
 
-def test_scoreboard_spreads_a_crowded_total(spark, one_crowded_total):
+def test_scoreboard_spreads_a_crowded_total(spark, one_crowded_total, many_partitions):
     assert any("year" in join for join in split_joins(JOBS["data_quality_master"](spark, one_crowded_total)))
 
 
