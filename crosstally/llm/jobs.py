@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm import policies
-from crosstally.llm.corpus import read_documents, read_table, texts
+from crosstally.llm.corpus import read_documents, read_table
 from crosstally.llm.decontamination import contamination
-from crosstally.llm.expressions import term_count, words
+from crosstally.llm.expressions import words
 from crosstally.llm.jaccard_join import similarity_classes
 from crosstally.llm.license_scan import find_notices
 from crosstally.llm.lm_scoring import score_documents, train_language_model
@@ -48,30 +48,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, where it has the base licence phrases, all its licence labels, and its best match."""
-    docs = read_documents(spark, data_dir)
     templates = _constant_rows(spark, policies.BASE_LICENSE_PHRASES + policies.LICENSE_NOTICES, "label", "text")
-    is_base = F.col("label").isin([label for label, _ in policies.BASE_LICENSE_PHRASES]) & (F.size("exact_starts") > 0)
-    found = (
-        find_notices(docs, templates)
-        .groupBy("doc_id")
-        .agg(
-            F.flatten(F.collect_list(F.when(is_base, F.col("exact_starts")))).alias("base_starts"),
-            _listed(F.collect_set(F.when(is_base, F.col("label")))).alias("base_labels"),
-            _listed(F.collect_set("label")).alias("labels"),
-            F.max("score").alias("score"),
-        )
-        .select(
-            "doc_id",
-            F.size("base_starts").cast("long").alias("n_base"),
-            F.array_min("base_starts").alias("first_word"),
-            F.array_max("base_starts").alias("last_word"),
-            "base_labels",
-            "labels",
-            "score",
-        )
+    base_phrases = [phrase for _, phrase in policies.BASE_LICENSE_PHRASES]
+    base = F.filter("notices", lambda notice: notice.template.isin(base_phrases) & (F.size(notice.exact_starts) > 0))
+    starts = F.flatten(base.exact_starts)
+    return find_notices(read_documents(spark, data_dir), templates).select(
+        "doc_id",
+        "n_words",
+        F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        _listed(base.label).alias("base_labels"),
+        _listed(F.col("notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
-    sizes = texts(docs).select("doc_id", term_count(F.col("text")).alias("n_words"))
-    return sizes.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +104,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(strings: Column) -> Column:
-    return F.array_join(F.sort_array(strings), ",")
+    return F.array_join(F.sort_array(F.array_distinct(strings)), ",")
 
 
 def _constant_rows(spark: SparkSession, rows: tuple[tuple[str, ...], ...], *names: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Every rolling k-gram of a document is hashed and joined to the places where a template has the same hash. Each hit votes
 for a diagonal: its position in the document minus its position in the template. A verbatim notice puts all its votes on
 one diagonal; each added or missing word moves the rest to a neighbouring one, so neighbours are merged into a span. The
-span is verified on the words that its votes carry, which spares a shuffle of the texts. Only built-in functions are
-used.
+span is verified on the words that its votes carry, so the texts are read once and only the votes are shuffled, once.
+Only built-in functions are used.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,16 +17,16 @@ from crosstally.llm.expressions import covered_length, indices, terms
 def find_notices(
     docs: DataFrame, templates: DataFrame, gram_words: int = 3, max_drift: int = 4, min_score: float = 0.8
 ) -> DataFrame:
-    """The spans of ``docs`` that match one of the ``templates`` (``label, text``), in lower-cased words.
+    """``doc_id, n_words, notices`` for every document: its spans that match one of the ``templates`` (``label, text``).
 
-    Returns ``doc_id, label, template, start, stop, score, exact_starts``. ``start`` and ``stop`` count words from 0.
+    A notice has ``start, stop, label, template, score, exact_starts``, and places count lower-cased words from 0.
     ``score`` is the share of the template's words that the span has, in runs of ``gram_words`` or more; a shorter
     template must be there whole. Diagonals at most ``max_drift`` apart form one span, which is reported if it reaches
     ``min_score``. ``exact_starts`` lists where in the span the template stands word for word.
 
     Templates do not compete: if several fit one place, all are reported. Repeated templates count once, and those
-    without a label or words are ignored. Documents without a notice, such as null and empty ones, have no row. Odd
-    rows are treated as :mod:`crosstally.llm.corpus` says.
+    without a label or words are ignored. Null and empty texts have no words and no notices. Odd rows are treated as
+    :mod:`crosstally.llm.corpus` says.
     """
     worded = (
         templates.select("label", terms(F.col("text")).alias("words"))
@@ -38,25 +38,36 @@ def find_notices(
     gram_sizes = sorted(k for (k,) in worded.select(own_k).distinct().collect()) or [gram_words]
     template_grams = (
         _grams(worded, gram_sizes)
-        .where(F.col("k") == own_k)
+        .where((F.col("k") == own_k) & (F.col("position") + own_k <= F.col("template_words")))
         .withColumnsRenamed({"position": "template_position", "gram": "template_gram"})
-        .drop("k")
     )
-    votes = _grams(texts(docs).select("doc_id", terms(F.col("text")).alias("words")), gram_sizes).join(
-        broadcast_if_small(template_grams), "gram_hash"
+    split = texts(docs).select("doc_id", terms(F.col("text")).alias("words"))
+    # A first gram stays even if it matches nothing, and carries its document to the result.
+    opens_document = (F.col("position") == 0) & (F.col("k") == gram_sizes[0])
+    votes = (
+        _grams(split.withColumn("n_words", F.size("words").cast("long")), gram_sizes)
+        .join(broadcast_if_small(template_grams.drop("k")), "gram_hash", "left")
+        .where(F.col("label").isNotNull() | opens_document)
+    )
+    notice = F.struct("start", "stop", "label", "template", "score", "exact_starts")
+    return (
+        _spans(_diagonals(votes.repartition("doc_id")), max_drift)
+        .groupBy("doc_id", "n_words")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("score") >= min_score, notice))).alias("notices"))
     )
-    return _spans(_diagonals(votes), max_drift).where(F.col("score") >= min_score)
 
 
 def _grams(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace ``words`` by one row for each run of ``k`` of them, for every ``k`` of ``sizes``."""
+    """Replace ``words`` by a row for each position and ``k`` of ``sizes``, with the next ``k`` words or all that are left.
+
+    Position 0 is there even without words.
+    """
     position, k = F.col("position"), F.col("k")
     gram = [F.when(k > offset, F.get("words", position + offset)) for offset in range(max(sizes))]
     return (
-        rows.withColumn("position", F.explode(indices(F.size("words"))))
+        rows.withColumn("position", F.explode(indices(F.greatest(F.size("words"), F.lit(1)))))
         .withColumn("k", F.explode(F.lit(sizes)))
-        .where(position + k <= F.size("words"))
-        .withColumns({"gram_hash": F.xxhash64(*gram), "gram": F.concat_ws(" ", *gram)})
+        .withColumns({"gram_hash": F.xxhash64(k, *gram), "gram": F.concat_ws(" ", *gram)})
         .drop("words")
     )
 
@@ -66,7 +77,7 @@ def _diagonals(votes: DataFrame) -> DataFrame:
     place = F.col("template_position")
     part = F.struct(place.alias("start"), (place + F.col("k")).alias("stop"))
     return votes.groupBy(
-        "doc_id", "label", "template", "template_words", "k", (F.col("position") - place).alias("diagonal")
+        "doc_id", "n_words", "label", "template", "template_words", "k", (F.col("position") - place).alias("diagonal")
     ).agg(
         F.min("position").alias("start"),
         F.max(F.col("position") + F.col("k")).alias("stop"),
@@ -81,12 +92,11 @@ def _spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
     return (
         diagonals.withColumn("opens_span", opens_span)
         .withColumn("span", F.count_if("opens_span").over(in_order))
-        .groupBy("doc_id", "label", "template", "template_words", "span")
+        .groupBy("doc_id", "n_words", "label", "template", "template_words", "span")
         .agg(
             F.min("start").cast("long").alias("start"),
             F.max("stop").cast("long").alias("stop"),
             (covered_length(F.flatten(F.collect_set("confirmed"))) / F.col("template_words")).alias("score"),
             F.sort_array(F.collect_list(F.when(is_verbatim, F.col("diagonal").cast("long")))).alias("exact_starts"),
         )
-        .drop("template_words", "span")
     )

@@ -5,14 +5,18 @@ import pytest
 
 from crosstally.llm.license_scan import find_notices
 from tests.llm import brute_force
-from tests.llm.making import as_corpus, documents, odd_rows, table
+from tests.llm.making import as_corpus, by_id, documents, odd_rows, table
 
 # A made-up notice of 20 words.
 NOTICE = "you may copy and share this little text as long as the name of its maker stays on every copy"
 
 
+def scanned(spark, rows, templates):
+    return find_notices(documents(spark, rows), table(spark, templates, label="string", text="string"))
+
+
 def notices(spark, rows, templates):
-    return find_notices(documents(spark, rows), table(spark, templates, label="string", text="string")).collect()
+    return scanned(spark, rows, templates).selectExpr("doc_id", "inline(notices)").collect()
 
 
 def test_verbatim_places_equal_brute_force(spark):
@@ -48,6 +52,14 @@ def test_neighbouring_diagonals_are_merged_and_distant_ones_are_not(spark):
     ]
 
 
+def test_every_document_has_one_row_with_its_length(spark):
+    rows = [(1, NOTICE), (2, f"{NOTICE} or {NOTICE}"), (3, "you may"), *odd_rows()]
+    result = by_id(scanned(spark, rows, [("share", NOTICE)]))
+    assert {i: (row.n_words, len(row.notices)) for i, row in result.items()} == {
+        i: (len(brute_force.terms(text)), text.count(NOTICE)) for i, text in as_corpus(rows).items()
+    }
+
+
 @pytest.mark.parametrize("rows, templates", [([], [("share", NOTICE)]), ([(1, NOTICE)], [])])
 def test_empty_tables(spark, rows, templates):
-    assert notices(spark, rows, templates) == []
+    assert scanned(spark, rows, templates).collect() == [(1, 20, [])] * len(rows)
