@@ -1,35 +1,30 @@
-"""Finding benchmark passages in training documents with a positional inverted index.
+"""Finding benchmark passages in training documents, by phrase search in :mod:`crosstally.llm.positional_index`.
 
-The index is a table of postings ``(term, doc_id, position)``. For each phrase, the postings of its rarest term say
-where it could start. These starts are intersected with the offset-adjusted postings of the next rarest terms, and the
-few that remain are checked against the document word by word. Only the postings of those rare terms are ever stored or
-shuffled, however frequent the other words are. Only built-in functions are used.
+The texts are read once, to index the words that the benchmark uses. Only built-in functions are used.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.corpus import broadcast_if_small, texts
-from crosstally.llm.expressions import covered_length, indices, let, term_count, terms
-from crosstally.storage.scratch import materialize
+from crosstally.llm.expressions import covered_length, indices, let, terms
+from crosstally.llm.positional_index import PositionalIndex
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in so many is hit.
 CONTAMINATED_ONE_IN = 20
-PROBED_TERMS = 3
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """``doc_id, n_words, n_hit, item_ids, contaminated`` for every document.
 
-    A word is hit if it lies in a match of one of the :func:`benchmark_phrases`; ``item_ids`` are the distinct items
-    with a match, in ascending order. An item without an id hits words but is not listed. A null or empty text has no
-    words and is clean, as is everything if the benchmark is empty. Odd rows are treated as
-    :mod:`crosstally.llm.corpus` says.
+    A word is hit if it lies in a match of one of the :func:`benchmark_phrases`, whose words may be ``slop`` places out
+    of line. ``item_ids`` are the distinct items with a match, in ascending order. An item without an id hits words but
+    is not listed, and a repeated item counts once. A null or empty text has no words and is clean, as is everything if
+    the benchmark is empty. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
-    corpus = texts(docs)
+    index = PositionalIndex.build(docs, benchmark.select(F.explode(terms(F.col("text"))).alias("term")))
     hits = (
-        _matches(corpus, benchmark_phrases(benchmark, window), slop)
+        index.search(benchmark_phrases(benchmark, window), slop)
         .groupBy("doc_id")
         .agg(
             covered_length(F.collect_set(F.struct("start", "stop"))).alias("n_hit"),
@@ -38,23 +33,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     )
     n_hit = F.col("n_hit")
     return (
-        corpus.select("doc_id", term_count(F.col("text")).alias("n_words"))
+        index.lengths()
         .join(hits, "doc_id", "left")
         .withColumns({"n_hit": F.coalesce(n_hit, F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())})
         .withColumn("contaminated", (n_hit > 0) & (CONTAMINATED_ONE_IN * n_hit >= F.col("n_words")))
     )
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
-    """``doc_id, start, stop, phrase, item_ids, exact`` for every occurrence of one of the :func:`benchmark_phrases`.
-
-    With a ``slop`` of 0 these are the exact phrase matches. Otherwise each word may stand up to ``slop`` places from
-    where the phrase's rarest word expects it, and ``exact`` tells the two kinds apart. ``start`` and ``stop`` are the
-    expected extent, in words from 0, as far as it is inside the document.
-    """
-    return _matches(texts(docs), benchmark_phrases(benchmark, window), slop)
-
-
 def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Each distinct run of ``window`` words of the items (``item_id, text``) as ``phrase, item_ids``.
 
@@ -62,76 +47,9 @@ def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     """
 
     def runs(words: Column) -> Column:
-        count = F.least(F.size(words), F.greatest(F.size(words) - window + 1, F.lit(1)))
-        return F.transform(indices(count), lambda start: F.slice(words, start + 1, window))
+        length = F.least(F.size(words), F.lit(window))
+        starts = indices(F.least(F.size(words), F.size(words) - length + 1))
+        return F.transform(starts, lambda start: F.transform(indices(length), lambda offset: words[start + offset]))
 
     phrases = benchmark.select("item_id", F.explode(let(terms(F.coalesce("text", F.lit(""))), runs)).alias("phrase"))
     return phrases.groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-
-
-def postings(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``term, doc_id, position`` for every occurrence of a ``term`` of ``wanted``."""
-    tokens = corpus.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
-    return tokens.join(broadcast_if_small(wanted.select("term").distinct()), "term", "left_semi")
-
-
-def _matches(corpus: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-    phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
-    probes = materialize(_rarest_terms(corpus, phrases))
-    index = materialize(postings(corpus, probes))
-    candidates = materialize(
-        _intersect(index, probes, slop)
-        .join(broadcast_if_small(phrases), "phrase_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "phrase", "item_ids")).alias("candidates"))
-    )
-    confirmed = let(terms(F.col("text")), lambda words: _confirm(words, F.col("candidates"), slop))
-    return corpus.join(candidates, "doc_id").select("doc_id", F.inline(confirmed))
-
-
-def _rarest_terms(corpus: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrase_id, rank, term, offset`` of the words of each phrase that are rarest in the whole corpus."""
-    places = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    frequencies = postings(corpus, places).groupBy("term").count()
-    by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = places.join(frequencies, "term", "left").withColumn("rank", F.row_number().over(by_rarity))
-    return ranked.where(F.col("rank") <= PROBED_TERMS).drop("count")
-
-
-def _intersect(index: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
-    """``doc_id, phrase_id, start`` wherever the posting lists of all of a phrase's probes agree on a start."""
-    listed = probes.groupBy("phrase_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "term", "offset"))).alias("probes")
-    )
-    rarest = F.col("probes")[0]
-    starts = index.join(broadcast_if_small(listed.withColumn("term", rarest.term)), "term").withColumn(
-        "start", F.col("position") - rarest.offset
-    )
-    nearby = index.withColumn("position", F.explode(F.sequence(F.col("position") - slop, F.col("position") + slop)))
-    for rank in range(1, PROBED_TERMS):
-        probe = F.coalesce(F.get("probes", rank), rarest)
-        expected = starts.withColumns({"term": probe.term, "position": F.col("start") + probe.offset})
-        starts = expected.join(nearby, ["doc_id", "position", "term"], "left_semi")
-    return starts.select("doc_id", "phrase_id", "start")
-
-
-def _confirm(words: Column, candidates: Column, slop: int) -> Column:
-    """The candidates that have every word in place, as the structs that :func:`find_matches` returns."""
-
-    def stands_near(term: Column, position: Column) -> Column:
-        return F.exists(F.sequence(position - slop, position + slop), lambda at: F.get(words, at).eqNullSafe(term))
-
-    def is_match(found: Column) -> Column:
-        return F.forall(indices(F.size(found.phrase)), lambda i: stands_near(found.phrase[i], found.start + i))
-
-    def described(found: Column) -> Column:
-        start, stop = F.greatest(found.start, F.lit(0)), F.least(found.start + F.size(found.phrase), F.size(words))
-        return F.struct(
-            start.cast("long").alias("start"),
-            stop.cast("long").alias("stop"),
-            F.array_join(found.phrase, " ").alias("phrase"),
-            found.item_ids.alias("item_ids"),
-            (F.slice(words, start + 1, stop - start) == found.phrase).alias("exact"),
-        )
-
-    return F.transform(F.filter(candidates, is_match), described)

@@ -7,14 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-# ASCII letters and digits, and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits.
+_TERM_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
 def words(text: Column) -> Column:
@@ -23,13 +22,17 @@ def words(text: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The words as they are searched for: without ASCII punctuation, and with A to Z in lower case."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(TERM), 0)
+    """The words as they are searched for: without ASCII punctuation, and with A to Z in lower case.
 
+    One translation and a split at spaces take a third of the time of a regular expression.
+    """
+    spaced = F.translate(text, ascii_uppercase + _TERM_SEPARATORS, ascii_lowercase + " " * len(_TERM_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
-def term_count(text: Column) -> Column:
-    """The number of :func:`terms`."""
-    return F.regexp_count(text, F.lit(TERM)).cast("long")
+
+def shifted(values: Column, places: int) -> Column:
+    """An array without its first ``places`` elements."""
+    return F.slice(values, places + 1, F.size(values))
 
 
 def indices(count: Column) -> Column:

@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from crosstally.llm.decontamination import contamination, find_matches
+from crosstally.llm.decontamination import benchmark_phrases, contamination
+from crosstally.llm.positional_index import PositionalIndex
 from tests.llm import brute_force
 from tests.llm.making import as_corpus, by_id, documents, edited, odd_rows, prose, table
 
@@ -28,9 +29,23 @@ def test_equals_brute_force(spark):
 
 def test_proximity_matches_allow_moved_words(spark):
     texts = ["x red green blue gold", "red green x blue gold", "red blue green gold", "red x x x green blue gold"]
-    docs, items = documents(spark, list(enumerate(texts))), benchmark(spark, [(1, "red green blue gold")])
-    matches = find_matches(docs, items, slop=1).select("doc_id", "start", "stop", "exact").collect()
-    assert sorted(matches) == [(0, 1, 5, True), (1, 0, 4, False), (2, 0, 4, False)]
+    index = PositionalIndex.build(documents(spark, list(enumerate(texts))))
+    phrases = benchmark_phrases(benchmark(spark, [(1, "red green blue gold")]))
+    matches = index.search(phrases, slop=1).select("doc_id", "start", "stop", "exact").collect()
+    assert sorted(matches) == [(0, 1, 5, True), (1, 0, 5, False), (2, 0, 4, False)]
+
+
+def test_a_stored_index_of_all_terms_serves_any_later_search(spark, tmp_path):
+    rows = [(1, "One, two; THREE two three"), (2, None), (3, "three two")]
+    PositionalIndex.build(documents(spark, rows)).postings.write.parquet(path := str(tmp_path / "index"))
+    index = PositionalIndex(spark.read.parquet(path))
+    assert sorted(index.lengths().collect()) == [(1, 5), (2, 0), (3, 2)]
+    found = index.search(benchmark_phrases(benchmark(spark, [(7, "two three"), (8, "one"), (9, "two four")])))
+    assert sorted(found.select("doc_id", "start", "stop", "item_ids").collect()) == [
+        (1, 0, 1, [8]),
+        (1, 1, 3, [7]),
+        (1, 3, 5, [7]),
+    ]
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
