@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.corpus import one_row_per_document
-from crosstally.llm.expressions import WORD, covered_length, indices, let, words
+from crosstally.llm.corpus import broadcast_if_small, one_row_per_document
+from crosstally.llm.expressions import WORD, covered_length, indices, let, shifted, words
 from crosstally.storage.scratch import materialize
 
 MIN_WORDS = 20
@@ -58,12 +58,12 @@ def apply_rules(
     holdout = labelled.where(is_held_out & F.col("good")).select(
         "stratum", F.greatest(F.lit(0), *excesses.values()).alias("step")
     )
-    certified = _certify(holdout, risk, confidence).withColumnRenamed("stratum", "tested_stratum")
+    certified = materialize(_certify(holdout, risk, confidence)).withColumnRenamed("stratum", "tested_stratum")
 
     step = F.coalesce("step", F.lit(LADDER_STEPS))
     failed = F.array_compact(F.array(*(F.when(excess > step, rule) for rule, excess in excesses.items())))
     return (
-        measured.join(certified, F.col("stratum").eqNullSafe(F.col("tested_stratum")), "left")
+        measured.join(broadcast_if_small(certified), F.col("stratum").eqNullSafe(F.col("tested_stratum")), "left")
         .withColumns({"leniency": step / LADDER_STEPS, "failed_rules": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("tested_stratum", "step", "text_hash")
@@ -120,10 +120,11 @@ def allowed_errors(trials: Column, risk: float, level: float) -> Column:
 
 def _repeated_words(tokens: Column) -> Column:
     """Hashes show that most texts repeat no window. In the others, sorting brings equal windows side by side."""
-    starts = indices(F.size(tokens) - REPEAT_WINDOW + 1)
 
-    def window(start: Column) -> Column:
-        return F.slice(tokens, start + 1, REPEAT_WINDOW)
+    def spelled_out(start: Column) -> Column:
+        text = F.concat_ws(" ", *(tokens[start + offset] for offset in range(REPEAT_WINDOW)))
+        span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("stop"))
+        return F.struct(text.alias("text"), span.alias("span"))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
@@ -131,13 +132,21 @@ def _repeated_words(tokens: Column) -> Column:
 
         return F.filter(ordered, has_twin).span
 
-    def spelled_out(start: Column) -> Column:
-        span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("stop"))
-        return F.struct(F.array_join(window(start), " ").alias("text"), span.alias("span"))
+    windows = F.transform(indices(F.size(tokens) - REPEAT_WINDOW + 1), spelled_out)
+    all_differ = F.size(F.array_distinct(_window_hashes(tokens))) == F.size(tokens)
+    return F.when(all_differ, 0).otherwise(covered_length(let(F.sort_array(windows), repeated)))
+
+
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of the window from each word on, by doubling. Those at the end of the text are shorter."""
+    hashes, reach = tokens, 1
+    while step := min(reach, REPEAT_WINDOW - reach):
+        hashes, reach = _paired(hashes, step), reach + step
+    return hashes
+
 
-    distinct_hashes = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    exactly = covered_length(let(F.sort_array(F.transform(starts, spelled_out)), repeated))
-    return F.when(distinct_hashes > F.size(tokens) - REPEAT_WINDOW, 0).otherwise(exactly)
+def _paired(values: Column, distance: int) -> Column:
+    return let(values, lambda own: F.zip_with(own, shifted(own, distance), lambda left, right: F.xxhash64(left, right)))
 
 
 def _share(rule: str) -> Column:
