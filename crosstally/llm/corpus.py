@@ -10,21 +10,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosstally.storage.files import escape_glob
+from crosstally.storage.files import Location, escape_glob
 
 BROADCAST_BYTES = 32 << 20
+# A single file of up to this size is usually one row group, which only one task can read.
+SMALL_FILE_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(escape_glob(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(escape_glob(_table_path(data_dir, name)))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder, dealt over all cores if they are too few files and splits to occupy them."""
-    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    is_small = len(docs.inputFiles()) < cores and docs.rdd.getNumPartitions() <= cores
-    return docs.repartition(cores) if is_small else docs
+    """The documents of a data folder, dealt over all cores if they are one small file."""
+    docs, table = read_table(spark, data_dir, "documents"), Location(spark, _table_path(data_dir, "documents"))
+    is_small = table.is_file() and next(table.files()).size <= SMALL_FILE_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_small else docs
 
 
 def one_row_per_document(docs: DataFrame) -> DataFrame:
@@ -46,3 +48,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if, written out as JSON, they measure at most :data:`BROADCAST_BYTES`."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
