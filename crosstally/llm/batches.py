@@ -1,7 +1,8 @@
 """Working through the Arrow batches of a task in bounded pieces."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,19 @@ def map_rows(
     return map_batches(rows, converted, schema)
 
 
+def map_groups(rows: DataFrame, visit: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Pass the rows that agree in their first column to ``visit``, ordered by the second. The caller bounds the groups.
+
+    Unlike ``applyInArrow``, this sends any number of small groups to Python in one batch.
+    """
+
+    def visit_all(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(ordered, itemgetter(0)):
+            yield from visit(list(group))
+
+    return map_rows(rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[:2]), visit_all, schema, 1024)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column holds about :data:`SLICE_BYTES`, or one longer text more."""
     for batch in batches:

@@ -1,35 +1,36 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by the chosen-path method.
 
 Exact copies are folded into one set first. :mod:`crosstally.llm.chosen_path` splits the sets into leaves, and each leaf
-is compared by brute force, in tiles of bounded size so that a large group of near copies is shared by many tasks. A pair
-belongs to the first leaf that has both, so it is counted once. Tiles are visited twice: short sketches show which
-documents have a likely partner there, and only for those is the text fetched and compared exactly. A tile returns a
-count and one edge for each document, never its pairs.
+is compared by brute force. A leaf that stays large is a group of near copies: :mod:`crosstally.llm.cliques` accounts
+for its close members without pairing them, and the rest is cut into tiles of bounded size for many tasks to share.
+
+A pair belongs to its clique or else to the first leaf that has both, so it is counted once. Tiles are visited twice:
+short sketches show which documents have a likely partner there, and only for those is the text fetched and compared
+exactly. A tile returns a count and one edge for each document, never its pairs.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
-from crosstally.llm.batches import map_batches, map_rows, text_slices
+from crosstally.llm.batches import map_batches, map_groups, text_slices
 from crosstally.llm.chosen_path import TOKENS, leaf_buckets, plan_runs
+from crosstally.llm.cliques import clique_links, crowd_blocks, find_cliques
 from crosstally.llm.components import component_roots, smallest_connected
-from crosstally.llm.corpus import texts
+from crosstally.llm.corpus import broadcast_if_small, texts
+from crosstally.llm.shingles import gram_hashes, min_hashes, overlaps
 from crosstally.storage.scratch import materialize, materialize_only_result
 
 # A tile compares two blocks of a leaf, each of about so many bytes of text or so many documents at most.
 BLOCK_BYTES, BLOCK_DOCS = 2 << 20, 1024
 
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
-_COLUMNS_AT_ONCE, _PAIRS_AT_ONCE = 2048, 4096
-_PERMUTATIONS = (arrays.scramble(np.arange(1, TOKENS + 1, dtype=np.uint64)) | 1).astype(np.uint32)
+_PAIRS_AT_ONCE = 4096
 _SAMPLED = pa.schema({"doc_id": pa.int64(), "digest": pa.binary(), "bytes": pa.int64(), "tokens": pa.list_(pa.int32())})
 _SEATS = pa.schema(
     {
@@ -77,11 +78,16 @@ def similarity_classes(
                 F.any_value("tokens").alias("tokens"),
             )
         )
-        seats = _seats(sets, *leaf_buckets(sets, threshold, runs, bucket_size, passes))
-        likely = _by_tile(seats, partial(_screen, fewest_equal=fewest_equal), _SEATS)
+        leaves, members = leaf_buckets(sets, threshold, runs, bucket_size, passes)
+        crowded = corpus.join(broadcast_if_small(crowd_blocks(sets, leaves, members, BLOCK_BYTES)), "doc_id")
+        cliques = find_cliques(crowded, threshold, gram_words)
+        cliques = materialize(cliques.join(sets.select("doc_id", "copies", "weight"), "doc_id"))
+
+        seats = _seats(sets, _layout(leaves, members, cliques), members, cliques)
+        likely = map_groups(seats, partial(_screen, fewest_equal=fewest_equal), _SEATS)
         compare = partial(_compare, threshold=threshold, gram_words=gram_words)
-        linked = materialize(_by_tile(likely.join(corpus, "doc_id").select(*_SEATS.names, "text"), compare, _LINKED))
-        return _label(corpus, sampled, sets, linked)
+        linked = map_groups(likely.join(corpus, "doc_id").select(*_SEATS.names, "text"), compare, _LINKED)
+        return _label(corpus, sampled, sets, materialize(linked.unionByName(clique_links(cliques))))
 
     return materialize_only_result(classes)
 
@@ -108,55 +114,58 @@ def _label(corpus: DataFrame, sampled: DataFrame, sets: DataFrame, linked: DataF
     )
 
 
-def _gram_hashes(data: np.ndarray, bounds: np.ndarray, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
-    words = arrays.split_words(data, bounds)
-    n_words = np.diff(words.bounds)
-    counts = np.minimum(np.maximum(n_words - gram_words + 1, 1), n_words)
-    starts = arrays.ranges(words.bounds[:-1], counts)
-    stops = starts + np.repeat(np.minimum(n_words, gram_words), counts)
-    word_hashes = arrays.span_hashes(data, words.starts, words.stops)
-    return arrays.span_hashes(word_hashes, starts, stops), arrays.bounds_of(counts)
-
-
 def _sample_tokens(batches: Iterable[pa.RecordBatch], gram_words: int) -> Iterator[pa.RecordBatch]:
     """The MinHash tokens of each text that has a word."""
     for batch in text_slices(batches):
         data, byte_bounds = arrays.text_bytes(batch["text"])
-        hashes, bounds = _gram_hashes(data, byte_bounds, gram_words)
+        hashes, bounds = gram_hashes(data, byte_bounds, gram_words)
         rows = np.flatnonzero(np.diff(bounds))
         if len(rows):
-            hashes, firsts = hashes.astype(np.uint32), bounds[rows]
-            tokens = np.column_stack([np.minimum.reduceat(hashes * factor, firsts) for factor in _PERMUTATIONS])
-            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * TOKENS, tokens.view(np.int32).ravel())
+            tokens = min_hashes(hashes, bounds[rows], TOKENS)
+            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * TOKENS, tokens.ravel())
             sizes = np.diff(byte_bounds)[rows]
             yield pa.record_batch([batch["doc_id"].take(rows), batch["digest"].take(rows), sizes, lists], _SAMPLED)
 
 
-def _seats(sets: DataFrame, leaves: DataFrame, members: DataFrame) -> DataFrame:
-    """A row for each set in each tile, with the ``earlier`` leaves it is in and a byte of each token as ``sketch``."""
-    leaf = F.struct("node", F.ceil(F.col("weight") / BLOCK_BYTES).alias("blocks"))
-    placed = members.join(leaves, "node").groupBy("doc_id").agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
+def _blocks_for(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_BYTES)
+
+
+def _layout(leaves: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """``node, main, loose, blocks``: a leaf's first ``loose`` blocks take all sets outside its ``main`` clique.
+
+    A leaf that lies wholly inside a clique has nothing to compare, and is left out.
+    """
+    shares = members.join(cliques, "doc_id").groupBy("node", "clique").agg(F.sum("weight").alias("weight"))
+    largest = shares.groupBy("node").agg(F.max(F.struct("weight", "clique")).alias("share"))
+    in_main = F.zeroifnull("share.weight")
+    loose = _blocks_for(F.col("weight") - in_main)
+    layout = {"main": F.col("share.clique"), "loose": loose, "blocks": loose + _blocks_for(in_main)}
+    return leaves.join(largest, "node", "left").withColumns(layout).select("node", *layout).where("loose > 0")
+
+
+def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """A row for each set in each tile, with its clique and ``earlier`` leaves, and a byte of each token as ``sketch``."""
+    own_leaves = F.sort_array(F.collect_list(F.struct(*layout.columns)))
+    placed = members.join(materialize(layout), "node").groupBy("doc_id").agg(own_leaves.alias("leaves"))
     sketch = F.expr("transform(tokens, token -> tinyint((token & 255) - 128))")
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
+    earlier = F.array_compact(F.array_append(F.slice("nodes", 1, F.col("place")), F.col("clique")))
+
+    draw, loose, blocks = F.xxhash64("doc_id"), F.col("loose"), F.col("blocks")
+    in_main = F.col("clique") == F.col("main")
+    own, other = F.when(in_main, loose + F.pmod(draw, blocks - loose)).otherwise(F.pmod(draw, loose)), F.col("other")
     return (
         placed.join(sets.select("doc_id", "copies", sketch.alias("sketch")), "doc_id")
+        .join(cliques.select("doc_id", "clique"), "doc_id", "left")
         .select("*", F.col("leaves.node").alias("nodes"), F.posexplode("leaves").alias("place", "leaf"))
-        .select("doc_id", "copies", "sketch", "leaf.*", F.slice("nodes", 1, F.col("place")).alias("earlier"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "copies", "sketch", "clique", "leaf.*", earlier.alias("earlier"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(blocks) - 1)))
         .withColumn("tile", F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.when(own < other, _LEFT).when(own > other, _RIGHT).otherwise(_BOTH_SIDES))
         .select(*_SEATS.names, "sketch")
     )
 
 
-def _by_tile(seats: DataFrame, visit: partial, schema: pa.Schema) -> DataFrame:
-    def visit_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for _, tile in groupby(rows, itemgetter(0)):
-            yield from visit(list(tile))
-
-    return map_rows(seats.repartition("tile").sortWithinPartitions("tile", "doc_id"), visit_all, schema, 1024)
-
-
 def _screen(tile: list[tuple], fewest_equal: int) -> Iterator[tuple]:
     """The seats whose sketch comes close to that of a partner in this tile."""
     _, _, sides, earlier, _, sketches = zip(*tile)
@@ -174,7 +183,7 @@ def _compare(tile: list[tuple], threshold: float, gram_words: int) -> Iterator[t
     """For each set with a link in this tile, the smallest that these links lead to, and the documents it is linked to."""
     _, doc_ids, sides, earlier, copies, contents = zip(*tile)
     left, right, owned = _owned_pairs(sides, earlier)
-    shared, sizes = _overlaps(*_gram_hashes(*arrays.joined_bytes(contents), gram_words), left, right)
+    shared, sizes = overlaps(*gram_hashes(*arrays.joined_bytes(contents), gram_words), left, right)
     rows, columns = np.nonzero(owned & (shared / (sizes[left, None] + sizes[right] - shared) >= threshold))
     a, b, copies = left[rows], right[columns], np.array(copies)
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
@@ -187,26 +196,5 @@ def _owned_pairs(sides: tuple[int, ...], earlier: tuple[np.ndarray, ...]) -> tup
     side = np.array(sides)
     left, right = np.flatnonzero(side != _RIGHT), np.flatnonzero(side != _LEFT)
     bounds = arrays.bounds_of([len(leaves) for leaves in earlier])
-    owned = _overlaps(np.concatenate(earlier).view(np.uint64), bounds, left, right)[0] == 0
+    owned = overlaps(np.concatenate(earlier).view(np.uint64), bounds, left, right)[0] == 0
     return left, right, owned & (left[:, None] < right) if sides[0] == _BOTH_SIDES else owned
-
-
-def _overlaps(hashes: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """How many distinct hashes each left set shares with each right set, as a matrix product, and how many each has."""
-    count = len(bounds) - 1
-    owner_bits = np.uint64((1 << count.bit_length()) - 1)
-    entries = arrays.sorted_distinct(hashes & ~owner_bits | arrays.owners_of(bounds).view(np.uint64))
-    owners, opens = (entries & owner_bits).view(np.int64), arrays.opens_run(entries & ~owner_bits)
-    sizes = np.bincount(owners, minlength=count)
-
-    is_shared = ~opens
-    is_shared[:-1] |= ~opens[1:]
-    owners, columns = owners[is_shared], np.cumsum(opens[is_shared]) - 1
-    n_columns = columns[-1] + 1 if len(columns) else 0
-    shared = np.zeros((len(left), len(right)))
-    for first in range(0, n_columns, _COLUMNS_AT_ONCE):
-        some = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
-        has = np.zeros((count, min(_COLUMNS_AT_ONCE, n_columns - first)), np.float32)
-        has[owners[some], columns[some] - first] = 1
-        shared += has[left] @ has[right].T
-    return shared, sizes

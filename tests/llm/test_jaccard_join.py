@@ -1,9 +1,14 @@
 import random
+from itertools import combinations, compress
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from crosstally.llm import jaccard_join
+from crosstally.llm import arrays, jaccard_join
 from crosstally.llm.chosen_path import plan_runs
+from crosstally.llm.cliques import near_centre
 from crosstally.llm.components import component_roots
 from crosstally.llm.jaccard_join import similarity_classes
 from tests.llm import brute_force
@@ -23,6 +28,24 @@ def test_equals_brute_force_with_split_buckets_and_tiled_groups(spark, monkeypat
     assert found(spark, rows, bucket_size=6, passes=2, recall=0.9999) == brute_force.similarity_classes(as_corpus(rows))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_being_paired(spark, monkeypatch):
+    seated, seats = [], jaccard_join._seats
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", 100)
+    monkeypatch.setattr(jaccard_join, "_seats", lambda *tables: seated.append(seats(*tables).count()) or seats(*tables))
+    crowd = [(i, edited(prose(9, 150), i, 1)) for i in range(5000)]
+    assert found(spark, [*crowd, (9000, prose(10, 150))]) == {i: (0, 4999) for i in range(5000)} | {9000: (9000, 0)}
+    assert seated == [0]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(0, 40), max_size=6), min_size=1, max_size=12), st.sampled_from([0.5, 0.8, 1.0]))
+def test_all_sets_near_the_centre_are_similar_to_each_other(changes, threshold):
+    sets = [set(range(30)) ^ change for change in changes]
+    hashes = np.array([element for own in sets for element in [*own, *own]], np.uint64)
+    _, is_near = near_centre(hashes, arrays.bounds_of([2 * len(own) for own in sets]), threshold)
+    assert all(len(a & b) / len(a | b) >= threshold for a, b in combinations(compress(sets, is_near), 2))
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     rows = []
     for i in range(300):
