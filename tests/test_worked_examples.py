@@ -1,11 +1,9 @@
 """Results worked out by hand from one small, made-up set of tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from crosstally.catalog import JOBS
-from tests.making import archived, day, line, page, rows_of, series, write_tables
+from tests.making import archived, day, line, page, series, write_tables
+from tests.worked import assert_rows, started
 
 CW = {"Energy": 10.0, "Power": 6.0, "Transport": 3.98, "Farming": 4.0, "Total including LUCF": 13.5}
 FAO = {1: 2000.0, 2: 1500.0, 3: 499.0, 4: 8000.0, 5: 1999.0, 6819: 50.0, 6825: 10050.0, 6518: 2010.0}
@@ -81,11 +79,9 @@ def results(spark, tmp_path_factory):
         cw_pages=[page(1, 1, [series(0, {2020: 10.0, 2021: 7.0})]), page(2, 2, [series(0, {2020: 12.5})])],
         fao_rows=archived(1, [line(1, 1.0)]) + archived(2, [line(1, 2.0), line(2, 2.0)]) + archived(3, [line(2, 3.0)]),
     )
-    with ThreadPoolExecutor(5) as pool:
-        yield {name: pool.submit(lambda job=JOBS[name]: rows_of(job(spark, folder))) for name in EXPECTED}
+    yield from started(spark, folder, EXPECTED)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_worked_example(results, name):
-    for row, expected in zip(results[name].result(), EXPECTED[name], strict=True):
-        assert row == tuple(pytest.approx(value) if isinstance(value, float) else value for value in expected)
+    assert_rows(results[name], EXPECTED[name])
