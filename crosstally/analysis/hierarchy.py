@@ -7,14 +7,11 @@ weigh little and exact matches a lot. The work of a step grows with the items th
 length of the code list, and no item is too rare to be a part.
 """
 
-from collections.abc import Sequence
-from itertools import chain
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally import codes
+from crosstally.analysis.nesting import consistent, restated
 from crosstally.loads import fao_lines
 from crosstally.storage.scratch import materialize
 
@@ -31,25 +28,17 @@ _SLACK = codes.TOLERANCE + 0.5 * 10**-codes.GAP_DECIMALS
 _OVERSHOOT_COST = 40.0
 _LEAST_GAIN = 1e-3
 
-Sum = tuple[int, tuple[int, ...]]
-
 
 def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES, openings: int = OPENINGS) -> DataFrame:
     """One row per total and part, for the sums that hold in ``least_matches`` observations and a quarter of all.
 
     ``part_level`` is 1 if the part is a total itself and else 2. ``observations`` counts those in which the total
-    is not zero, and ``agreement`` is the share of them in which the parts add up to it. Only the finished sums, which
-    are the draft of a dimension, are fetched to be put in their most natural form.
+    is not zero, and ``agreement`` is the share of them in which the parts add up to it.
     """
     observations = materialize(_observations(lines))
     evidence = _evidence(observations, _search(observations, openings))
-    convincing = evidence.where(f"matches >= greatest({least_matches}, {LEAST_AGREEMENT} * observations)").collect()
-    # Two items that are always equal match equally well either way; the higher code is then taken for the total.
-    convincing.sort(key=lambda row: (row.matches, row.total, -len(row.parts), row.parts), reverse=True)
-    sums = restated(consistent([(row.total, tuple(row.parts)) for row in convincing]))
-
-    drafted = {"total": pa.array(list(sums), pa.int64()), "parts": pa.array(sums.values(), pa.list_(pa.int64()))}
-    totals = lines.sparkSession.createDataFrame(pa.table(drafted))
+    convincing = evidence.where(f"matches >= greatest({least_matches}, {LEAST_AGREEMENT} * observations)")
+    totals = materialize(restated(consistent(convincing)))
     levels = totals.select(F.col("total").alias("part_item_code"), F.lit(codes.TOTAL_LEVEL).alias("level"))
     return (
         _evidence(observations, totals)
@@ -65,46 +54,6 @@ def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES, openings: int
     )
 
 
-def consistent(best_first: Sequence[Sum]) -> dict[int, tuple[int, ...]]:
-    """The best sum for each total that does not make it a part of itself."""
-    sums: dict[int, tuple[int, ...]] = {}
-    for total, parts in best_first:
-        if total not in sums and total not in _leaves(parts, sums):
-            sums[total] = parts
-    return sums
-
-
-def restated(sums: dict[int, tuple[int, ...]]) -> dict[int, tuple[int, ...]]:
-    """State each total through as few totals inside it as possible, without mixing two hierarchies.
-
-    The sign of a mixture is a left-over item that belongs to some other total than those enclosing this one.
-    """
-    leaves = {total: set(_leaves(parts, sums)) for total, parts in sums.items()}
-    largest_first = sorted(leaves, key=lambda total: (-len(leaves[total]), total))
-
-    def natural_parts(total: int) -> tuple[int, ...]:
-        own = leaves[total]
-        if len(own) < len(_leaves(sums[total], sums)):
-            return sums[total]
-        inside = [other for other in largest_first if leaves[other] < own]
-        ways = [sorted(own)]
-        for first in inside:
-            chosen, left_over = [], set(own)
-            for other in (first, *inside):
-                if leaves[other] <= left_over:
-                    chosen.append(other)
-                    left_over -= leaves[other]
-            if all(own <= others for others in leaves.values() if left_over & others):
-                ways.append(sorted([*chosen, *left_over]))
-        return tuple(min(ways, key=len))
-
-    return {total: natural_parts(total) for total in sums}
-
-
-def _leaves(parts: Sequence[int], sums: dict[int, tuple[int, ...]]) -> list[int]:
-    return list(chain.from_iterable(_leaves(sums[part], sums) if part in sums else [part] for part in parts))
-
-
 def _observations(lines: DataFrame) -> DataFrame:
     """Each observation's ``figures``, a map of the items it has. A repeated line counts once, a missing item as zero."""
     figures = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crosstally import codes
-from crosstally.analysis import hierarchy, jobs
+from crosstally.analysis import jobs, nesting
 from crosstally.operators.kmeans import kmeans
 from crosstally.reports.archive import item_coverage
 from crosstally.reports.jobs import item_coverage_estimate
@@ -180,9 +180,12 @@ def test_discovery_finds_planted_sums_among_errors_and_rare_items(spark, data_di
     assert discovered(spark, data_dir) == {10: {11, 12, 13}, 20: {21, 22}, 30: {10, 20}}
 
 
-def test_circular_sums_are_dropped_and_hierarchies_are_not_mixed():
-    sums = hierarchy.consistent([(10, (1, 2)), (1, (10,)), (11, (3, 4)), (20, (10, 3)), (30, (20, 4, 5))])
-    assert hierarchy.restated(sums) == {10: (1, 2), 11: (3, 4), 20: (1, 2, 3), 30: (5, 10, 11)}
+def test_circular_sums_are_dropped_and_hierarchies_are_not_mixed(spark):
+    found = [(10, [1, 2], 9), (10, [1], 8), (1, [10], 8), (11, [3, 4], 7), (20, [10, 3], 6), (30, [20, 4, 5], 5)]
+    twins = [(7, [8], 5), (8, [7], 5), (40, [7, 8], 5)]
+    sums = nesting.consistent(frame(spark, "total long, parts array<long>, matches long", found + twins))
+    expected = {10: [1, 2], 11: [3, 4], 20: [1, 2, 3], 30: [5, 10, 11], 8: [7], 40: [7, 8]}
+    assert dict(nesting.restated(sums).collect()) == expected
 
 
 @pytest.mark.parametrize("copies", [1, 2])
