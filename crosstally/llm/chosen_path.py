@@ -7,83 +7,98 @@ it reaches, while less similar pairs part ways quickly.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.llm.corpus import broadcast_if_small
 from crosstally.storage.scratch import materialize
 
 TOKENS = 128
 # Buckets are counted after every second split, which halves the number of shuffles.
 SPLITS_PER_PASS = 2
+# The first runs are enough for trees of this depth.
+PLANNED_PASSES = 4
 # A bucket whose average similarity is this share of the threshold holds mostly true pairs, so splitting is futile.
 DENSE_SHARE = 0.75
 _SAMPLED_BITS = 32
 
 
-def leaf_buckets(
-    sets: DataFrame, threshold: float, runs: int, bucket_size: int, passes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Grow ``runs`` independent trees over ``sets`` (``doc_id, weight, tokens``).
+def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+    """Grow independent trees over ``sets`` (``doc_id, copies, weight, tokens``) until there are enough for the ``recall``.
 
-    Returns the leaves with two or more sets as ``node, weight``, and ``node, doc_id`` for the members of these and of
-    inner nodes. A node is a leaf if it has at most ``bucket_size`` sets, is dense, or is reached in the last of the
-    ``passes``. Of leaves with the same members, one is kept.
+    A node is a leaf if it has at most ``bucket_size`` sets or is dense. Every split can lose a pair, so trees that had to
+    grow deeper than planned are followed by further runs.
+
+    Returns the leaves with two or more sets as ``node, weight``, and ``node, doc_id, copies, weight`` for the members
+    of these and of inner nodes. Of leaves with the same members, one is kept.
     """
-    nodes = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(runs))))
-    all_leaves, all_members = [], []
-    for passes_left in reversed(range(passes)):
-        for _ in range(SPLITS_PER_PASS):
-            nodes = _split(nodes, threshold)
-        buckets = materialize(
-            nodes.groupBy("node")
-            .agg(
-                F.count("*").alias("size"),
-                F.sum("weight").alias("weight"),
-                F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-            )
-            .where("size > 1")
-        )
-        members = materialize(nodes.join(buckets.select("node", "size"), "node").select("node", "doc_id", "size"))
-        all_members.append(members.drop("size"))
-        is_large = F.col("size") > bucket_size
-        if not passes_left or buckets.where(is_large).isEmpty():
-            all_leaves.append(buckets)
-            break
-        nodes = members.where(is_large).drop("size").join(sets, "doc_id")
-        similarities = nodes.groupBy("node").agg(_average_similarity().alias("similarity"))
-        sparse = materialize(similarities.where(F.col("similarity") < DENSE_SHARE * threshold))
-        all_leaves.append(buckets.join(sparse, "node", "left_anti"))
-        if sparse.isEmpty():
-            break
-        nodes = nodes.join(sparse, "node", "left_semi")
+    all_leaves, all_members, runs, deepest = [], [], 0, PLANNED_PASSES
+    while runs < (needed := runs_needed(threshold, recall, deepest)):
+        trees = sets.withColumn("node", F.explode(F.sequence(F.lit(runs + 1), F.lit(needed))))
+        for passes, (leaves, members) in enumerate(_grow(trees, sets, threshold, bucket_size), 1):
+            all_leaves.append(leaves)
+            all_members.append(members)
+            deepest = max(deepest, passes)
+        runs = needed
     leaves = reduce(DataFrame.union, all_leaves).groupBy("members", "size", "weight").agg(F.min("node").alias("node"))
     return materialize(leaves.select("node", "weight")), reduce(DataFrame.union, all_members)
 
 
-def plan_runs(threshold: float, recall: float, passes: int) -> tuple[int, int]:
-    """How many trees find a pair at the ``threshold`` with probability ``recall``, even if no branch ends early.
-
-    Also returns the fewest equal tokens for which a pair is worth comparing exactly. That cut is allowed a hundredth of
-    the misses, and is accounted for in the number of trees.
-    """
+def fewest_equal_tokens(threshold: float, recall: float) -> int:
+    """From how many equal tokens on a pair is worth comparing exactly. This cut is allowed a hundredth of the misses."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
-    equal = np.arange(TOKENS + 1)
-    chance = np.array([math.comb(TOKENS, k) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in range(TOKENS + 1)])
-    fewest = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 100))
+    if fewest := int(np.searchsorted(np.cumsum(_equal_token_chances(threshold)), (1 - recall) / 100)):
+        return fewest
+    raise ValueError(f"{TOKENS} tokens cannot reach a recall of {recall} at a similarity of {threshold}.")
+
 
+def runs_needed(threshold: float, recall: float, passes: int) -> int:
+    """How many trees of so many ``passes`` find a pair at the ``threshold`` with probability ``recall``."""
+    equal, chances = np.arange(TOKENS + 1), _equal_token_chances(threshold)
     extra, branches = math.modf(1 / threshold)
-    survives = (equal >= fewest).astype(float)
+    survives = (equal >= fewest_equal_tokens(threshold, recall)).astype(float)
     for _ in range(passes * SPLITS_PER_PASS):
         branch_dies = 1 - survives * equal / TOKENS
         survives = 1 - branch_dies**branches * (1 - extra + extra * branch_dies)
-    for runs in range(1, 1000):
-        if chance @ (1 - (1 - survives) ** runs) >= recall:
-            return runs, fewest
-    raise ValueError(f"{TOKENS} tokens cannot reach a recall of {recall} at a similarity of {threshold}.")
+    return next(runs for runs in count(1) if chances @ (1 - (1 - survives) ** runs) >= recall)
+
+
+def _equal_token_chances(similarity: float) -> np.ndarray:
+    return np.array([math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in range(TOKENS + 1)])
+
+
+def _grow(nodes: DataFrame, sets: DataFrame, threshold: float, bucket_size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The leaves and the members of each pass. Only the sets in large, sparse buckets take part in the next."""
+    is_large = F.col("size") > bucket_size
+    while True:
+        for _ in range(SPLITS_PER_PASS):
+            nodes = _split(nodes, threshold)
+        buckets = nodes.groupBy("node").agg(
+            F.count("*").alias("size"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+        )
+        buckets = materialize(buckets.where("size > 1"))
+        members = nodes.select("node", "doc_id", "copies", "weight")
+        members = materialize(members.join(buckets.select("node", "size"), "node"))
+        if buckets.where(is_large).isEmpty():
+            yield buckets, members.drop("size")
+            return
+        crowded = members.where(is_large).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        sets = materialize(crowded.join(sets.drop("nodes"), "doc_id"))
+        nodes = sets.withColumn("node", F.explode("nodes")).drop("nodes")
+        similarities = nodes.groupBy("node").agg(_average_similarity().alias("similarity"))
+        sparse = materialize(similarities.where(F.col("similarity") < DENSE_SHARE * threshold))
+        if sparse.isEmpty():
+            yield buckets, members.drop("size")
+            return
+        sparse = broadcast_if_small(sparse)
+        yield buckets.join(sparse, "node", "left_anti"), members.drop("size")
+        nodes = nodes.join(sparse, "node", "left_semi")
 
 
 def _split(nodes: DataFrame, threshold: float) -> DataFrame:

@@ -11,10 +11,11 @@ of its members.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
@@ -23,30 +24,37 @@ from crosstally.llm.corpus import broadcast_if_small
 from crosstally.llm.shingles import gram_hashes
 from crosstally.storage.scratch import materialize
 
-_MEMBERS = pa.schema({"doc_id": pa.int64(), "clique": pa.int64()})
+_MEMBERS = pa.schema(dict.fromkeys(("doc_id", "copies", "weight", "clique"), pa.int64()))
 
 
-def crowd_blocks(sets: DataFrame, leaves: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """``doc_id, block`` for the sets in leaves of over ``block_bytes``: a random part of the crowd that each is in.
+def crowd_blocks(leaves: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
+    """``block, doc_id, copies, weight`` for the sets in leaves of over ``block_bytes``: random parts of their crowds.
 
     A crowd has a leaf in every tree, and the sets that miss one are alike in what they lack. Among themselves they would
     choose another centre, so a leaf's sets all go to the largest leaf that most of them are in.
     """
-    seated = materialize(members.join(leaves.where(F.col("weight") > block_bytes), "node"))
-    largest = seated.groupBy("doc_id").agg(F.max(F.struct("weight", "node")).node.alias("largest"))
-    votes = seated.join(largest, "doc_id").groupBy("node").agg(F.mode("largest", deterministic=True).alias("crowd"))
-    placed = materialize(
-        largest.join(votes, F.col("largest") == F.col("node")).join(sets, "doc_id").select("doc_id", "crowd", "weight")
+    large = leaves.where(F.col("weight") > block_bytes).select("node", F.struct("weight", "node").alias("leaf"))
+    sets = materialize(
+        members.join(broadcast_if_small(large), "node")
+        .groupBy("doc_id", "copies", "weight")
+        .agg(F.max("leaf").node.alias("largest"), F.collect_list("node").alias("nodes"))
+    )
+    own_weight = F.sum(F.when(F.col("node") == F.col("largest"), F.col("weight")))
+    crowds = materialize(
+        sets.withColumn("node", F.explode("nodes"))
+        .groupBy("node")
+        .agg(F.mode("largest", deterministic=True).alias("crowd"), own_weight.alias("own_weight"))
+        .withColumn("blocks", F.ceil(F.sum("own_weight").over(Window.partitionBy("crowd")) / block_bytes))
     )
-    sizes = placed.groupBy("crowd").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    return materialize(placed.join(broadcast_if_small(sizes), "crowd").select("doc_id", block.alias("block")))
+    placed = sets.join(broadcast_if_small(crowds), F.col("largest") == F.col("node"))
+    return placed.select(block.alias("block"), "doc_id", "copies", "weight")
 
 
-def find_cliques(blocks: DataFrame, threshold: float, gram_words: int) -> DataFrame:
-    """``doc_id, clique`` for the rows of ``blocks`` (``block, doc_id, text``) that are near the centre of their block."""
-    visit = partial(_members, threshold=threshold, gram_words=gram_words)
-    return map_groups(blocks.select("block", "doc_id", "text"), visit, _MEMBERS)
+def find_cliques(corpus: DataFrame, blocks: DataFrame, threshold: float, gram_words: int) -> DataFrame:
+    """``doc_id, copies, weight, clique`` for the sets that are near the centre of their block."""
+    with_text = corpus.join(broadcast_if_small(blocks), "doc_id").select(*blocks.columns, "text")
+    return map_groups(with_text, partial(_members, threshold=threshold, gram_words=gram_words), _MEMBERS)
 
 
 def clique_links(members: DataFrame) -> DataFrame:
@@ -73,6 +81,6 @@ def near_centre(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> tup
 
 
 def _members(block: list[tuple], threshold: float, gram_words: int) -> Iterator[tuple]:
-    _, doc_ids, contents = zip(*block)
-    clique, is_near = near_centre(*gram_hashes(*arrays.joined_bytes(contents), gram_words), threshold)
-    return ((doc_ids[member], clique) for member in np.flatnonzero(is_near))
+    contents = arrays.joined_bytes([row[-1] for row in block])
+    clique, is_near = near_centre(*gram_hashes(*contents, gram_words), threshold)
+    return ((doc_id, copies, weight, clique) for _, doc_id, copies, weight, _ in compress(block, is_near))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
 from crosstally.llm.batches import map_batches, map_groups, text_slices
-from crosstally.llm.chosen_path import TOKENS, leaf_buckets, plan_runs
+from crosstally.llm.chosen_path import TOKENS, fewest_equal_tokens, leaf_buckets
 from crosstally.llm.cliques import clique_links, crowd_blocks, find_cliques
 from crosstally.llm.components import component_roots, smallest_connected
 from crosstally.llm.corpus import broadcast_if_small, texts
@@ -45,12 +45,7 @@ _LINKED = pa.schema({"child": pa.int64(), "parent": pa.int64(), "links": pa.int6
 
 
 def similarity_classes(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    gram_words: int = 5,
-    recall: float = 0.99,
-    bucket_size: int = 256,
-    passes: int = 4,
+    docs: DataFrame, threshold: float = 0.8, gram_words: int = 5, recall: float = 0.99, bucket_size: int = 256
 ) -> DataFrame:
     """``doc_id, class_id, n_links, n_copies`` for every document.
 
@@ -58,41 +53,42 @@ def similarity_classes(
     similarity of ``threshold`` or more. ``class_id`` is the smallest id that a chain of links leads to. ``n_links``
     counts the other documents that one is linked to, and ``n_copies`` those among them with the very same text.
 
-    No false link is reported. One at the threshold is found with probability ``recall`` at the least, which is when it
-    stays in buckets of over ``bucket_size`` for all ``passes``; closer pairs and smaller buckets do far better.
+    No false link is reported. One at the threshold is found with probability ``recall`` at the least, and closer pairs
+    far more often. Buckets of up to ``bucket_size`` sets are compared by brute force.
 
     Words are what stands between ASCII white space, unchanged. A text with fewer than ``gram_words`` is one n-gram. One
     without words, such as a null, is linked to nothing. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
-    runs, fewest_equal = plan_runs(threshold, recall, passes)
+    fewest_equal = fewest_equal_tokens(threshold, recall)
     corpus = texts(docs).withColumn("text", F.col("text").cast("binary"))
 
     def classes() -> DataFrame:
         digested = corpus.withColumn("digest", F.unhex(F.sha2("text", 256)))
         sampled = materialize(map_batches(digested, partial(_sample_tokens, gram_words=gram_words), _SAMPLED))
         sets = materialize(
-            sampled.groupBy("digest").agg(
+            sampled.where(F.size("tokens") > 0)
+            .groupBy("digest")
+            .agg(
                 F.min("doc_id").alias("doc_id"),
                 F.count("*").alias("copies"),
                 F.greatest(F.max("bytes"), F.lit(BLOCK_BYTES // BLOCK_DOCS)).alias("weight"),
                 F.any_value("tokens").alias("tokens"),
             )
         )
-        leaves, members = leaf_buckets(sets, threshold, runs, bucket_size, passes)
-        crowded = corpus.join(broadcast_if_small(crowd_blocks(sets, leaves, members, BLOCK_BYTES)), "doc_id")
-        cliques = find_cliques(crowded, threshold, gram_words)
-        cliques = materialize(cliques.join(sets.select("doc_id", "copies", "weight"), "doc_id"))
+        leaves, members = leaf_buckets(sets, threshold, recall, bucket_size)
+        cliques = materialize(find_cliques(corpus, crowd_blocks(leaves, members, BLOCK_BYTES), threshold, gram_words))
 
-        seats = _seats(sets, _layout(leaves, members, cliques), members, cliques)
+        members = members.join(broadcast_if_small(cliques.select("doc_id", "clique")), "doc_id", "left")
+        seats = _seats(sets, materialize(_layout(leaves, members)), members)
         likely = map_groups(seats, partial(_screen, fewest_equal=fewest_equal), _SEATS)
         compare = partial(_compare, threshold=threshold, gram_words=gram_words)
         linked = map_groups(likely.join(corpus, "doc_id").select(*_SEATS.names, "text"), compare, _LINKED)
-        return _label(corpus, sampled, sets, materialize(linked.unionByName(clique_links(cliques))))
+        return _label(sampled, sets, materialize(linked.unionByName(clique_links(cliques))))
 
     return materialize_only_result(classes)
 
 
-def _label(corpus: DataFrame, sampled: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+def _label(sampled: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Give the classes and link counts of the sets to all documents that were folded into them."""
     roots = component_roots(linked.where("parent < child").select("child", "parent"))
     facts = (
@@ -106,8 +102,7 @@ def _label(corpus: DataFrame, sampled: DataFrame, sets: DataFrame, linked: DataF
         (F.zeroifnull(F.sum("links")) + F.max("copies") - 1).alias("n_links"),
         (F.max("copies") - 1).alias("n_copies"),
     )
-    labelled = sampled.select("doc_id", "digest").join(materialize(per_set), "digest")
-    return corpus.select("doc_id").join(labelled, "doc_id", "left").select(
+    return sampled.join(materialize(per_set), "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         *(F.zeroifnull(name).alias(name) for name in ("n_links", "n_copies")),
@@ -115,28 +110,26 @@ def _label(corpus: DataFrame, sampled: DataFrame, sets: DataFrame, linked: DataF
 
 
 def _sample_tokens(batches: Iterable[pa.RecordBatch], gram_words: int) -> Iterator[pa.RecordBatch]:
-    """The MinHash tokens of each text that has a word."""
+    """The MinHash tokens of each text; none if it has no word."""
     for batch in text_slices(batches):
         data, byte_bounds = arrays.text_bytes(batch["text"])
         hashes, bounds = gram_hashes(data, byte_bounds, gram_words)
-        rows = np.flatnonzero(np.diff(bounds))
-        if len(rows):
-            tokens = min_hashes(hashes, bounds[rows], TOKENS)
-            lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * TOKENS, tokens.ravel())
-            sizes = np.diff(byte_bounds)[rows]
-            yield pa.record_batch([batch["doc_id"].take(rows), batch["digest"].take(rows), sizes, lists], _SAMPLED)
+        has_words = np.diff(bounds) > 0
+        tokens = min_hashes(hashes, bounds[:-1][has_words], TOKENS)
+        lists = pa.ListArray.from_arrays(arrays.bounds_of(has_words * TOKENS), tokens.ravel())
+        yield pa.record_batch([batch["doc_id"], batch["digest"], np.diff(byte_bounds), lists], _SAMPLED)
 
 
 def _blocks_for(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_BYTES)
 
 
-def _layout(leaves: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+def _layout(leaves: DataFrame, members: DataFrame) -> DataFrame:
     """``node, main, loose, blocks``: a leaf's first ``loose`` blocks take all sets outside its ``main`` clique.
 
     A leaf that lies wholly inside a clique has nothing to compare, and is left out.
     """
-    shares = members.join(cliques, "doc_id").groupBy("node", "clique").agg(F.sum("weight").alias("weight"))
+    shares = members.where("clique IS NOT NULL").groupBy("node", "clique").agg(F.sum("weight").alias("weight"))
     largest = shares.groupBy("node").agg(F.max(F.struct("weight", "clique")).alias("share"))
     in_main = F.zeroifnull("share.weight")
     loose = _blocks_for(F.col("weight") - in_main)
@@ -144,10 +137,10 @@ def _layout(leaves: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFr
     return leaves.join(largest, "node", "left").withColumns(layout).select("node", *layout).where("loose > 0")
 
 
-def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame, cliques: DataFrame) -> DataFrame:
+def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame) -> DataFrame:
     """A row for each set in each tile, with its clique and ``earlier`` leaves, and a byte of each token as ``sketch``."""
-    own_leaves = F.sort_array(F.collect_list(F.struct(*layout.columns)))
-    placed = members.join(materialize(layout), "node").groupBy("doc_id").agg(own_leaves.alias("leaves"))
+    own_leaves = F.sort_array(F.collect_list(F.struct(*layout.columns))).alias("leaves")
+    placed = members.join(layout, "node").groupBy("doc_id").agg(own_leaves, F.max("clique").alias("clique"))
     sketch = F.expr("transform(tokens, token -> tinyint((token & 255) - 128))")
     earlier = F.array_compact(F.array_append(F.slice("nodes", 1, F.col("place")), F.col("clique")))
 
@@ -156,7 +149,6 @@ def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame, cliques: Data
     own, other = F.when(in_main, loose + F.pmod(draw, blocks - loose)).otherwise(F.pmod(draw, loose)), F.col("other")
     return (
         placed.join(sets.select("doc_id", "copies", sketch.alias("sketch")), "doc_id")
-        .join(cliques.select("doc_id", "clique"), "doc_id", "left")
         .select("*", F.col("leaves.node").alias("nodes"), F.posexplode("leaves").alias("place", "leaf"))
         .select("doc_id", "copies", "sketch", "clique", "leaf.*", earlier.alias("earlier"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(blocks) - 1)))

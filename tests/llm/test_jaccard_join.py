@@ -6,8 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crosstally.llm import arrays, jaccard_join
-from crosstally.llm.chosen_path import plan_runs
+from crosstally.llm import arrays, chosen_path, jaccard_join
+from crosstally.llm.chosen_path import runs_needed
 from crosstally.llm.cliques import near_centre
 from crosstally.llm.components import component_roots
 from crosstally.llm.jaccard_join import similarity_classes
@@ -25,7 +25,7 @@ def test_equals_brute_force_with_split_buckets_and_tiled_groups(spark, monkeypat
     chain = [" ".join(prose(7, 400).split()[shift : shift + 200]) for shift in range(0, 200, 12)]
     crowd = [edited(prose(8, 150), seed, 1 + seed % 2) for seed in range(70)]
     rows = repetitive_rows() + odd_rows() + list(enumerate(chain + crowd + crowd[:5], 6000))
-    assert found(spark, rows, bucket_size=6, passes=2, recall=0.9999) == brute_force.similarity_classes(as_corpus(rows))
+    assert found(spark, rows, bucket_size=6, recall=0.9999) == brute_force.similarity_classes(as_corpus(rows))
 
 
 def test_a_large_group_of_close_copies_is_counted_without_being_paired(spark, monkeypatch):
@@ -56,10 +56,18 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
     assert all(result[doc_id] == (doc_id, 0) for doc_id in range(400, 600))
 
 
-def test_a_higher_recall_takes_more_runs():
-    assert plan_runs(0.8, 0.9, 4)[0] < plan_runs(0.8, 0.99, 4)[0] < plan_runs(0.8, 0.999, 4)[0]
+def test_a_higher_recall_and_deeper_trees_take_more_runs():
+    assert runs_needed(0.8, 0.9, 4) < runs_needed(0.8, 0.99, 4) < runs_needed(0.8, 0.999, 4) < runs_needed(0.8, 0.999, 8)
     with pytest.raises(ValueError):
-        plan_runs(0.8, 1.0, 4)
+        runs_needed(0.8, 1.0, 4)
+
+
+def test_trees_that_outgrow_the_plan_are_followed_by_more_runs(spark, monkeypatch):
+    grown, grow = [], chosen_path._grow
+    monkeypatch.setattr(chosen_path, "PLANNED_PASSES", 0)
+    monkeypatch.setattr(chosen_path, "_grow", lambda trees, *rest: grown.append(trees.count()) or grow(trees, *rest))
+    assert found(spark, [(1, prose(1, 100)), (2, edited(prose(1, 100), 0, 1))]) == {1: (1, 1), 2: (1, 1)}
+    assert grown == [2, 2 * (runs_needed(0.8, 0.99, 1) - 1)]
 
 
 def test_components_of_long_chains_across_batches(spark, configure):
