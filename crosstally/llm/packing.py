@@ -2,10 +2,12 @@
 
 Spark counts the pieces of each length, :mod:`crosstally.llm.packing_plan` turns that histogram into patterns by
 exact-complement hashing, and each piece then finds its seat from its rank among the pieces of its length. The whole
-corpus is thus packed as one, while nothing larger than the histogram leaves the executors.
+corpus is thus packed as one, while the size of all that is fetched or broadcast is bounded by the capacity.
 """
 
 from collections import Counter
+from collections.abc import Mapping
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from crosstally.llm.packing_plan import Pattern, plan_sequences
 from crosstally.storage.scratch import materialize
 
-# The pieces of one length are ranked in so many groups at least, each of about so many pieces at most.
-MIN_RANK_GROUPS, RANK_GROUP_PIECES = 64, 1_000_000
+# The pieces of one length are ranked in groups: as many as there are pieces in each, but of about this size at most.
+RANK_GROUP_PIECES = 10_000
 
 _SEAT_COLUMNS = ("length", "first_rank", "stop_rank", "per_sequence", "first_sequence", "first_offset")
 
@@ -33,10 +35,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
-    seats = _seats(pieces.sparkSession, plan_sequences(counts, capacity))
+    seats = _table(pieces.sparkSession, _seats(plan_sequences(counts, capacity)), *_SEAT_COLUMNS)
 
-    groups = max(MIN_RANK_GROUPS, max(counts.values(), default=0) // RANK_GROUP_PIECES)
-    seated = _ranked(pieces, groups).join(F.broadcast(seats), "length").where("rank >= first_rank AND rank < stop_rank")
+    seated = _ranked(pieces, counts).join(F.broadcast(seats), "length").where("rank >= first_rank AND rank < stop_rank")
     return seated.select(
         "row.*",
         F.expr("first_sequence + (rank - first_rank) DIV per_sequence").alias("sequence_id"),
@@ -54,17 +55,21 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(pieces: DataFrame, groups: int) -> DataFrame:
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """``row, length, rank``. Ranks count from 0 within a length, and no task sees all pieces of a frequent one."""
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
-    grouped = pieces.select(F.struct("*").alias("row"), "length", group.alias("group"))
+    groups = [(length, max(isqrt(count), count // RANK_GROUP_PIECES)) for length, count in counts.items()]
+    grouped = (
+        pieces.select(F.struct("*").alias("row"), "length")
+        .join(F.broadcast(_table(pieces.sparkSession, groups, "length", "groups")), "length")
+        .withColumn("group", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.col("groups")))
+    )
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     starts = grouped.groupBy("length", "group").count().select("length", "group", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length", "group").orderBy("row.doc_id", "row.piece")) - 1
     return grouped.join(starts, ["length", "group"]).select("row", "length", (F.col("before") + within).alias("rank"))
 
 
-def _seats(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
+def _seats(plan: list[tuple[Pattern, int]]) -> list[tuple[int, ...]]:
     """For each length of each pattern, the range of ranks that it takes, and where it puts the first of them."""
     rows, seated, sequences = [], Counter(), 0
     for pattern, times in plan:
@@ -74,5 +79,9 @@ def _seats(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
             seated[length] += each * times
             offset += each * length
         sequences += times
-    columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(_SEAT_COLUMNS)}
+    return rows
+
+
+def _table(spark: SparkSession, rows: list[tuple[int, ...]], *names: str) -> DataFrame:
+    columns = {name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(names)}
     return spark.createDataFrame(pa.table(columns))
