@@ -5,18 +5,20 @@ documents with the columns they were given, whatever those are called, and treat
 :mod:`crosstally.llm.corpus` says. A text that no step changes is returned as it came, even if it is null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm import policies
-from crosstally.llm.corpus import one_row_per_document, read_table
+from crosstally.llm.corpus import broadcast_if_small, one_row_per_document, read_table
 from crosstally.llm.decontamination import contamination
 from crosstally.llm.jaccard_join import similarity_classes
 from crosstally.llm.packing import pack
 from crosstally.llm.quality_classifier import grade_documents, train_classifier
 from crosstally.llm.substring_dedup import remove_repeated_passages
 from crosstally.llm.tokenizing import default_tokenizer, token_pieces
-from crosstally.storage.scratch import materialize
+from crosstally.storage.scratch import materialize_only_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of similar ones. Texts without words all stay."""
-    return _without(docs, similarity_classes(docs).where("doc_id <> class_id"))
+    return _without(docs, lambda: similarity_classes(docs).where("doc_id <> class_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth of their words or more in passages of the benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _without(docs, lambda: contamination(docs, benchmark).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,6 +77,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return one_row_per_document(docs).select("doc_id", F.struct("*").alias("document"))
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Written first, the rejected ids have a known size, so that Spark shuffles no text if they are few."""
-    return _wrapped(docs).join(materialize(rejected.select("doc_id")), "doc_id", "left_anti").select("document.*")
+def _without(docs: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    """The documents but those found. Their texts are shuffled only if the rejected ids are too many to broadcast."""
+    rejected = materialize_only_result(lambda: find_rejected().select("doc_id"))
+    return _wrapped(docs).join(broadcast_if_small(rejected), "doc_id", "left_anti").select("document.*")
