@@ -1,8 +1,11 @@
 """Scoring documents by the masked pseudo-likelihood of a language model that is trained on the corpus itself.
 
-The vocabulary comes from exact counts of all words. Training is data-parallel: each task runs gradient descent on its
-own documents, and the tasks' weights are averaged in a tree after each part of the corpus. Every document takes part.
-The model has a fixed size of about a megabyte, which is all that is collected or broadcast.
+The probability of a word, given its neighbours on both sides, has two factors. The network predicts its token: a
+frequent word has one to itself, and the others share one with the words of their shape. The word's share of that token
+comes from exact counts of all words, a table that grows with the corpus and is joined, so the vocabulary has no limit.
+
+Training is data-parallel: each task runs gradient descent on its own documents, and the tasks' weights are averaged in a
+tree after each part of the corpus. Every document takes part. Only the network, about a megabyte, is fetched or broadcast.
 """
 
 import math
@@ -21,9 +24,8 @@ from crosstally.llm import arrays
 from crosstally.llm.batches import map_batches, text_slices
 from crosstally.llm.corpus import texts
 from crosstally.llm.window_network import VOCABULARY, Prediction, contexts, initial_parameters
-from crosstally.storage.scratch import materialize, short_lived_steps
+from crosstally.storage.scratch import materialize
 
-# The most frequent words have a token each. The others share one with the words of their shape.
 SHAPES = 1024
 OWN_TOKENS = VOCABULARY - SHAPES
 TRAINED_AT_ONCE, SCORED_AT_ONCE, COUNTED_AT_ONCE = 2000, 2000, 1 << 21
@@ -32,22 +34,34 @@ LEARNING_RATE, DECAY = 0.01, 0.99
 _AVERAGED_AT_ONCE = 32
 _COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
 _WEIGHTED = pa.schema({"weighted": pa.binary()})
-_SCORES = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "log_likelihood": pa.float64()})
+_SCORES = pa.schema(
+    {"doc_id": pa.int64(), "n_words": pa.int64(), "by_network": pa.float64(), "rare_words": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The ``words`` with a token of their own, how many words share each token, and the network's weights."""
+class Network:
+    """The ``words`` with a token of their own, the weights, and the ``shares`` into which each token is divided.
+
+    A word without its own token has one share more than it has occurrences, so that an unseen word has one.
+    """
 
     words: np.ndarray
-    words_per_token: np.ndarray
+    shares: np.ndarray
     parameters: np.ndarray
 
-    def tokens(self, contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token of every word of some texts, and their bounds."""
-        keys, bounds = _word_keys(contents)
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each word."""
         own = pc.index_in(pa.array(keys), pa.array(self.words)).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, OWN_TOKENS + (keys & (SHAPES - 1))).astype(np.int16), bounds
+        return np.where(own >= 0, own, OWN_TOKENS + (keys & (SHAPES - 1))).astype(np.int16)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The network, and the ``count`` of every hashed ``word`` of the training corpus."""
+
+    network: Network
+    word_counts: DataFrame
 
 
 def train_language_model(
@@ -59,30 +73,41 @@ def train_language_model(
     Without any words, the model is the uniform one.
     """
     corpus = texts(docs)
-    model = _frequency_model(corpus, seed)
+    partial_counts = map_batches(corpus, _count_words, _COUNTS)
+    word_counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+    network = _untrained(word_counts, seed)
     for epoch, part in product(range(epochs), range(parts)):
-        descend = partial(_descend, model=model, masked_share=masked_share, seed=(seed, epoch))
+        descend = partial(_descend, network=network, masked_share=masked_share, seed=(seed, epoch))
         some = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part)
         results = map_batches(some, descend, _WEIGHTED).rdd.map(lambda row: np.frombuffer(row.weighted))
         depth = max(math.ceil(math.log(results.getNumPartitions() or 1, _AVERAGED_AT_ONCE)), 2)
         total = results.treeAggregate(np.zeros(1), np.add, np.add, depth)
         if total[-1]:
-            model = replace(model, parameters=(total[:-1] / total[-1]).astype(np.float32))
-    return model
+            network = replace(network, parameters=(total[:-1] / total[-1]).astype(np.float32))
+    return LanguageModel(network, word_counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_words, log_likelihood, perplexity`` for every document.
 
     ``log_likelihood`` sums the natural log-probability of every word, given the two words on either side. Words are
-    what stands between ASCII white space. Those that share a token share its probability evenly, with one part set
-    aside for unseen words. The lower the ``perplexity``, the more a text reads like the training corpus.
+    what stands between ASCII white space. The lower the ``perplexity``, the more a text reads like the training corpus.
 
-    A text without words, such as a null, has a log-likelihood of 0 and a null perplexity. Equal texts score alike.
-    Nothing is shuffled. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
+    A text without words, such as a null, has a log-likelihood of 0 and a null perplexity. Equal texts score alike, but
+    for rounding. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
-    scores = map_batches(texts(docs), partial(_score, model=model), _SCORES)
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    scores = map_batches(texts(docs), partial(_score, network=model.network), _SCORES)
+    # A document's totals travel with the first of its rare words. The frequent ones, which would be hot keys, need no join.
+    totals = F.when(F.zeroifnull("place") == 0, F.struct("n_words", "by_network"))
+    log_likelihood = F.sum("totals.by_network") + F.sum(F.log1p(F.zeroifnull("count")))
+    return (
+        scores.select("*", F.posexplode_outer("rare_words").alias("place", "word"))
+        .select("doc_id", "word", totals.alias("totals"))
+        .join(model.word_counts, "word", "left")
+        .groupBy("doc_id")
+        .agg(F.sum("totals.n_words").alias("n_words"), log_likelihood.alias("log_likelihood"))
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    )
 
 
 def _word_keys(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,24 +120,20 @@ def _word_keys(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), word_bounds
 
 
-def _frequency_model(corpus: DataFrame, seed: int) -> LanguageModel:
-    """The untrained model, which knows the corpus's word counts and nothing else."""
-    with short_lived_steps():
-        partial_counts = map_batches(corpus, _count_words, _COUNTS)
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        frequent = counts.orderBy(F.desc("count"), "word").limit(OWN_TOKENS).collect()
-        shapes = counts.groupBy(F.pmod("word", F.lit(SHAPES))).agg(F.sum("count"), F.count("*")).collect()
+def _untrained(word_counts: DataFrame, seed: int) -> Network:
+    """The network that predicts every token by its frequency alone."""
+    frequent = word_counts.orderBy(F.desc("count"), "word").limit(OWN_TOKENS).collect()
+    shapes = word_counts.groupBy(F.pmod("word", F.lit(SHAPES))).agg(F.sum("count"), F.count("*")).collect()
 
-    token_counts, words_per_token = np.zeros(VOCABULARY), np.ones(VOCABULARY)
+    token_counts, shares = np.zeros(VOCABULARY), np.ones(VOCABULARY)
     for shape, count, distinct in shapes:
         token_counts[OWN_TOKENS + shape] = count
-        words_per_token[OWN_TOKENS + shape] += distinct
+        shares[OWN_TOKENS + shape] += count + distinct
     for token, (word, count) in enumerate(frequent):
         token_counts[token] = count
         token_counts[OWN_TOKENS + word % SHAPES] -= count
-        words_per_token[OWN_TOKENS + word % SHAPES] -= 1
-    words = np.array([word for word, _ in frequent], np.int64)
-    return LanguageModel(words, words_per_token, initial_parameters(token_counts, seed))
+        shares[OWN_TOKENS + word % SHAPES] -= count + 1
+    return Network(np.array([word for word, _ in frequent], np.int64), shares, initial_parameters(token_counts, seed))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,17 +143,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _descend(
-    batches: Iterable[pa.RecordBatch], model: LanguageModel, masked_share: float, seed: tuple[int, int]
+    batches: Iterable[pa.RecordBatch], network: Network, masked_share: float, seed: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
     """Run RMSprop on one partition. Yields the weights times the number of examples, followed by that number."""
     draw = np.random.default_rng(seed)
 
     def masked(batch: pa.RecordBatch) -> np.ndarray:
-        tokens, bounds = model.tokens(batch["text"])
-        chosen = np.flatnonzero(draw.random(len(tokens)) < masked_share)
+        keys, bounds = _word_keys(batch["text"])
+        tokens, chosen = network.tokens(keys), np.flatnonzero(draw.random(len(keys)) < masked_share)
         return np.column_stack([tokens[chosen], contexts(tokens, bounds).take(chosen, axis=0)])
 
-    parameters, squares, steps, seen = model.parameters.copy(), np.zeros_like(model.parameters), 0, 0
+    parameters, squares, steps, seen = network.parameters.copy(), np.zeros_like(network.parameters), 0, 0
     for pool in _gathered(map(masked, text_slices(batches)), 64 * TRAINED_AT_ONCE):
         shuffled = pool.take(draw.permutation(len(pool)), axis=0)
         for examples in np.array_split(shuffled, math.ceil(len(pool) / TRAINED_AT_ONCE)):
@@ -144,15 +165,19 @@ def _descend(
         yield pa.record_batch([[(np.append(parameters, 1.0) * seen).tobytes()]], _WEIGHTED)
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    within_token = -np.log(model.words_per_token)
+def _score(batches: Iterable[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
+    """Each text's log-likelihood if every word had one share of its token, and the words that may have more."""
+    one_share = -np.log(network.shares)
     for batch in text_slices(batches):
-        tokens, bounds = model.tokens(batch["text"])
-        neighbours, scores = contexts(tokens, bounds), within_token.take(tokens)
+        keys, bounds = _word_keys(batch["text"])
+        tokens = network.tokens(keys)
+        neighbours, scores = contexts(tokens, bounds), one_share.take(tokens)
         for some in (slice(first, first + SCORED_AT_ONCE) for first in range(0, len(tokens), SCORED_AT_ONCE)):
-            scores[some] += Prediction(model.parameters, neighbours[some], tokens[some]).log_probabilities()
+            scores[some] += Prediction(network.parameters, neighbours[some], tokens[some]).log_probabilities()
         sums = np.bincount(arrays.owners_of(bounds), scores, len(batch)).astype(float)
-        yield pa.record_batch([batch["doc_id"], np.diff(bounds), sums], _SCORES)
+        rare = np.flatnonzero(tokens >= OWN_TOKENS)
+        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), keys[rare])
+        yield pa.record_batch([batch["doc_id"], np.diff(bounds), sums, rare_words], _SCORES)
 
 
 def _gathered(pieces: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:

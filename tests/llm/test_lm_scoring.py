@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from crosstally.llm.lm_scoring import score_documents, train_language_model
+from crosstally.llm.lm_scoring import OWN_TOKENS, score_documents, train_language_model
 from crosstally.llm.window_network import EDGE, VOCABULARY, Prediction, contexts, initial_parameters
 from tests.llm import brute_force
 from tests.llm.making import as_corpus, by_id, documents, odd_rows
@@ -62,6 +62,15 @@ def test_held_out_texts_are_likelier_than_their_shuffled_words(spark):
     assert all(math.isfinite(row.log_likelihood) for row in result.values())
 
 
+def test_words_without_a_token_of_their_own_are_weighed_by_their_counts(spark):
+    frequent = " ".join(f"w{number}" for number in range(OWN_TOKENS))
+    training = documents(spark, [*((i, frequent) for i in range(6)), (6, "often often often often often olden")])
+    rows = [(1, "w1 often w2"), (2, "w1 olden w2"), (3, "w1 oaken w2")]
+    result = by_id(score_documents(documents(spark, rows), train_language_model(training, parts=1)))
+    odds = [math.exp(result[doc_id].log_likelihood - result[3].log_likelihood) for doc_id in (1, 2)]
+    assert odds == pytest.approx([5 + 1, 1 + 1], rel=1e-4)
+
+
 def test_empty_table(spark):
     model = train_language_model(documents(spark, []), parts=1)
     assert score_documents(documents(spark, []), model).collect() == []
