@@ -1,16 +1,23 @@
 """The jobs on the sample data, against their SQL, brute force or the labels."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from math import ceil
 from statistics import mean, median
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from tokenizers import Tokenizer
 
+from crosstally.llm import __main__ as command_line
 from crosstally.llm import jobs, policies, statements
+from crosstally.llm.tokenizing import default_tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.making import by_id
@@ -78,6 +85,35 @@ def test_license_report(spark, folder, corpus):
         assert ("mit" in row.labels) == ("Released under the MIT License" in text)
 
 
+def test_packed_pieces(spark, folder, corpus):
+    encode, expected = Tokenizer.from_file(default_tokenizer().removeprefix("file:")).encode, []
+    for doc_id, text in corpus.items():
+        ids = np.array([*encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 4096)):
+            expected.append((doc_id, piece, start, len(own := ids[start : start + 4096]), crc32(own.tobytes())))
+    pieces, filled = jobs.packed_pieces(spark, folder).collect(), Counter()
+    assert sorted(piece[:5] for piece in pieces) == sorted(expected)
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert max(filled.values()) <= 4096 and len(filled) == ceil(filled.total() / 4096)
+
+
+def test_quality_rule_verdicts(spark, folder, corpus):
+    result = by_id(jobs.quality_rule_verdicts(spark, folder))
+    for doc_id, text in corpus.items():
+        counts = n_words, *_, n_repeated = brute_force.rule_counts(text)
+        assert result[doc_id][1:7] == (*counts, n_words < 20 or 100 * n_repeated > 30 * n_words)
+    assert not any(row.kept and row.base_failed for row in result.values())
+
+
+def test_command_line_writes_a_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["url_verdicts", "--data", folder, "--output", str(tmp_path / "out")])
+    assert len(pq.read_table(tmp_path / "out")) == len(pq.read_table(f"{folder}/pages.parquet"))
+    assert len(command_line.JOBS) == 10
+
+
 def test_grades_agree_with_the_labels(spark, sample_dir, labels):
     result = by_id(jobs.quality_grades(spark, sample_dir))
     assert mean(result[row["doc_id"]].kept == (row["quality"] > row["toxic"]) for row in labels) > 0.98

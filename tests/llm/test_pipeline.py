@@ -57,7 +57,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert {piece.doc_id for piece in packing(spark, docs, folder).collect()} == ids
 
 
-@pytest.mark.parametrize("rows, pieces", [([], 0), ([(2, "one text")], 1)])
-def test_run_on_no_documents_and_on_one(spark, tmp_path, rows, pieces):
+@pytest.mark.parametrize("rows, pieces", [([], 0), ([(2, "one text")], 1), ([(2, None), (None, None)], 1)])
+def test_run_on_no_documents_on_one_and_on_nothing_but_nulls(spark, tmp_path, rows, pieces):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
     assert result.select("doc_id", "piece", "sequence_id", "offset").collect() == [(2, 0, 0, 0)] * pieces
