@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is cut, ordered, stopped and resumed."""
 
 import os
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -57,6 +59,17 @@ def test_verdict_is_corrected_when_more_lines_arrive(spark, data_dir, warehouse)
     assert rows_of(jobs.export_reconciliation_stream(spark, data_dir, warehouse, files_per_batch=1)) == [(1, "A", 1, 0)]
 
 
+def test_what_a_batch_writes_does_not_grow_with_the_history(spark, data_dir, warehouse):
+    write_tables(data_dir, fao_items=[(1, None, "A", 1), (2, None, "A", 2)])
+    sizes = [0]
+    for file_id in range(1, 6):
+        lines = [line(item, Random(file_id * area).random(), area_code=area) for area in range(2000) for item in (1, 2)]
+        jobs.export_reconciliation_stream(spark, write_tables(data_dir, fao_rows=archived(file_id, lines)), warehouse)
+        sizes.append(sum(file.stat().st_size for file in Path(warehouse.root).rglob("*.parquet")))
+    written = [after - before for before, after in pairwise(sizes)]
+    assert max(written) < 1.2 * min(written)
+
+
 def test_stream_without_any_file_yet_gives_an_empty_result(spark, data_dir):
     (data_dir / "fao_rows.parquet").mkdir(parents=True)
     result = jobs.upload_activity_stream(spark, data_dir)
