@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from crosstally.storage.shipping import ship_library
 
 # Small enough for the arrays derived from it to stay in the processor's caches.
-SLICE_BYTES, SLICE_ROWS = 256 << 10, 1024
+SLICE_BYTES = 256 << 10
+_LEAST_ROW_BYTES = 256
 
 
 def map_batches(rows: DataFrame, work: Callable[..., Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
@@ -57,15 +58,15 @@ def map_groups(rows: DataFrame, visit: Callable[[list[tuple]], Iterable[tuple]],
     return map_rows(rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[:2]), visit_all, schema, 1024)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``text`` column holds about :data:`SLICE_BYTES`, or one longer text more."""
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` column holds about ``slice_bytes``, or one longer text more."""
     for batch in batches:
-        for start, stop in slice_bounds(batch["text"]):
+        for start, stop in slice_bounds(batch["text"], slice_bytes):
             yield batch[start:stop]
 
 
-def slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Where :func:`text_slices` cuts a column."""
-    sizes = np.maximum(pc.binary_length(texts).to_numpy(), SLICE_BYTES // SLICE_ROWS)
-    slice_of = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    sizes = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES)
+    slice_of = (np.cumsum(sizes) - sizes) // slice_bytes
     return pairwise([*np.flatnonzero(np.diff(slice_of, prepend=-1)).tolist(), len(texts)])

@@ -1,18 +1,20 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
 import os
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import filterfalse
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crosstally.llm.batches import map_rows
+from crosstally.llm import arrays
+from crosstally.llm.batches import map_batches, text_slices
 from crosstally.llm.corpus import texts
 from crosstally.storage.files import Location
 
@@ -20,7 +22,8 @@ ID_BYTES = 4
 # Each Python worker remembers the ids of so many words, of at most so many bytes each.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 32
 
-_PROBE = "It's  12 naïve\twords,\n\nAND (more) ́x"
+_SPLIT_AT_ONCE, _ENCODED_AT_ONCE = 4 << 20, 200
+_PROBE = "It's  12 naïve\twords,\n\nAND (more) \u0301x".encode()
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -41,49 +44,71 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
-    return map_rows(texts(docs).withColumn("text", F.col("text").cast("binary")), cut, _PIECES)
+    return map_batches(texts(docs), cut, _PIECES)
 
 
-def _cut(docs: Iterator[tuple], definition: Broadcast, capacity: int, end_id: int) -> Iterator[tuple]:
-    encode = text_encoder(definition.value)
-    for doc_id, text in docs:
-        ids = encode(text) + _packed([end_id])
-        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-            own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-            yield doc_id, piece, start, len(own) // ID_BYTES, own
+def _cut(batches: Iterable[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+    encoder, end = _shared_encoder(definition.value), _packed([end_id])
+    for batch in text_slices(batches, _SPLIT_AT_ONCE):
+        pieces = []
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids += end
+            for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+                own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                pieces.append((doc_id, piece, start, len(own) // ID_BYTES, own))
+        yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
 
-@lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids.
+class Encoder:
+    """A tokenizer that remembers the ids of words.
 
-    Where the tokenizer drops white space and never looks across it, only words not seen before are given to it, which
-    is several times faster than giving it whole texts.
+    Where it drops white space and never looks across it, it is given only the words not seen before. That is several
+    times faster than giving it whole texts, and the ids are the same.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[bytes, bytes] = {}
-
-    def as_a_whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def word_by_word(text: bytes) -> bytes:
-        words = text.split()
-        new = {word: as_a_whole(word) for word in set(filterfalse(known.__contains__, words))}
-        known.update(new)
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        if len(known) > REMEMBERED_WORDS:
-            # The words that came last are the rarest.
-            for _ in range(len(known) - 3 * REMEMBERED_WORDS // 4):
-                known.popitem()
-        return ids
-
-    return word_by_word if word_by_word(_PROBE.encode()) == as_a_whole(_PROBE.encode()) else as_a_whole
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._splits_at_spaces = b"".join(map(self._as_a_whole, _PROBE.split())) == self._as_a_whole(_PROBE)
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, contents: pa.Array) -> list[bytes]:
+        """The packed ids of each text."""
+        if not self._splits_at_spaces:
+            return [self._as_a_whole(text) for text in contents.cast(pa.binary()).to_pylist()]
+        split = pc.ascii_split_whitespace(contents)
+        words = split.flatten().cast(pa.binary()).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for places in (new[first : first + _ENCODED_AT_ONCE] for first in range(0, len(new), _ENCODED_AT_ONCE)):
+            for place, word, ids in zip(places, words[places], self._together(words[places])):
+                found[place] = ids
+                if len(word) <= LONGEST_REMEMBERED:
+                    self._known[word] = ids
+        # The words that came last are the rarest.
+        while len(self._known) > REMEMBERED_WORDS:
+            self._known.popitem()
+        return found
+
+    def _together(self, words: np.ndarray) -> list[bytes]:
+        """Encode words as one text, which costs half as much as one by one, and tell their ids apart by offset."""
+        decoded = [word.decode(errors="replace") + " " for word in words]
+        encoding = self._tokenizer.encode("".join(decoded), add_special_tokens=False)
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], arrays.bounds_of(list(map(len, decoded))))
+        packed = _packed(encoding.ids)
+        return [packed[start:stop] for start, stop in pairwise((cuts * ID_BYTES).tolist())]
+
+    def _as_a_whole(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
+
+
+_shared_encoder = lru_cache(maxsize=1)(Encoder)

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from crosstally.llm import tokenizing
 from crosstally.llm.packing import assemble, pack
 from crosstally.llm.packing_plan import best_fit, plan_sequences
-from crosstally.llm.tokenizing import default_tokenizer, text_encoder, token_pieces
+from crosstally.llm.tokenizing import Encoder, default_tokenizer, token_pieces
 from tests.llm.making import as_corpus, documents, odd_rows, prose, table
 
 
@@ -50,12 +51,13 @@ def test_a_realistic_plan_is_near_the_lower_bound():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
-    encode, tokenizer, draw = text_encoder(definition(name)), Tokenizer.from_str(definition(name)), random.Random(0)
-    parts = [*"  \n\t\x0b\x1c\x00\u00a0\u0301\u2028aZeéΣİ7.,!<|>'s😀", "'ll", "<|endoftext|>", "<|startoftext|>", "x" * 40]
-    for _ in range(2000):
-        text = "".join(draw.choices(parts, k=draw.randrange(20)))
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == expected
+    encoder, tokenizer, draw = Encoder(definition(name)), Tokenizer.from_str(definition(name)), random.Random(0)
+    parts = [*"  \n\t\x0b\x1c\x00\x01\u00a0\u0301\u2028aZeéΣİ7.,!<|>'s😀", "'ll", "<|endoftext|>", "<|startoftext|>"]
+    for _ in range(1000):
+        texts = ["".join(draw.choices([*parts, "x" * 40], k=draw.randrange(20))) for _ in range(draw.randrange(5))]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        encoded = encoder.encode(pa.array(texts, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):
