@@ -95,6 +95,27 @@ def request_outcomes(requests: DataFrame, parsed: DataFrame, staged: DataFrame)
     )
 
 
+def unanswered_regions(requests: DataFrame, staged: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each ``region`` that a request named but got no staged row for.
+
+    ``known`` says whether it is a country's code, and ``closest_code`` is the code it equals but for case and spaces.
+    """
+    asked = requests.select("request_id", F.explode(F.array_distinct(F.array_compact("regions"))).alias("region"))
+    answered = staged.select("request_id", F.col("iso_code3").alias("region")).distinct()
+    code = F.col("iso_alpha3_code")
+    spellings = countries.groupBy(F.upper(F.trim(code)).alias("plain")).agg(F.collect_set(code).alias("codes"))
+    return (
+        asked.join(answered, ["request_id", "region"], "left_anti")
+        .join(spellings, F.upper(F.trim("region")).eqNullSafe(F.col("plain")), "left")
+        .select(
+            "request_id",
+            "region",
+            F.coalesce(F.array_contains("codes", F.col("region")), F.lit(False)).alias("known"),
+            F.array_min("codes").alias("closest_code"),
+        )
+    )
+
+
 def accepted_rows(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """The rows that :func:`load` would merge, for previews that must not change any table."""
     parsed = materialize(parse_pages(pages))

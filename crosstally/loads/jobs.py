@@ -107,6 +107,13 @@ def cw_request_outcomes(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return cw.request_outcomes(requests, parsed, cw.staged_rows(requests, parsed))
 
 
+def cw_unanswered_regions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The countries that a request named but got no figure for, with the code that a misspelt one may have meant."""
+    work = Workspace(spark, data_dir, warehouse)
+    staged = cw.staged_rows(work["cw_requests"], materialize(parse_pages(work["cw_pages"])))
+    return cw.unanswered_regions(work["cw_requests"], staged, work["countries"])
+
+
 def cw_label_conflicts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Series whose country or sector was sent differently from what the merged table keeps."""
     work = Workspace(spark, data_dir, warehouse)

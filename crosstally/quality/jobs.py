@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally import codes
 from crosstally.loads import cw, fao
-from crosstally.quality import consistency, diagnosis, failures, integrity, mappings, reconciliation, views
+from crosstally.quality import (
+    consistency,
+    diagnosis,
+    failures,
+    integrity,
+    mappings,
+    plausibility,
+    reconciliation,
+    views,
+)
 from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
@@ -133,3 +142,18 @@ def stored_null_profile(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def dimension_mapping_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The mappings in the dimensions that make the models count figures twice or drop them, with the rows affected."""
     return mappings.mapping_defects(Workspace(spark, data_dir, warehouse))
+
+
+def series_spikes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, factor: float = 10.0
+) -> DataFrame:
+    """Stored figures that are many times larger or smaller than both their neighbours, as after a slip of the unit."""
+    work = Workspace(spark, data_dir, warehouse)
+    in_cw = plausibility.spikes(work["cw_data"], cw.MERGE_RULE, factor)
+    return in_cw.unionByName(plausibility.spikes(work["fao_data"], fao.MERGE_RULE, factor))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """How recent each country's figures are in either source, to see which to request or export again."""
+    work = Workspace(spark, data_dir, warehouse)
+    return plausibility.freshness(work["cw_data"], work["fao_data"], work["countries"])

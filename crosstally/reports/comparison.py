@@ -10,6 +10,9 @@ from crosstally.operators.pairs import pairwise_gaps
 from crosstally.operators.year_masks import distinct_years, year_block
 from crosstally.storage.scratch import materialize
 
+# In megatons, a tenth of the last decimal that either source reports.
+_NO_CHANGE = 1e-8
+
 
 def top_positive_differences(comparison: DataFrame, places: int) -> DataFrame:
     """The countries whose cw figures exceed their fao figures most, relative to size. Ties go by code."""
@@ -61,6 +64,23 @@ def lasting_differences(comparison: DataFrame, least_ratio: float, least_years:
     )
 
 
+def progress(yearly: DataFrame) -> DataFrame:
+    """How far each source moved from the first to the last year in which both have a figure, and in which it fell."""
+
+    def change(source: str) -> Column:
+        return (F.max_by(f"{source}_value", "year") - F.min_by(f"{source}_value", "year")).alias(f"{source}_change")
+
+    in_cw, in_fao = F.col("cw_change") < -_NO_CHANGE, F.col("fao_change") < -_NO_CHANGE
+    fell_in = F.when(in_cw & in_fao, "both").when(in_cw, "cw_only").when(in_fao, "fao_only").otherwise("neither")
+    return (
+        yearly.dropna(subset=["cw_value", "fao_value"])
+        .groupBy("country_code")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), change("cw"), change("fao"))
+        .where("first_year < last_year")
+        .withColumn("fell_in", fell_in)
+    )
+
+
 def difference_by_category(cw: DataFrame, fao: DataFrame) -> DataFrame:
     """How much of each country's disagreement between the sources lies in each category."""
     cw, fao = (totals.where(F.isnotnull("value")) for totals in staging.aligned(cw, fao))

@@ -1,6 +1,6 @@
 """Reports on what emissions are made of: agrifood systems against the rest, and sector against sector."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally import codes
@@ -87,3 +87,21 @@ def hierarchy_crosstab(fao_data: DataFrame, fao_items: DataFrame, countries: Dat
             }
         )
     )
+
+
+def key_items(fao_data: DataFrame, fao_items: DataFrame, countries: DataFrame, coverage: float) -> DataFrame:
+    """The fewest level-2 items that make up ``coverage`` of each country's latest year. Sinks count by their size."""
+    components = fao_items.where(F.col("ipcc_category_level") == codes.COMPONENT_LEVEL)
+    figures = fao_data.where(F.col("value") != 0).join(components, "item_code", "left_semi")
+    country = Window.partitionBy("country_code")
+    largest_first = country.orderBy(F.round(F.abs("value"), 6).desc(), "item_code")
+    return (
+        staging.by_country(figures, countries)
+        .groupBy("country_code", "year", "item_code")
+        .agg(F.sum("value").alias("value"), F.rank().over(country.orderBy(F.desc("year"))).alias("recency"))
+        .where("recency = 1")
+        .withColumn("share", F.try_divide(F.abs("value"), F.sum(F.abs("value")).over(country)))
+        .withColumns({"place": F.count("*").over(largest_first), "running_share": F.sum("share").over(largest_first)})
+        .where(F.round(F.col("running_share") - F.col("share"), 9) < coverage)
+        .select("country_code", "year", "place", "item_code", "value", "share", "running_share")
+    )

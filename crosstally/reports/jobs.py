@@ -32,6 +32,11 @@ def lasting_differences(
     return comparison.lasting_differences(core.with_differences(yearly), least_ratio, least_years)
 
 
+def reported_progress(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Whether a country's emissions fell over the compared years in both sources, or by one account only."""
+    return comparison.progress(staging.yearly_totals(*staging.both_totals(Workspace(spark, data_dir, warehouse))))
+
+
 def difference_by_category(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Which categories account for each country's disagreement between the sources."""
     return comparison.difference_by_category(*staging.both_totals(Workspace(spark, data_dir, warehouse)))
@@ -78,6 +83,14 @@ def sector_shares(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return composition.sector_shares(*staging.both_totals(work), work["countries"])
 
 
+def key_items(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, coverage: float = 0.95
+) -> DataFrame:
+    """The few items that make up nearly all of each country's latest emissions, where checks and cuts matter most."""
+    work = Workspace(spark, data_dir, warehouse)
+    return composition.key_items(work["fao_data"], work["fao_items"], work["countries"], coverage)
+
+
 def hierarchy_crosstab(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """How much of each sector's emissions falls in each stage of the food system, per year."""
     work = Workspace(spark, data_dir, warehouse)

@@ -48,6 +48,11 @@ EXPECTED = {
         (2020, "A", "LU", 100.0, 0.25, 1.0),
         (2020, "E", "FG", 200.0, 1.0, 0.4),
     ],
+    "key_items": [
+        ("AAA", 2020, 1, 3, 300.0, 3 / 6, 3 / 6),
+        ("AAA", 2020, 2, 5, 200.0, 2 / 6, 5 / 6),
+        ("AAA", 2020, 3, 4, 100.0, 1 / 6, 1.0),
+    ],
     "orphan_components": [
         ("cw_ipcc", "EU", 2020, "E", 2, 4.0),
         ("fao_fao", "9", 2020, "FG", 1, None),

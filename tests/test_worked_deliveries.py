@@ -19,7 +19,12 @@ TABLES = {
     "fao_items": [(1, "Energy", "E", 1)],
     "cw_data": [(1, "AAA", "Energy", "Mt", 2020, 1.0), (2, "BBB", "Energy", "Mt", 2020, 1.5)],
     "fao_data": [(124, 1, 2020, "kt", 1000.0), (125, 1, 2020, "kt", 1000.0)],
-    "cw_requests": [(1, day(1), 2020, 2020, ["AAA"]), (2, day(2)), (3, day(3), 2020, 2021), (4, day(4), 2020, 2020)],
+    "cw_requests": [
+        (1, day(1), 2020, 2020, ["AAA", "bbb ", "ZZZ", "ZZZ"]),
+        (2, day(2)),
+        (3, day(3), 2020, 2021),
+        (4, day(4), 2020, 2020, ["BBB"]),
+    ],
     "cw_pages": [page(1, 1, MIXED_ANSWER), page(2, 3, [series(5, {2020: 1.0})] * 2), page(3, 4, "<html>")],
     "fao_uploads": [GOOD_UPLOAD, GOOD_UPLOAD, upload(2, [line(1, 1.0)] * 2), upload(3, []), upload(4, "")],
     "fao_rows": [
@@ -41,6 +46,7 @@ EXPECTED = {
         (3, 2020, 2021, 1, 0, 2, 1, "repeated_key"),
         (4, 2020, 2020, 1, 1, 0, 0, "unreadable"),
     ],
+    "cw_unanswered_regions": [(1, "ZZZ", False, None), (1, "bbb ", False, "BBB"), (4, "BBB", True, "BBB")],
     "cw_label_conflicts": [(1, "AAA", "Energy", "AAA", "Power", 1, 1, day(1))],
     "fao_upload_outcomes": [
         (1, "export_1.csv", 2, 3, "loaded", 2, True),

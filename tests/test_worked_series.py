@@ -4,7 +4,9 @@ from math import hypot, log, sqrt
 
 import pytest
 
-from tests.making import write_tables
+from crosstally.quality.jobs import series_spikes, source_freshness
+from crosstally.reports.jobs import key_items, reported_progress
+from tests.making import day, rows_of, write_tables
 from tests.worked import assert_rows, started
 
 TABLES = {
@@ -90,3 +92,31 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_worked_example(results, name):
     assert_rows(results[name], EXPECTED[name])
+
+
+def test_a_spike_stands_out_from_both_sides_and_a_step_does_not(spark, data_dir):
+    values = [5.0, -5000.0, 0.0, None, 6.0, 0.5, 7.0, 700.0, 700.0, 1.0]
+    write_tables(data_dir, fao_data=[(1, 2, year, "kt", value) for year, value in [*enumerate(values, 2000), (2001, 5.0)]])
+    assert rows_of(series_spikes(spark, data_dir)) == [
+        ("fao_data", "1/2", 2001, 5.0, -5000.0, 6.0, "spike"),
+        ("fao_data", "1/2", 2005, 6.0, 0.5, 7.0, "dip"),
+    ]
+
+
+def test_progress_and_freshness_go_by_the_years_that_have_figures(spark, data_dir):
+    cw = [(1, "AAA", "Farming", "Mt", year, value, day(value)) for year, value in {2000: 2, 2010: 3, 2020: 1}.items()]
+    fao = [(1, 1, 2000, "kt", 4000.0), (1, 1, 2010, "kt", 3500.0), (1, 1, 2020, "kt", None), (2, 1, 2018, "kt", 1.0)]
+    write_tables(data_dir, **TABLES | {"cw_data": cw, "fao_data": fao})
+    assert rows_of(reported_progress(spark, data_dir)) == [("AAA", 2000, 2010, 1.0, -0.5, "fao_only")]
+    assert rows_of(source_freshness(spark, data_dir)) == [
+        ("cw", "AAA", 2020, day(3), 0),
+        ("fao", "AAA", 2010, None, 8),
+        ("fao", "BBB", 2018, None, 0),
+    ]
+
+
+def test_key_items_stop_at_the_coverage_and_count_sinks(spark, data_dir):
+    figures = [(1, item, 2020, "kt", value) for item, value in {1: 30.0, 2: -50.0, 3: 10.0, 4: 10.0}.items()]
+    items = [(item, None, "A", 2) for item in range(1, 5)]
+    write_tables(data_dir, countries=[(1, "AAA")], fao_items=items, fao_data=[*figures, (1, 4, 2019, "kt", 900.0)])
+    assert rows_of(key_items(spark, data_dir, coverage=0.8), "place", "item_code", "share") == [(1, 2, 0.5), (2, 1, 0.3)]
