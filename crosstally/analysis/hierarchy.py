@@ -1,6 +1,6 @@
 """Inferring from the figures alone which items are totals, and of what.
 
-An *observation* is all that one file reports for an area and year. Every item is tried as a total, all at the same time.
+An *observation* is all that one file reports for an area and year. Every item is tried as a total, all at once.
 In each step one aggregation over all observations tells, for each total, how much its gap would close if any one item
 joined or left its parts, and the best such move is made. Gaps are measured by their logarithm, so that wrong figures
 weigh little and exact matches a lot. The work of a step grows with the items that are reported together, not with the
@@ -55,7 +55,7 @@ def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES, openings: int
 
 
 def _observations(lines: DataFrame) -> DataFrame:
-    """Each observation's ``figures``, a map of the items it has. A repeated line counts once, a missing item as zero."""
+    """Each observation's ``figures``, a map of its items. A repeated line counts once, a missing item as zero."""
     figures = (
         lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
         .groupBy(*_OBSERVATION, "item_code")
@@ -69,8 +69,9 @@ def _observations(lines: DataFrame) -> DataFrame:
 
 def _gaps(observations: DataFrame, sums: DataFrame) -> DataFrame:
     """For each sum and each observation in which its total is not zero, the ``reported`` total and its ``gap``."""
-    left_over = F.aggregate("parts", "reported", lambda gap, part: gap - F.zeroifnull(F.try_element_at("figures", part)))
-    reported = observations.select("figures", F.explode("figures").alias("total", "reported"))
+    figures = F.col("figures")
+    left_over = F.aggregate("parts", "reported", lambda gap, part: gap - F.zeroifnull(F.try_element_at(figures, part)))
+    reported = observations.select(figures, F.explode(figures).alias("total", "reported"))
     return reported.where(F.abs("reported") > _SLACK).join(sums, "total").withColumn("gap", left_over)
 
 
@@ -105,7 +106,7 @@ def _search(observations: DataFrame, openings: int) -> DataFrame:
 
 
 def _moves(observations: DataFrame, sums: DataFrame) -> DataFrame:
-    """Per sum and item that could join or leave it, that ``item`` with its ``gain`` as a ``cautious`` and a ``bold`` move."""
+    """Per sum and item that could join or leave it, the ``gain`` and ``item`` of a ``cautious`` and a ``bold`` move."""
 
     def overshoots(gap: Column) -> Column:
         return (gap * F.signum("reported") < -_SLACK).cast("int")

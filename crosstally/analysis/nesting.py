@@ -17,7 +17,7 @@ def consistent(sums: DataFrame) -> DataFrame:
     Two items that are always equal match equally well either way; the higher code is then taken for the total.
     """
     merit = F.struct("matches", (-F.size("parts")).alias("brevity"), "parts")
-    best = materialize(sums.groupBy("total").agg(F.max(merit).alias("best")).select("total", "best.parts", "best.matches"))
+    best = materialize(sums.groupBy("total").agg(F.max(merit).alias("best")).select("total", "best.*").drop("brevity"))
     circles = _descents(best).where("item = total")
     return materialize(best.join(circles.select("weakest.total"), "total", "left_anti"))
 
@@ -55,7 +55,7 @@ def _substituted(parts: Column, inner: Column) -> Column:
 
 
 def _descents(sums: DataFrame) -> DataFrame:
-    """A row for each way down from a ``total`` to an ``item``, with the ``weakest`` sum on it. Circles are gone once."""
+    """A row for each way down from a ``total`` to an ``item``, with the ``weakest`` sum on it. A circle ends it."""
     steps = sums.select("total", F.explode("parts").alias("item"), F.struct("matches", "total").alias("weakest"))
     levels = [steps.withColumn("passed", F.array("total"))]
     while not levels[-1].isEmpty():
@@ -63,7 +63,8 @@ def _descents(sums: DataFrame) -> DataFrame:
             levels[-1]
             .where(~F.array_contains("passed", F.col("item")))
             .join(steps.toDF("item", "part", "step"), "item")
-            .selectExpr("total", "part AS item", "least(weakest, step) AS weakest", "array_append(passed, item) AS passed")
+            .withColumn("passed", F.array_append("passed", F.col("item")))
+            .selectExpr("total", "part AS item", "least(weakest, step) AS weakest", "passed")
         )
         levels.append(materialize(longer))
     return reduce(DataFrame.union, levels)

@@ -12,7 +12,7 @@ class Description(NamedTuple):
 
 DESCRIPTIONS = {
     "datasets_comparison": Description(
-        "One row per country and year: both sources' emissions over the categories they share, and the gap between them.",
+        "One row per country and year: both sources' emissions over the categories they share, and their difference.",
         {
             "country_code": "Letter code of the country, as in the country dimension.",
             "cw_value": "The cw source's total in megatons.",
@@ -32,7 +32,7 @@ DESCRIPTIONS = {
             "total_difference": "Sum of the yearly differences, cw minus fao, in megatons.",
             "avg_difference": "Mean of the yearly differences, in megatons.",
             "avg_relative_difference": "Mean of the yearly relative differences, without the years that have none.",
-            "rank_by_relative_difference": "1 for the greatest avg_relative_difference; ties share a rank, nulls are last.",
+            "rank_by_relative_difference": "1 for the greatest avg_relative_difference; ties share a rank, nulls last.",
         },
     ),
 }

@@ -68,7 +68,7 @@ def transform(lines: DataFrame) -> Exports:
 
 
 def transform_archive(archive: DataFrame) -> Exports:
-    """:func:`transform` in two scans: one copies the few columns of the lines that matter, and one sums up the files."""
+    """:func:`transform` in two scans: one makes a narrow copy of the lines that matter, and one sums up the files."""
     relevant = fao_lines.relevant_lines(archive)
     calculated = materialize(calculated_entries(relevant))
     return Exports(relevant, calculated, materialize(file_outcomes(archive_lines(archive), calculated, relevant)))

@@ -30,7 +30,7 @@ def merge_into_target(work: Workspace, staged: DataFrame, rule: MergeRule) -> No
 
 
 def merge_revocably(work: Workspace, accepted: DataFrame, judged: DataFrame, rule: MergeRule) -> None:
-    """Merge the ``accepted`` rows of the ``judged`` deliveries, and take back those that were accepted before but not now.
+    """Merge the ``accepted`` rows of the ``judged`` deliveries, and take back those accepted before but not now.
 
     The accepted rows are kept in a log. A key that loses a delivery is built again from the table in the data folder
     and the rest of that log. The steps are ordered so that the call can be repeated after a stop at any point.

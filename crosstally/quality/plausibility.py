@@ -36,7 +36,7 @@ def spikes(facts: DataFrame, rule: MergeRule, factor: float) -> DataFrame:
 
 
 def freshness(cw_data: DataFrame, fao_data: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per source and country, the last year with a figure, the last load of one, and the lag behind the source's best."""
+    """Per source and country, the last year with a figure, the last load of one, and the lag behind the newest."""
     columns = ["country_code", "year", "value", UPDATED_AT]
     cw = cw_data.withColumnRenamed("iso_code3", "country_code").select(F.lit("cw").alias("source"), *columns)
     fao = staging.by_country(fao_data, countries).select(F.lit("fao").alias("source"), *columns)

@@ -33,7 +33,8 @@ def scoreboard_sql(names: Sequence[str] = SCORED_CHECKS) -> str:
             boards.append(f"SELECT '{unit_check}' AS check_name, {failures} FROM ({unit_check_sql(table)})")
     remark = f"if({in_sql('check_name', UNIT_CHECKS)}, ' (1 = very bad)', '')"
     return f"""
-        SELECT concat('Result of ', check_name, ' model', {remark}) AS test_name, coalesce(failures, 0) AS not_ok_statuses
+        SELECT concat('Result of ', check_name, ' model', {remark}) AS test_name,
+            coalesce(failures, 0) AS not_ok_statuses
         FROM ({" UNION ALL ".join(boards)})"""
 
 

@@ -1,8 +1,8 @@
 """Exports that lie in a bucket, read line by line so that a file of any size is shared among many tasks.
 
-A line break inside quotes does not end a record, and a task that starts in the middle of a file cannot know whether it is
-inside quotes. So each line is first described by what it does to that state: keep it, swap it or fix it. These effects are
-chained within each block of a file, and then from block to block.
+A line break inside quotes does not end a record, and a task that starts in the middle of a file cannot know whether it
+is inside quotes. So each line is first described by what it does to that state: keep it, swap it or fix it. These
+effects are chained within each block of a file, and then from block to block.
 """
 
 from collections.abc import Sequence
@@ -73,7 +73,7 @@ def _readable_path(spark: SparkSession, file: FileEntry) -> str:
 
 
 def _with_line_no(lines: DataFrame) -> DataFrame:
-    """Number the records from 0 and drop the blank lines between them. A record whose quote stays open loses its tail."""
+    """Number the records from 0 and drop the blank lines between them. One whose quote stays open loses its tail."""
     text = F.col("text")
     from_outside = text.rlike(csv_exports.ENDS_IN_QUOTES)
     from_inside = F.concat(F.lit('"'), text).rlike(csv_exports.ENDS_IN_QUOTES)
@@ -83,7 +83,8 @@ def _with_line_no(lines: DataFrame) -> DataFrame:
 
     in_file = Window.partitionBy("file_id").orderBy("block")
     blocks = lines.groupBy(_BLOCK).agg(F.max_by(F.struct(*effects), "position").alias("last")).select(*_BLOCK, "last.*")
-    starts = _chained(blocks, in_file).select(*_BLOCK, F.lag(_state(F.lit(False)), 1, False).over(in_file).alias("start"))
+    after_previous = F.lag(_state(F.lit(False)), 1, False).over(in_file)
+    starts = _chained(blocks, in_file).select(*_BLOCK, after_previous.alias("start"))
 
     continues = F.coalesce(F.lag(_state(F.col("start"))).over(in_block), "start")
     filled = (
@@ -97,7 +98,7 @@ def _with_line_no(lines: DataFrame) -> DataFrame:
 
 
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Replace each step's effect by that of all steps so far: the state they start over from, and whether they swap it."""
+    """Replace each step's effect by that of all steps so far: the state they start over from, and any swap."""
     swapped = steps.withColumn("swaps", F.count_if("swaps").over(order) % 2 == 1)
     before = F.lag("swaps", 1, False).over(order)
     rebased = swapped.withColumn("fixes", F.col("fixes") != before)

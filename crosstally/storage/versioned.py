@@ -98,7 +98,9 @@ class VersionedTable:
         self._commit(written)
         return written.read(self.spark)
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], built_from: dict | None = None) -> None:
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], built_from: dict | None = None
+    ) -> None:
         """Pass the buckets that ``keys`` fall in through ``change``; the others keep their files.
 
         If ``keys`` is small enough to be broadcast, the stored rows go back to their buckets without a shuffle. A table

@@ -100,8 +100,8 @@ class Warehouse:
     def _point(self, table: str, table_folder: str, snapshot: Snapshot, texts: Description | None = None) -> None:
         """Make an external table show a snapshot. It is declared anew only if it has partitions or other columns."""
         comments = {name: f" COMMENT {literal_sql(text)}" for name, text in texts.columns.items()} if texts else {}
-        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}{comments.get(c.name, '')}" for c in snapshot.schema)
-        layout = f"({columns}) USING parquet" + (f" COMMENT {literal_sql(texts.table)}" if texts else "")
+        columns = (f"`{c.name}` {c.dataType.simpleString()}{comments.get(c.name, '')}" for c in snapshot.schema)
+        layout = f"({', '.join(columns)}) USING parquet" + (f" COMMENT {literal_sql(texts.table)}" if texts else "")
         if is_one_folder := len(snapshot.folders) == 1:
             (table_folder,) = snapshot.folders.values()
         else:

@@ -62,7 +62,8 @@ def gather_pages(work: Workspace, pages: DataFrame, every: str | None = None) ->
         gathered.record(parse_pages(batch.join(requests, "request_id", "left_semi"), "page_no"))
         parsed = materialize(gathered.read(requests))
         numbered = F.when(F.col("page_no") >= 1, F.col("page_no"))
-        answers = parsed.groupBy("request_id").agg(F.count_distinct(numbered).eqNullSafe(F.max(numbered)).alias("whole"))
+        is_whole = F.count_distinct(numbered).eqNullSafe(F.max(numbered))
+        answers = parsed.groupBy("request_id").agg(is_whole.alias("whole"))
         cw.load_parsed(work, requests, parsed, revocably=True, held=answers.where("NOT whole"))
 
     return for_each_batch(pages, load, work.warehouse, "cw_pages", every)

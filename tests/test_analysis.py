@@ -230,4 +230,5 @@ def test_a_cell_with_many_values_on_both_sides_is_not_multiplied_out(spark, data
     for (_, values), row in zip(pairs.groupby("year").relative_difference, sorted(result.collect()), strict=True):
         assert row.n == len(values)
         for level, found in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
-            assert (values == found).any() and (values < found).mean() - 0.01 <= level <= (values <= found).mean() + 0.01
+            assert (values == found).any()
+            assert (values < found).mean() - 0.01 <= level <= (values <= found).mean() + 0.01

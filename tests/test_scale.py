@@ -142,7 +142,8 @@ def test_archive_is_scanned_twice(spark, awkward_dir, written_plans, name):
 
 def test_small_merge_shuffles_no_stored_row(spark, awkward_dir, warehouse, written_plans):
     work = Workspace(spark, awkward_dir, warehouse)
-    staged = frame(spark, MERGE_RULE.schema, [(1, 1, 2020, "kt", 1.0, None, None, day(1))]).selectExpr("*", "1L file_id")
+    row = (1, 1, 2020, "kt", 1.0, None, None, day(1))
+    staged = frame(spark, MERGE_RULE.schema, [row]).selectExpr("*", "1L file_id")
     for _ in range(2):
         merge_into_target(work, staged, MERGE_RULE)
     assert "BroadcastHashJoin" in written_plans[-1]

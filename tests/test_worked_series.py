@@ -95,8 +95,8 @@ def test_worked_example(results, name):
 
 
 def test_a_spike_stands_out_from_both_sides_and_a_step_does_not(spark, data_dir):
-    values = [5.0, -5000.0, 0.0, None, 6.0, 0.5, 7.0, 700.0, 700.0, 1.0]
-    write_tables(data_dir, fao_data=[(1, 2, year, "kt", value) for year, value in [*enumerate(values, 2000), (2001, 5.0)]])
+    figures = [*enumerate([5.0, -5000.0, 0.0, None, 6.0, 0.5, 7.0, 700.0, 700.0, 1.0], 2000), (2001, 5.0)]
+    write_tables(data_dir, fao_data=[(1, 2, year, "kt", value) for year, value in figures])
     assert rows_of(series_spikes(spark, data_dir)) == [
         ("fao_data", "1/2", 2001, 5.0, -5000.0, 6.0, "spike"),
         ("fao_data", "1/2", 2005, 6.0, 0.5, 7.0, "dip"),
@@ -119,4 +119,5 @@ def test_key_items_stop_at_the_coverage_and_count_sinks(spark, data_dir):
     figures = [(1, item, 2020, "kt", value) for item, value in {1: 30.0, 2: -50.0, 3: 10.0, 4: 10.0}.items()]
     items = [(item, None, "A", 2) for item in range(1, 5)]
     write_tables(data_dir, countries=[(1, "AAA")], fao_items=items, fao_data=[*figures, (1, 4, 2019, "kt", 900.0)])
-    assert rows_of(key_items(spark, data_dir, coverage=0.8), "place", "item_code", "share") == [(1, 2, 0.5), (2, 1, 0.3)]
+    result = key_items(spark, data_dir, coverage=0.8)
+    assert rows_of(result, "place", "item_code", "share") == [(1, 2, 0.5), (2, 1, 0.3)]
