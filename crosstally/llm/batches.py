@@ -45,17 +45,21 @@ def map_rows(
     return map_batches(rows, converted, schema)
 
 
-def map_groups(rows: DataFrame, visit: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+def map_groups(
+    rows: DataFrame, visit: Callable[[list[tuple]], Iterable[tuple]], schema: pa.Schema, uneven: bool = False
+) -> DataFrame:
     """Pass the rows that agree in their first column to ``visit``, ordered by the second. The caller bounds the groups.
 
-    Unlike ``applyInArrow``, this sends any number of small groups to Python in one batch.
+    Unlike ``applyInArrow``, this sends any number of small groups to Python in one batch. Groups of ``uneven`` size are
+    dealt out by range, which costs a look at the rows but gives the tasks equally many.
     """
 
     def visit_all(ordered: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(ordered, itemgetter(0)):
             yield from visit(list(group))
 
-    return map_rows(rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[:2]), visit_all, schema, 1024)
+    dealt = rows.repartitionByRange(rows.columns[0]) if uneven else rows.repartition(rows.columns[0])
+    return map_rows(dealt.sortWithinPartitions(rows.columns[:2]), visit_all, schema, 1024)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

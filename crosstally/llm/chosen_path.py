@@ -49,6 +49,23 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size:
     return materialize(leaves.select("node", "weight")), reduce(DataFrame.union, all_members)
 
 
+def crowds(large_leaves: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge each large leaf with the largest that most of its sets are in, and return new leaves and their members.
+
+    A group of near copies has a leaf in every tree, and would otherwise be gone through once for each.
+    """
+    sizes = large_leaves.select("node", F.struct("weight", "node").alias("leaf"))
+    sets = materialize(
+        members.join(broadcast_if_small(sizes), "node")
+        .groupBy("doc_id", "copies", "weight")
+        .agg(F.max("leaf").node.alias("largest"), F.collect_list("node").alias("nodes"))
+    )
+    seated = sets.withColumn("leaf", F.explode("nodes"))
+    votes = materialize(seated.groupBy("leaf").agg(F.xxhash64(F.mode("largest", deterministic=True)).alias("node")))
+    merged = materialize(seated.join(broadcast_if_small(votes), "leaf").select(members.columns).distinct())
+    return materialize(merged.groupBy("node").agg(F.sum("weight").alias("weight"))), merged
+
+
 def fewest_equal_tokens(threshold: float, recall: float) -> int:
     """From how many equal tokens on a pair is worth comparing exactly. This cut is allowed a hundredth of the misses."""
     if not (0 < threshold <= 1 and 0 < recall < 1):

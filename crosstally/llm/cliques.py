@@ -15,7 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
@@ -27,34 +27,22 @@ from crosstally.storage.scratch import materialize
 _MEMBERS = pa.schema(dict.fromkeys(("doc_id", "copies", "weight", "clique"), pa.int64()))
 
 
-def crowd_blocks(leaves: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
-    """``block, doc_id, copies, weight`` for the sets in leaves of over ``block_bytes``: random parts of their crowds.
-
-    A crowd has a leaf in every tree, and the sets that miss one are alike in what they lack. Among themselves they would
-    choose another centre, so a leaf's sets all go to the largest leaf that most of them are in.
-    """
-    large = leaves.where(F.col("weight") > block_bytes).select("node", F.struct("weight", "node").alias("leaf"))
-    sets = materialize(
-        members.join(broadcast_if_small(large), "node")
+def random_blocks(leaves: DataFrame, members: DataFrame, block_bytes: int) -> DataFrame:
+    """``block, doc_id, copies, weight``: for each set, a part of about ``block_bytes`` of its largest leaf."""
+    sizes = leaves.select("node", F.struct("weight", "node").alias("leaf"))
+    block = F.xxhash64("leaf.node", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("leaf.weight") / block_bytes)))
+    return materialize(
+        members.join(broadcast_if_small(sizes), "node")
         .groupBy("doc_id", "copies", "weight")
-        .agg(F.max("leaf").node.alias("largest"), F.collect_list("node").alias("nodes"))
-    )
-    own_weight = F.sum(F.when(F.col("node") == F.col("largest"), F.col("weight")))
-    crowds = materialize(
-        sets.withColumn("node", F.explode("nodes"))
-        .groupBy("node")
-        .agg(F.mode("largest", deterministic=True).alias("crowd"), own_weight.alias("own_weight"))
-        .withColumn("blocks", F.ceil(F.sum("own_weight").over(Window.partitionBy("crowd")) / block_bytes))
+        .agg(F.max("leaf").alias("leaf"))
+        .select(block.alias("block"), "doc_id", "copies", "weight")
     )
-    block = F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    placed = sets.join(broadcast_if_small(crowds), F.col("largest") == F.col("node"))
-    return placed.select(block.alias("block"), "doc_id", "copies", "weight")
 
 
 def find_cliques(corpus: DataFrame, blocks: DataFrame, threshold: float, gram_words: int) -> DataFrame:
     """``doc_id, copies, weight, clique`` for the sets that are near the centre of their block."""
     with_text = corpus.join(broadcast_if_small(blocks), "doc_id").select(*blocks.columns, "text")
-    return map_groups(with_text, partial(_members, threshold=threshold, gram_words=gram_words), _MEMBERS)
+    return materialize(map_groups(with_text, partial(_members, threshold=threshold, gram_words=gram_words), _MEMBERS))
 
 
 def clique_links(members: DataFrame) -> DataFrame:

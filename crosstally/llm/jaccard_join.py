@@ -4,7 +4,7 @@ Exact copies are folded into one set first. :mod:`crosstally.llm.chosen_path` sp
 is compared by brute force. A leaf that stays large is a group of near copies: :mod:`crosstally.llm.cliques` accounts
 for its close members without pairing them, and the rest is cut into tiles of bounded size for many tasks to share.
 
-A pair belongs to its clique or else to the first leaf that has both, so it is counted once. Tiles are visited twice:
+A pair belongs to its clique or else to the largest leaf that has both, so it is counted once. Tiles are visited twice:
 short sketches show which documents have a likely partner there, and only for those is the text fetched and compared
 exactly. A tile returns a count and one edge for each document, never its pairs.
 """
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
 from crosstally.llm.batches import map_batches, map_groups, text_slices
-from crosstally.llm.chosen_path import TOKENS, fewest_equal_tokens, leaf_buckets
-from crosstally.llm.cliques import clique_links, crowd_blocks, find_cliques
+from crosstally.llm.chosen_path import TOKENS, crowds, fewest_equal_tokens, leaf_buckets
+from crosstally.llm.cliques import clique_links, find_cliques, random_blocks
 from crosstally.llm.components import component_roots, smallest_connected
 from crosstally.llm.corpus import broadcast_if_small, texts
 from crosstally.llm.shingles import gram_hashes, min_hashes, overlaps
 from crosstally.storage.scratch import materialize, materialize_only_result
 
 # A tile compares two blocks of a leaf, each of about so many bytes of text or so many documents at most.
-BLOCK_BYTES, BLOCK_DOCS = 2 << 20, 1024
+BLOCK_BYTES, BLOCK_DOCS = 1 << 20, 256
 
 _BOTH_SIDES, _LEFT, _RIGHT = range(3)
 _PAIRS_AT_ONCE = 4096
@@ -65,29 +65,39 @@ def similarity_classes(
     def classes() -> DataFrame:
         digested = corpus.withColumn("digest", F.unhex(F.sha2("text", 256)))
         sampled = materialize(map_batches(digested, partial(_sample_tokens, gram_words=gram_words), _SAMPLED))
-        sets = materialize(
-            sampled.where(F.size("tokens") > 0)
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("doc_id"),
-                F.count("*").alias("copies"),
-                F.greatest(F.max("bytes"), F.lit(BLOCK_BYTES // BLOCK_DOCS)).alias("weight"),
-                F.any_value("tokens").alias("tokens"),
-            )
-        )
+        sets = materialize(_distinct_sets(sampled))
         leaves, members = leaf_buckets(sets, threshold, recall, bucket_size)
-        cliques = materialize(find_cliques(corpus, crowd_blocks(leaves, members, BLOCK_BYTES), threshold, gram_words))
 
+        is_large = F.col("weight") > BLOCK_BYTES
+        crowd_leaves, crowd_members = crowds(leaves.where(is_large), members)
+        cliques = find_cliques(corpus, random_blocks(crowd_leaves, crowd_members, BLOCK_BYTES), threshold, gram_words)
+        leaves, members = leaves.where(~is_large).union(crowd_leaves), members.union(crowd_members)
         members = members.join(broadcast_if_small(cliques.select("doc_id", "clique")), "doc_id", "left")
+
         seats = _seats(sets, materialize(_layout(leaves, members)), members)
-        likely = map_groups(seats, partial(_screen, fewest_equal=fewest_equal), _SEATS)
+        likely = map_groups(seats, partial(_screen, fewest_equal=fewest_equal), _SEATS, uneven=True)
+        with_text = likely.join(corpus, "doc_id").select(*_SEATS.names, "text")
         compare = partial(_compare, threshold=threshold, gram_words=gram_words)
-        linked = map_groups(likely.join(corpus, "doc_id").select(*_SEATS.names, "text"), compare, _LINKED)
+        linked = map_groups(with_text, compare, _LINKED, uneven=True)
         return _label(sampled, sets, materialize(linked.unionByName(clique_links(cliques))))
 
     return materialize_only_result(classes)
 
 
+def _distinct_sets(sampled: DataFrame) -> DataFrame:
+    """One row for each text that has words, under its smallest id. ``weight`` is the room that it takes in a block."""
+    return (
+        sampled.where(F.size("tokens") > 0)
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.greatest(F.max("bytes"), F.lit(BLOCK_BYTES // BLOCK_DOCS)).alias("weight"),
+            F.any_value("tokens").alias("tokens"),
+        )
+    )
+
+
 def _label(sampled: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Give the classes and link counts of the sets to all documents that were folded into them."""
     roots = component_roots(linked.where("parent < child").select("child", "parent"))
@@ -139,8 +149,8 @@ def _layout(leaves: DataFrame, members: DataFrame) -> DataFrame:
 
 def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame) -> DataFrame:
     """A row for each set in each tile, with its clique and ``earlier`` leaves, and a byte of each token as ``sketch``."""
-    own_leaves = F.sort_array(F.collect_list(F.struct(*layout.columns))).alias("leaves")
-    placed = members.join(layout, "node").groupBy("doc_id").agg(own_leaves, F.max("clique").alias("clique"))
+    largest_first = F.sort_array(F.collect_list(F.struct("blocks", "node", "main", "loose")), asc=False).alias("leaves")
+    placed = members.join(layout, "node").groupBy("doc_id").agg(largest_first, F.max("clique").alias("clique"))
     sketch = F.expr("transform(tokens, token -> tinyint((token & 255) - 128))")
     earlier = F.array_compact(F.array_append(F.slice("nodes", 1, F.col("place")), F.col("clique")))
 
