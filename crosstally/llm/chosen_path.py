@@ -1,9 +1,9 @@
 """Chosen-path trees: buckets in which sets of a given Jaccard similarity meet with a known probability.
 
 After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). A set is represented by
-:data:`TOKENS` of its elements, drawn by MinHash. Each node of a tree samples ``1 / threshold`` of these draws on average,
-and splits its sets by the token they have there. A pair at the threshold thus expects to share one child of every node
-it reaches, while less similar pairs part ways quickly.
+:data:`TOKENS` of its elements, drawn by MinHash. Each node of a tree samples ``1 / threshold`` of these draws on
+average, and splits its sets by the token they have there. A pair at the threshold thus expects to share one child of
+every node it reaches, while less similar pairs part ways quickly.
 """
 
 import math
@@ -29,10 +29,10 @@ _SAMPLED_BITS = 32
 
 
 def leaf_buckets(sets: DataFrame, threshold: float, recall: float, bucket_size: int) -> tuple[DataFrame, DataFrame]:
-    """Grow independent trees over ``sets`` (``doc_id, copies, weight, tokens``) until there are enough for the ``recall``.
+    """Grow independent trees over ``sets`` (``doc_id, copies, weight, tokens``) until they reach the ``recall``.
 
-    A node is a leaf if it has at most ``bucket_size`` sets or is dense. Every split can lose a pair, so trees that had to
-    grow deeper than planned are followed by further runs.
+    A node is a leaf if it has at most ``bucket_size`` sets or is dense. Every split can lose a pair, so trees that had
+    to grow deeper than planned are followed by further runs.
 
     Returns the leaves with two or more sets as ``node, weight``, and ``node, doc_id, copies, weight`` for the members
     of these and of inner nodes. Of leaves with the same members, one is kept.
@@ -67,7 +67,7 @@ def crowds(large_leaves: DataFrame, members: DataFrame) -> tuple[DataFrame, Data
 
 
 def fewest_equal_tokens(threshold: float, recall: float) -> int:
-    """From how many equal tokens on a pair is worth comparing exactly. This cut is allowed a hundredth of the misses."""
+    """How many equal tokens make a pair worth comparing exactly. This cut is allowed a hundredth of the misses."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     if fewest := int(np.searchsorted(np.cumsum(_equal_token_chances(threshold)), (1 - recall) / 100)):
@@ -87,17 +87,22 @@ def runs_needed(threshold: float, recall: float, passes: int) -> int:
 
 
 def _equal_token_chances(similarity: float) -> np.ndarray:
-    return np.array([math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in range(TOKENS + 1)])
+    equal = range(TOKENS + 1)
+    return np.array([math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in equal])
 
 
-def _grow(nodes: DataFrame, sets: DataFrame, threshold: float, bucket_size: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _grow(
+    nodes: DataFrame, sets: DataFrame, threshold: float, bucket_size: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The leaves and the members of each pass. Only the sets in large, sparse buckets take part in the next."""
     is_large = F.col("size") > bucket_size
     while True:
         for _ in range(SPLITS_PER_PASS):
             nodes = _split(nodes, threshold)
         buckets = nodes.groupBy("node").agg(
-            F.count("*").alias("size"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("members")
+            F.count("*").alias("size"),
+            F.sum("weight").alias("weight"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
         )
         buckets = materialize(buckets.where("size > 1"))
         members = nodes.select("node", "doc_id", "copies", "weight")

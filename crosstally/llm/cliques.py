@@ -46,7 +46,7 @@ def find_cliques(corpus: DataFrame, blocks: DataFrame, threshold: float, gram_wo
 
 
 def clique_links(members: DataFrame) -> DataFrame:
-    """``child, parent, links`` from ``doc_id, clique, copies``: a clique's smallest id, and its other members' copies."""
+    """``child, parent, links`` from ``doc_id, clique, copies``: the clique's smallest id, and the others' copies."""
     totals = members.groupBy("clique").agg(F.min("doc_id").alias("parent"), F.sum("copies").alias("total"))
     return members.join(broadcast_if_small(totals), "clique").select(
         F.col("doc_id").alias("child"), "parent", (F.col("total") - F.col("copies")).alias("links")

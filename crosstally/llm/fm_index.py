@@ -10,8 +10,8 @@ _LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 class WaveletTree:
     """A sequence of symbols as one packed bit vector per level, with a count every 64 bits.
 
-    The nodes of a level lie side by side in the order of a wavelet matrix, and the lowest bit is split first. The leaves
-    then come in the order of their symbols, so a descent needs no table of symbol counts.
+    The nodes of a level lie side by side in the order of a wavelet matrix, and the lowest bit is split first. The
+    leaves then come in the order of their symbols, so a descent needs no table of symbol counts.
     """
 
     def __init__(self, symbols: np.ndarray):

@@ -148,7 +148,7 @@ def _layout(leaves: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _seats(sets: DataFrame, layout: DataFrame, members: DataFrame) -> DataFrame:
-    """A row for each set in each tile, with its clique and ``earlier`` leaves, and a byte of each token as ``sketch``."""
+    """A row for each set in each tile, with its clique and ``earlier`` leaves, and a byte per token as ``sketch``."""
     largest_first = F.sort_array(F.collect_list(F.struct("blocks", "node", "main", "loose")), asc=False).alias("leaves")
     placed = members.join(layout, "node").groupBy("doc_id").agg(largest_first, F.max("clique").alias("clique"))
     sketch = F.expr("transform(tokens, token -> tinyint((token & 255) - 128))")
@@ -182,7 +182,7 @@ def _screen(tile: list[tuple], fewest_equal: int) -> Iterator[tuple]:
 
 
 def _compare(tile: list[tuple], threshold: float, gram_words: int) -> Iterator[tuple]:
-    """For each set with a link in this tile, the smallest that these links lead to, and the documents it is linked to."""
+    """For each set with a link in this tile, the smallest that the links lead to, and its number of partners."""
     _, doc_ids, sides, earlier, copies, contents = zip(*tile)
     left, right, owned = _owned_pairs(sides, earlier)
     shared, sizes = overlaps(*gram_hashes(*arrays.joined_bytes(contents), gram_words), left, right)

@@ -58,9 +58,9 @@ def find_notices(
 
 
 def _grams(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace ``words`` by a row for each position and ``k`` of ``sizes``, with the next ``k`` words or all that are left.
+    """Replace ``words`` by a row for each position and ``k`` of ``sizes``, with the next ``k`` words.
 
-    Position 0 is there even without words.
+    The last grams of a text are shorter, and position 0 is there even without words.
     """
     position, k = F.col("position"), F.col("k")
     gram = [F.when(k > offset, F.get("words", position + offset)) for offset in range(max(sizes))]

@@ -4,8 +4,9 @@ The probability of a word, given its neighbours on both sides, has two factors.
 frequent word has one to itself, and the others share one with the words of their shape. The word's share of that token
 comes from exact counts of all words, a table that grows with the corpus and is joined, so the vocabulary has no limit.
 
-Training is data-parallel: each task runs gradient descent on its own documents, and the tasks' weights are averaged in a
-tree after each part of the corpus. Every document takes part. Only the network, about a megabyte, is fetched or broadcast.
+Training is data-parallel: each task runs gradient descent on its own documents, and the tasks' weights are averaged in
+a tree after each part of the corpus. Every document takes part. Only the network, of about a megabyte, is fetched or
+broadcast.
 """
 
 import math
@@ -97,7 +98,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for rounding. Odd rows are treated as :mod:`crosstally.llm.corpus` says.
     """
     scores = map_batches(texts(docs), partial(_score, network=model.network), _SCORES)
-    # A document's totals travel with the first of its rare words. The frequent ones, which would be hot keys, need no join.
+    # A document's totals travel with the first of its rare words. Frequent words, the hot keys, need no join.
     totals = F.when(F.zeroifnull("place") == 0, F.struct("n_words", "by_network"))
     log_likelihood = F.sum("totals.by_network") + F.sum(F.log1p(F.zeroifnull("count")))
     return (

@@ -1,6 +1,7 @@
 """Cumulative-link regression for graded ratings, on sparse binary features.
 
-All grades share one weight per feature, and differ in ordered thresholds: ``P(grade > k) = sigmoid(score - threshold k)``.
+All grades share one weight per feature, and differ in ordered thresholds:
+``P(grade > k) = sigmoid(score - threshold k)``.
 """
 
 import math

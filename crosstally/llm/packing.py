@@ -25,7 +25,7 @@ _SEAT_COLUMNS = ("length", "first_rank", "stop_rank", "per_sequence", "first_seq
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with a ``sequence_id`` from 0 and an ``offset`` in that sequence, such that none has a hole.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is a ``ValueError``.
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other is a ``ValueError``.
     Its columns are passed through, except that an old ``sequence_id`` or ``offset`` is replaced. Every row gets its own
     seat, repeated ones too. Ties in length are broken by the ids, so the result does not depend on the order of the
     rows. No pieces give no rows.

@@ -1,8 +1,8 @@
 """Deciding which lengths share a sequence, from nothing but how many pieces there are of each length.
 
 A plan is a list of patterns, each with the number of sequences that follow it. Every pattern is used as often as the
-stock allows, which at least halves the stock of one length to less than the capacity. So the size of a plan and the time
-to make it depend on the capacity alone, however many pieces there are.
+stock allows, which at least halves the stock of one length to less than the capacity. So the size of a plan and the
+time to make it depend on the capacity alone, however many pieces there are.
 """
 
 from bisect import bisect_left, insort

@@ -41,10 +41,11 @@ class PositionalIndex:
 
     def lengths(self) -> DataFrame:
         """``doc_id, n_words`` for every document."""
-        return self.postings.where(F.col("term") == END).select("doc_id", F.col("position").cast("long").alias("n_words"))
+        ends = self.postings.where(F.col("term") == END)
+        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """``doc_id, start, stop, exact`` and the columns of ``phrases``, wherever a ``phrase``, an array of terms, occurs.
+        """``doc_id, start, stop, exact`` and the columns of ``phrases``, wherever the terms of a ``phrase`` occur.
 
         With a ``slop`` of 0 these are the exact phrase matches. Otherwise each word may stand up to ``slop`` places
         from where the phrase's rarest word expects it, and ``exact`` tells the two kinds apart. ``start`` and ``stop``

@@ -47,7 +47,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return map_batches(texts(docs), cut, _PIECES)
 
 
-def _cut(batches: Iterable[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterable[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     encoder, end = _shared_encoder(definition.value), _packed([end_id])
     for batch in text_slices(batches, _SPLIT_AT_ONCE):
         pieces = []

@@ -50,4 +50,5 @@ def test_a_stored_index_of_all_terms_serves_any_later_search(spark, tmp_path):
 
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, rows, items):
-    assert contamination(documents(spark, rows), benchmark(spark, items)).collect() == [(1, 2, 0, [], False)] * len(rows)
+    result = contamination(documents(spark, rows), benchmark(spark, items))
+    assert result.collect() == [(1, 2, 0, [], False)] * len(rows)

@@ -57,7 +57,8 @@ def test_pairs_at_the_threshold_are_found_and_those_below_it_are_not(spark):
 
 
 def test_a_higher_recall_and_deeper_trees_take_more_runs():
-    assert runs_needed(0.8, 0.9, 4) < runs_needed(0.8, 0.99, 4) < runs_needed(0.8, 0.999, 4) < runs_needed(0.8, 0.999, 8)
+    assert runs_needed(0.8, 0.9, 4) < runs_needed(0.8, 0.99, 4) < runs_needed(0.8, 0.999, 4)
+    assert runs_needed(0.8, 0.99, 4) < runs_needed(0.8, 0.99, 8)
     with pytest.raises(ValueError):
         runs_needed(0.8, 1.0, 4)
 

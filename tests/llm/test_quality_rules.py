@@ -65,7 +65,8 @@ def test_each_stratum_gets_the_cutoff_that_protects_its_good_documents(spark):
 
 def test_too_few_labels_prove_nothing(spark):
     rows = [(i, with_symbols(i, 200 * (i < 20))) for i in range(60)]
-    assert all(row.kept and row.leniency == 1 for row in verdicts(spark, rows, [(i, i >= 20) for i, _ in rows]).values())
+    result = verdicts(spark, rows, [(i, i >= 20) for i, _ in rows])
+    assert all(row.kept and row.leniency == 1 for row in result.values())
 
 
 def test_empty_table(spark):
