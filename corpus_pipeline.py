@@ -1,7 +1,5 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.llm import stages
@@ -18,8 +16,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_only_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents of a data folder.
+
+    Each result is written as Parquet in the shared folder, read by the next stage, and removed once that has finished.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_only_result(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
