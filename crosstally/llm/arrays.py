@@ -3,7 +3,7 @@
 Values of several texts lie end to end in one array, and ``bounds[i]:bounds[i + 1]`` are those of text ``i``.
 """
 
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
+# Enough for an ordinary slice of texts. Longer tables are not kept, since Python workers outlive their tasks.
+_KEPT_POWERS = 1 << 19
 
 
 class Words(NamedTuple):
@@ -120,13 +122,17 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
 
 def _prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Polynomial prefix sums modulo 2**64, and the factors that move a difference of two to position 0."""
-    powers, inverses = _powers(1 << max(len(values).bit_length(), 19))
+    powers, inverses = _kept_powers() if len(values) < _KEPT_POWERS else _powers(len(values) + 1)
     sums = np.empty(len(values) + 1, np.uint64)
     sums[0], sums[1:] = 0, values
     sums[1:] *= powers[1 : len(sums)]
     return np.cumsum(sums, out=sums), inverses
 
 
-@lru_cache(maxsize=2)
+@cache
+def _kept_powers() -> tuple[np.ndarray, ...]:
+    return _powers(_KEPT_POWERS)
+
+
 def _powers(count: int) -> tuple[np.ndarray, ...]:
     return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))

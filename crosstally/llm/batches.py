@@ -18,9 +18,14 @@ _LEAST_ROW_BYTES = 256
 
 
 def map_batches(rows: DataFrame, work: Callable[..., Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
+    """``mapInArrow`` for a function of this library. The worker gives back its spare memory after each task."""
+
+    def work_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: iter(work(batches)), from_arrow_schema(schema))
+    return rows.mapInArrow(work_and_release, from_arrow_schema(schema))
 
 
 def map_rows(

@@ -19,11 +19,12 @@ from crosstally.llm.corpus import texts
 from crosstally.storage.files import Location
 
 ID_BYTES = 4
-# Each Python worker remembers the ids of so many words, of at most so many bytes each.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 32
+# Each Python worker remembers words and their ids up to this size, about a million. The first to come are the frequent.
+REMEMBERED_BYTES = 32 << 20
 
-_SPLIT_AT_ONCE, _ENCODED_AT_ONCE = 4 << 20, 200
+_SPLIT_AT_ONCE, _ENCODED_AT_ONCE = 2 << 20, 200
 _PROBE = "It's  12 naïve\twords,\n\nAND (more) \u0301x".encode()
+_ENCODED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -73,7 +74,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_at_spaces = b"".join(map(self._as_a_whole, _PROBE.split())) == self._as_a_whole(_PROBE)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _ENCODED.empty_table()
 
     def encode(self, contents: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
@@ -81,25 +82,22 @@ class Encoder:
             return [self._as_a_whole(text) for text in contents.cast(pa.binary()).to_pylist()]
         split = pc.ascii_split_whitespace(contents)
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
-
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for places in (new[first : first + _ENCODED_AT_ONCE] for first in range(0, len(new), _ENCODED_AT_ONCE)):
-            for place, word, ids in zip(places, words[places], self._together(words[places])):
-                found[place] = ids
-                if len(word) <= LONGEST_REMEMBERED:
-                    self._known[word] = ids
-        # The words that came last are the rarest.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
-        return found
-
-    def _together(self, words: np.ndarray) -> list[bytes]:
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        parts = (new.slice(first, _ENCODED_AT_ONCE) for first in range(0, len(new), _ENCODED_AT_ONCE))
+        encoded = pa.table([new, pa.chunked_array(map(self._together, parts), pa.binary())], schema=_ENCODED).combine_chunks()
+        if len(new) and self._known.nbytes + encoded.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, encoded])
+        both = pa.concat_tables([found, encoded])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _together(self, words: pa.Array) -> list[bytes]:
         """Encode words as one text, which costs half as much as one by one, and tell their ids apart by offset."""
-        decoded = [word.decode(errors="replace") + " " for word in words]
+        decoded = [word.decode(errors="replace") + " " for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode("".join(decoded), add_special_tokens=False)
         cuts = np.searchsorted([start for start, _ in encoding.offsets], arrays.bounds_of(list(map(len, decoded))))
         packed = _packed(encoding.ids)

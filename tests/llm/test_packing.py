@@ -50,7 +50,7 @@ def test_a_realistic_plan_is_near_the_lower_bound():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 5000)
     encoder, tokenizer, draw = Encoder(definition(name)), Tokenizer.from_str(definition(name)), random.Random(0)
     parts = [*"  \n\t\x0b\x1c\x00\x01\u00a0\u0301\u2028aZeéΣİ7.,!<|>'s😀", "'ll", "<|endoftext|>", "<|startoftext|>"]
     for _ in range(1000):
