@@ -4,7 +4,6 @@ All grades share one weight per feature, and differ in ordered thresholds:
 ``P(grade > k) = sigmoid(score - threshold k)``.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +12,13 @@ import pyarrow.compute as pc
 
 from crosstally.llm import arrays
 
-MOST_FEATURES = 1 << 16
 STEPS, STEP_SIZE, MOMENTUM = 150, 0.5, 0.9
 _LEAST_GAP = 0.01
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """At most :data:`MOST_FEATURES` weights, and a threshold between each two of the ascending ``grades``."""
+    """A weight for each of the ``features``, and a threshold between each two of the ascending ``grades``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -29,7 +27,7 @@ class OrdinalModel:
 
     def probabilities(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of each grade, in a row for each text."""
-        columns, bounds = _known(self.features, features, bounds)
+        columns, bounds = known_features(self.features, features, bounds)
         above = _sigmoid(_row_sums(self.weights[columns], bounds)[:, None] - self.thresholds)
         return -np.diff(above, prepend=1, append=0)
 
@@ -37,8 +35,8 @@ class OrdinalModel:
 def fit_ordinal(features: np.ndarray, bounds: np.ndarray, ratings: np.ndarray, penalty: float) -> OrdinalModel:
     """Maximise the likelihood less ``penalty`` times the absolute weights, by proximal steps of adaptive size."""
     grades, levels = np.unique(ratings, return_inverse=True)
-    chosen = _informative(features, bounds, levels)
-    columns, bounds = _known(chosen, features, bounds)
+    chosen = arrays.sorted_distinct(features)
+    columns, bounds = known_features(chosen, features, bounds)
     sizes = np.diff(bounds)
 
     at_most = np.cumsum(np.bincount(levels))[:-1] / len(levels)
@@ -70,21 +68,7 @@ def _slopes(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> t
     return _sigmoid(edges[levels] - scores) + narrowness, _sigmoid(scores - edges[levels + 1]) + narrowness
 
 
-def _informative(features: np.ndarray, bounds: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The features whose texts are graded so unlike the rest that the gain in likelihood pays for a parameter."""
-    candidates, totals = np.unique(features, return_counts=True)
-    candidates, totals = candidates[totals > 1], totals[totals > 1]
-    level_of_entry = np.repeat(levels.astype(np.int16), np.diff(bounds))
-    gains = np.zeros(len(candidates))
-    for level, share in enumerate(np.bincount(levels) / len(levels)):
-        seen, counts = np.unique(features[level_of_entry == level], return_counts=True)
-        _, at, own = np.intersect1d(candidates, seen, assume_unique=True, return_indices=True)
-        gains[at] += counts[own] * np.log(counts[own] / (totals[at] * share))
-    best = np.argsort(-gains, kind="stable")[:MOST_FEATURES]
-    return candidates[best[gains[best] > math.log(len(levels))]]
-
-
-def _known(vocabulary: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def known_features(vocabulary: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in ``vocabulary`` of those features that it has, and their bounds."""
     places = pc.index_in(pa.array(features), pa.array(vocabulary)).fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)

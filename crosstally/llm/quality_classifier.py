@@ -1,19 +1,25 @@
 """Grading every document with an ordinal regression that is fitted to a bounded sample of rated ones."""
 
+import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
 from crosstally.llm.batches import map_batches, slice_bounds, text_slices
 from crosstally.llm.corpus import one_row_per_document, texts
-from crosstally.llm.ordinal import OrdinalModel, fit_ordinal
+from crosstally.llm.ordinal import OrdinalModel, fit_ordinal, known_features
 from crosstally.llm.text_features import hashed_features
+from crosstally.storage.scratch import materialize, short_lived_steps
 from crosstally.storage.shipping import ship_library
 
+# The most weights that a model has.
+MOST_FEATURES = 1 << 16
+
 _EXAMPLES = pa.schema({"text_hash": pa.int64(), "grade": pa.int64(), "features": pa.list_(pa.int32())})
 
 
@@ -25,6 +31,8 @@ def train_classifier(
     ``ratings`` has ``doc_id`` and an integer ``grade``, where higher is better. Null grades and ratings of unknown
     documents are ignored, a document rated twice has its lowest grade, and copies of a text with one grade count once.
     Returns ``None`` if nothing is rated. ``penalty`` is the weight of the L1 regularisation.
+
+    Spark selects the features, so that however long the texts are, only those are fetched for the fit.
     """
     corpus = texts(docs)
     sample = (
@@ -36,13 +44,13 @@ def train_classifier(
         .limit(sample_size)
     )
     rated = corpus.join(F.broadcast(sample), "doc_id").select(F.xxhash64("text").alias("text_hash"), "grade", "text")
-    examples = map_batches(rated, _examples, _EXAMPLES).dropDuplicates(["text_hash", "grade"]).toArrow()
-    if not len(examples):
-        return None
-    examples = examples.sort_by([("text_hash", "ascending"), ("grade", "ascending")])
-    features = examples["features"].combine_chunks()
-    bounds = arrays.bounds_of(features.value_lengths().to_numpy())
-    return fit_ordinal(features.flatten().to_numpy(), bounds, examples["grade"].to_numpy(), penalty)
+    with short_lived_steps():
+        examples = materialize(map_batches(rated, _examples, _EXAMPLES).dropDuplicates(["text_hash", "grade"]))
+        if examples.isEmpty():
+            return None
+        narrowed = map_batches(examples, partial(_narrowed, vocabulary=_informative(examples)), _EXAMPLES).toArrow()
+    narrowed = narrowed.sort_by([("text_hash", "ascending"), ("grade", "ascending")])
+    return fit_ordinal(*_flat(narrowed["features"].combine_chunks()), narrowed["grade"].to_numpy(), penalty)
 
 
 def grade_documents(
@@ -73,8 +81,38 @@ def grade_documents(
     )
 
 
+def _informative(examples: DataFrame) -> np.ndarray:
+    """The features whose texts are graded so unlike the rest that the gain in likelihood pays for a parameter."""
+    per_grade = dict(examples.groupBy("grade").count().collect())
+    n_examples = sum(per_grade.values())
+
+    def gain(grade: int) -> Column:
+        seen, expected = F.count_if(F.col("grade") == grade), F.count("*") * per_grade[grade] / n_examples
+        return F.zeroifnull(seen * F.log(seen / expected))
+
+    gains = (
+        examples.select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("texts"), sum(map(gain, sorted(per_grade))).alias("gain"))
+        .where((F.col("texts") > 1) & (F.col("gain") > math.log(n_examples)))
+    )
+    return gains.orderBy(F.desc("gain"), "feature").limit(MOST_FEATURES).toArrow()["feature"].to_numpy()
+
+
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        features, bounds = hashed_features(batch["text"])
-        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), features)
-        yield pa.record_batch([batch["text_hash"], batch["grade"], lists], _EXAMPLES)
+    return (_with_features(batch, *hashed_features(batch["text"])) for batch in text_slices(batches))
+
+
+def _narrowed(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places, bounds = known_features(vocabulary, *_flat(batch["features"]))
+        yield _with_features(batch, vocabulary[places], bounds)
+
+
+def _with_features(batch: pa.RecordBatch, features: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), features)
+    return pa.record_batch([batch["text_hash"], batch["grade"], lists], _EXAMPLES)
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy(), arrays.bounds_of(lists.value_lengths().to_numpy())
