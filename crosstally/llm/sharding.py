@@ -10,8 +10,9 @@ quadratic time. So shards are formed by content:
 3. A shard holds whole anchor groups, up to :data:`SHARD_BYTES`. The caller's index finds the repeats in it.
 
 Three things keep a passage that a third of all documents share from overloading one task. Windows avoid anchors that a
-sample shows to be frequent, so those that reach outside the passage part ways. Each task sends on only two copies of an
-excerpt. And a group that still outgrows a shard is dealt again, window by window. None of them affects the result.
+sample shows to be frequent, so those that reach outside the passage part ways. Only two copies of an excerpt go on:
+from each task, and where the anchor is frequent from all tasks together. And a group that still outgrows a shard is
+dealt again, window by window. None of them affects the result.
 """
 
 import math
@@ -24,7 +25,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
@@ -33,8 +34,8 @@ from crosstally.llm.batches import map_batches, map_rows, text_slices
 SHARD_BYTES = 1 << 20
 MAX_RUN_WINDOWS = 4096
 REMEMBERED_BYTES = 16 << 20
-# Anchors seen so often in this share of the documents are avoided: those with more than about a thousand occurrences.
-PROBE_SHARE, PROBE_COUNT = 1 / 256, 3
+# Anchors seen so often in this share of the documents are avoided: those with more than some hundred occurrences.
+PROBE_SHARE, PROBE_COUNT = 1 / 128, 3
 # They are broadcast as a table of fixed size, which takes only the most frequent so that it stays mostly empty.
 FREQUENT_TABLE_BITS, MOST_FREQUENT = 22, 1 << 19
 
@@ -84,11 +85,18 @@ def locate_repeats(
     )
     marked = corpus.join(shared, "doc_id").select("doc_id", "text", "runs.key", "runs.start", "runs.stop")
     excerpts = map_rows(marked.sortWithinPartitions("doc_id"), _cut_out, _EXCERPTS, 2048)
-    # What the first search deals again is keyed by whole windows, so no group of the second can be large.
-    for group_bytes in (shard_bytes, math.inf):
-        search = partial(_search, windows=windows, find=find, shard_bytes=shard_bytes, group_bytes=group_bytes)
-        dealt = excerpts.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-        excerpts = map_rows(dealt, search, _EXCERPTS, 4096)
+
+    def searched(rows: DataFrame, key: Column, **options) -> DataFrame:
+        search = partial(_search, windows=windows, find=find, shard_bytes=shard_bytes, **options)
+        dealt = rows.repartition(key).sortWithinPartitions("key", "doc_id", "start")
+        return map_rows(dealt, lambda own: _joined(search(own)), _EXCERPTS, 4096)
+
+    # The excerpts of a frequent anchor first meet only their copies, and then each other.
+    by_text = F.when(is_frequent & F.isnotnull("text"), F.xxhash64("text")).otherwise(F.col("key"))
+    excerpts = searched(excerpts, by_text, group_bytes=shard_bytes, pass_frequent=True)
+    excerpts = searched(excerpts, F.col("key"), group_bytes=shard_bytes)
+    # What is dealt again is keyed by whole windows, so no group of the last search can be large.
+    excerpts = searched(excerpts, F.col("key"), group_bytes=math.inf)
     repeats = excerpts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     spans = F.coalesce("spans", F.array())
     return corpus.join(repeats, "doc_id", "left").select(
@@ -163,11 +171,29 @@ def _runs(batches: Iterable[pa.RecordBatch], windows: Windows, frequent: Broadca
 
 
 def _cut_out(docs: Iterator[tuple]) -> Iterator[_Excerpt]:
-    return _settle_late_copies(
+    excerpts = (
         (key, doc_id, start, stop, text[start:stop])
         for doc_id, text, keys, starts, stops in docs
         for key, start, stop in zip(keys.tolist(), starts.tolist(), stops.tolist())
     )
+    return _joined(_settle_late_copies(excerpts))
+
+
+def _joined(excerpts: Iterable[_Excerpt]) -> Iterator[_Excerpt]:
+    """The same excerpts, with settled ones that follow each other and overlap as one."""
+    owner = first = reach = None
+    for excerpt in excerpts:
+        _, doc_id, start, stop, text = excerpt
+        if text is not None:
+            yield excerpt
+        elif doc_id == owner and first <= start <= reach:
+            reach = max(reach, stop)
+        else:
+            if owner is not None:
+                yield owner, owner, first, reach, None
+            owner, first, reach = doc_id, start, stop
+    if owner is not None:
+        yield owner, owner, first, reach, None
 
 
 def _settled(excerpt: _Excerpt) -> _Excerpt:
@@ -188,13 +214,21 @@ def _settle_late_copies(excerpts: Iterable[_Excerpt]) -> Iterator[_Excerpt]:
 
 
 def _search(
-    excerpts: Iterator[_Excerpt], windows: Windows, find: RepeatFinder, shard_bytes: int, group_bytes: float
+    excerpts: Iterator[_Excerpt],
+    windows: Windows,
+    find: RepeatFinder,
+    shard_bytes: int,
+    group_bytes: float,
+    pass_frequent: bool = False,
 ) -> Iterator[_Excerpt]:
     """Fill one shard after another with anchor groups and settle their repeats. Larger groups are dealt again."""
     shard: list[_Excerpt] = []
     filled = 0
-    for _, same_anchor in groupby(excerpts, itemgetter(0)):
+    for key, same_anchor in groupby(excerpts, itemgetter(0)):
         group, unsettled, size = _settle_late_copies(same_anchor), [], 0
+        if pass_frequent and key < 0:
+            yield from group
+            continue
         for excerpt in group:
             if (text := excerpt[4]) is None:
                 yield excerpt

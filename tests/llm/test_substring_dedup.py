@@ -22,7 +22,7 @@ def test_matching_statistics_are_the_longest_matches(text, stream, depth):
     assert lengths.tolist() == expected
 
 
-@pytest.mark.parametrize("shard_bytes, probe_share", [(1 << 20, 1.0), (600, 0.0)])
+@pytest.mark.parametrize("shard_bytes, probe_share", [(1 << 20, 1.0), (600, 0.0), (600, 1.0)])
 def test_equals_brute_force_however_shards_are_formed(spark, monkeypatch, shard_bytes, probe_share):
     monkeypatch.setattr(sharding, "PROBE_SHARE", probe_share)
     rows = repetitive_rows() + odd_rows()
@@ -43,5 +43,13 @@ def test_keeps_the_layout_and_reports_spans(spark):
     ]
 
 
+def test_result_is_the_same_after_all_shuffle_outputs_are_lost(spark):
+    result = remove_repeated_passages(documents(spark, repetitive_rows()))
+    before = by_id(result)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert by_id(result) == before
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -38,7 +38,7 @@ def test_a_shard_finds_exactly_the_repeated_bytes(texts, length):
     assert found == {bounds[i] + place for i, places in expected.items() for place in places}
 
 
-@pytest.mark.parametrize("shard_bytes, probe_share", [(1 << 20, 1.0), (8000, 0.0)])
+@pytest.mark.parametrize("shard_bytes, probe_share", [(1 << 20, 1.0), (8000, 0.0), (8000, 1.0)])
 def test_equals_brute_force_however_shards_are_formed(spark, monkeypatch, shard_bytes, probe_share):
     monkeypatch.setattr(sharding, "PROBE_SHARE", probe_share)
     rows = repetitive_rows() + odd_rows()
