@@ -32,7 +32,7 @@ OWN_TOKENS = VOCABULARY - SHAPES
 TRAINED_AT_ONCE, SCORED_AT_ONCE, COUNTED_AT_ONCE = 2000, 2000, 1 << 21
 LEARNING_RATE, DECAY = 0.01, 0.99
 
-_AVERAGED_AT_ONCE = 32
+_ADDED_AT_ONCE = 16
 _COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
 _WEIGHTED = pa.schema({"weighted": pa.binary()})
 _SCORES = pa.schema(
@@ -80,9 +80,7 @@ def train_language_model(
     for epoch, part in product(range(epochs), range(parts)):
         descend = partial(_descend, network=network, masked_share=masked_share, seed=(seed, epoch))
         some = corpus.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part)
-        results = map_batches(some, descend, _WEIGHTED).rdd.map(lambda row: np.frombuffer(row.weighted))
-        depth = max(math.ceil(math.log(results.getNumPartitions() or 1, _AVERAGED_AT_ONCE)), 2)
-        total = results.treeAggregate(np.zeros(1), np.add, np.add, depth)
+        total = _added_up(map_batches(some, descend, _WEIGHTED))
         if total[-1]:
             network = replace(network, parameters=(total[:-1] / total[-1]).astype(np.float32))
     return LanguageModel(network, word_counts)
@@ -166,6 +164,21 @@ def _descend(
         yield pa.record_batch([[(np.append(parameters, 1.0) * seen).tobytes()]], _WEIGHTED)
 
 
+def _added_up(vectors: DataFrame) -> np.ndarray:
+    """The sum of the tasks' vectors, formed by ever fewer tasks; a single zero if there are none."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = (np.frombuffer(vector) for batch in batches for vector in batch["weighted"].to_pylist())
+        yield pa.record_batch([[sum(own, np.zeros(1)).tobytes()]], _WEIGHTED)
+
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        tasks = math.ceil(tasks / _ADDED_AT_ONCE)
+        vectors = map_batches(vectors.repartition(tasks), add, _WEIGHTED)
+        if tasks == 1:
+            return np.frombuffer(vectors.first().weighted)
+
+
 def _score(batches: Iterable[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:
     """Each text's log-likelihood if every word had one share of its token, and the words that may have more."""
     one_share = -np.log(network.shares)
