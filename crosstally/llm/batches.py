@@ -7,16 +7,25 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from crosstally.storage.shipping import ship_library
 
+# A batch lies outside the heap, both in the executor and in its Python worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Small enough for the arrays derived from it to stay in the processor's caches.
 SLICE_BYTES = 256 << 10
 _LEAST_ROW_BYTES = 256
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session has chosen a size for them."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[..., Iterable[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function of this library. The worker gives back its spare memory after each task."""
 
@@ -24,7 +33,7 @@ def map_batches(rows: DataFrame, work: Callable[..., Iterable[pa.RecordBatch]],
         yield from work(batches)
         pa.default_memory_pool().release_unused()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work_and_release, from_arrow_schema(schema))
 
 

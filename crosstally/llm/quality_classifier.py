@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm import arrays
-from crosstally.llm.batches import map_batches, slice_bounds, text_slices
+from crosstally.llm.batches import map_batches, prepare_workers, slice_bounds, text_slices
 from crosstally.llm.corpus import one_row_per_document, texts
 from crosstally.llm.ordinal import OrdinalModel, fit_ordinal, known_features
 from crosstally.llm.text_features import hashed_features
 from crosstally.storage.scratch import materialize, short_lived_steps
-from crosstally.storage.shipping import ship_library
 
 # The most weights that a model has.
 MOST_FEATURES = 1 << 16
@@ -71,7 +70,7 @@ def grade_documents(
         figures = [chances @ model.grades, chances[:, model.grades >= min_grade].sum(axis=1)]
         return pa.StructArray.from_arrays(figures, ["expected_grade", "tail_probability"])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     graded = grade(F.coalesce("text", F.lit(""))) if model else F.lit(None).cast(f"struct<{grading}>")
     return (
         one_row_per_document(docs)
