@@ -176,7 +176,8 @@ def _added_up(vectors: DataFrame) -> np.ndarray:
         tasks = math.ceil(tasks / _ADDED_AT_ONCE)
         vectors = map_batches(vectors.repartition(tasks), add, _WEIGHTED)
         if tasks == 1:
-            return np.frombuffer(vectors.first().weighted)
+            (total,) = vectors.collect()
+            return np.frombuffer(total.weighted)
 
 
 def _score(batches: Iterable[pa.RecordBatch], network: Network) -> Iterator[pa.RecordBatch]:

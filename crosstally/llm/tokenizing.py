@@ -89,7 +89,8 @@ class Encoder:
         found = self._known.filter(pc.is_in(self._known["word"], words))
         new = words.filter(pc.invert(pc.is_in(words, found["word"])))
         parts = (new.slice(first, _ENCODED_AT_ONCE) for first in range(0, len(new), _ENCODED_AT_ONCE))
-        encoded = pa.table([new, pa.chunked_array(map(self._together, parts), pa.binary())], schema=_ENCODED).combine_chunks()
+        ids = pa.chunked_array(map(self._together, parts), pa.binary()).combine_chunks()
+        encoded = pa.table([new, ids], schema=_ENCODED)
         if len(new) and self._known.nbytes + encoded.nbytes <= REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, encoded])
         both = pa.concat_tables([found, encoded])
