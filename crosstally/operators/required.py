@@ -25,7 +25,10 @@ def conform(rows: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     def declared(column: StructField) -> str:
         value = f"CAST({column.name} AS {column.dataType.simpleString()})"
         if not column.nullable:
-            value = f"coalesce({value}, raise_error('Required column {column.name} is null'))"
+            # Spark moves no filter past a partition id. Without it, a later filter on the column could take
+            # this check along to rows that an earlier filter is about to drop.
+            message = f"concat('Required column {column.name} is null in partition ', spark_partition_id())"
+            value = f"coalesce({value}, raise_error({message}))"
         return f"{value} AS {column.name}"
 
     return rows.selectExpr(*keep, *map(declared, schema))

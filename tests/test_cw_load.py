@@ -77,3 +77,15 @@ def test_one_answer_is_loaded_from_files_with_optional_bounds(spark, tmp_path, w
 
     (pages / "failed download.json").touch()
     assert load_answer(work, str(pages), start=2015).status == "unreadable"
+
+
+def test_a_series_without_a_country_answers_no_region(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    answer = [series(1, {2020: 1.0}), series(2, {2020: 2.0}, iso_code3=None)]
+    folder = write_tables(
+        data_dir,
+        cw_requests=[(1, day(1), 2020, 2020, None), (2, day(2), 2020, 2020, ["AAA", "BBB"])],
+        cw_pages=[page(1, 1, answer), page(2, 2, answer)],
+        countries=[(1, "AAA"), (2, "BBB")],
+    )
+    assert rows_of(jobs.cw_unanswered_regions(spark, folder)) == [(2, "BBB", True, "BBB")]
