@@ -10,11 +10,13 @@ what came through another channel, as it does a row that is older than any deliv
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd
 from crosstally.operators.joins import attach, fits_broadcast
+from crosstally.operators.year_masks import YEARS_PER_BLOCK, year_block
 from crosstally.storage.scratch import materialize
 
 UPDATED_AT = "upload_timestamp_utc"
@@ -23,13 +25,17 @@ UPDATED_VIA = "updated_via"
 INSERTED_AT = "inserted_at"
 INSERTED_BY = "inserted_by"
 
+# What one task of a large merge sorts. Counted in rows, as their compressed size says little about their memory.
+SORTED_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class MergeRule:
     """How staged rows enter a table.
 
     ``delivery_id`` names the staged column that tells the deliveries of the ``channel`` apart. ``labels`` are set when
-    a key is inserted and never updated; all other columns are overwritten on a match, even with null.
+    a key is inserted and never updated; all other columns are overwritten on a match, even with null. The last of
+    the ``keys`` is ``year``, and those before it name a series.
     """
 
     table: str
@@ -79,11 +85,45 @@ def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFra
 def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
     """:func:`merge_rows` for written :func:`net_changes`, whose size Spark therefore knows.
 
-    Unlike a full join, these joins can be broadcast, so a small batch shuffles no stored row but the keys it matches.
-    For a large one, adaptive execution splits the copies of a crowded key in one join, and the other sees only one.
+    A small batch is broadcast, so it shuffles no stored row but the keys it matches. A large one is sorted together
+    with the table, unless that would leave too many copies of a stored key to one task.
     """
-    keys = list(rule.keys)
     no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
+    stored = stored.withColumns(no_origin).select(*rule.keys, *rule.payload)
+    if fits_broadcast(changes) or has_crowd(stored, rule.keys, ROWS_PER_TASK // YEARS_PER_BLOCK):
+        return _merge_by_joins(stored, changes, rule)
+    return _merge_by_sorting(stored, changes, rule)
+
+
+def _merge_by_joins(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """Adaptive execution splits the copies of a crowded key in one join, and the other sees only one."""
+    keys = list(rule.keys)
+    sent = changes.withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
+    if fits_broadcast(changes):
+        known = stored.select(keys).join(changes, keys, "left_semi").distinct()
+    else:
+        # Keys compress so well that Spark would take tens of millions of them for small enough to broadcast.
+        known = stored.select(keys).distinct().hint("merge")
+    return _updated(attach(stored, sent, keys, "left"), rule).unionByName(changes.join(known, keys, "left_anti"))
+
+
+def _merge_by_sorting(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+    """Every row is shuffled once. The years of a series travel together, which lets them compress well."""
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(changes.withColumn("is_stored", F.lit(False)))
+    tasks = max(rows.count() // SORTED_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    same_key, is_stored = Window.partitionBy(*rule.keys, "block"), F.col("is_stored")
+    sent = F.first(F.when(~is_stored, F.struct(*rule.payload)), ignorenulls=True)
+    met = (
+        rows.withColumn("block", year_block())
+        .repartition(tasks, *rule.keys[:-1], "block")
+        .withColumns({"sent": sent.over(same_key), "is_known": F.bool_or(is_stored).over(same_key)})
+        .where(is_stored | ~F.col("is_known"))
+    )
+    return _updated(met.selectExpr("*", *(f"sent.{name} AS sent_{name}" for name in rule.payload)), rule)
+
+
+def _updated(rows: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each row after the change in its ``sent_`` columns, which are null if there is none."""
     is_outdated = f"{UPDATED_VIA} <=> sent_{UPDATED_VIA} AND {_sent_before(UPDATED_AT, UPDATED_BY)}"
     is_last = f"sent_{UPDATED_BY} IS NOT NULL AND NOT ({is_outdated})"
     is_first = _sent_before(INSERTED_AT, INSERTED_BY)
@@ -92,12 +132,7 @@ def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Dat
         sent_wins = is_first if name in (*rule.labels, INSERTED_AT, INSERTED_BY) else is_last
         return f"if({sent_wins}, sent_{name}, {name}) AS {name}"
 
-    sent = changes.withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
-    updated = attach(stored.withColumns(no_origin), sent, keys, "left").selectExpr(*keys, *map(merged, rule.payload))
-    stored_keys = stored.select(keys)
-    if fits_broadcast(changes):
-        stored_keys = stored_keys.join(changes, keys, "left_semi")
-    return updated.unionByName(changes.join(stored_keys.distinct(), keys, "left_anti"))
+    return rows.selectExpr(*rule.keys, *map(merged, rule.payload))
 
 
 def _sent_before(at: str, by: str) -> str:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+YEARS_PER_BLOCK = 64
+
 
 def year_block() -> Column:
     """The additional grouping column that :func:`distinct_years` needs."""
