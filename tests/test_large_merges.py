@@ -52,3 +52,7 @@ def test_stored_keys_are_not_broadcast_beside_a_crowded_one(spark, data_dir, con
     merged = merge.merge_rows(stored, staged, cw.MERGE_RULE)
     assert "Broadcast" not in plan_of(merged)
     assert merged.where("value < 1").count() == merged.count() == 7999
+
+
+def test_page_stream_broadcasts_no_stored_keys(merges_of):
+    assert [exchanges(plan) for plan in merges_of("cw_page_stream")] == [["Exchange"]]
