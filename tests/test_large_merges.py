@@ -56,3 +56,7 @@ def test_stored_keys_are_not_broadcast_beside_a_crowded_one(spark, data_dir, con
 
 def test_page_stream_broadcasts_no_stored_keys(merges_of):
     assert [exchanges(plan) for plan in merges_of("cw_page_stream")] == [["Exchange"]]
+
+
+def test_request_stream_broadcasts_no_stored_keys(merges_of):
+    assert [exchanges(plan) for plan in merges_of("cw_request_stream")] == [["Exchange"]]
