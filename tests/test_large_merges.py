@@ -60,3 +60,7 @@ def test_page_stream_broadcasts_no_stored_keys(merges_of):
 
 def test_request_stream_broadcasts_no_stored_keys(merges_of):
     assert [exchanges(plan) for plan in merges_of("cw_request_stream")] == [["Exchange"]]
+
+
+def test_full_refresh_broadcasts_no_stored_keys(merges_of):
+    assert [exchanges(plan) for plan in merges_of("full_refresh")] == [["Exchange"]] * 2
