@@ -92,5 +92,6 @@ def rejected_lines(lines: DataFrame, suspect_files: DataFrame) -> DataFrame:
 
     key = ["file_id", *_LINE_SERIES, "year"]
     reason = F.when(is_keyless, "missing_key").when(F.col("count") > 1, codes.REPEATED_KEY)
-    counted = attach(in_doubt, in_doubt.groupBy(key).count(), key)
+    # Both sides grow with the uploads, and take far more memory than their files suggest.
+    counted = attach(in_doubt, in_doubt.groupBy(key).count().hint("merge"), key)
     return counted.select(*_LINE_COLUMNS, reason.alias("reason")).where(F.isnotnull("reason"))

@@ -64,3 +64,10 @@ def test_request_stream_broadcasts_no_stored_keys(merges_of):
 
 def test_full_refresh_broadcasts_no_stored_keys(merges_of):
     assert [exchanges(plan) for plan in merges_of("full_refresh")] == [["Exchange"]] * 2
+
+
+def test_fao_load_takes_more_tasks_for_more_rows(spark, data_dir, merges_of, monkeypatch):
+    monkeypatch.setattr(merge, "SORTED_PER_TASK", 50)
+    (plan,) = merges_of("fao_load")
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(tasks) * 50 > Workspace(spark, data_dir)["fao_data"].count()
