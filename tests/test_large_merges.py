@@ -71,3 +71,7 @@ def test_fao_load_takes_more_tasks_for_more_rows(spark, data_dir, merges_of, mon
     (plan,) = merges_of("fao_load")
     (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(tasks) * 50 > Workspace(spark, data_dir)["fao_data"].count()
+
+
+def test_arrival_stream_builds_no_hash_table_of_stored_keys(merges_of):
+    assert [re.findall("HashAggregate|HashJoin", plan) for plan in merges_of("fao_arrival_stream")] == [[]]
