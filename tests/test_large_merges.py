@@ -75,3 +75,7 @@ def test_fao_load_takes_more_tasks_for_more_rows(spark, data_dir, merges_of, mon
 
 def test_arrival_stream_builds_no_hash_table_of_stored_keys(merges_of):
     assert [re.findall("HashAggregate|HashJoin", plan) for plan in merges_of("fao_arrival_stream")] == [[]]
+
+
+def test_reupload_stream_builds_no_hash_table_of_stored_keys(merges_of):
+    assert [re.findall("HashAggregate|HashJoin", plan) for plan in merges_of("fao_reupload_stream")] == [[]]
