@@ -79,3 +79,7 @@ def test_arrival_stream_builds_no_hash_table_of_stored_keys(merges_of):
 
 def test_reupload_stream_builds_no_hash_table_of_stored_keys(merges_of):
     assert [re.findall("HashAggregate|HashJoin", plan) for plan in merges_of("fao_reupload_stream")] == [[]]
+
+
+def test_incremental_refresh_shuffles_once_for_each_merge(merges_of):
+    assert [exchanges(plan) for plan in merges_of("comparison_incremental_refresh")] == [["Exchange"]] * 2
