@@ -7,13 +7,18 @@ weigh little and exact matches a lot. The work of a step grows with the items th
 length of the code list, and no item is too rare to be a part.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally import codes
+from crosstally.analysis.gaps import Candidates, tally_matches, tally_moves
 from crosstally.analysis.nesting import consistent, restated
 from crosstally.loads import fao_lines
 from crosstally.storage.scratch import materialize
+from crosstally.storage.shipping import ship_library
 
 LEAST_AGREEMENT = 0.25
 LEAST_MATCHES = 10
@@ -21,8 +26,6 @@ LEAST_MATCHES = 10
 OPENINGS = 3
 
 _OBSERVATION = ["file_id", "area_code", "year"]
-# The largest gap that is within the tolerance once rounded.
-_SLACK = codes.TOLERANCE + 0.5 * 10**-codes.GAP_DECIMALS
 # A search is cautious at first: exceeding the total costs more than any gap, which keeps out items of merely similar
 # size. When that leads no further it goes on without this cost, as totals with negative parts need.
 _OVERSHOOT_COST = 40.0
@@ -55,29 +58,39 @@ def discover(lines: DataFrame, least_matches: int = LEAST_MATCHES, openings: int
 
 
 def _observations(lines: DataFrame) -> DataFrame:
-    """Each observation's ``figures``, a map of its items. A repeated line counts once, a missing item as zero."""
-    figures = (
-        lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
+    """Each observation's sorted ``items`` and their ``values``. A repeated line counts once, a missing item as zero."""
+    usable = lines.where(fao_lines.is_usable() & fao_lines.is_all_gases() & (F.abs("value") < float("inf")))
+    # An observation is little data but much work, so adaptive execution must not fold the partitions together.
+    return (
+        usable.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_OBSERVATION)
         .groupBy(*_OBSERVATION, "item_code")
         .agg(F.max("value").alias("value"))
+        .groupBy(_OBSERVATION)
+        .agg(F.sort_array(F.collect_list(F.struct("item_code", "value"))).alias("figures"))
+        .select(F.col("figures.item_code").alias("items"), F.col("figures.value").alias("values"))
     )
-    # An observation is little data but much work, so adaptive execution must not fold the partitions together.
-    spread = figures.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_OBSERVATION)
-    entries = F.sort_array(F.collect_list(F.struct("item_code", "value")))
-    return spread.groupBy(_OBSERVATION).agg(F.map_from_entries(entries).alias("figures")).select("figures")
 
 
-def _gaps(observations: DataFrame, sums: DataFrame) -> DataFrame:
-    """For each sum and each observation in which its total is not zero, the ``reported`` total and its ``gap``."""
-    figures = F.col("figures")
-    left_over = F.aggregate("parts", "reported", lambda gap, part: gap - F.zeroifnull(F.try_element_at(figures, part)))
-    reported = observations.select(figures, F.explode(figures).alias("total", "reported"))
-    return reported.where(F.abs("reported") > _SLACK).join(sums, "total").withColumn("gap", left_over)
+def _tallied(observations: DataFrame, sums: DataFrame, tally: Callable, columns: str, *keys: str) -> DataFrame:
+    """Per ``total``, ``parts`` and further ``keys``, the other ``columns`` of ``tally`` over all observations.
+
+    Only the sums go through the driver: a few for each item code, however many observations there are.
+    """
+    ship_library(observations.sparkSession)
+    # Numbered, the sums need not carry their parts through the aggregation.
+    numbered = sums.select("total", "parts", F.xxhash64("parts").alias("number"))
+    candidates: Candidates = {}
+    for total, parts, number in numbered.collect():
+        candidates.setdefault(total, {})[number] = parts
+    tallies = observations.mapInArrow(partial(tally, sums=candidates), f"total bigint, number bigint, {columns}")
+    group = ["total", "number", *keys]
+    summed = tallies.groupBy(group).agg(*(F.sum(name).alias(name) for name in tallies.columns if name not in group))
+    return summed.join(numbered, ["total", "number"]).drop("number")
 
 
 def _search(observations: DataFrame, openings: int) -> DataFrame:
     """``total, parts`` where each search ends: when no move lowers the cost of its gaps any more."""
-    items = observations.select(F.explode(F.map_keys("figures")).alias("total")).distinct()
+    items = observations.select(F.explode("items").alias("total")).distinct()
     best_first = Window.partitionBy("total").orderBy(F.desc("cautious"))
     searches = materialize(
         _moves(observations, materialize(items.selectExpr("total", "cast(array() AS array<bigint>) AS parts")))
@@ -108,36 +121,15 @@ def _search(observations: DataFrame, openings: int) -> DataFrame:
 def _moves(observations: DataFrame, sums: DataFrame) -> DataFrame:
     """Per sum and item that could join or leave it, the ``gain`` and ``item`` of a ``cautious`` and a ``bold`` move."""
 
-    def overshoots(gap: Column) -> Column:
-        return (gap * F.signum("reported") < -_SLACK).cast("int")
-
     def move(gain: Column) -> Column:
         return F.struct(F.round(F.nanvl(gain, F.lit(0.0)), 4).alias("gain"), "item")
 
-    gap, value = F.col("gap"), F.col("value")
-    new_gap = gap + F.when(F.array_contains("parts", F.col("item")), value).otherwise(-value)
-    # Numbered, the sums need not carry their parts through the aggregation.
-    numbered = sums.select("total", "parts", F.xxhash64("parts").alias("number"))
-    gains = (
-        _gaps(observations, numbered)
-        .select("total", "number", "parts", "reported", "gap", F.explode("figures").alias("item", "value"))
-        .where("item <> total")
-        .groupBy("total", "number", "item")
-        .agg(
-            F.sum(F.log((F.abs(gap) + _SLACK) / (F.abs(new_gap) + _SLACK))).alias("closed"),
-            F.sum(overshoots(gap) - overshoots(new_gap)).alias("mended"),
-        )
-    )
     closed = F.col("closed")
-    return gains.join(numbered, ["total", "number"]).select(
+    return _tallied(observations, sums, tally_moves, "item bigint, closed double, mended bigint", "item").select(
         "total", "parts", move(closed + _OVERSHOOT_COST * F.col("mended")).alias("cautious"), move(closed).alias("bold")
     )
 
 
 def _evidence(observations: DataFrame, sums: DataFrame) -> DataFrame:
     """Per sum, the ``observations`` in which its total is not zero and the ``matches`` among them."""
-    return (
-        _gaps(observations, sums)
-        .groupBy("total", "parts")
-        .agg(F.count("*").alias("observations"), F.count_if(F.abs("gap") <= _SLACK).alias("matches"))
-    )
+    return _tallied(observations, sums, tally_matches, "observations bigint, matches bigint")
