@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd
-from crosstally.operators.joins import attach, fits_broadcast
+from crosstally.operators.joins import attach, fits_broadcast, shuffled_if_many
 from crosstally.operators.year_masks import YEARS_PER_BLOCK, year_block
 from crosstally.storage.scratch import materialize
 
@@ -90,20 +90,22 @@ def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> Dat
     """
     no_origin = {c.name: F.lit(None).cast(c.dataType) for c in rule.stored_schema if c.name not in stored.columns}
     stored = stored.withColumns(no_origin).select(*rule.keys, *rule.payload)
-    if fits_broadcast(changes) or has_crowd(stored, rule.keys, ROWS_PER_TASK // YEARS_PER_BLOCK):
-        return _merge_by_joins(stored, changes, rule)
+    is_small = fits_broadcast(changes)
+    if is_small or has_crowd(stored, rule.keys, ROWS_PER_TASK // YEARS_PER_BLOCK):
+        return _merge_by_joins(stored, changes, rule, is_small)
     return _merge_by_sorting(stored, changes, rule)
 
 
-def _merge_by_joins(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
+def _merge_by_joins(stored: DataFrame, changes: DataFrame, rule: MergeRule, is_small: bool) -> DataFrame:
     """Adaptive execution splits the copies of a crowded key in one join, and the other sees only one."""
     keys = list(rule.keys)
     sent = changes.withColumnsRenamed({name: f"sent_{name}" for name in rule.payload})
-    if fits_broadcast(changes):
+    if is_small:
         known = stored.select(keys).join(changes, keys, "left_semi").distinct()
     else:
         # Keys compress so well that Spark would take tens of millions of them for small enough to broadcast.
         known = stored.select(keys).distinct().hint("merge")
+        sent = shuffled_if_many(sent)
     return _updated(attach(stored, sent, keys, "left"), rule).unionByName(changes.join(known, keys, "left_anti"))
 
 

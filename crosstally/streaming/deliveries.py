@@ -17,7 +17,7 @@ from crosstally.functions.sql_text import in_sql, literal_sql
 from crosstally.loads import cw, fao, generations
 from crosstally.loads.single import load_files
 from crosstally.loads.target import create_if_absent
-from crosstally.operators.joins import attach
+from crosstally.operators.joins import attach, shuffled_if_many
 from crosstally.operators.merge import UPDATED_BY
 from crosstally.sources.json_pages import parse_pages
 from crosstally.storage.files import Location
@@ -76,7 +76,7 @@ def traced_cw_data(work: Workspace) -> DataFrame:
     log = KeyedLog(work.warehouse, Layer.LOADING, cw.REQUEST_LOG, "request_id")
     if not log.exists():
         return rows.withColumn("pages", F.lit(None).cast("long"))
-    return attach(rows, log.read().select("request_id", "pages"), ["request_id"], "left")
+    return attach(rows, shuffled_if_many(log.read().select("request_id", "pages")), ["request_id"], "left")
 
 
 def load_uploads(work: Workspace, uploads: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from crosstally.catalog import JOBS
 from crosstally.loads import cw
 from crosstally.operators import merge
+from crosstally.storage.scratch import materialize
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
@@ -83,3 +84,19 @@ def test_reupload_stream_builds_no_hash_table_of_stored_keys(merges_of):
 
 def test_incremental_refresh_shuffles_once_for_each_merge(merges_of):
     assert [exchanges(plan) for plan in merges_of("comparison_incremental_refresh")] == [["Exchange"]] * 2
+
+
+def equal_figures(spark, count: int):
+    """So many staged cw rows of one request, with 30 years to a series."""
+    return spark.range(count).selectExpr(
+        *("id div 30 AS id", "'AAA' AS iso_code3", "'Energy' AS sector", "'Mt' AS unit", "1990 + id % 30 AS year"),
+        *("2D AS value", "timestamp_seconds(0) AS upload_timestamp_utc", "1L AS request_id"),
+    )
+
+
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_many_changes_are_not_broadcast_however_small_their_files(spark, data_dir, copies):
+    work = Workspace(spark, write_tables(data_dir, cw_data=[(1, "AAA", "Energy", "Mt", 2000, 1.0)] * copies))
+    merged = merge.merge_rows(work["cw_data"], materialize(equal_figures(spark, 240_000)), cw.MERGE_RULE)
+    assert "Broadcast" not in plan_of(merged)
+    assert merged.groupBy("value").count().collect() == [(2.0, 239_999 + copies)]
