@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from crosstally.operators.joins import shuffled_if_many
 from crosstally.operators.merge import MergeRule, apply_changes, merge_rows, net_changes
 from crosstally.storage.logs import KeyedLog
 from crosstally.storage.scratch import materialize
@@ -43,9 +44,11 @@ def merge_revocably(work: Workspace, accepted: DataFrame, judged: DataFrame, rul
             supplied = work.supplied_path(rule.table)
             original = Snapshot(rule.schema, {0: supplied} if supplied else {}).read(work.spark)
             remaining = log.read().join(refused, rule.delivery_id, "left_anti")
-            rebuilt = merge_rows(*(rows.join(lost, keys, "left_semi") for rows in (original, remaining)), rule)
+            listed = shuffled_if_many(lost)
+            affected = (materialize(rows.join(listed, keys, "left_semi")) for rows in (original, remaining))
+            rebuilt = merge_rows(*affected, rule)
             table = create_if_absent(work, rule, supplied)
-            table.rewrite(lost, lambda stored: stored.join(lost, keys, "left_anti").unionByName(rebuilt))
+            table.rewrite(lost, lambda stored: stored.join(listed, keys, "left_anti").unionByName(rebuilt))
     log.record(accepted, judged)
     merge_into_target(work, accepted, rule)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from crosstally.catalog import JOBS
 from crosstally.loads import cw
+from crosstally.loads.target import merge_revocably
 from crosstally.operators import merge
 from crosstally.storage.scratch import materialize
 from crosstally.workspace import Workspace
@@ -17,21 +18,28 @@ from tests.making import day, frame, write_tables
 from tests.test_scale import plan_of
 
 
-@pytest.fixture
-def merges_of(spark, data_dir, monkeypatch):
-    """Run a job as if its changes were large, check its rows, and give the plan of each merge."""
+def noted_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written from now on."""
     plans, write = [], DataFrameWriter.parquet
 
     def note_and_write(writer, path):
         plans.append(plan_of(writer._df))
         write(writer, path)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.fixture
+def merges_of(spark, data_dir, monkeypatch):
+    """Run a job as if its changes were large, check its rows, and give the plan of each merge."""
+    plans = noted_plans(monkeypatch)
+
     def run(name: str) -> list[str]:
         folder = write_tables(data_dir, **awkward_tables(seed=4))
         assert_same_rows(JOBS[name](spark, folder), stated(name, folder))
         return [plan for plan in plans if re.search(rf"\bsent(_{merge.UPDATED_BY})?#", plan)]
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     monkeypatch.setattr(merge, "fits_broadcast", lambda _: False)
     return run
 
@@ -100,3 +108,15 @@ def test_many_changes_are_not_broadcast_however_small_their_files(spark, data_di
     merged = merge.merge_rows(work["cw_data"], materialize(equal_figures(spark, 240_000)), cw.MERGE_RULE)
     assert "Broadcast" not in plan_of(merged)
     assert merged.groupBy("value").count().collect() == [(2.0, 239_999 + copies)]
+
+
+def test_keys_of_a_large_answer_that_is_taken_back_are_not_broadcast(spark, data_dir, monkeypatch):
+    work = Workspace(spark, write_tables(data_dir, cw_data=[(1, "AAA", "Energy", "Mt", 2000, 1.0)]))
+    answer, judged = equal_figures(spark, 1_020_000), frame(spark, "request_id long", [(1,)])
+    merge_revocably(work, answer, judged, cw.MERGE_RULE)
+    plans = noted_plans(monkeypatch)
+    # Merges that sort have no joins, so those that remain on the key are with the lost keys.
+    monkeypatch.setattr(merge, "fits_broadcast", lambda _: False)
+    merge_revocably(work, answer.limit(0), judged, cw.MERGE_RULE)
+    assert re.findall(r"BroadcastHashJoin \[id#\d+L, year#", "".join(plans)) == []
+    assert work["cw_data"].select("id", "year", "value").collect() == [(1, 2000, 1.0)]
