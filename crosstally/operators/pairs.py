@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.operators.crowds import GROUP_ROWS, ROWS_PER_TASK, crowded_groups
-from crosstally.operators.joins import split_by
+from crosstally.operators.joins import shuffled_if_many, split_by
 from crosstally.operators.ordered import running_weights
 from crosstally.session import concurrently
 from crosstally.storage.scratch import materialize
@@ -44,7 +44,9 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: int
     if left_crowds is not None:
         slices.append("_left_slice")
         left, right = _sliced(left, right, left_crowds, _SLICE_ROWS, slices[-1])
-    return (left.hint("merge") if slices else left).join(right, keys + slices).drop(*slices)
+    if not slices:
+        return shuffled_if_many(left).join(shuffled_if_many(right), keys)
+    return left.hint("merge").join(right, keys + slices).drop(*slices)
 
 
 def counted_pairs(

@@ -10,6 +10,7 @@ from crosstally.catalog import JOBS
 from crosstally.loads import cw
 from crosstally.loads.target import merge_revocably
 from crosstally.operators import merge
+from crosstally.operators.pairs import pair_up
 from crosstally.storage.scratch import materialize
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
@@ -120,3 +121,10 @@ def test_keys_of_a_large_answer_that_is_taken_back_are_not_broadcast(spark, data
     merge_revocably(work, answer.limit(0), judged, cw.MERGE_RULE)
     assert re.findall(r"BroadcastHashJoin \[id#\d+L, year#", "".join(plans)) == []
     assert work["cw_data"].select("id", "year", "value").collect() == [(1, 2000, 1.0)]
+
+
+def test_many_totals_are_paired_without_a_broadcast(spark):
+    left, right = (materialize(equal_figures(spark, 700_000).selectExpr("id", "year", f"value AS {n}")) for n in "ab")
+    pairs = pair_up(left, right, ["id", "year"])
+    assert "Broadcast" not in plan_of(pairs)
+    assert pairs.count() == 700_000
