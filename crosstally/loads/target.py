@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crosstally.operators.joins import shuffled_if_many
-from crosstally.operators.merge import MergeRule, apply_changes, merge_rows, net_changes
+from crosstally.operators.merge import MergeRule, apply_changes, merge_rows, written_changes
 from crosstally.storage.logs import KeyedLog
 from crosstally.storage.scratch import materialize
 from crosstally.storage.versioned import Snapshot, VersionedTable
@@ -25,7 +25,7 @@ def merge_into_target(work: Workspace, staged: DataFrame, rule: MergeRule) -> No
     Returns once the new version is written. If that fails, the earlier one is still the current version.
     """
     table = create_if_absent(work, rule, work.supplied_path(rule.table))
-    changes = materialize(net_changes(staged, rule))
+    changes = written_changes(staged, rule)
     table.rewrite(changes, lambda stored: apply_changes(stored, changes, rule))
     work.register(rule.table)
 

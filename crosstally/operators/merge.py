@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd
+from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd, split_crowded
 from crosstally.operators.joins import attach, fits_broadcast, shuffled_if_many
 from crosstally.operators.year_masks import YEARS_PER_BLOCK, year_block
 from crosstally.storage.scratch import materialize
@@ -64,26 +64,41 @@ class MergeRule:
         return StructType([*self.schema, *origin])
 
 
-def net_changes(staged: DataFrame, rule: MergeRule) -> DataFrame:
+def net_changes(staged: DataFrame, rule: MergeRule, *dealt_by: str) -> DataFrame:
     """One row per key: the measures of its last delivery and the labels of its first.
 
-    An aggregate rather than a window, so a key that is sent again and again shrinks before the shuffle.
+    An aggregate rather than a window, so a key that is sent again and again shrinks before the shuffle. Rows that are
+    already ``dealt_by`` further columns, which must follow from the key, need no shuffle.
     """
     picks = {"last": F.max(F.struct(UPDATED_AT, F.col(rule.delivery_id).alias(UPDATED_BY), *rule.measures))}
     if rule.labels:
         origin = F.col(UPDATED_AT).alias(INSERTED_AT), F.col(rule.delivery_id).alias(INSERTED_BY)
         picks["first"] = F.min(F.struct(*origin, *rule.labels))
-    picked = staged.groupBy(*rule.keys).agg(*(pick.alias(name) for name, pick in picks.items()))
+    picked = staged.groupBy(*rule.keys, *dealt_by).agg(*(pick.alias(name) for name, pick in picks.items()))
     return picked.select(*rule.keys, *(f"{name}.*" for name in picks), F.lit(rule.channel).alias(UPDATED_VIA))
 
 
+def written_changes(staged: DataFrame, rule: MergeRule) -> DataFrame:
+    """:func:`net_changes`, written so that Spark knows their size.
+
+    The aggregate sorts all that a task reads, and one split of a compressed file can hold many millions of rows. So a
+    large batch is first dealt out to tasks of a fixed size, but for the series that would crowd one.
+    """
+    count = staged.count()
+    if count <= SORTED_PER_TASK:
+        return materialize(net_changes(staged, rule))
+    usual, crowded = split_crowded(staged, rule.keys[:-1], ROWS_PER_TASK)
+    changes = net_changes(_by_series(usual, rule, count), rule, "block")
+    return materialize(changes if crowded is None else changes.unionByName(net_changes(crowded, rule)))
+
+
 def merge_rows(stored: DataFrame, staged: DataFrame, rule: MergeRule) -> DataFrame:
     """The table after the merge. Nothing is deleted, and all copies of a stored key are updated."""
-    return apply_changes(stored, materialize(net_changes(staged, rule)), rule)
+    return apply_changes(stored, written_changes(staged, rule), rule)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """:func:`merge_rows` for written :func:`net_changes`, whose size Spark therefore knows.
+    """:func:`merge_rows` for :func:`written_changes`.
 
     A small batch is broadcast, so it shuffles no stored row but the keys it matches. A large one is sorted together
     with the table, unless that would leave too many copies of a stored key to one task.
@@ -110,20 +125,24 @@ def _merge_by_joins(stored: DataFrame, changes: DataFrame, rule: MergeRule, is_s
 
 
 def _merge_by_sorting(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """Every row is shuffled once. The years of a series travel together, which lets them compress well."""
+    """Every row is shuffled once."""
     rows = stored.withColumn("is_stored", F.lit(True)).unionByName(changes.withColumn("is_stored", F.lit(False)))
-    tasks = max(rows.count() // SORTED_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
     same_key, is_stored = Window.partitionBy(*rule.keys, "block"), F.col("is_stored")
     sent = F.first(F.when(~is_stored, F.struct(*rule.payload)), ignorenulls=True)
     met = (
-        rows.withColumn("block", year_block())
-        .repartition(tasks, *rule.keys[:-1], "block")
+        _by_series(rows, rule, rows.count())
         .withColumns({"sent": sent.over(same_key), "is_known": F.bool_or(is_stored).over(same_key)})
         .where(is_stored | ~F.col("is_known"))
     )
     return _updated(met.selectExpr("*", *(f"sent.{name} AS sent_{name}" for name in rule.payload)), rule)
 
 
+def _by_series(rows: DataFrame, rule: MergeRule, count: int) -> DataFrame:
+    """Deal ``count`` rows out to tasks. A ``block`` of a series' years travels together and so compresses well."""
+    tasks = max(count // SORTED_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", year_block()).repartition(tasks, *rule.keys[:-1], "block")
+
+
 def _updated(rows: DataFrame, rule: MergeRule) -> DataFrame:
     """Each row after the change in its ``sent_`` columns, which are null if there is none."""
     is_outdated = f"{UPDATED_VIA} <=> sent_{UPDATED_VIA} AND {_sent_before(UPDATED_AT, UPDATED_BY)}"

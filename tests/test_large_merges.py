@@ -128,3 +128,21 @@ def test_many_totals_are_paired_without_a_broadcast(spark):
     pairs = pair_up(left, right, ["id", "year"])
     assert "Broadcast" not in plan_of(pairs)
     assert pairs.count() == 700_000
+
+
+@pytest.mark.parametrize("resent", [0, 20])
+def test_large_batch_is_reduced_in_tasks_of_a_fixed_size(spark, monkeypatch, resent):
+    monkeypatch.setattr(merge, "SORTED_PER_TASK", 40)
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 200)
+    first, again = equal_figures(spark, 1500), equal_figures(spark, 45).drop("request_id", "value", "sector")
+    later = spark.range(2, 3 + resent).selectExpr("id AS request_id", "id / 2 AS value", "string(id) AS sector")
+    staged = materialize(first.unionByName(again.crossJoin(later)))
+    plans = noted_plans(monkeypatch)
+    merged = merge.merge_rows(frame(spark, cw.MERGE_RULE.schema, []), staged, cw.MERGE_RULE)
+    (tasks,) = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plans[-1])
+    assert int(tasks) * 40 > staged.count()
+    assert exchanges(plans[-1]).count("Exchange") == (2 if resent else 1)
+    assert sorted(merged.groupBy("sector", merge.UPDATED_BY, "value").count().collect()) == [
+        ("Energy", 1, 2.0, 1455),
+        ("Energy", 2 + resent, 1 + resent / 2, 45),
+    ]
