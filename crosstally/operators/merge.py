@@ -140,7 +140,10 @@ def _merge_by_sorting(stored: DataFrame, changes: DataFrame, rule: MergeRule) ->
 def _by_series(rows: DataFrame, rule: MergeRule, count: int) -> DataFrame:
     """Deal ``count`` rows out to tasks. A ``block`` of a series' years travels together and so compresses well."""
     tasks = max(count // SORTED_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.withColumn("block", year_block()).repartition(tasks, *rule.keys[:-1], "block")
+    # With what differs from year to year side by side, the rest of a row is compressed as one repeat of the last.
+    yearly = [*(name for name, kind in rows.dtypes if kind == "double"), "year"]
+    arranged = rows.select(*rows.drop(*yearly).columns, *yearly, year_block().alias("block"))
+    return arranged.repartition(tasks, *rule.keys[:-1], "block")
 
 
 def _updated(rows: DataFrame, rule: MergeRule) -> DataFrame:

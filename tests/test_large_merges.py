@@ -146,3 +146,13 @@ def test_large_batch_is_reduced_in_tasks_of_a_fixed_size(spark, monkeypatch, res
         ("Energy", 1, 2.0, 1455),
         ("Energy", 2 + resent, 1 + resent / 2, 45),
     ]
+
+
+def test_incremental_refresh_shuffles_large_runs_by_series(merges_of, configure, monkeypatch):
+    configure({"spark.sql.debug.maxToStringFields": "100"})
+    monkeypatch.setattr(merge, "SORTED_PER_TASK", 10)
+    plans = noted_plans(monkeypatch)
+    merges_of("comparison_incremental_refresh")
+    shuffled = re.findall(r"hashpartitioning\(area_code#\w+, item_code#\w+, (\w+)#.*\n(.*)", "".join(plans))
+    assert [last_key for last_key, _ in shuffled] == ["block"] * 4
+    assert all(re.search(r"value#\d+, year#", columns) for _, columns in shuffled[::2])
