@@ -156,3 +156,11 @@ def test_incremental_refresh_shuffles_large_runs_by_series(merges_of, configure,
     shuffled = re.findall(r"hashpartitioning\(area_code#\w+, item_code#\w+, (\w+)#.*\n(.*)", "".join(plans))
     assert [last_key for last_key, _ in shuffled] == ["block"] * 4
     assert all(re.search(r"value#\d+, year#", columns) for _, columns in shuffled[::2])
+
+
+def test_reupload_stream_reduces_a_large_batch_after_dealing_it_out(merges_of, monkeypatch):
+    monkeypatch.setattr(merge, "SORTED_PER_TASK", 10)
+    plans = noted_plans(monkeypatch)
+    merges_of("fao_reupload_stream")
+    (reduction,) = (plan for plan in plans if "partial_max(struct(" in plan)
+    assert re.findall("SortAggregate|REPARTITION_BY_NUM", reduction) == ["SortAggregate"] * 2 + ["REPARTITION_BY_NUM"]
