@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from crosstally import codes
 from crosstally.loads import fao
 from crosstally.loads.history import SMALLEST_CHANGE
-from crosstally.operators.joins import attach
+from crosstally.operators.crowds import dealt_out
+from crosstally.operators.joins import attach, shuffled_if_many
 from crosstally.operators.merge import UPDATED_AT
 from crosstally.operators.ordered import link_versions
+from crosstally.operators.year_masks import year_block
 from crosstally.session import concurrently
 from crosstally.storage.logs import KeyedLog
 from crosstally.storage.scratch import materialize
 from crosstally.storage.warehouse import Layer, Warehouse
 from crosstally.workspace import Workspace
 
+# The figures that one task compares. It keeps an entry in memory for each of their keys.
+COMPARED_PER_TASK = 500_000
+
 _FILE = ["bucket_name", "file_name"]
 _ENTRY = """upload_id bigint, bucket_name string, file_name string, generation bigint, status string,
     corrects bigint, added bigint, changed bigint, left_behind bigint"""
@@ -68,11 +73,14 @@ def _placed(uploads: DataFrame) -> DataFrame:
 
 
 def _differences(corrections: DataFrame, figures: KeyedLog) -> DataFrame:
+    """A correction has two figures for a key at most, so they are dealt out first and no key can crowd a task."""
     sides = corrections.selectExpr("upload_id AS correction", "explode(array(upload_id, corrects)) AS upload_id")
+    compared = attach(figures.read(sides), shuffled_if_many(sides), ["upload_id"]).withColumn("block", year_block())
+    together = ["correction", *fao.MERGE_RULE.keys[:-1], "block"]
     is_new = F.col("upload_id") == F.col("correction")
     by_key = (
-        attach(figures.read(sides), sides, ["upload_id"])
-        .groupBy("correction", *fao.MERGE_RULE.keys)
+        dealt_out(compared, together, compared.count(), COMPARED_PER_TASK)
+        .groupBy(*together, "year")
         .agg(
             F.bool_or(is_new).alias("in_new"),
             F.bool_or(~is_new).alias("in_old"),

@@ -36,6 +36,11 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     return (rows, None) if crowded is None else split_by(rows, crowded, keys)
 
 
+def dealt_out(rows: DataFrame, keys: Sequence[str], size: int, per_task: int) -> DataFrame:
+    """Shuffle rows by ``keys`` to so many tasks that each gets about ``per_task`` of their whole ``size``, or less."""
+    return rows.repartition(max(size // per_task + 1, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def _may_be_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
     """Counting without the last key shuffles far less, and usually rules out a crowd already."""
     return not _larger_than(rows, keys[:-1], limit).isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from crosstally.operators.crowds import ROWS_PER_TASK, has_crowd, split_crowded
+from crosstally.operators.crowds import ROWS_PER_TASK, dealt_out, has_crowd, split_crowded
 from crosstally.operators.joins import attach, fits_broadcast, shuffled_if_many
 from crosstally.operators.year_masks import YEARS_PER_BLOCK, year_block
 from crosstally.storage.scratch import materialize
@@ -139,11 +139,10 @@ def _merge_by_sorting(stored: DataFrame, changes: DataFrame, rule: MergeRule) ->
 
 def _by_series(rows: DataFrame, rule: MergeRule, count: int) -> DataFrame:
     """Deal ``count`` rows out to tasks. A ``block`` of a series' years travels together and so compresses well."""
-    tasks = max(count // SORTED_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
     # With what differs from year to year side by side, the rest of a row is compressed as one repeat of the last.
     yearly = [*(name for name, kind in rows.dtypes if kind == "double"), "year"]
     arranged = rows.select(*rows.drop(*yearly).columns, *yearly, year_block().alias("block"))
-    return arranged.repartition(tasks, *rule.keys[:-1], "block")
+    return dealt_out(arranged, [*rule.keys[:-1], "block"], count, SORTED_PER_TASK)
 
 
 def _updated(rows: DataFrame, rule: MergeRule) -> DataFrame:

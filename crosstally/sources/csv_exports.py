@@ -11,11 +11,16 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from crosstally.functions.measures import without_nan
 from crosstally.functions.sql_text import literal_sql
+from crosstally.operators.crowds import dealt_out, split_crowded
 from crosstally.schemas import EXPORT_COLUMNS
 
 EXPORT_FIELDS = [name for _, name, _ in EXPORT_COLUMNS]
 _FILE_COLUMNS = ["file_id", "file_name", "uploaded_at", "deliveries"]
+_CHUNK = ["file_id", "first_line_no"]
 CHUNK_RECORDS = 10_000
+# The bytes of text that one task sorts, and the most copies of a chunk that are sent to one.
+TEXT_PER_TASK = 100_000_000
+COPIES_PER_TASK = 50
 
 # Groups repeat possessively, so matching takes linear time and constant stack on fields of any length.
 _FIELD = r'(?:(?:"[^"]*")++|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
@@ -81,21 +86,36 @@ def _distinct_chunks(uploads: DataFrame) -> DataFrame:
     """Each upload once, as chunks of ``records`` that know their ``first_line_no`` and the ``header_record``.
 
     The shuffle that removes repeated events thus also spreads the parsing of a large file over many tasks.
+
+    Removing them sorts all that a task reads, and one split of a compressed file can hold gigabytes of text. So a large
+    batch is first dealt out to tasks of a fixed size, but for the uploads whose copies would crowd one.
     """
-    carried = ("file_name", "uploaded_at", "header_record", "records")
+    size = uploads.agg(F.sum(F.octet_length("csv_text"))).first()[0] or 0
+    if size <= TEXT_PER_TASK:
+        return _once_each(_chunks(uploads))
+    usual, crowded = split_crowded(uploads, ["upload_id"], COPIES_PER_TASK)
+    chunks = _once_each(dealt_out(_chunks(usual), _CHUNK, size, TEXT_PER_TASK))
+    return chunks if crowded is None else chunks.unionByName(_once_each(_chunks(crowded)))
+
+
+def _chunks(uploads: DataFrame) -> DataFrame:
     return (
         uploads.withColumn("records", split_records(F.col("csv_text")))
         .selectExpr(
             "*",
+            "upload_id AS file_id",
             "coalesce(get(records, 0), '') AS header_record",
             f"explode_outer(sequence(0, greatest(size(records) - 1, 0), {CHUNK_RECORDS})) AS first_line_no",
         )
         .withColumn("records", F.expr(f"slice(records, first_line_no + 1, {CHUNK_RECORDS})"))
-        .groupBy(F.col("upload_id").alias("file_id"), "first_line_no")
-        .agg(F.count("*").alias("deliveries"), *(F.any_value(name).alias(name) for name in carried))
     )
 
 
+def _once_each(chunks: DataFrame) -> DataFrame:
+    carried = (F.any_value(name).alias(name) for name in ("file_name", "uploaded_at", "header_record", "records"))
+    return chunks.groupBy(_CHUNK).agg(F.count("*").alias("deliveries"), *carried)
+
+
 def _records(chunks: DataFrame) -> DataFrame:
     """One row per ``record``, beside what the header says.
 

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from crosstally.catalog import JOBS
-from crosstally.loads import cw
+from crosstally.loads import cw, generations
 from crosstally.loads.target import merge_revocably
 from crosstally.operators import merge
 from crosstally.operators.pairs import pair_up
+from crosstally.sources import csv_exports
 from crosstally.storage.scratch import materialize
 from crosstally.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, stated
-from tests.making import day, frame, write_tables
+from tests.making import csv_text, day, frame, line, rows_of, upload, write_tables
 from tests.test_scale import plan_of
 
 
@@ -164,3 +165,38 @@ def test_reupload_stream_reduces_a_large_batch_after_dealing_it_out(merges_of, m
     merges_of("fao_reupload_stream")
     (reduction,) = (plan for plan in plans if "partial_max(struct(" in plan)
     assert re.findall("SortAggregate|REPARTITION_BY_NUM", reduction) == ["SortAggregate"] * 2 + ["REPARTITION_BY_NUM"]
+
+
+def test_corrections_are_compared_in_tasks_of_a_fixed_size(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(generations, "COMPARED_PER_TASK", 10)
+    first = [line(item, 1.0, year=year) for item in (1, 2) for year in range(1960, 2010)]
+    second = [line(item, float(item), year=year) for item in (1, 2) for year in range(1965, 2020)]
+    uploads = [(n, "exports", "totals.csv", day(n), csv_text(lines)) for n, lines in enumerate([first, second, second])]
+    plans = noted_plans(monkeypatch)
+    log = JOBS["fao_reupload_stream"](spark, write_tables(data_dir, fao_uploads=uploads))
+    assert rows_of(log, "upload_id", "corrects", "added", "changed", "left_behind") == [
+        (0, None, None, None, None),
+        (1, 0, 20, 45, 10),
+        (2, 1, 0, 0, 0),
+    ]
+    _, tasks, before_shuffle = re.split(r", (\d+)\), REPARTITION_BY_NUM", plans[-1])
+    assert int(tasks) * 10 > len(first) + 3 * len(second)
+    assert "Aggregate(keys=[correction" not in before_shuffle
+
+
+@pytest.mark.parametrize("copies", [2, 60])
+def test_many_uploads_are_sorted_in_tasks_of_a_fixed_size(spark, data_dir, monkeypatch, copies):
+    lines = [line(item, 1.0) for item in range(20)]
+    sent = [upload(number, lines) for number in range(30)] + [upload(30, "")] + [upload(31, lines)] * copies
+    uploads = Workspace(spark, write_tables(data_dir, fao_uploads=sent))["fao_uploads"]
+    expected = csv_exports.parse_uploads(uploads)
+    monkeypatch.setattr(csv_exports, "TEXT_PER_TASK", 2000)
+    monkeypatch.setattr(csv_exports, "CHUNK_RECORDS", 8)
+    parsed = csv_exports.parse_uploads(uploads)
+    after_shuffle, tasks, rest = re.split(r", (\d+)\), REPARTITION_BY_NUM", plan_of(parsed))
+    assert int(tasks) * 2000 > sum(len(text) for *_, text in sent)
+    assert after_shuffle.count("SortAggregate") == 2
+    # Only the copies that would crowd a task are still sorted where they are read.
+    assert rest.count("SortAggregate") == (2 if copies > csv_exports.COPIES_PER_TASK else 0)
+    assert_same_rows(parsed, expected)
+    assert rows_of(parsed.groupBy("deliveries").count()) == [(1, 30 * 21 + 1), (copies, 21)]
